@@ -14,7 +14,7 @@ _INTEGER_TEXT = r"\A *[+-]?[0-9]{1,18} *\z"
 def to_number(text: Column) -> Column:
     """Finite decimal text, with optional sign, exponent and padding, as a double; anything else is null."""
     number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_TEXT) & (F.abs(number) < float("inf")), number)
+    return F.when(text.rlike(_DECIMAL_TEXT), F.when(F.abs(number) < float("inf"), number))
 
 
 def is_integer(text: Column) -> Column:
@@ -62,6 +62,13 @@ def correlation(x: Column, y: Column, noise: float = 0.0) -> Column:
     return F.when(varies, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
 
+def quantile_bands(value: str) -> list[Column]:
+    """The aggregates `p10`, `p50` and `p90`, from one sketch: values of the group within 0.1% of the true rank."""
+    percents = (10, 50, 90)
+    sketch = F.percentile_approx(value, [percent / 100 for percent in percents], accuracy=1000)
+    return [sketch[index].alias(f"p{percent}") for index, percent in enumerate(percents)]
+
+
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     """The value, moved to the nearer end of the range if it lies outside; null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

@@ -7,7 +7,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.operators.skew import split_hot_groups
+from panelspark.operators.skew import Groups
 from panelspark.sinks.scratch import materialize
 
 # The task function below travels with its tasks, so executors need no copy of this package.
@@ -23,17 +23,21 @@ def connected_components(edges: DataFrame, scope: str, depth: int = 0) -> DataFr
     removes a fixed share of the nodes, so even a very long chain needs few (Bögeholz, Brand and Todor,
     "In-database connected component analysis", 2020).
     """
-    ordinary, hot = split_hot_groups(materialize(edges.select(scope, "source", "target")), [scope])
-    labels = ordinary.groupBy(scope).applyInArrow(_union_find, "node bigint, component bigint")
-    if hot is None:
-        return labels
+    stored = materialize(edges.select(scope, "source", "target"))
+    return Groups.measure(stored, [scope]).route(
+        stored,
+        lambda ordinary: ordinary.groupBy(scope).applyInArrow(_union_find, "node bigint, component bigint"),
+        lambda hot: _contract(hot, scope, depth),
+    )
+
 
+def _contract(edges: DataFrame, scope: str, depth: int) -> DataFrame:
     ends = "explode(array(source, target))"
-    neighbours = hot.selectExpr("*", f"{ends} AS node").selectExpr("node", f"{ends} AS neighbour")
+    neighbours = edges.selectExpr("*", f"{ends} AS node").selectExpr("node", f"{ends} AS neighbour")
     lot = F.xxhash64("neighbour", F.lit(depth))
     leaders = materialize(neighbours.groupBy("node").agg(F.min_by("neighbour", lot).alias("leader")))
     contracted = (
-        hot.join(leaders.toDF("source", "one"), "source")
+        edges.join(leaders.toDF("source", "one"), "source")
         .join(leaders.toDF("target", "other"), "target")
         .where("one != other")
         .select(scope, F.least("one", "other").alias("source"), F.greatest("one", "other").alias("target"))
@@ -41,7 +45,7 @@ def connected_components(edges: DataFrame, scope: str, depth: int = 0) -> DataFr
     )
     of_leaders = connected_components(contracted, scope, depth + 1).toDF("leader", "component")
     followers = leaders.join(of_leaders, "leader", "left")
-    return labels.unionByName(followers.select("node", F.coalesce("component", "leader").alias("component")))
+    return followers.select("node", F.coalesce("component", "leader").alias("component"))
 
 
 def _union_find(edges: pa.Table) -> pa.Table:

@@ -35,25 +35,15 @@ def with_provenance(rows: DataFrame, period: str, names: Mapping[str, str]) -> D
 
 
 def carry_forward(
-    rows: DataFrame,
-    keys: list[str],
-    period: str,
-    source: str,
-    through: Column | int,
-    back_to: int | None = None,
+    rows: DataFrame, keys: list[str], period: str, source: str, through: Column | int | None = None
 ) -> DataFrame:
-    """Repeat each row for the periods missing after it, up to `through`; `source` keeps its own period.
+    """Repeat each row for the periods missing after it; the new column `source` keeps its own period.
 
-    With `back_to`, the series' first row also stands in for the periods from there up to itself.
-    Rows later than `through` are left out.
+    A series ends with its last row, or goes on until `through`, which no row may be later than.
     """
-    in_order = _in_order(keys, source)
-    first, last = F.col(source), F.coalesce(F.lead(source).over(in_order) - 1, F.lit(through))
-    if back_to is not None:
-        first = F.least(first, F.when(F.lag(source).over(in_order).isNull(), back_to))
-    known = rows.withColumnRenamed(period, source).where(F.col(source) <= through)
-    spans = known.withColumn(period, F.sequence(first, last))
-    return spans.withColumn(period, F.explode_outer(period))
+    known = rows.withColumnRenamed(period, source)
+    last = F.coalesce(F.lead(source).over(_in_order(keys, source)) - 1, F.lit(through), F.col(source))
+    return known.withColumn(period, F.sequence(source, last)).withColumn(period, F.explode_outer(period))
 
 
 def interpolate(rows: DataFrame, keys: list[str], period: str, value: str) -> DataFrame:

@@ -5,8 +5,12 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.operators.skew import Groups, salted_join
+
 # Wider cells mean fewer copies of each probe but more points in each cell.
 _CELL_WIDTH_IN_RADII = 3
+# Where points crowd, probes tend to as well, and each point is compared with all of them.
+_PROBES_PER_CROWDED_POINT = 10
 
 
 def length(components: Iterable[str]) -> Column:
@@ -41,17 +45,26 @@ def in_reached_cells(
     return points.drop("_left")
 
 
+def crowded_cells(points: DataFrame, keys: list[str], axes: list[str], radius: float) -> Groups:
+    """The cells in which `within_distance` would meet too many of these points for one task."""
+    placed = in_own_cell(points, axes, _CELL_WIDTH_IN_RADII * radius)
+    return Groups.measure(placed, [*keys, *cell_columns(axes)], row_cost=_PROBES_PER_CROWDED_POINT)
+
+
 def within_distance(
-    probes: DataFrame, points: DataFrame, keys: list[str], axes: list[str], radius: float
+    probes: DataFrame, points: DataFrame, keys: list[str], axes: list[str], radius: float, crowds: Groups | None = None
 ) -> DataFrame:
     """Join each probe to the points that share its keys and lie within `radius`; adds `distance`.
 
     The axes are dropped, and all other columns need names of their own. Probes are copied a few times,
-    so they should be the smaller side.
+    so they should be the smaller side. The points of the cells in `crowds` are dealt out over all tasks.
     """
     width, cells = _CELL_WIDTH_IN_RADII * radius, cell_columns(axes)
-    far_axes = {axis: f"far_{axis}" for axis in axes}
+    far_axes, cell_key = {axis: f"far_{axis}" for axis in axes}, [*keys, *cells]
     placed = in_own_cell(points, axes, width).withColumnsRenamed(far_axes)
-    met = in_reached_cells(probes, axes, width, radius).join(placed, [*keys, *cells])
+    reaching = in_reached_cells(probes, axes, width, radius)
+    met = (crowds or Groups(cell_key)).route(
+        placed, lambda sparse: sparse.join(reaching, cell_key), lambda crowd: salted_join(crowd, reaching, cell_key)
+    )
     measured = met.withColumn("distance", length(f"{axis} - {far}" for axis, far in far_axes.items()))
     return measured.where(F.col("distance") <= radius).drop(*cells, *axes, *far_axes.values())

@@ -1,7 +1,7 @@
 """K-means whose result depends only on the rows, not on their order or partitioning.
 
 MLlib seeds its centres per partition, so the same rows in other files can give other clusters. Here the
-seeds are given and the sums are exact, and each pass is one aggregation that returns one row per cluster.
+start is fixed and the sums are exact, and each pass is one aggregation that returns one row per cluster.
 """
 
 import logging
@@ -14,6 +14,7 @@ log = logging.getLogger(__name__)
 Centre = tuple[float, ...]
 
 _MAX_PASSES = 300
+_QUANTILE_STEPS = 100_000
 
 
 def nearest_centre(features: list[str], centres: list[Centre]) -> Column:
@@ -23,14 +24,14 @@ def nearest_centre(features: list[str], centres: list[Centre]) -> Column:
 
 
 def fit_kmeans(
-    points: DataFrame, features: list[str], clusters: int, initial: Column, tolerance: float
+    points: DataFrame, features: list[str], clusters: int, split_by: str, tolerance: float
 ) -> tuple[Column, dict[int, Centre]]:
-    """Improve the `initial` assignment until at most a share `tolerance` of the points would still move.
+    """Start from equal groups along the feature `split_by`, and go on until at most a share `tolerance` would move.
 
     Returns the assignment as a column and the mean of each of its clusters. No pass raises the sum of
     squared distances. The points are read in every pass, so they should be stored.
     """
-    assignment = initial
+    assignment = _equal_groups(points, split_by, clusters)
     means, _ = _tally(points, features, assignment, assignment)
     for done in range(_MAX_PASSES if means else 0):
         proposal = nearest_centre(features, _replenish(points, features, list(means.values()), clusters))
@@ -42,6 +43,15 @@ def fit_kmeans(
     return assignment, means
 
 
+def _equal_groups(points: DataFrame, feature: str, groups: int) -> Column:
+    """The number, from 1, of a row's quantile group."""
+    # Over a fixed number of steps, exact quantiles take bounded memory and do not depend on the row order.
+    low, high = points.agg(F.min(feature), F.max(feature)).first()
+    step = F.floor((F.col(feature) - low) / (high - low) * _QUANTILE_STEPS) if low != high else F.lit(0)
+    cuts = points.agg(F.percentile(step, [group / groups for group in range(1, groups + 1)])).first()[0] or []
+    return sum(((step > cut).cast("int") for cut in cuts), F.lit(1))
+
+
 def _squared_distances(features: list[str], centres: list[Centre]) -> Column:
     sums = [" + ".join(f"pow({name} - {at!r}D, 2)" for name, at in zip(features, centre)) for centre in centres]
     return F.expr(f"array({', '.join(sums)})")

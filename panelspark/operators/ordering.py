@@ -4,74 +4,92 @@ Groups that fit a task go through an ordinary window. A hot group is cut into or
 partitioning; the window then runs per slice, and one summary row per slice stitches the slices together.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.operators.skew import split_hot_groups
+from panelspark.operators.skew import Groups, salted_join
 from panelspark.sinks.scratch import materialize
 
 
-def with_rank(rows: DataFrame, keys: list[str], value: str, identity: str) -> DataFrame:
+def with_rank(rows: DataFrame, groups: Groups, value: str, identity: str) -> DataFrame:
     """Add `rank`, which is 1 plus the number of the group's rows with a smaller value, and `group_size`.
 
     `identity` tells apart the rows of a group, so that even a great many equal values can be spread out.
     """
-    ordinary, hot = split_hot_groups(materialize(rows), keys)
-    group = Window.partitionBy(keys)
-    ranked = ordinary.withColumns(
-        {"rank": F.rank().over(group.orderBy(value)).cast("bigint"), "group_size": F.count("*").over(group)}
+    group = Window.partitionBy(groups.keys)
+    ranks = {"rank": F.rank().over(group.orderBy(value)).cast("bigint"), "group_size": F.count("*").over(group)}
+    return groups.route(
+        rows, lambda ordinary: ordinary.withColumns(ranks), lambda hot: _rank_in_slices(hot, groups.keys, value, identity)
     )
-    return ranked if hot is None else ranked.unionByName(_rank_in_slices(hot, keys, value, identity))
 
 
 def grouped_median(
-    rows: DataFrame,
-    keys: list[str],
-    value: str,
-    identity: str,
-    *aggregates: Column,
-    cluster_by: list[str] | None = None,
+    rows: DataFrame, groups: Groups, by: Sequence[str], value: str, identity: str, **extremes: Column
 ) -> DataFrame:
-    """One row per group, with the exact `median` of a non-null value, `group_size` and the `aggregates`.
+    """One row per group and value of `by`, with the exact `median` of a non-null value and the `group_size`.
 
-    Rows with the same `identity` are copies and count once; the further aggregates may still see them,
-    which does no harm to a minimum or maximum. `cluster_by` names some of the keys by which the result is
-    partitioned, so that a later window over them needs no shuffle of its own.
+    Rows with the same `identity` are copies and count once. `extremes` are further aggregates to which copies
+    make no difference, such as a minimum. Ordinary groups stay partitioned by their keys, so a later window
+    over them needs no shuffle of its own.
     """
-    ordinary, hot = split_hot_groups(rows, cluster_by or keys)
-    in_order = Window.partitionBy(keys).orderBy(value, identity)
-    ranked = (
-        ordinary.repartition(*(cluster_by or keys))
-        .withColumn("rank", F.dense_rank().over(in_order).cast("bigint"))
-        .withColumn("group_size", F.max("rank").over(Window.partitionBy(keys)))
-    )
-    if hot is not None:
-        ranked = ranked.unionByName(_rank_in_slices(hot.distinct(), keys, value, identity))
-    lower = F.max(F.when(F.expr("2 * rank <= group_size + 1"), F.col(value)))
-    upper = F.max(F.when(F.expr("2 * rank <= group_size + 2"), F.col(value)))
-    return ranked.groupBy(keys).agg(
-        (lower / 2 + upper / 2).alias("median"), F.max("group_size").alias("group_size"), *aggregates
+    keys = [*groups.keys, *by]
+
+    def pick_middle_row(ordinary: DataFrame) -> DataFrame:
+        group = Window.partitionBy(keys)
+        in_order = group.orderBy(value, identity)
+        ranked = ordinary.repartition(*groups.keys).withColumns(
+            {
+                "rank": F.dense_rank().over(in_order).cast("bigint"),
+                "value_before": F.lag(value).over(in_order),
+                "is_copy": F.lag(identity).over(in_order).eqNullSafe(F.col(identity)),
+            }
+        )
+        totals = {"group_size": F.max("rank"), **extremes}
+        sized = ranked.withColumns({name: total.over(group) for name, total in totals.items()})
+        median = F.expr(f"IF(group_size % 2 = 1, {value}, value_before / 2 + {value} / 2) AS median")
+        return sized.where("rank = group_size DIV 2 + 1 AND NOT is_copy").select(*keys, median, *totals)
+
+    return groups.route(
+        rows, pick_middle_row, lambda hot: _median_in_slices(hot.distinct(), keys, value, identity, **extremes)
     )
 
 
-def with_previous(rows: DataFrame, keys: list[str], order: list[str], columns: list[str]) -> DataFrame:
+def with_median(rows: DataFrame, groups: Groups, value: str, identity: str) -> DataFrame:
+    """Add the group's exact `median` and `group_size` to each of its rows, which differ in `identity`."""
+    group = Window.partitionBy(groups.keys)
+
+    def in_one_window(ordinary: DataFrame) -> DataFrame:
+        ranks = {"rank": F.row_number().over(group.orderBy(value)), "group_size": F.count("*").over(group)}
+        lower, upper = (middle.over(group) for middle in _middle_values(value))
+        return ordinary.withColumns(ranks).withColumn("median", lower / 2 + upper / 2).drop("rank")
+
+    def joined_back(hot: DataFrame) -> DataFrame:
+        return salted_join(hot, _median_in_slices(hot, groups.keys, value, identity), groups.keys)
+
+    return groups.route(rows, in_one_window, joined_back)
+
+
+def with_previous(rows: DataFrame, groups: Groups, order: list[str], columns: list[str]) -> DataFrame:
     """Add `previous`, a struct of the `columns` of the row before in the group, or null for its first row.
 
-    `order` must be unique within a group. The rows are read more than once, so they should be stored.
+    `order` must be unique within a group.
     """
-    ordinary, hot = split_hot_groups(rows, keys)
-    payload = F.struct(*columns)
-    result = ordinary.withColumn("previous", F.lag(payload).over(Window.partitionBy(keys).orderBy(order)))
-    if hot is None:
-        return result
-    in_slice = Window.partitionBy(*keys, "slice").orderBy(order)
-    sliced = materialize(_cut(hot, [*keys, *order]).withColumn("previous", F.lag(payload).over(in_slice)))
-    last_rows = sliced.groupBy(*keys, "slice").agg(F.max_by(payload, F.struct(*order)).alias("handed_over"))
-    across = Window.partitionBy(keys).orderBy("slice")
-    handovers = last_rows.withColumn("handed_over", F.lag("handed_over").over(across))
-    stitched = sliced.join(handovers, [*keys, "slice"])
-    stitched = stitched.withColumn("previous", F.coalesce("previous", "handed_over"))
-    return result.unionByName(stitched.select(result.columns))
+    keys, payload = groups.keys, F.struct(*columns)
+
+    def lagged(part: DataFrame, *within: str) -> DataFrame:
+        return part.withColumn("previous", F.lag(payload).over(Window.partitionBy(*keys, *within).orderBy(order)))
+
+    def stitched(hot: DataFrame) -> DataFrame:
+        sliced = materialize(lagged(_cut(hot, [*keys, *order]), "slice"))
+        last_rows = sliced.groupBy(*keys, "slice").agg(F.max_by(payload, F.struct(*order)).alias("handed_over"))
+        across = Window.partitionBy(keys).orderBy("slice")
+        handovers = last_rows.withColumn("handed_over", F.lag("handed_over").over(across))
+        joined = sliced.join(handovers, [*keys, "slice"])
+        return joined.withColumn("previous", F.coalesce("previous", "handed_over")).drop("slice", "handed_over")
+
+    return groups.route(rows, lagged, stitched)
 
 
 def top_per_group(rows: DataFrame, keys: list[str], order: list[Column | str], count: int) -> DataFrame:
@@ -88,6 +106,18 @@ def _cut(rows: DataFrame, order: list[str]) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
 
 
+def _middle_values(value: str) -> list[Column]:
+    """Aggregates over ranked rows: the lower and the upper middle value, which are the same if the size is odd."""
+    return [F.max(F.when(F.expr(f"2 * rank <= group_size + {reach}"), F.col(value))) for reach in (1, 2)]
+
+
+def _median_in_slices(rows: DataFrame, keys: list[str], value: str, identity: str, **extremes: Column) -> DataFrame:
+    lower, upper = _middle_values(value)
+    totals = {"median": lower / 2 + upper / 2, "group_size": F.max("group_size"), **extremes}
+    ranked = _rank_in_slices(rows, keys, value, identity)
+    return ranked.groupBy(keys).agg(*[total.alias(name) for name, total in totals.items()])
+
+
 def _rank_in_slices(rows: DataFrame, keys: list[str], value: str, identity: str) -> DataFrame:
     in_slice = Window.partitionBy(*keys, "slice").orderBy(value)
     sliced = materialize(_cut(rows, [*keys, value, identity]).withColumn("rank", F.rank().over(in_slice)))

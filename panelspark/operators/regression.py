@@ -3,90 +3,84 @@
 Spark sums the products of the features per group. Such sums can be added up, so one aggregation serves a
 model per indicator as well as one for every step of a rolling backtest, where MLlib would need a pass for
 each. Only the sums are collected: a few dozen numbers per group, however many rows it has.
+
+Features and targets are SQL expressions that are never null; the feature "1" gives an intercept.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.operators.skew import collect_bounded
 
-MAX_MODELS = 100_000
+MAX_GROUPS = 200_000
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Fitted coefficients, in the order of the features, with the spread of what they leave unexplained."""
+    """Features with their fitted coefficients."""
 
+    features: list[str]
     coefficients: list[float]
-    residual_sd: float
     training_rows: int
 
+    def score(self) -> Column:
+        """The model's value for a row."""
+        terms = zip(self.coefficients, self.features, strict=True)
+        return F.expr(" + ".join(f"{coefficient!r}D * ({feature})" for coefficient, feature in terms))
+
 
 @dataclass(frozen=True)
 class Moments:
     """A number of rows, and the sums of all products of their features and their target, which is last."""
 
+    features: list[str]
     rows: int
     products: np.ndarray
 
     @classmethod
-    def empty(cls, features: Sequence[str]) -> "Moments":
+    def empty(cls, features: list[str]) -> "Moments":
         """The moments of no rows."""
-        return cls(0, np.zeros((len(features) + 1, len(features) + 1)))
+        return cls(features, 0, np.zeros((len(features) + 1, len(features) + 1)))
 
     def __add__(self, other: "Moments") -> "Moments":
-        return Moments(self.rows + other.rows, self.products + other.products)
+        return Moments(self.features, self.rows + other.rows, self.products + other.products)
 
-    def fit(self, prior: Sequence[float], ridge: float) -> LinearModel:
-        """Least squares, drawn towards the `prior` coefficients, which are the result if there are no rows."""
+    def fit(self, ridge: float, prior: Mapping[str, float] | None = None) -> LinearModel:
+        """Least squares, drawn towards the `prior` coefficients or to zero, which is the result without rows."""
         gram, with_target = self.products[:-1, :-1], self.products[:-1, -1]
         # The second term keeps the system solvable when features repeat each other in very many rows.
         pull = ridge + 1e-10 * np.diag(gram)
-        solved = np.linalg.solve(gram + np.diag(pull), with_target + pull * np.asarray(prior))
+        towards = np.array([(prior or {}).get(feature, 0.0) for feature in self.features])
+        solved = np.linalg.solve(gram + np.diag(pull), with_target + pull * towards)
         # The last digits depend on the order in which Spark added the rows up, and are dropped.
-        coefficients = np.round(solved, 7)
-        residual = np.append(-coefficients, 1.0)
-        variance = max(0.0, residual @ self.products @ residual) / max(1, self.rows)
-        return LinearModel(coefficients.tolist(), round(float(np.sqrt(variance)), 7), self.rows)
-
-
-def grouped_moments(rows: DataFrame, group: Column | str, features: list[str], target: str) -> dict[Any, Moments]:
-    """The moments of each group. Features and target are never null."""
-    names = [*features, target]
-    upper = np.triu_indices(len(names))
-    sums = ", ".join(f"sum(double({names[i]}) * {names[j]})" for i, j in zip(*upper))
-    totals = rows.groupBy(group).agg(F.count("*"), F.expr(f"array({sums})"))
+        return LinearModel(self.features, np.round(solved, 7).tolist(), self.rows)
+
+
+def grouped_moments(rows: DataFrame, group: str, features: list[str], target: str) -> dict[Any, Moments]:
+    """The moments of each group, in the order of the groups."""
+    terms = [*features, target]
+    upper = np.triu_indices(len(terms))
+    values = rows.selectExpr(group, *[f"double({term}) AS _{index}" for index, term in enumerate(terms)])
+    sums = ", ".join(f"sum(_{i} * _{j})" for i, j in zip(*upper, strict=True))
+    totals = values.groupBy(group).agg(F.count("*"), F.expr(f"array({sums})"))
     moments = {}
-    for key, count, values in collect_bounded(totals, MAX_MODELS, "groups to fit"):
-        products = np.zeros((len(names), len(names)))
-        products[upper] = products.T[upper] = values
-        moments[key] = Moments(count, products)
+    for key, count, summed in sorted(collect_bounded(totals, MAX_GROUPS, "groups to fit")):
+        products = np.zeros((len(terms), len(terms)))
+        products[upper] = products.T[upper] = summed
+        moments[key] = Moments(features, count, products)
     return moments
 
 
-def model_table(
-    spark: SparkSession, models: Mapping[Any, LinearModel], key: pa.Field, features: list[str]
-) -> DataFrame:
-    """One row per model, to be saved or joined to the rows that it scores."""
-    schema = pa.schema(
-        [
-            key,
-            ("features", pa.list_(pa.string())),
-            ("coefficients", pa.list_(pa.float64())),
-            ("residual_sd", pa.float64()),
-            ("training_rows", pa.int64()),
-        ]
-    )
-    rows = [{key.name: name, "features": features, **vars(model)} for name, model in models.items()]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
-
-
-def linear_score(features: list[str]) -> Column:
-    """The prediction for a row that has been joined to its model."""
-    return F.expr(" + ".join(f"coefficients[{index}] * {name}" for index, name in enumerate(features)))
+def score_by_group(models: Mapping[Any, LinearModel], group: str) -> Column:
+    """The value of each row under its group's model, or null if it has none. The models share their features."""
+    if not models:
+        return F.lit(None).cast("double")
+    table = ", ".join(f"array({', '.join(f'{value!r}D' for value in model.coefficients)})" for model in models.values())
+    own = F.try_element_at(F.map_from_arrays(F.lit(list(models)), F.expr(f"array({table})")), F.col(group))
+    features = next(iter(models.values())).features
+    return sum(own[index] * F.expr(feature) for index, feature in enumerate(features))

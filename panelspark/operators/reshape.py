@@ -4,7 +4,8 @@ Each pivot is one aggregation with a condition per column. That takes one shuffl
 takes two, collapses hot cells before the shuffle, and gives the same columns whatever the data holds.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,19 +18,19 @@ class RepeatedKeyError(ValueError):
 
 
 def pivot_unique(
-    rows: DataFrame, keys: list[str], label: str, value: str, columns: Mapping[str, str]
+    rows: DataFrame, keys: list[str], label: str, value: str, columns: Mapping[Any, str], *aggregates: Column
 ) -> DataFrame:
     """One row per key, where each cell holds its only distinct non-null value.
 
     Repeats count once and conflicting values give null. `columns` maps labels to column names. A key
-    keeps its row even if all of its cells are null.
+    keeps its row even if all of its cells are null. Further `aggregates` see all rows of the key.
     """
 
     def only_value(in_cell: str) -> str:
         least, greatest = (f"{pick}({quoted(value)}) {in_cell}" for pick in ("min", "max"))
         return f"IF({least} = {greatest}, {least}, NULL)"
 
-    return _pivot(rows, keys, label, columns, only_value)
+    return _pivot(rows, keys, label, columns, only_value, *aggregates)
 
 
 def pivot_first(
@@ -44,6 +45,15 @@ def pivot_first(
     return _pivot(filled, keys, label, columns, lambda in_cell: f"{first_value} {in_cell}")
 
 
+def conflicting_labels(rows: DataFrame, keys: list[str], label: str, value: str, labels: Sequence[Any]) -> DataFrame:
+    """One row per key, with `conflicts`: those of the `labels` under which it has several distinct values."""
+    columns = {name: f"_{slot}" for slot, name in enumerate(labels)}
+    least, greatest = f"min({quoted(value)})", f"max({quoted(value)})"
+    flags = _pivot(rows, keys, label, columns, lambda in_cell: f"{least} {in_cell} < {greatest} {in_cell}")
+    flagged = [F.when(F.col(flag), name) for name, flag in columns.items()]
+    return flags.select(*keys, F.array_compact(F.array(*flagged)).alias("conflicts"))
+
+
 def unique_value(value: Column | str) -> Column:
     """An aggregate: the group's only distinct non-null value, or null if it has none or several."""
     return F.when(F.min(value) == F.max(value), F.min(value))
@@ -58,14 +68,19 @@ def require_unique(rows: DataFrame, keys: list[str]) -> None:
 
 
 def _pivot(
-    rows: DataFrame, keys: list[str], label: str, columns: Mapping[str, str], cell: Callable[[str], str]
+    rows: DataFrame,
+    keys: list[str],
+    label: str,
+    columns: Mapping[Any, str],
+    cell: Callable[[str], str],
+    *aggregates: Column,
 ) -> DataFrame:
     if not columns:
-        return rows.select(keys).distinct()
+        return rows.groupBy(keys).agg(*aggregates) if aggregates else rows.select(keys).distinct()
     # Labels are matched once per row; after that, each column compares only a number.
     slotted = rows.withColumn("_slot", F.array_position(F.lit(list(columns)), F.col(label)))
     cells = [
         F.expr(f"{cell(f'FILTER (WHERE _slot = {slot})')} AS {quoted(name)}")
         for slot, name in enumerate(columns.values(), start=1)
     ]
-    return slotted.groupBy(keys).agg(*cells)
+    return slotted.groupBy(keys).agg(*cells, *aggregates)

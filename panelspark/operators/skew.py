@@ -1,5 +1,8 @@
 """Keeping work even when a few groups hold most of the rows."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -14,29 +17,53 @@ _DEFAULT_HOT_GROUP_ROWS = "100000"
 _PROBE_HITS = 100
 _MAX_BROADCAST_KEYS = 100_000
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class TooManyRowsError(ValueError):
     """Rows that were meant to be few, such as the names of columns, are not."""
 
 
-def split_hot_groups(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Separate the rows of groups that fit a task from those of hot groups, or None if there are none.
-
-    Every row is in exactly one of the two results. Group sizes are estimated by a probe that runs now and
-    shuffles next to nothing; the estimate only decides which way a group takes, never what it yields.
-    """
-    limit = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS, _DEFAULT_HOT_GROUP_ROWS))
-    share = min(1.0, _PROBE_HITS / limit)
-    hits = rows.select(keys).sample(share, seed=0).groupBy(keys).count()
-    hot = hits.where(F.col("count") > limit * share).select(keys)
-    found = hot.limit(_MAX_BROADCAST_KEYS + 1).toArrow()
-    if not found.num_rows:
-        return rows, None
-    if found.num_rows <= _MAX_BROADCAST_KEYS:
-        hot = F.broadcast(rows.sparkSession.createDataFrame(found, hot.schema))
-    else:
-        hot = materialize(hot)
-    return rows.join(hot, keys, "left_anti"), rows.join(hot, keys, "left_semi")
+@dataclass(frozen=True)
+class Groups:
+    """Grouping `keys`, which are never null, and their `hot` values: those with too many rows for one task."""
+
+    keys: list[str]
+    hot: DataFrame | None = None
+
+    @classmethod
+    def measure(cls, rows: DataFrame, keys: list[str], row_cost: int = 1) -> "Groups":
+        """Find the hot groups now, with a probe that reads only the keys and shuffles next to nothing.
+
+        The estimate decides which way a group takes, never what it yields. It may therefore be made on raw
+        rows, which are cheap to read, and applied to whatever is derived from them. With a `row_cost`, each
+        row weighs as much as that many.
+        """
+        limit = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS, _DEFAULT_HOT_GROUP_ROWS)) / row_cost
+        share = min(1.0, _PROBE_HITS / limit)
+        hits = rows.select(keys).sample(share, seed=0).groupBy(keys).count()
+        hot = hits.where(F.col("count") > limit * share).select(keys)
+        found = hot.take(_MAX_BROADCAST_KEYS + 1)
+        if not found:
+            return cls(keys)
+        if len(found) <= _MAX_BROADCAST_KEYS:
+            return cls(keys, F.broadcast(rows.sparkSession.createDataFrame(found, hot.schema)))
+        return cls(keys, materialize(hot))
+
+    def route(self, rows: DataFrame, whole: Step, split: Step) -> DataFrame:
+        """Apply `whole` to the rows of ordinary groups and `split` to those of hot ones; no row is left out."""
+        if self.hot is None:
+            return whole(rows)
+        ordinary, hot = (rows.join(self.hot, self.keys, how) for how in ("left_anti", "left_semi"))
+        return whole(ordinary).unionByName(split(hot))
+
+
+def salted_join(many: DataFrame, few: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner join that deals each key's rows of `many` out over all tasks, and copies `few` to each."""
+    ways = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = many.withColumn("_salt", F.pmod(F.hash(*many.columns), F.lit(ways)))
+    copied = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -17,6 +17,11 @@ def newest(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     return winners.select(*keys, "winner.*").select(rows.columns)
 
 
+def summed(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """For each key, the sum of every other column; the way to merge rows that each hold a part of a total."""
+    return rows.groupBy(keys).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in keys])
+
+
 def differences(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key that differs between two tables with one row per key; null equals null.
 

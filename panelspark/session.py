@@ -1,8 +1,15 @@
-"""A Spark session with the settings that suit the warehouse's jobs."""
+"""Spark sessions, their settings, and running several actions on one at the same time."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 # No result depends on these, so the jobs run just as well on a session made elsewhere.
 _SETTINGS = {
@@ -10,7 +17,6 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -23,3 +29,41 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings for the length of the block, and put back what was there before."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
+    """A few JSON-like rows, such as a job's report, as a DataFrame that takes no Python worker to read."""
+    records = ArrayType(StructType.fromDDL(schema))
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), records)))
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent actions side by side and return their results.
+
+    A failure is raised only after all of them have ended, so it never cuts another one short.
+    """
+    with ThreadPoolExecutor(max(1, len(actions))) as pool:
+        running = [pool.submit(_in_this_job_group(spark, action)) for action in actions]
+    return [action.result() for action in running]
+
+
+def _in_this_job_group(spark: SparkSession, action: Callable[[], Any]) -> Callable[[], Any]:
+    inherit = inheritable_thread_target(spark)
+    # Without pinned threads there is nothing to inherit, and PySpark hands the session back.
+    return inherit(action) if callable(inherit) else action

@@ -29,6 +29,10 @@ class Journal:
         with closing(self._files.open(path)) as stream:
             return int(path.getName().removesuffix(".json")), json.loads(stream.readAllBytes())
 
+    def add(self, entry: dict[str, Any]) -> None:
+        """Publish the entry as the next one."""
+        self.publish(self.latest()[0] + 1, entry)
+
     def publish(self, number: int, entry: dict[str, Any]) -> None:
         """Write the entry under a draft name, then give it its number in a single rename."""
         draft = self._folder.suffix(f"/{uuid.uuid4().hex}.draft")

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's folder under `spark.checkpoint.dir`. Only a local session may leave that unset."""
+    """The folder that `spark.checkpoint.dir` names. Only a local session may leave that unset."""
     context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="panelspark-"))
-    return context.getCheckpointDir()
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -23,13 +23,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and cut their lineage, so that every later use sees the same rows."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute the rows now and cut their lineage, so that every later use sees the same rows.
 
-
-def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet: Spark then knows the true size when it plans a join."""
-    path = new_folder(rows.sparkSession, "table")
+    They are written as Parquet, so later steps read only the columns they need and joins know the true size.
+    """
+    path = new_folder(rows.sparkSession, "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

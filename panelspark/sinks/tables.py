@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 
 from panelspark.filesystem import locate
 from panelspark.sinks.journal import Journal
-from panelspark.sinks.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +52,7 @@ class Table:
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether that micro-batch of the stream that feeds the table has been stored."""
-        return self.progress().get("batch_id", -1) >= batch_id
+        return self.progress().get("batch_id", batch_id - 1) >= batch_id
 
     def folders(self) -> list[str]:
         """The Parquet folders in force, oldest first, for tools that read the files themselves."""
@@ -102,7 +101,7 @@ class Table:
         number, current = self._commits.latest()
         progress = {**current.get("progress", {}), **(progress or {})}
         if batch_id is not None:
-            if progress.get("batch_id", -1) >= batch_id:
+            if self.has_batch(batch_id):
                 return 0
             progress["batch_id"] = batch_id
         schema = StructType.fromJson(current["schema"]) if current else rows.schema
@@ -137,7 +136,7 @@ class Table:
     def _commit(self, number: int, schema: StructType, parts: list[Part], progress: dict[str, Any]) -> None:
         entry = {"parts": [part._asdict() for part in parts], "progress": progress}
         self._commits.publish(number, {**entry, "schema": schema.jsonValue()})
-        log.info("%s: wrote %d rows", self.path, parts[-1].rows)
+        log.debug("%s: commit %d added %d rows", self.path, number, parts[-1].rows)
 
     def _compact(self, schema: StructType, parts: list[Part]) -> list[Part]:
         """Keep the parts few. An old part is only rewritten once the later ones have grown to its size."""
@@ -188,41 +187,5 @@ class MergedTable(Table):
         return stored.join(changed_keys, self.keys, "left_anti").unionByName(changed).select(schema.names)
 
 
-class Warehouse:
-    """The folder that holds a set of tables. Without `root`, a new one in the shared folder is used."""
-
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
-        self.spark = spark
-        self.root = str(root).rstrip("/") if root else new_folder(spark, "warehouse")
-
-    def path(self, name: str) -> str:
-        """Where the table, journal or stream checkpoint of that name lives."""
-        return f"{self.root}/{name}"
-
-    def table(self, name: str) -> Table:
-        """The table of that name, which need not exist yet."""
-        return Table(self.spark, self.path(name))
-
-    def merged_table(
-        self, name: str, keys: list[str], combine: Callable[[DataFrame], DataFrame]
-    ) -> MergedTable:
-        """The keyed table of that name, which need not exist yet."""
-        return MergedTable(self.spark, self.path(name), keys, combine)
-
-    def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace the table by the rows, and return them as stored."""
-        table = self.table(name)
-        table.replace(rows, partition_by=partition_by)
-        return table.read()
-
-    def quarantine(self, name: str, rows: DataFrame, reasons: Sequence[str]) -> DataFrame:
-        """Publish rejected rows, and report how many have each `reason`, in a single pass."""
-        counts = Observation()
-        per_reason = [F.count_if(F.col("reason") == reason).alias(reason) for reason in reasons]
-        stored = self.publish(name, rows.observe(counts, *per_reason))
-        log.info("%s: rejected rows per reason: %s", self.path(name), counts.get)
-        return stored
-
-
 def _parts(commit: dict[str, Any]) -> list[Part]:
     return [Part(**part) for part in commit.get("parts", [])]

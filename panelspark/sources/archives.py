@@ -2,7 +2,7 @@
 
 Spark has no reader for zip, so this is a thin Arrow step that turns each archive into rows; everything
 after it is DataFrame code. The data member is the first one whose name ends in ".csv". It is streamed
-in batches of bounded size and never held unpacked.
+in batches of bounded size and never held unpacked. All columns but `zip_bytes` are passed through.
 """
 
 import csv
@@ -11,15 +11,17 @@ import lzma
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 # The functions below travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,16 +33,8 @@ _BATCH_ROWS = 10_000
 # What the zip module raises on cut-off, corrupt, encrypted or exotically compressed input.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
-_HEADERS = pa.schema(
-    {
-        "archive_id": pa.int64(),
-        "member_count": pa.int32(),
-        "member_name": pa.string(),
-        "header": pa.list_(pa.string()),
-        "data_lines": pa.int64(),
-    }
-)
-_LINES = pa.schema({"archive_id": pa.int64(), "line_index": pa.int64(), "fields": pa.list_(pa.string())})
+_TEXTS = pa.list_(pa.string())
+_DESCRIPTION = {"member_count": pa.int32(), "member_name": pa.string(), "header": _TEXTS, "data_lines": pa.int64()}
 
 
 def archive_headers(archives: DataFrame, count_lines: bool = False) -> DataFrame:
@@ -48,99 +42,85 @@ def archive_headers(archives: DataFrame, count_lines: bool = False) -> DataFrame
 
     `data_lines` takes a pass over every line, and stays null unless `count_lines` asks for it.
     """
-    describe = partial(_describe_archives, count_lines=count_lines)
-    headers = archives.select("archive_id", "zip_bytes").mapInArrow(describe, from_arrow_schema(_HEADERS))
-    return headers.withColumn("status", _status())
-
+    missing = F.array_except(F.lit(list(REQUIRED_COLUMNS)), "header")
+    status = (
+        F.when(F.col("member_count").isNull(), "unreadable")
+        .when(F.col("member_name").isNull(), "no_csv")
+        .when(F.array_size(missing) > 0, "missing_columns")
+        .otherwise("ok")
+    )
+    return _unpack(archives, partial(_describe, count_lines=count_lines), _DESCRIPTION).withColumn("status", status)
 
-def archive_records(archives: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per CSV record, as an array of `fields`; `line_index` is 0 for the header.
 
-    With `columns`, only those fields are kept, in that order, and archives that lack one give no rows.
-    """
-    unpack = partial(_unpack_archives, columns=columns)
-    return archives.select("archive_id", "zip_bytes").mapInArrow(unpack, from_arrow_schema(_LINES))
+def archive_records(archives: DataFrame) -> DataFrame:
+    """One row per CSV record, whatever the header, as an array of `fields`; `line_index` is 0 for the header."""
+    return _unpack(archives, _all_fields, {"line_index": pa.int64(), "fields": _TEXTS})
 
 
 def archive_lines(archives: DataFrame) -> DataFrame:
-    """The data lines of all usable archives, with the required fields as text; empty fields are null."""
-    fields = [
-        F.nullif(F.col("fields")[position], F.lit("")).alias(name)
-        for position, name in enumerate(REQUIRED_COLUMNS.values())
-    ]
-    records = archive_records(archives, list(REQUIRED_COLUMNS))
-    return records.where(F.col("line_index") > 0).select("archive_id", "line_index", *fields)
+    """The data lines of all usable archives, numbered from 1, with the required fields; empty ones are null."""
+    names = list(REQUIRED_COLUMNS.values())
+    lines = _unpack(archives, _required_fields, {"line_index": pa.int64(), **dict.fromkeys(names, pa.string())})
+    return lines.replace("", None, names)
 
 
-def _status() -> Column:
-    missing = F.array_except(F.lit(list(REQUIRED_COLUMNS)), "header")
-    return (
-        F.when(F.col("member_count").isNull(), "unreadable")
-        .when(F.col("member_name").isNull(), "no_csv")
-        .when(F.array_size(missing) > 0, "missing_columns")
-        .otherwise("ok")
-    )
+def _unpack(
+    archives: DataFrame, read: Callable[[bytes], Iterable[tuple]], columns: dict[str, pa.DataType]
+) -> DataFrame:
+    """Replace each archive by the rows that `read` makes of its bytes."""
+
+    def in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(2**31 - 1)
+        for batch in batches:
+            contents = (content.as_py() or b"" for content in batch["zip_bytes"])
+            rows = ((origin, *row) for origin, content in enumerate(contents) for row in read(content))
+            while chunk := list(islice(rows, _BATCH_ROWS)):
+                origins, *fields = zip(*chunk)
+                unpacked = batch.drop_columns("zip_bytes").take(pa.array(origins))
+                for (name, kind), values in zip(columns.items(), fields):
+                    unpacked = unpacked.append_column(name, pa.array(values, kind))
+                yield unpacked
+
+    schema = StructType([*archives.drop("zip_bytes").schema, *from_arrow_schema(pa.schema(columns))])
+    return archives.mapInArrow(in_task, schema)
+
+
+def _describe(content: bytes, count_lines: bool) -> Iterator[tuple]:
+    member_count, member_name, records = _open(content)
+    if member_name is None:
+        yield member_count, None, None, None
+    else:
+        yield member_count, member_name, next(records, []), sum(1 for _ in records) if count_lines else None
 
 
-def _describe_archives(batches: Iterable[pa.RecordBatch], count_lines: bool) -> Iterator[pa.RecordBatch]:
-    def rows() -> Iterator[tuple]:
-        for archive_id, archive, member in _open_archives(batches):
-            member_count = None if archive is None else len(archive.infolist())
-            if member is None:
-                yield archive_id, member_count, None, None, None
-                continue
-            records = _csv_records(archive, member)
-            header = next(records, [])
-            data_lines = sum(1 for _ in records) if count_lines else None
-            yield archive_id, member_count, member.filename, header, data_lines
-
-    return _in_batches(rows(), _HEADERS)
-
-
-def _unpack_archives(
-    batches: Iterable[pa.RecordBatch], columns: Sequence[str] | None
-) -> Iterator[pa.RecordBatch]:
-    def rows() -> Iterator[tuple]:
-        for archive_id, archive, member in _open_archives(batches):
-            records = iter(()) if member is None else _csv_records(archive, member)
-            header = next(records, [])
-            if not header or not set(columns or ()) <= set(header):
-                continue
-            positions = [header.index(name) for name in columns] if columns else range(len(header))
-            yield archive_id, 0, [header[position] for position in positions]
-            for line_index, record in enumerate(records, start=1):
-                record += [""] * (len(header) - len(record))
-                yield archive_id, line_index, [record[position] for position in positions]
-
-    return _in_batches(rows(), _LINES)
-
-
-def _open_archives(
-    batches: Iterable[pa.RecordBatch],
-) -> Iterator[tuple[int, zipfile.ZipFile | None, zipfile.ZipInfo | None]]:
-    """Each archive with its data member. Checksums are verified first, so none fails halfway through."""
-    for batch in batches:
-        for archive_id, content in zip(batch["archive_id"].to_pylist(), batch["zip_bytes"]):
-            try:
-                archive = zipfile.ZipFile(io.BytesIO(content.as_py() or b""))
-                member = next((info for info in archive.infolist() if info.filename.endswith(".csv")), None)
-                if member is not None:
-                    with archive.open(member) as stream:
-                        while stream.read(1 << 20):
-                            pass
-            except _DAMAGE:
-                archive = member = None
-            yield archive_id, archive, member
-
-
-def _csv_records(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[list[str]]:
-    """The member's records, header first, without wholly empty lines."""
-    csv.field_size_limit(2**31 - 1)
-    with io.TextIOWrapper(archive.open(member), encoding="latin-1", newline="") as text:
-        yield from filter(None, csv.reader(text))
-
-
-def _in_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    while chunk := list(islice(rows, _BATCH_ROWS)):
-        columns = [pa.array(values, field.type) for values, field in zip(zip(*chunk), schema)]
-        yield pa.record_batch(columns, schema=schema)
+def _all_fields(content: bytes) -> Iterator[tuple]:
+    return enumerate(_open(content)[2])
+
+
+def _required_fields(content: bytes) -> Iterator[tuple]:
+    records = _open(content)[2]
+    header = next(records, [])
+    if REQUIRED_COLUMNS.keys() <= set(header):
+        pick, padding = itemgetter(*map(header.index, REQUIRED_COLUMNS)), [""] * len(header)
+        for line_index, record in enumerate(records, start=1):
+            yield line_index, *pick(record + padding)
+
+
+def _open(content: bytes) -> tuple[int | None, str | None, Iterator[list[str]]]:
+    """The number of members, the data member's name, and its records without wholly empty lines.
+
+    The member's checksum is verified first, so a damaged archive gives nothing instead of half its lines.
+    """
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        members = archive.infolist()
+        member = next((info for info in members if info.filename.endswith(".csv")), None)
+        if member is None:
+            return len(members), None, iter(())
+        with archive.open(member) as stream:
+            while stream.read(1 << 20):
+                pass
+    except _DAMAGE:
+        return None, None, iter(())
+    text = io.TextIOWrapper(archive.open(member), encoding="latin-1", newline="")
+    return len(members), member.filename, filter(None, csv.reader(text))

@@ -14,10 +14,10 @@ def pending_batches(
 ) -> Iterator[tuple[DataFrame, dict[str, int]]]:
     """Yield the rows not yet processed, oldest first, in at most `batches` batches of whole days.
 
-    `done` maps each processed day to the number of rows it had, and each batch comes with the entries to
-    add to it. A day that has gained rows since is offered again in full, and a batch spans all days from
-    its first to its last, so the consumer must tolerate rows it has seen. Only one row per calendar day
-    is collected.
+    `done` maps each processed day to the number of rows it had, and each batch comes with what `done` is once
+    it is stored. A day that has gained rows since is offered again in full, and a batch spans all days from
+    its first to its last, so the consumer must tolerate rows it has seen. Only one row per calendar day is
+    collected, and a batch is a range filter that reaches the scan.
     """
     arrival = F.col(arrived_at)
     per_day = rows.groupBy(utc_date(arrival).alias("day")).agg(
@@ -31,4 +31,5 @@ def pending_batches(
     for start in range(0, len(pending), size):
         chunk = pending[start : start + size]
         first, last = F.timestamp_micros(F.lit(chunk[0].first)), F.timestamp_micros(F.lit(chunk[-1].last))
-        yield rows.where(arrival.between(first, last)), {day.day: day.rows for day in chunk}
+        done = {**done, **{day.day: day.rows for day in chunk}}
+        yield rows.where(arrival.between(first, last)), done

@@ -1,6 +1,7 @@
 """The landing folder: one Parquet file or folder per raw input, always read with a declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelspark.filesystem import locate
 
@@ -35,6 +36,10 @@ SCHEMAS = {
 FILES_PER_BATCH = "spark.panelspark.stream.filesPerBatch"
 _DEFAULT_FILES_PER_BATCH = "10000"
 
+_MAX_BROADCAST_BYTES = 256 << 10
+# Spark reads at least this much in one task, because a Parquet row group is not split.
+_ROW_GROUP_BYTES = 128 << 20
+
 
 class Landing:
     """The raw inputs under `root`, each at `<name>.parquet`."""
@@ -52,13 +57,12 @@ class Landing:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def read_packed(self, name: str) -> DataFrame:
-        """Like `read`, for rows that hold whole documents.
+        """Like `read`, for rows that hold whole documents and have a unique first column.
 
-        Unpacking costs far more than the stored size suggests, so an input that Spark would read in
-        fewer tasks than there are cores is dealt out over all of them first.
+        Unpacking costs far more than the stored size suggests, so an input that is too small to keep all
+        cores busy is dealt out over them first. A large one is unpacked where it is read, without a shuffle.
         """
-        rows, cores = self.read(name), self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+        return self._over_all_cores(name, self.read(name))
 
     def stream(self, name: str) -> DataFrame:
         """The rows as a stream that picks up files as they land."""
@@ -70,8 +74,25 @@ class Landing:
         # By default Spark skips files that are a week older than the newest one it has seen.
         return reader.option("maxFileAge", "36500d").parquet(source)
 
+    def stream_packed(self, name: str) -> DataFrame:
+        """What `read_packed` is to `read`, for `stream`."""
+        return self._over_all_cores(name, self.stream(name))
+
+    def is_small(self, name: str) -> bool:
+        """Whether the input's files are small enough for a join to broadcast it."""
+        return self._stored_bytes(name) <= _MAX_BROADCAST_BYTES
+
     def fingerprint(self, name: str) -> str:
         """A text that changes when files of the input are added or replaced."""
         files, path = locate(self.spark, self.path(name))
         content, changed_at = files.getContentSummary(path), files.getFileStatus(path).getModificationTime()
         return f"{self.path(name)}:{content.getFileCount()}:{content.getLength()}:{changed_at}"
+
+    def _over_all_cores(self, name: str, rows: DataFrame) -> DataFrame:
+        cores = self.spark.sparkContext.defaultParallelism
+        fills_cores = self._stored_bytes(name) >= cores * _ROW_GROUP_BYTES
+        return rows if fills_cores else rows.repartition(cores, rows.columns[0])
+
+    def _stored_bytes(self, name: str) -> int:
+        files, path = locate(self.spark, self.path(name))
+        return files.getContentSummary(path).getLength()

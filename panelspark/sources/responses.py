@@ -17,6 +17,8 @@ RECORD_SCHEMA = """struct<
 # For looking at fields whose names are not known beforehand.
 ANY_RECORD_SCHEMA = "map<string, variant>"
 
+OUTCOMES = ["no_answer", "rate_limited", "http_error", "bad_json", "empty", "ok"]
+
 _END_MARK = "end of body"
 
 
