@@ -1,7 +1,7 @@
 """Plain DuckDB statements of what the jobs compute, to check their results against.
 
 Each lies in a `.sql` file beside its job and carries the job's name. A first line of the form
-`-- uses: a, b` names other such files, whose results it reads like tables.
+`-- uses: a, b AS c` names other such files, whose results it reads like tables.
 """
 
 import re
@@ -20,7 +20,8 @@ def statement(name: str) -> str:
     uses = re.match(r"-- uses: (.+)", text)
     if not uses:
         return text
-    parts = ",\n".join(f"{used} AS (\n{statement(used)})" for used in uses[1].split(", "))
+    names = [used.split(" AS ") for used in uses[1].split(", ")]
+    parts = ",\n".join(f"{used[-1]} AS (\n{statement(used[0])})" for used in names)
     return f"WITH {parts}\nSELECT * FROM (\n{text})\n"
 
 

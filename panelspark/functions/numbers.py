@@ -35,13 +35,18 @@ def as_numbers(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def round_scaled(column: str, digits: int, shift: int = 0) -> Column:
-    """The column divided by 10**shift and rounded in decimal arithmetic, halves away from zero.
+    """The column's shortest decimal form, divided by 10**shift and rounded, halves away from zero.
 
-    Spark rounds a double's shortest decimal form, so rounding comes before the division, which could
-    otherwise nudge an exact half to the wrong side. The outer call only clears the division's noise.
+    The arithmetic is decimal, since dividing a double could nudge an exact half to the wrong side.
     """
-    rounded = f"round({quoted(column)}, {digits - shift})"
-    return F.expr(f"round({rounded} / 1e{shift}, {digits})" if shift else rounded)
+    value, places = quoted(column), digits - shift
+    if not shift:
+        return F.expr(f"round({value}, {digits})")
+    shortest = value if places >= 0 else _without_needless_digits(value, places)
+    # The scale has room for all digits of a double that lies near a half, so the cast itself rounds nothing.
+    exact = f"try_cast({shortest} AS decimal(38, {places + 18}))"
+    beyond_decimals = f"IF(abs({value}) > 1, double(format_string('%fe-{shift}', {value})), NULL)"
+    return F.expr(f"coalesce(double(round({exact}, {places}) * 1e-{shift}BD), {beyond_decimals})")
 
 
 def round_doubles(rows: DataFrame, digits: int) -> DataFrame:
@@ -72,3 +77,10 @@ def quantile_bands(value: str) -> list[Column]:
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     """The value, moved to the nearer end of the range if it lies outside; null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
+def _without_needless_digits(value: str, places: int) -> str:
+    """SQL for a double as text. Java 17 prints very large whole numbers with more digits than identify them."""
+    forms = [f"round(cast(try_cast({value} AS bigint) AS decimal(20)), {scale})" for scale in range(places, 0)]
+    fitting = " ".join(f"WHEN double({form}) THEN string({form})" for form in forms)
+    return f"CASE {value} {fitting} ELSE string({value}) END"

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.operators.versions import newest
-from panelspark.session import small_table
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.landing import Landing
+from panelspark.sources.literals import small_table
 from panelspark.sources.responses import OUTCOMES, parse_responses, read_records, records_of, with_outcome
 
 POVERTY_RECORDS = "poverty_records"
@@ -35,19 +35,19 @@ def poverty_guarded_refresh(spark: SparkSession, landing_dir: str, warehouse_dir
     Runs that an earlier call has applied are not repeated, unless answers have been added to one since.
     """
     responses, warehouse = Landing(spark, landing_dir).read_packed("poverty_responses"), Warehouse(spark, warehouse_dir)
-    applied = warehouse.last_report("poverty_runs").get("runs", [])
+    applied = warehouse.last_report("poverty_runs").get("applied", [])
+    report, held = [], (0, None)
     for position, run in enumerate(_runs(responses)):
         entry = {"run_date": run.run_date.isoformat(), "responses": run.responses}
-        if position < len(applied) and entry.items() <= applied[position].items():
-            continue
-        records = stage_responses(_of_run(responses, run.run_date), warehouse)
+        if position >= len(applied) or not entry.items() <= applied[position].items():
+            entry["records"] = stage_responses(_of_run(responses, run.run_date), warehouse)
+            applied[position:] = [entry]
+            warehouse.report("poverty_runs", applied=applied)
+        records = applied[position]["records"]
         if records:
-            entry |= {"action": "replaced", "table_rows": records, "table_run_date": entry["run_date"]}
-        else:
-            entry = {**(applied[position - 1] if position else {"table_rows": 0}), **entry, "action": "kept"}
-        applied = [*applied[:position], {**entry, "records": records}]
-        warehouse.report("poverty_runs", runs=applied)
-    return small_table(spark, applied, _RUN_REPORT)
+            held = (records, run.run_date)
+        report.append((run.run_date, run.responses, records, "replaced" if records else "kept", *held))
+    return small_table(spark, report, _RUN_REPORT)
 
 
 def poverty_records_upsert(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -1,15 +1,12 @@
 """Spark sessions, their settings, and running several actions on one at the same time."""
 
-import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql import SparkSession
 
 # No result depends on these, so the jobs run just as well on a session made elsewhere.
 _SETTINGS = {
@@ -47,12 +44,6 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
-def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
-    """A few JSON-like rows, such as a job's report, as a DataFrame that takes no Python worker to read."""
-    records = ArrayType(StructType.fromDDL(schema))
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), records)))
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions side by side and return their results.
 

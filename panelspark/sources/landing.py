@@ -1,7 +1,7 @@
 """The landing folder: one Parquet file or folder per raw input, always read with a declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelspark.filesystem import locate
 
@@ -52,6 +52,15 @@ class Landing:
         """Where the input of that name lies."""
         return f"{self.root}/{name}.parquet"
 
+    def exists(self, name: str) -> bool:
+        """Whether anything has landed under that name."""
+        files, path = locate(self.spark, self.path(name))
+        return files.exists(path)
+
+    def add(self, name: str, rows: DataFrame) -> None:
+        """Append rows to the input; declared columns that they lack are null."""
+        rows.to(StructType.fromDDL(SCHEMAS[name])).write.parquet(self.path(name), mode="append")
+
     def read(self, name: str) -> DataFrame:
         """All rows that have landed."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))

@@ -10,7 +10,7 @@ from panelspark.session import run_together
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.landing import Landing
 from panelspark.sources.responses import has_failed, parse_responses, records_of, with_outcome
-from panelspark.streaming.runner import run_stream
+from panelspark.streaming.runner import computed_once, run_stream
 
 
 def stream_poverty_responses(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -22,6 +22,7 @@ def stream_poverty_responses(spark: SparkSession, landing_dir: str, warehouse_di
     maxima = warehouse.merged_table("poverty_maxima", PANEL_KEY, _collapse)
     failures = warehouse.table("poverty_failed_responses")
 
+    @computed_once
     def store_batch(parsed: DataFrame, batch_id: int) -> None:
         failed = with_outcome(parsed).where(has_failed(F.col("outcome"))).drop("document", "records")
         records = placed_in_years(records_of(parsed)).selectExpr("*", "1 AS records", "fetched_at AS last_fetched_at")

@@ -14,7 +14,7 @@ from panelspark.session import run_together
 from panelspark.sinks.tables import MergedTable, Table
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.landing import Landing
-from panelspark.streaming.runner import run_stream
+from panelspark.streaming.runner import computed_once, run_stream
 
 LATE_AFTER_DAYS = 30
 JUMP_FACTOR = 1.5
@@ -33,6 +33,7 @@ def stream_price_windows(spark: SparkSession, landing_dir: str, warehouse_dir: s
     weeks, late_quotes = warehouse.merged_table("price_weekly", _WEEK, _pool_weeks), warehouse.table("late_quotes")
     is_late = F.date_diff(utc_date("reported_at"), "quoted_on") > LATE_AFTER_DAYS
 
+    @computed_once
     def store_batch(quotes: DataFrame, batch_id: int) -> None:
         singles = quotes.withColumn("week_start", F.trunc("quoted_on", "week")).select(
             *_WEEK,
@@ -61,6 +62,7 @@ def stream_price_jump_alerts(spark: SparkSession, landing_dir: str, warehouse_di
     last = warehouse.merged_table("last_prices", MARKET_SERIES, lambda rows: newest(rows, MARKET_SERIES, _REPORT_ORDER))
     history = warehouse.table("price_reports")
 
+    @computed_once
     def store_batch(quotes: DataFrame, batch_id: int) -> None:
         # Alerts are stored first, so they are always judged against the other tables as they were before the batch.
         if not alerts.has_batch(batch_id):

@@ -31,9 +31,9 @@ def stream_macro_revisions(spark: SparkSession, landing_dir: str, warehouse_dir:
             "revisions",
         )
     )
-    # Each update of a cell has seen more revisions than the one before.
+    # Each update of a cell has seen more revisions than the one before, so storing one twice changes nothing.
     table = Warehouse(spark, warehouse_dir).merged_table("revised_cells", CELL, lambda rows: newest(rows, CELL, ["revisions"]))
-    run_stream(cells, table, lambda changed, batch_id: table.append(changed, batch_id=batch_id))
+    run_stream(cells, table, lambda changed, _: table.append(changed))
     return table.read()
 
 

@@ -5,6 +5,7 @@ the same id. Each table records the last id it has stored, so after a stop every
 """
 
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,22 +24,30 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+StoreBatch = Callable[[DataFrame, int], object]
 
-def run_stream(rows: DataFrame, target: Table, store_batch: Callable[[DataFrame, int], None]) -> None:
-    """Hand each micro-batch and its id to `store_batch`, which writes `target` and may read the batch repeatedly."""
-    spark = rows.sparkSession
 
-    def computed_once(batch: DataFrame, batch_id: int) -> None:
+def computed_once(store_batch: StoreBatch) -> StoreBatch:
+    """Decorate a step that reads its batch several times, or not at all if it has stored it before."""
+
+    @wraps(store_batch)
+    def with_cached_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            # Spark commits its state only as the batch is read, so even one that is stored already is read in full.
+            # Spark commits a stream's state only as the batch is read.
             batch.count()
             store_batch(batch, batch_id)
         finally:
             batch.unpersist()
 
+    return with_cached_batch
+
+
+def run_stream(rows: DataFrame, target: Table, store_batch: StoreBatch) -> None:
+    """Hand each micro-batch and its id to `store_batch`, which writes `target` and perhaps other tables."""
+    spark = rows.sparkSession
     interval = spark.conf.get(STREAM_INTERVAL, None)
-    writer = rows.writeStream.outputMode("update").foreachBatch(computed_once)
+    writer = rows.writeStream.outputMode("update").foreachBatch(store_batch)
     writer = writer.option("checkpointLocation", f"{target.path}/checkpoint")
     with overridden(spark, _stream_settings(spark)):
         query = (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

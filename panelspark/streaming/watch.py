@@ -17,7 +17,7 @@ from panelspark.sinks.tables import MergedTable
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.landing import Landing
 from panelspark.streaming.prices import new_quotes
-from panelspark.streaming.runner import run_stream
+from panelspark.streaming.runner import computed_once, run_stream
 
 _MONTH = ["country_code", "month_start"]
 _ENTRY = ["country_code", "commodity", "month_start"]
@@ -32,6 +32,7 @@ def stream_conflict_price_watch(spark: SparkSession, landing_dir: str, warehouse
     prices = warehouse.merged_table("watched_prices", _ENTRY, partial(summed, keys=_ENTRY))
     watch = warehouse.merged_table("price_watch", _ENTRY, lambda rows: newest(rows, _ENTRY, ["batch_id"]))
 
+    @computed_once
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         versions = batch.where("event_id IS NOT NULL").select(_EVENT)
         quotes = batch.where("quote_id IS NOT NULL").selectExpr(
