@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from panelspark.functions.sql import is_in
+
 FIRST_YEAR = 2010
 LAST_YEAR = 2024
 YEARS = range(FIRST_YEAR, LAST_YEAR + 1)
@@ -54,10 +56,9 @@ UNDERNOURISHMENT_ITEM = "Prevalence of undernourishment (percent) (3-year averag
 FOOD_ITEMS = [ENERGY_ADEQUACY_ITEM, FOOD_INSECURITY_ITEM, UNDERNOURISHMENT_ITEM]
 
 
-def region_of(benchmark_group: str = "benchmark_group") -> Column:
-    """The region a country is measured against; unknown and missing groups take the default one."""
-    group = F.col(benchmark_group)
-    return F.when(group.isin(REGIONS), group).otherwise(DEFAULT_REGION)
+def country_region() -> Column:
+    """The `region` a country is measured against; an unknown or missing `benchmark_group` gives the default one."""
+    return F.when(is_in("benchmark_group", REGIONS), F.col("benchmark_group")).otherwise(DEFAULT_REGION).alias("region")
 
 
 def each_year() -> Column:

@@ -15,11 +15,6 @@ _DROPPED = "()"
 _UNDERSCORES = "_" * len(_SEPARATORS)
 
 
-def quoted(name: str) -> str:
-    """A column name as it is written inside a SQL expression."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def column_name(label: str) -> str:
     """The label in lower case, with underscores for spaces and hyphens and without parentheses."""
     return label.lower().translate(str.maketrans(_SEPARATORS, _UNDERSCORES, _DROPPED))

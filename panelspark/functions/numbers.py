@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.functions.names import quoted
+from panelspark.functions.sql import quoted
 
 # Spark's own cast also accepts "1.0d", "NaN" and "Infinity", none of which is a measurement.
 _DECIMAL_TEXT = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
@@ -42,11 +42,9 @@ def round_scaled(column: str, digits: int, shift: int = 0) -> Column:
     value, places = quoted(column), digits - shift
     if not shift:
         return F.expr(f"round({value}, {digits})")
-    shortest = value if places >= 0 else _without_needless_digits(value, places)
-    # The scale has room for all digits of a double that lies near a half, so the cast itself rounds nothing.
-    exact = f"try_cast({shortest} AS decimal(38, {places + 18}))"
-    beyond_decimals = f"IF(abs({value}) > 1, double(format_string('%fe-{shift}', {value})), NULL)"
-    return F.expr(f"coalesce(double(round({exact}, {places}) * 1e-{shift}BD), {beyond_decimals})")
+    # The rounded value is a whole number of steps, and that number divides without a second rounding error.
+    usual = f"rint(round({value}, {places}) * 1e{places}) / 1e{digits}"
+    return F.expr(f"IF(abs({value}) > 1e12, {_round_huge(value, places, shift)}, {usual})")
 
 
 def round_doubles(rows: DataFrame, digits: int) -> DataFrame:
@@ -79,8 +77,12 @@ def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def _without_needless_digits(value: str, places: int) -> str:
-    """SQL for a double as text. Java 17 prints very large whole numbers with more digits than identify them."""
+def _round_huge(value: str, places: int, shift: int) -> str:
+    """SQL for `round_scaled` of a value with more steps than a double can count."""
+    if places >= 0:
+        return f"double(format_string('%.{places}fe-{shift}', {value}))"
+    # Java 17 prints large whole numbers with more digits than identify them, so shorter forms are tried first.
     forms = [f"round(cast(try_cast({value} AS bigint) AS decimal(20)), {scale})" for scale in range(places, 0)]
-    fitting = " ".join(f"WHEN double({form}) THEN string({form})" for form in forms)
-    return f"CASE {value} {fitting} ELSE string({value}) END"
+    fitting = " ".join(f"WHEN double({form}) THEN {form}" for form in forms)
+    shortest = f"CASE {value} {fitting} ELSE try_cast({value} AS decimal(34, 5)) END"
+    return f"coalesce(double(round({shortest}, {places}) * 1e-{shift}BD), {_round_huge(value, 0, shift)})"

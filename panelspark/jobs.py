@@ -38,7 +38,7 @@ from panelspark.plans.indicators.summaries import (
     weighted_group_rollup,
 )
 from panelspark.plans.indicators.trends import indicator_now_vs_history, indicator_trend, indicator_yearly_change
-from panelspark.plans.macro.panel import macro_panel_load
+from panelspark.plans.macro.panel import macro_panel_load, macro_poverty_benchmarks
 from panelspark.plans.macro.quality import indicator_outliers, macro_duplicate_cells, macro_rejected_records
 from panelspark.plans.macro.revisions import macro_revision_history, macro_revision_upsert
 from panelspark.plans.models.imputation import indicator_imputation
@@ -56,6 +56,7 @@ from panelspark.plans.prices.national import (
     food_price_index,
     market_price_premium,
 )
+from panelspark.plans.prices.patterns import price_decimal_slips, price_seasonality
 from panelspark.plans.prices.quotes import price_monthly_load
 from panelspark.plans.prices.series import (
     price_forward_fill,
@@ -70,6 +71,7 @@ from panelspark.streaming.watch import stream_conflict_price_watch
 
 _ALL = [
     macro_panel_load,
+    macro_poverty_benchmarks,
     macro_duplicate_cells,
     macro_rejected_records,
     indicator_outliers,
@@ -123,6 +125,8 @@ _ALL = [
     market_price_premium,
     approx_price_quantiles,
     approx_market_coverage,
+    price_seasonality,
+    price_decimal_slips,
     price_monthly_load,
     price_volatility,
     price_now_vs_history,

@@ -36,16 +36,15 @@ def _contract(edges: DataFrame, scope: str, depth: int) -> DataFrame:
     neighbours = edges.selectExpr("*", f"{ends} AS node").selectExpr("node", f"{ends} AS neighbour")
     lot = F.xxhash64("neighbour", F.lit(depth))
     leaders = materialize(neighbours.groupBy("node").agg(F.min_by("neighbour", lot).alias("leader")))
-    contracted = (
-        edges.join(leaders.toDF("source", "one"), "source")
-        .join(leaders.toDF("target", "other"), "target")
-        .where("one != other")
-        .select(scope, F.least("one", "other").alias("source"), F.greatest("one", "other").alias("target"))
-        .distinct()
+    led = edges
+    for end in ("source", "target"):
+        led = Groups.measure(edges, [end]).join(led, leaders.toDF(end, f"{end}_leader"))
+    contracted = led.where("source_leader != target_leader").selectExpr(
+        scope, "least(source_leader, target_leader) AS source", "greatest(source_leader, target_leader) AS target"
     )
-    of_leaders = connected_components(contracted, scope, depth + 1).toDF("leader", "component")
-    followers = leaders.join(of_leaders, "leader", "left")
-    return followers.select("node", F.coalesce("component", "leader").alias("component"))
+    of_leaders = connected_components(contracted.distinct(), scope, depth + 1).toDF("leader", "component")
+    followers = Groups.measure(leaders, ["leader"]).join(leaders, of_leaders, "left")
+    return materialize(followers.select("node", F.coalesce("component", "leader").alias("component")))
 
 
 def _union_find(edges: pa.Table) -> pa.Table:

@@ -9,19 +9,23 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from panelspark.functions.sql import quoted
+
 
 def fill_forward(rows: DataFrame, keys: list[str], period: str, columns: list[str]) -> DataFrame:
     """Replace nulls by the series' latest earlier value, however old. All columns share one window."""
-    so_far = _in_order(keys, period).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in columns})
+    so_far = _over(keys, period, "CURRENT ROW")
+    return rows.withColumns({name: F.expr(f"last({quoted(name)}) IGNORE NULLS {so_far}") for name in columns})
 
 
 def fill_both_ways(rows: DataFrame, keys: list[str], period: str, columns: list[str]) -> DataFrame:
     """Fill forward, then give the leading nulls that remain the series' first value."""
-    whole = _in_order(keys, period).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return fill_forward(rows, keys, period, columns).withColumns(
-        {name: F.coalesce(name, F.first(name, ignorenulls=True).over(whole)) for name in columns}
-    )
+    so_far, whole = _over(keys, period, "CURRENT ROW"), _over(keys, period, "UNBOUNDED FOLLOWING")
+
+    def filled(name: str) -> Column:
+        return F.expr(f"coalesce(last({name}) IGNORE NULLS {so_far}, first({name}) IGNORE NULLS {whole})")
+
+    return rows.withColumns({name: filled(quoted(name)) for name in columns})
 
 
 def with_provenance(rows: DataFrame, period: str, names: Mapping[str, str]) -> DataFrame:
@@ -87,3 +91,8 @@ def gap_runs(
 
 def _in_order(keys: list[str], period: str) -> WindowSpec:
     return Window.partitionBy(keys).orderBy(period)
+
+
+def _over(keys: list[str], period: str, frame_end: str) -> str:
+    order = f"PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {quoted(period)}"
+    return f"OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND {frame_end})"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.functions.names import quoted
+from panelspark.functions.sql import quoted
 
 
 def collapse_max(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -12,13 +12,14 @@ def collapse_max(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(keys).agg(*[F.expr(f"max({name}) AS {name}") for name in others])
 
 
-def fuse(spine: DataFrame, sources: list[DataFrame], keys: list[str]) -> DataFrame:
+def fuse(spine: DataFrame, sources: list[DataFrame], keys: list[str], *, is_unique: bool = False) -> DataFrame:
     """One row per key of the spine, with the maxima of its own and of every source's matching rows.
 
     The result is that of left-joining everything and collapsing afterwards. Collapsing first means that
-    no join fans out, and that a hot key shrinks to one row per task before it is shuffled.
+    no join fans out, and that a hot key shrinks to one row per task before it is shuffled. A spine that
+    `is_unique` in its keys needs no collapsing.
     """
-    fused = collapse_max(spine, keys)
+    fused = spine if is_unique else collapse_max(spine, keys)
     for source in sources:
         fused = fused.join(collapse_max(source, keys), keys, "left")
     return fused

@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from panelspark.operators.components import connected_components
 from panelspark.operators.grid import length, within_distance
+from panelspark.operators.skew import Groups
 from panelspark.sinks.scratch import materialize
 
 # Two boxes are compared point by point if that takes no more than this many comparisons.
-DIRECT_COMPARISONS = 1024
+_DIRECT_COMPARISONS = 1024
+
+_BOX = ["node", "cell"]
 
 
 def link_clusters(
@@ -30,14 +33,28 @@ def link_clusters(
     of its points. The points are read several times, so they should be stored.
     """
     width = 0.999999 * radius / math.sqrt(len(axes))
-    placed = points.withColumn("cell", _cell(axes, width))
-    node_key = [scope, time, "cell"]
+    placed, node_key = points.withColumn("cell", _cell(axes, width)), [scope, time, "cell"]
     nodes = materialize(placed.groupBy(node_key).agg(F.min(identity).alias("node"), _box(identity, axes)))
-    members = placed.join(nodes.drop("box"), node_key)
+    crowds = Groups.measure(placed, node_key)
+    members = materialize(crowds.join(placed, nodes.drop("box")))
+
+    edge, found = [scope, "source", "target"], []
+    pairs, inside = _neighbouring_nodes(nodes, scope, axes, radius, time, max_gap), members
+    while True:
+        judged = materialize(_judged(pairs, axes, radius).select(*edge, "source_cell", "target_cell", "verdict"))
+        linked, boxes = judged.where("verdict = 'linked'").select(edge), crowds.within(inside, _BOX)
+        # After a split, two nodes have several pairs of boxes, and one linked pair settles them all.
+        undecided = judged.join(linked, edge, "left_anti") if found else judged
+        small, crowded = undecided.where("verdict = 'small'"), undecided.where("verdict = 'crowded'")
+        compared = _join_both_ends(small, _points_in(small, inside, boxes).select(*_BOX, *axes))
+        found += [linked, compared.where(_apart("source_{0} - target_{0}", axes) <= radius).select(edge).distinct()]
+        if crowded.isEmpty():
+            break
+        width /= 2
+        pairs, inside = _halved(crowded, _points_in(crowded, inside, boxes), identity, axes, width)
 
-    pairs = _neighbouring_nodes(nodes, scope, axes, radius, time, max_gap)
-    edges = _links(pairs, members.select(identity, "node", "cell", *axes), identity, scope, axes, radius, width)
-    labelled = members.join(connected_components(edges, scope), "node", "left")
+    components = connected_components(reduce(DataFrame.unionByName, found), scope)
+    labelled = crowds.within(members, ["node"]).join(members, components, "left")
     return labelled.select(*points.columns, F.coalesce("component", "node").alias("cluster"))
 
 
@@ -48,15 +65,13 @@ def _cell(axes: list[str], width: float) -> Column:
 def _box(identity: str, axes: list[str]) -> Column:
     """An aggregate: the number of points, their bounds, and one of them as a witness."""
     fields = [
-        f"min({axis}) AS low_{axis}, max({axis}) AS high_{axis}, min_by({axis}, {identity}) AS {axis}"
-        for axis in axes
+        f"min({axis}) AS low_{axis}, max({axis}) AS high_{axis}, min_by({axis}, {identity}) AS {axis}" for axis in axes
     ]
     return F.expr(f"struct(count(*) AS size, {', '.join(fields)}) AS box")
 
 
-def _as_end(rows: DataFrame, end: str) -> DataFrame:
-    """Name the columns of a node's rows for one end of an edge."""
-    return rows.toDF(*[end if name == "node" else f"{end}_{name}" for name in rows.columns])
+def _apart(along_axis: str, axes: list[str]) -> Column:
+    return length(along_axis.format(axis) for axis in axes)
 
 
 def _neighbouring_nodes(
@@ -79,46 +94,34 @@ def _neighbouring_nodes(
     return met.where(in_order).drop("period", "distance", "source_time", "target_time")
 
 
-def _links(
-    pairs: DataFrame, members: DataFrame, identity: str, scope: str, axes: list[str], radius: float, width: float
-) -> DataFrame:
-    """Those pairs of nodes that have two points within the radius."""
-    edge = [scope, "source", "target"]
-    witness_distance = length(f"source_box.{axis} - target_box.{axis}" for axis in axes)
-    point_distance = length(f"source_{axis} - target_{axis}" for axis in axes)
-    box_distance = length(
-        f"greatest(source_box.low_{axis} - target_box.high_{axis}, "
-        f"target_box.low_{axis} - source_box.high_{axis}, 0)"
-        for axis in axes
-    )
-    is_small = F.expr("double(source_box.size) * target_box.size") <= DIRECT_COMPARISONS
-    verdict = F.when(witness_distance <= radius, "linked").when(is_small, "small").otherwise("crowded")
-
-    found = []
-    while True:
-        judged = pairs.where(box_distance <= radius)
-        judged = materialize(judged.select(*edge, "source_cell", "target_cell", verdict.alias("verdict")))
-        linked = judged.where("verdict = 'linked'").select(edge)
-        # After a split, two nodes have several pairs of boxes, and one linked pair settles them all.
-        undecided = judged.join(linked, edge, "left_anti") if found else judged
-        compared = _join_both_ends(undecided.where("verdict = 'small'"), members)
-        found += [linked, compared.where(point_distance <= radius).select(edge)]
+def _judged(pairs: DataFrame, axes: list[str], radius: float) -> DataFrame:
+    """The pairs of boxes that are near enough for a link, with the `verdict` linked, small or crowded."""
+    gap = "greatest(source_box.low_{0} - target_box.high_{0}, target_box.low_{0} - source_box.high_{0}, 0)"
+    is_linked = _apart("source_box.{0} - target_box.{0}", axes) <= radius
+    is_small = F.expr("double(source_box.size) * target_box.size") <= _DIRECT_COMPARISONS
+    verdict = F.when(is_linked, "linked").when(is_small, "small").otherwise("crowded")
+    return pairs.where(_apart(gap, axes) <= radius).withColumn("verdict", verdict)
 
-        crowded = undecided.where("verdict = 'crowded'")
-        if crowded.isEmpty():
-            return reduce(DataFrame.unionByName, found).distinct()
-        involved = crowded.selectExpr("stack(2, source, source_cell, target, target_cell) AS (node, cell)")
-        width /= 2
-        members = members.join(involved, ["node", "cell"], "left_semi")
-        members = materialize(members.withColumn("half", _cell(axes, width)))
-        halves = members.groupBy("node", "cell", "half").agg(_box(identity, axes))
-        pairs = _join_both_ends(crowded, halves).withColumns(
-            {"source_cell": F.col("source_half"), "target_cell": F.col("target_half")}
-        )
-        members = members.drop("cell").withColumnRenamed("half", "cell")
+
+def _points_in(pairs: DataFrame, points: DataFrame, boxes: Groups) -> DataFrame:
+    """The points that lie in either box of any of the pairs."""
+    involved = pairs.selectExpr("stack(2, source, source_cell, target, target_cell) AS (node, cell)")
+    return boxes.join(points, involved.distinct(), "left_semi")
+
+
+def _halved(
+    pairs: DataFrame, points: DataFrame, identity: str, axes: list[str], width: float
+) -> tuple[DataFrame, DataFrame]:
+    """The pairs of boxes and their points, on a grid of the new `width`."""
+    points = materialize(points.withColumn("half", _cell(axes, width)))
+    finer = _join_both_ends(pairs, points.groupBy(*_BOX, "half").agg(_box(identity, axes)))
+    cells = {f"{end}_cell": F.col(f"{end}_half") for end in ("source", "target")}
+    return finer.withColumns(cells), points.drop("cell").withColumnRenamed("half", "cell")
 
 
 def _join_both_ends(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+    """Join what the boxes contain to both ends of each pair, under names that start with the end's."""
     for end in ("source", "target"):
-        pairs = pairs.join(_as_end(contents, end), [end, f"{end}_cell"])
+        named = contents.toDF(*[end if name == "node" else f"{end}_{name}" for name in contents.columns])
+        pairs = pairs.join(named, [end, f"{end}_cell"])
     return pairs

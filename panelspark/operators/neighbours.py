@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelspark.operators.grid import cell_columns, in_own_cell, in_reached_cells, length
 from panelspark.operators.ordering import top_per_group
+from panelspark.operators.skew import Groups
 from panelspark.sinks.scratch import materialize
 
 # The finest grid has this many halvings of the points' extent, which also bounds the number of grids.
@@ -22,7 +23,7 @@ def nearest_neighbours(points: DataFrame, identity: str, axes: list[str], count:
     """For each point, its `count` nearest others, or all if there are fewer, by Euclidean `distance`.
 
     Each comes as a `neighbour` with its `position`, counted by distance and then identity. There are two
-    to five axes, which are never null. The points are read twice, so they should be stored.
+    to five axes, which are never null. The points are read several times, so they should be stored.
     """
     # Of the points at one spot, ties go to the first few, so no later one can be anybody's neighbour.
     candidates = materialize(top_per_group(points.select(identity, *axes), axes, [identity], count + 1))
@@ -36,7 +37,8 @@ def nearest_neighbours(points: DataFrame, identity: str, axes: list[str], count:
     )
     per_spot = nearest.groupBy(axes).agg(F.expr("sort_array(collect_list(struct(distance, neighbour))) AS near"))
     others = F.slice(F.filter("near", lambda near: near["neighbour"] != F.col(identity)), 1, count)
-    listed = points.join(per_spot, axes).select(identity, F.posexplode(others).alias("index", "near"))
+    answered = Groups.measure(points, axes).join(points, per_spot)
+    listed = answered.select(identity, F.posexplode(others).alias("index", "near"))
     return listed.select(identity, F.expr("index + 1 AS position"), "near.neighbour", "near.distance")
 
 

@@ -2,6 +2,7 @@
 
 Groups that fit a task go through an ordinary window. A hot group is cut into ordered slices by range
 partitioning; the window then runs per slice, and one summary row per slice stitches the slices together.
+A cut runs through one group at most, so the rows that do the stitching are few enough to broadcast.
 """
 
 from collections.abc import Sequence
@@ -9,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.operators.skew import Groups, salted_join
+from panelspark.operators.skew import Groups, shuffle_partitions
 from panelspark.sinks.scratch import materialize
 
 
@@ -21,7 +22,9 @@ def with_rank(rows: DataFrame, groups: Groups, value: str, identity: str) -> Dat
     group = Window.partitionBy(groups.keys)
     ranks = {"rank": F.rank().over(group.orderBy(value)).cast("bigint"), "group_size": F.count("*").over(group)}
     return groups.route(
-        rows, lambda ordinary: ordinary.withColumns(ranks), lambda hot: _rank_in_slices(hot, groups.keys, value, identity)
+        rows,
+        lambda ordinary: ordinary.withColumns(ranks),
+        lambda hot: _rank_in_slices(hot, groups.keys, value, identity),
     )
 
 
@@ -66,7 +69,8 @@ def with_median(rows: DataFrame, groups: Groups, value: str, identity: str) -> D
         return ordinary.withColumns(ranks).withColumn("median", lower / 2 + upper / 2).drop("rank")
 
     def joined_back(hot: DataFrame) -> DataFrame:
-        return salted_join(hot, _median_in_slices(hot, groups.keys, value, identity), groups.keys)
+        # There is one median per hot group, and their number is bounded.
+        return hot.join(F.broadcast(_median_in_slices(hot, groups.keys, value, identity)), groups.keys)
 
     return groups.route(rows, in_one_window, joined_back)
 
@@ -86,7 +90,7 @@ def with_previous(rows: DataFrame, groups: Groups, order: list[str], columns: li
         last_rows = sliced.groupBy(*keys, "slice").agg(F.max_by(payload, F.struct(*order)).alias("handed_over"))
         across = Window.partitionBy(keys).orderBy("slice")
         handovers = last_rows.withColumn("handed_over", F.lag("handed_over").over(across))
-        joined = sliced.join(handovers, [*keys, "slice"])
+        joined = sliced.join(F.broadcast(handovers.where("handed_over IS NOT NULL")), [*keys, "slice"], "left")
         return joined.withColumn("previous", F.coalesce("previous", "handed_over")).drop("slice", "handed_over")
 
     return groups.route(rows, lagged, stitched)
@@ -103,7 +107,9 @@ def top_per_group(rows: DataFrame, keys: list[str], order: list[Column | str], c
 
 def _cut(rows: DataFrame, order: list[str]) -> DataFrame:
     """Number even slices in order. Their bounds differ from run to run, so the caller stores the result."""
-    return rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
+    slices = shuffle_partitions(rows)
+    numbered = rows.repartitionByRange(slices, *order).withColumn("slice", F.spark_partition_id())
+    return numbered.repartitionById(slices, "slice")
 
 
 def _middle_values(value: str) -> list[Column]:
@@ -119,8 +125,9 @@ def _median_in_slices(rows: DataFrame, keys: list[str], value: str, identity: st
 
 
 def _rank_in_slices(rows: DataFrame, keys: list[str], value: str, identity: str) -> DataFrame:
-    in_slice = Window.partitionBy(*keys, "slice").orderBy(value)
-    sliced = materialize(_cut(rows, [*keys, value, identity]).withColumn("rank", F.rank().over(in_slice)))
+    in_slice = Window.partitionBy(*keys, "slice")
+    local = {"rank": F.rank().over(in_slice.orderBy(value)), "rows_in_slice": F.count("*").over(in_slice)}
+    sliced = materialize(_cut(rows, [*keys, value, identity]).withColumns(local))
     slices = sliced.groupBy(*keys, "slice").agg(
         F.count("*").alias("size"),
         F.min(value).alias("lowest"),
@@ -139,6 +146,10 @@ def _rank_in_slices(rows: DataFrame, keys: list[str], value: str, identity: str)
     run_start = F.expr("IF(highest <=> value_before, NULL, offset + rank_of_highest)")
     open_run = F.max(run_start).over(across.rowsBetween(Window.unboundedPreceding, -1))
     first_rank = F.when(F.expr("lowest = value_before"), open_run).otherwise(F.col("offset") + 1)
-    offsets = slices.select(*keys, "slice", "offset", "group_size", first_rank.alias("first_rank"))
-    rank = F.expr("IF(rank = 1, first_rank, offset + rank)")
-    return sliced.join(offsets, [*keys, "slice"]).select(*rows.columns, rank.alias("rank"), "group_size")
+    of_cut_groups = slices.where("size < group_size")
+    offsets = of_cut_groups.select(*keys, "slice", "offset", "group_size", first_rank.alias("start"))
+    return sliced.join(F.broadcast(offsets), [*keys, "slice"], "left").select(
+        *rows.columns,
+        F.expr("coalesce(IF(rank = 1, start, offset + rank), rank) AS rank"),
+        F.expr("coalesce(group_size, rows_in_slice) AS group_size"),
+    )

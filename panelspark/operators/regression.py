@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.functions.sql import array_of, literal
 from panelspark.operators.skew import collect_bounded
 
 MAX_GROUPS = 200_000
@@ -31,7 +32,7 @@ class LinearModel:
     def score(self) -> Column:
         """The model's value for a row."""
         terms = zip(self.coefficients, self.features, strict=True)
-        return F.expr(" + ".join(f"{coefficient!r}D * ({feature})" for coefficient, feature in terms))
+        return F.expr(" + ".join(f"{literal(coefficient)} * ({feature})" for coefficient, feature in terms))
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ def score_by_group(models: Mapping[Any, LinearModel], group: str) -> Column:
     """The value of each row under its group's model, or null if it has none. The models share their features."""
     if not models:
         return F.lit(None).cast("double")
-    table = ", ".join(f"array({', '.join(f'{value!r}D' for value in model.coefficients)})" for model in models.values())
-    own = F.try_element_at(F.map_from_arrays(F.lit(list(models)), F.expr(f"array({table})")), F.col(group))
+    table = F.array(*[array_of(model.coefficients) for model in models.values()])
+    own = F.try_element_at(F.map_from_arrays(array_of(models), table), F.col(group))
     features = next(iter(models.values())).features
     return sum(own[index] * F.expr(feature) for index, feature in enumerate(features))

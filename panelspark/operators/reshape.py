@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.functions.names import quoted
+from panelspark.functions.sql import array_of, is_in, literal, quoted
 
 
 class RepeatedKeyError(ValueError):
@@ -34,13 +34,13 @@ def pivot_unique(
 
 
 def pivot_first(
-    rows: DataFrame, keys: list[str], label: str, value: str, columns: Mapping[str, str], order: str
+    rows: DataFrame, keys: list[str], label: str, value: str, columns: Mapping[Any, str], order: str
 ) -> DataFrame:
     """One row per key, where each cell holds its first non-null value by `order`.
 
     `columns` maps labels to column names. A key without any value for those labels gets no row.
     """
-    filled = rows.where(F.col(value).isNotNull() & F.col(label).isin(list(columns)))
+    filled = rows.where(F.isnotnull(value)).where(is_in(label, columns))
     first_value = f"min_by({quoted(value)}, {quoted(order)})"
     return _pivot(filled, keys, label, columns, lambda in_cell: f"{first_value} {in_cell}")
 
@@ -50,8 +50,8 @@ def conflicting_labels(rows: DataFrame, keys: list[str], label: str, value: str,
     columns = {name: f"_{slot}" for slot, name in enumerate(labels)}
     least, greatest = f"min({quoted(value)})", f"max({quoted(value)})"
     flags = _pivot(rows, keys, label, columns, lambda in_cell: f"{least} {in_cell} < {greatest} {in_cell}")
-    flagged = [F.when(F.col(flag), name) for name, flag in columns.items()]
-    return flags.select(*keys, F.array_compact(F.array(*flagged)).alias("conflicts"))
+    flagged = ", ".join(f"IF({flag}, {literal(name)}, NULL)" for name, flag in columns.items())
+    return flags.select(*keys, F.expr(f"array_compact(array({flagged})) AS conflicts"))
 
 
 def unique_value(value: Column | str) -> Column:
@@ -75,10 +75,8 @@ def _pivot(
     cell: Callable[[str], str],
     *aggregates: Column,
 ) -> DataFrame:
-    if not columns:
-        return rows.groupBy(keys).agg(*aggregates) if aggregates else rows.select(keys).distinct()
     # Labels are matched once per row; after that, each column compares only a number.
-    slotted = rows.withColumn("_slot", F.array_position(F.lit(list(columns)), F.col(label)))
+    slotted = rows.withColumn("_slot", F.array_position(array_of(columns), F.col(label)))
     cells = [
         F.expr(f"{cell(f'FILTER (WHERE _slot = {slot})')} AS {quoted(name)}")
         for slot, name in enumerate(columns.values(), start=1)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from panelspark.sinks.scratch import materialize
+from panelspark.sources.literals import small_table
 
 # The session setting that says from how many rows on a group is no longer left to a single task.
 HOT_GROUP_ROWS = "spark.panelspark.hotGroupRows"
@@ -15,7 +15,9 @@ _DEFAULT_HOT_GROUP_ROWS = "100000"
 # A group of the limit's size shows this often in the probe. One of twice the size slips through with a
 # chance below 1e-14.
 _PROBE_HITS = 100
-_MAX_BROADCAST_KEYS = 100_000
+# Only the largest groups are treated as hot, so their keys can always be broadcast. Any other group holds less
+# than one part in this many of all rows, which is no more than a task's fair share.
+MAX_HOT_GROUPS = 100_000
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -32,7 +34,7 @@ class Groups:
     hot: DataFrame | None = None
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: list[str], row_cost: int = 1) -> "Groups":
+    def measure(cls, rows: DataFrame, keys: list[str], row_cost: float = 1.0) -> "Groups":
         """Find the hot groups now, with a probe that reads only the keys and shuffles next to nothing.
 
         The estimate decides which way a group takes, never what it yields. It may therefore be made on raw
@@ -42,13 +44,13 @@ class Groups:
         limit = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS, _DEFAULT_HOT_GROUP_ROWS)) / row_cost
         share = min(1.0, _PROBE_HITS / limit)
         hits = rows.select(keys).sample(share, seed=0).groupBy(keys).count()
-        hot = hits.where(F.col("count") > limit * share).select(keys)
-        found = hot.limit(_MAX_BROADCAST_KEYS + 1).toArrow()
-        if not found.num_rows:
-            return cls(keys)
-        if found.num_rows <= _MAX_BROADCAST_KEYS:
-            return cls(keys, F.broadcast(rows.sparkSession.createDataFrame(found, hot.schema)))
-        return cls(keys, materialize(hot))
+        hot = hits.where(f"count > {limit * share}").sort(F.desc("count")).limit(MAX_HOT_GROUPS).drop("count")
+        found = hot.collect()
+        return cls(keys, F.broadcast(small_table(rows.sparkSession, found, hot.schema)) if found else None)
+
+    def within(self, rows: DataFrame, keys: list[str]) -> "Groups":
+        """Like `measure`, for groups that each lie inside one of these, and so cannot be hot if none of these is."""
+        return Groups(keys) if self.hot is None else Groups.measure(rows, keys)
 
     def route(self, rows: DataFrame, whole: Step, split: Step) -> DataFrame:
         """Apply `whole` to the rows of ordinary groups and `split` to those of hot ones; no row is left out."""
@@ -57,15 +59,33 @@ class Groups:
         ordinary, hot = (rows.join(self.hot, self.keys, how) for how in ("left_anti", "left_semi"))
         return whole(ordinary).unionByName(split(hot))
 
+    def join(self, rows: DataFrame, per_group: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the rows to a table with at most one small row per group.
+
+        The rows of hot groups stay where they are, and their groups' entries are broadcast to them.
+        """
+        return self.route(
+            rows,
+            lambda ordinary: ordinary.join(per_group, self.keys, how),
+            lambda hot: hot.join(F.broadcast(per_group.join(self.hot, self.keys, "left_semi")), self.keys, how),
+        )
+
 
 def salted_join(many: DataFrame, few: DataFrame, keys: list[str]) -> DataFrame:
-    """An inner join that deals each key's rows of `many` out over all tasks, and copies `few` to each."""
-    ways = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """An inner join that deals each key's distinct rows of `many` out over all tasks, and copies `few` to each."""
+    ways = shuffle_partitions(many)
     dealt = many.withColumn("_salt", F.pmod(F.hash(*many.columns), F.lit(ways)))
     copied = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
     return dealt.join(copied.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many parts the rows' session cuts a shuffle before it merges small ones."""
+    settings = rows.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or settings.get("spark.sql.shuffle.partitions"))
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All the rows, or an error if there are more than `limit`; never a part of them."""
     found = rows.take(limit + 1)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.functions.names import quoted
+from panelspark.functions.sql import quoted
 
 
 def within_one_edit(left: DataFrame, right: DataFrame, left_name: str, right_name: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.functions.names import quoted
+from panelspark.functions.sql import literal, quoted
 
 
 def newest(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -29,10 +29,12 @@ def differences(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFra
     insert, delete or update, and `changed_columns` lists, for an update, the columns that differ.
     """
     others = [name for name in before.columns if name not in keys]
-    sides = before.select(*keys, F.struct(*others).alias("old")).join(
-        after.select(*keys, F.struct(*others).alias("new")), keys, "full"
+    rest = f"struct({', '.join(map(quoted, others))})"
+    old, new = before.select(*keys, F.expr(f"{rest} AS old")), after.select(*keys, F.expr(f"{rest} AS new"))
+    names = [f"IF(old.{quoted(name)} <=> new.{quoted(name)}, NULL, {literal(name)})" for name in sorted(others)]
+    sides = old.join(new, keys, "full")
+    return sides.where("NOT old <=> new").selectExpr(
+        "*",
+        "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS change_kind",
+        f"IF(old IS NULL OR new IS NULL, NULL, array_compact(array({', '.join(names)}))) AS changed_columns",
     )
-    kind = F.expr("CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END")
-    names = [F.when(F.expr(f"NOT old.{quoted(name)} <=> new.{quoted(name)}"), name) for name in sorted(others)]
-    changed = F.when(kind == "update", F.array_compact(F.array(*names)))
-    return sides.where("NOT old <=> new").withColumns({"change_kind": kind, "changed_columns": changed})

@@ -1,16 +1,16 @@
 """By how much and for how long nearby unrest raises food prices: a difference in differences.
 
-An outbreak is a month with an event near a market that has been calm for half a year. Its prices are followed
-from the month before, and compared with how the same commodity moved over the same months in markets that
-stayed calm. That takes out inflation and season. A market is followed only until its next event, so the
-later months show how long one outbreak lasts. The method is that of Dube, Girardi, Jordà and Taylor,
+A month is troubled if it has several events near a market; lone incidents happen everywhere. An outbreak is
+a troubled month after half a year of calm. Prices are followed from the month before it, and compared with how
+the same commodity moved over the same months in markets that stayed calm, which takes out inflation and season.
+A market is followed only until unrest flares up anew. The method is that of Dube, Girardi, Jordà and Taylor,
 "A local projections approach to difference-in-differences", 2023.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.plans.conflict.places import EXPOSURE_KM, located, monthly_exposure
+from panelspark.plans.conflict.places import EXPOSURE_KM, located, market_exposure
 from panelspark.plans.prices.quotes import MARKET_SERIES, monthly_prices
 from panelspark.plans.prices.series import by_month
 from panelspark.sinks.scratch import materialize
@@ -18,57 +18,45 @@ from panelspark.sources.landing import Landing
 
 _CALM_MONTHS = 6
 _MONTHS_BEFORE = 3
-_MONTHS_AFTER = 6
+_MONTHS_AFTER = 9
+# Troubled months at most this far apart belong to the same outbreak.
+_MAX_LULL = 2
 # The half-width of a 95% interval, in standard errors.
 _CONFIDENCE = 1.96
 
 
-def conflict_price_effect(spark: SparkSession, landing_dir: str, *, radius_km: float = EXPOSURE_KM) -> DataFrame:
+def conflict_price_effect(
+    spark: SparkSession, landing_dir: str, *, radius_km: float = EXPOSURE_KM, min_events: int = 3
+) -> DataFrame:
     """The price rise in percent, with a 95% interval, for each of the `months_after` an outbreak near a market.
 
     The effect lasts as long as `is_raised` holds. Months before the outbreak are a check: they should show none.
+    `matched_at_home` of the `series_hit` could be compared with calm markets of their own country.
     """
     landing = Landing(spark, landing_dir)
-    moves = _price_moves(landing.read("price_quotes"), landing.read("markets"), landing.read("conflict_events"), radius_km)
-    per_country = _against_calm_markets(moves).groupBy("months_after", "country_code").agg(
-        F.sum("hit").alias("hit"), F.sum("matched_at_home").alias("matched_at_home"), F.sum("excess").alias("excess")
-    )
-    effect, countries = F.sum("excess") / F.sum("hit"), F.count("*")
-    # Markets of one country share their shocks, so each country counts as one draw in the standard error.
-    scatter = F.expr("sum(excess * excess)") - 2 * effect * F.expr("sum(excess * hit)") + effect**2 * F.expr("sum(pow(hit, 2))")
-    error = F.sqrt(F.abs(scatter) * F.try_divide(countries, countries - 1)) / F.sum("hit")
-    low, high = effect - _CONFIDENCE * error, effect + _CONFIDENCE * error
-    return per_country.groupBy("months_after").agg(
-        F.sum("hit").alias("series_hit"),
-        F.sum("matched_at_home").alias("matched_at_home"),
-        countries.alias("countries"),
-        (100 * F.expm1(effect)).alias("effect_pct"),
-        (100 * F.expm1(low)).alias("low_pct"),
-        (100 * F.expm1(high)).alias("high_pct"),
-        F.coalesce(low > 0, F.lit(False)).alias("is_raised"),
-    )
+    markets = landing.read("markets")
+    exposure = market_exposure(markets, landing.read("conflict_events"), radius_km)
+    troubled = F.expr(f"coalesce(filter(months, totals -> totals.event_count >= {min_events:d}).month, array())")
+    onsets = F.expr(f"filter(troubled, (at, index) -> index = 0 OR at - get(troubled, index - 1) > {_MAX_LULL})")
+    sites = located(markets).join(exposure, "market_id", "left").withColumn("troubled", troubled)
+    prices = monthly_prices(landing.read("price_quotes"), MARKET_SERIES)
+    return _pooled(_against_calm_markets(_price_moves(prices, sites.withColumn("onsets", onsets))))
 
 
-def _price_moves(quotes: DataFrame, markets: DataFrame, versions: DataFrame, radius_km: float) -> DataFrame:
+def _price_moves(prices: DataFrame, sites: DataFrame) -> DataFrame:
     """Log price changes from each calm `month` to the months around it; `is_hit` if an outbreak follows it."""
-    exposure = monthly_exposure(markets, versions, radius_km)
-    unrest = exposure.groupBy("market_id").agg(F.sort_array(F.collect_list("month")).alias("unrest"))
-    sites = located(markets).select("market_id", "country_code").join(unrest, "market_id", "left")
-
     around = by_month(MARKET_SERIES).rangeBetween(1 - _MONTHS_BEFORE, 1 + _MONTHS_AFTER)
-    paths = monthly_prices(quotes, MARKET_SERIES).withColumn("path", F.collect_list(F.struct("month", "price")).over(around))
-    recent = F.expr(f"filter(coalesce(unrest, array()), at -> at > month - {_CALM_MONTHS})")
-    steps = paths.join(sites, "market_id").withColumn("unrest", recent).withColumn("then", F.explode_outer("path"))
-    moves = steps.selectExpr(
-        "country_code",
-        "commodity",
-        "month",
-        "then.month - month - 1 AS months_after",
-        "ln(then.price / price) AS change",
-        "get(unrest, 0) <=> month + 1 AS is_hit",
-        "get(unrest, IF(get(unrest, 0) <=> month + 1, 1, 0)) AS other_unrest",
+    starts = (
+        prices.withColumn("path", F.collect_list(F.struct("month", "price")).over(around))
+        .join(sites, "market_id")
+        .where(f"NOT exists(troubled, at -> at <= month AND at > month - {_CALM_MONTHS})")
+        .withColumn("is_hit", F.expr("array_contains(onsets, month + 1)"))
+        .withColumn("next_onset", F.expr("get(filter(onsets, at -> at > month + 1), 0)"))
+    )
+    moves = starts.withColumn("other", F.explode_outer("path")).selectExpr(
+        "*", "other.month - month - 1 AS months_after", "ln(other.price / price) AS change"
     )
-    return moves.where("months_after != -1 AND (other_unrest IS NULL OR other_unrest > month + 1 + greatest(months_after, 0))")
+    return moves.where("other.month != month AND (next_onset IS NULL OR other.month < next_onset)")
 
 
 def _against_calm_markets(moves: DataFrame) -> DataFrame:
@@ -79,13 +67,33 @@ def _against_calm_markets(moves: DataFrame) -> DataFrame:
     span = ["commodity", "month", "months_after"]
     cohorts = materialize(
         moves.groupBy("country_code", *span).agg(
-            F.count_if("is_hit").alias("hit"),
+            F.expr("count_if(is_hit) AS hit"),
             F.expr("avg(change) FILTER (WHERE is_hit) AS hit_change"),
-            F.count_if(~F.col("is_hit")).alias("calm"),
+            F.expr("count_if(NOT is_hit) AS calm"),
             F.expr("avg(change) FILTER (WHERE NOT is_hit) AS calm_change"),
         )
     )
-    anywhere = cohorts.where("calm > 0").groupBy(span).agg(F.expr("sum(calm * calm_change) / sum(calm) AS any_calm_change"))
-    return cohorts.where("hit > 0").join(anywhere, span).selectExpr(
-        "*", "IF(calm > 0, hit, 0) AS matched_at_home", "hit * (hit_change - coalesce(calm_change, any_calm_change)) AS excess"
+    anywhere = cohorts.where("calm > 0").groupBy(span).agg(F.expr("sum(calm * calm_change) / sum(calm) AS any_change"))
+    compared = cohorts.where("hit > 0").join(anywhere, span)
+    return compared.selectExpr(
+        "*", "IF(calm > 0, hit, 0) AS at_home", "hit * (hit_change - coalesce(calm_change, any_change)) AS excess"
+    )
+
+
+def _pooled(cohorts: DataFrame) -> DataFrame:
+    """The mean excess change. Markets of one country share their shocks, so each country is one draw in its error."""
+    sums = [F.sum(name).alias(name) for name in ("hit", "at_home", "excess")]
+    per_country = cohorts.groupBy("months_after", "country_code").agg(*sums)
+    hit, excess, countries = F.col("hit").cast("double"), F.col("excess"), F.count("*")
+    effect = F.sum(excess) / F.sum(hit)
+    scatter = F.sum(excess * excess) - 2 * effect * F.sum(excess * hit) + effect * effect * F.sum(hit * hit)
+    margin = _CONFIDENCE * F.sqrt(F.abs(scatter) * F.try_divide(countries, countries - 1)) / F.sum(hit)
+    return per_country.groupBy("months_after").agg(
+        F.sum("hit").alias("series_hit"),
+        F.sum("at_home").alias("matched_at_home"),
+        countries.alias("countries"),
+        (100 * F.expm1(effect)).alias("effect_pct"),
+        (100 * F.expm1(effect - margin)).alias("low_pct"),
+        (100 * F.expm1(effect + margin)).alias("high_pct"),
+        F.coalesce(effect > margin, F.lit(False)).alias("is_raised"),
     )

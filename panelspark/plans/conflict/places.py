@@ -7,6 +7,7 @@ from panelspark.functions.geo import AXES, chord_km, great_circle_km, with_posit
 from panelspark.functions.periods import month_index, month_start
 from panelspark.operators.grid import crowded_cells, within_distance
 from panelspark.operators.linkage import link_clusters
+from panelspark.operators.skew import Groups
 from panelspark.plans.conflict.events import current_events, event_totals
 from panelspark.sinks.scratch import materialize
 from panelspark.sources.landing import Landing
@@ -17,7 +18,8 @@ EXPOSURE_KM = 25.0
 def market_conflict_exposure(spark: SparkSession, landing_dir: str, *, radius_km: float = EXPOSURE_KM) -> DataFrame:
     """Per market and month, the events within `radius_km`, their fatalities and the distance of the nearest."""
     landing = Landing(spark, landing_dir)
-    return monthly_exposure(landing.read("markets"), landing.read("conflict_events"), radius_km).select(
+    exposure = market_exposure(landing.read("markets"), landing.read("conflict_events"), radius_km)
+    return exposure.select("market_id", F.inline("months")).select(
         "market_id", month_start("month").alias("month_start"), "event_count", "fatalities", "nearest_km"
     )
 
@@ -28,9 +30,9 @@ def conflict_clusters(spark: SparkSession, landing_dir: str, *, radius_km: float
     An episode is named by its smallest event id, and each event shows its episode's size and dates.
     """
     events = current_events(Landing(spark, landing_dir).read("conflict_events"), "latitude", "longitude")
-    points = materialize(with_position(events).withColumn("day", F.unix_date("event_date")))
-    linked = link_clusters(points.where("x IS NOT NULL"), "event_id", "country_code", AXES, chord_km(radius_km), "day", days)
-    alone = points.where("x IS NULL").withColumn("cluster", F.col("event_id"))
+    points = materialize(with_position(events).withColumn("day", F.unix_date("event_date")).drop("updated_at"))
+    placed, alone = points.where("x IS NOT NULL"), points.where("x IS NULL").withColumn("cluster", F.col("event_id"))
+    linked = link_clusters(placed, "event_id", "country_code", AXES, chord_km(radius_km), "day", days)
     members = materialize(linked.unionByName(alone).select("event_id", "event_date", "cluster"))
     episodes = members.groupBy("cluster").agg(
         F.min("event_id").alias("cluster_id"),
@@ -38,11 +40,11 @@ def conflict_clusters(spark: SparkSession, landing_dir: str, *, radius_km: float
         F.min("event_date").alias("first_date"),
         F.max("event_date").alias("last_date"),
     )
-    return members.join(episodes, "cluster").drop("cluster", "event_date")
+    return Groups.measure(members, ["cluster"]).join(members, episodes).drop("cluster", "event_date")
 
 
-def monthly_exposure(markets: DataFrame, versions: DataFrame, radius_km: float) -> DataFrame:
-    """One row per market and `month` with an event nearby.
+def market_exposure(markets: DataFrame, versions: DataFrame, radius_km: float) -> DataFrame:
+    """One row per market that has had an event nearby, with those `months` in order and their totals.
 
     Events that share a point and a month, and markets that share a point, are measured once for all.
     """
@@ -59,7 +61,8 @@ def monthly_exposure(markets: DataFrame, versions: DataFrame, radius_km: float)
         F.sum("fatalities").alias("fatalities"),
         great_circle_km(F.min("distance")).alias("nearest_km"),
     )
-    return sites.join(exposure, spot).drop(*spot)
+    months = F.sort_array(F.collect_list(F.struct("month", "event_count", "fatalities", "nearest_km")))
+    return Groups.measure(sites, spot).join(sites, exposure.groupBy(spot).agg(months.alias("months"))).drop(*spot)
 
 
 def located(rows: DataFrame) -> DataFrame:

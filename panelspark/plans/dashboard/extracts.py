@@ -15,8 +15,8 @@ from panelspark.plans.prices.quotes import COUNTRY_SERIES, median_prices
 def dashboard_extract(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the table `dashboard_extract`: the view's trend measures in long form, in a folder per year."""
     staging = Staging(spark, landing_dir, warehouse_dir)
-    row = ["country_code", "country_name", "year"]
-    long = view_over(staging).unpivot([*row, "poverty_data_year", "stunting_data_year"], CARRIED_MEASURES, "metric", "value")
+    row, origins = ["country_code", "country_name", "year"], ["poverty_data_year", "stunting_data_year"]
+    long = view_over(staging).unpivot([*row, *origins], CARRIED_MEASURES, "metric", "value")
     extract = long.where("value IS NOT NULL").selectExpr(
         *row,
         "metric",

@@ -3,18 +3,18 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from panelspark.domain import BENCHMARK_COLUMNS, PANEL_KEY
-from panelspark.operators.versions import differences, newest
+from panelspark.domain import PANEL_KEY
+from panelspark.operators.versions import differences
 from panelspark.plans.dashboard.staging import Staging
 from panelspark.plans.dashboard.view import BENCHMARK_MEASURES, build_master_view, shown, with_country_facts
 from panelspark.plans.food.panel import FOOD_PANEL
-from panelspark.plans.macro.panel import build_macro_panel, with_poverty_benchmarks
+from panelspark.plans.macro.panel import build_benchmarks, build_macro_panel, with_benchmarks
 from panelspark.plans.macro.revisions import corrected_records
 from panelspark.plans.macro.source import MacroSource
 from panelspark.plans.poverty.load import POVERTY_RECORDS
 from panelspark.session import run_together
+from panelspark.sinks.scratch import materialize
 from panelspark.sinks.tables import MergedTable
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.arrivals import pending_batches
@@ -31,35 +31,35 @@ def master_view_incremental(spark: SparkSession, landing_dir: str, warehouse_dir
     """
     staging = Staging(spark, landing_dir, warehouse_dir)
     source, copy = staging.macro, _copy_table(staging.warehouse)
-    others = run_together(spark, *[partial(staging.store, name) for name in _OTHER_SOURCES])
+    revisions = staging.landing.read("macro_revisions")
+    *others, benchmarks, (revised, days) = run_together(
+        spark,
+        *[partial(staging.store, name) for name in _OTHER_SOURCES],
+        partial(_corrected_benchmarks, source, revisions),
+        partial(_newly_revised, revisions, copy.progress().get("days", {})),
+    )
     basis = _basis(staging)
+    if copy.progress().get("basis", basis) != basis:
+        revised = source.countries.selectExpr("country_code AS economy")
 
-    def view_of(records: DataFrame) -> DataFrame:
-        return build_master_view(build_macro_panel(source.with_records(records)), *others, source.countries)
+    def store_first_copy() -> None:
+        if not copy.exists():
+            view = build_master_view(build_macro_panel(source), *others, source.countries)
+            progress = {"version": 0, "basis": basis, "days": {}}
+            copy.replace(view.selectExpr("*", "0 AS version", "false AS is_deleted"), progress=progress)
 
-    if not copy.exists():
-        first = view_of(source.records).selectExpr("*", "0 AS version", "false AS is_deleted")
-        copy.replace(first, progress={"version": 0, "basis": basis, "days": {}})
-    progress, before = copy.progress(), stored_master_view(staging.warehouse)
-    revisions = staging.landing.read("macro_revisions")
-    nothing_new = (revisions.limit(0), progress["days"])
-    fresh, days = next(pending_batches(revisions, "landed_at", progress["days"], 1), nothing_new)
-
-    corrected = corrected_records(source.records, revisions)
-    if progress["basis"] == basis:
-        revised = fresh.select("economy").distinct()
-        is_benchmark = F.col("economy").isin(list(BENCHMARK_COLUMNS))
-        benchmarks = corrected.where(is_benchmark)
-        rebuilt = view_of(corrected.where(~is_benchmark).join(revised, "economy", "left_semi").unionByName(benchmarks))
-        untouched = before.where(~F.col("country_code").isin(list(BENCHMARK_COLUMNS))).join(
-            revised.toDF("country_code"), "country_code", "left_anti"
-        )
-        after = rebuilt.unionByName(_with_new_benchmarks(untouched, source.with_records(benchmarks)))
-    else:
-        after = view_of(corrected)
+    def rebuild_revised() -> DataFrame:
+        records = corrected_records(source.records, revisions).join(revised, "economy", "left_semi")
+        panel = build_macro_panel(source.with_records(records), benchmarks)
+        return materialize(build_master_view(panel, *others, source.countries))
+
+    _, rebuilt = run_together(spark, store_first_copy, rebuild_revised)
+    before = stored_master_view(staging.warehouse)
+    untouched = before.join(revised.toDF("country_code"), "country_code", "left_anti")
+    after = rebuilt.unionByName(_with_new_benchmarks(untouched, benchmarks, source.countries))
 
     changes = staging.warehouse.publish("master_view_changes", differences(before, after, PANEL_KEY))
-    version = progress["version"] + 1
+    version = copy.progress()["version"] + 1
     changed_rows = changes.selectExpr(*PANEL_KEY, "new.*", f"{version} AS version", "new IS NULL AS is_deleted")
     copy.append(changed_rows, progress={"version": version, "basis": basis, "days": days})
     return changes.selectExpr(
@@ -77,7 +77,7 @@ def stored_master_view(warehouse: Warehouse) -> DataFrame:
 
 
 def _copy_table(warehouse: Warehouse) -> MergedTable:
-    return warehouse.merged_table("master_view_copy", PANEL_KEY, lambda rows: newest(rows, PANEL_KEY, ["version"]))
+    return warehouse.newest_table("master_view_copy", PANEL_KEY, ["version"])
 
 
 def _basis(staging: Staging) -> list[str]:
@@ -86,6 +86,16 @@ def _basis(staging: Staging) -> list[str]:
     return landed + [folder for name in _OTHER_SOURCES for folder in staging.warehouse.table(name).folders()]
 
 
-def _with_new_benchmarks(view: DataFrame, source: MacroSource) -> DataFrame:
-    rows = with_country_facts(with_poverty_benchmarks(view.drop(*BENCHMARK_MEASURES), source), source.countries)
-    return rows.withColumns(shown(BENCHMARK_MEASURES)).select(view.columns)
+def _newly_revised(revisions: DataFrame, done: dict[str, int]) -> tuple[DataFrame, dict[str, int]]:
+    """The economies with corrections that have not been applied, and what is `done` once they are."""
+    fresh, days = next(pending_batches(revisions, "landed_at", done, 1), (revisions.limit(0), done))
+    return materialize(fresh.select("economy").distinct()), days
+
+
+def _corrected_benchmarks(source: MacroSource, revisions: DataFrame) -> DataFrame:
+    return materialize(build_benchmarks(source.with_records(corrected_records(source.records, revisions))))
+
+
+def _with_new_benchmarks(view: DataFrame, benchmarks: DataFrame, countries: DataFrame) -> DataFrame:
+    rows = with_country_facts(with_benchmarks(view.drop(*BENCHMARK_MEASURES), benchmarks), countries)
+    return rows.withColumns(shown(BENCHMARK_MEASURES)).selectExpr(*view.columns)

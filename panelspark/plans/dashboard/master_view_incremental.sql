@@ -6,7 +6,8 @@ WITH sides AS (
     FULL JOIN (SELECT *, to_json(corrected_view) AS fields FROM corrected_view) becomes USING (country_code, year)
 )
 SELECT country_code, year,
-       CASE WHEN old_fields IS NULL THEN 'insert' WHEN new_fields IS NULL THEN 'delete' ELSE 'update' END AS change_kind,
+       CASE WHEN old_fields IS NULL THEN 'insert' WHEN new_fields IS NULL THEN 'delete'
+            ELSE 'update' END AS change_kind,
        CASE WHEN change_kind = 'update' THEN array_to_string(list_sort(list_filter(
            json_keys(old_fields), lambda name: (old_fields ->> name) IS DISTINCT FROM (new_fields ->> name))), ',')
        END AS changed_columns,

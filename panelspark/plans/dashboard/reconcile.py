@@ -18,13 +18,14 @@ def source_join_coverage(spark: SparkSession, landing_dir: str, warehouse_dir: s
     """Which staging tables have each country and year. Rows marked `dropped` never reach the master view."""
     macro, food, poverty = map(Staging(spark, landing_dir, warehouse_dir).read, STAGING_TABLES)
     sources = {"macro": macro, "food": food, "poverty": placed_in_years(poverty)}
-    keys = reduce(DataFrame.union, [rows.select(*PANEL_KEY, F.lit(name).alias("source")) for name, rows in sources.items()])
+    tagged = [rows.select(*PANEL_KEY, F.lit(name).alias("source")) for name, rows in sources.items()]
+    keys = reduce(DataFrame.union, tagged)
     found = keys.groupBy(PANEL_KEY).agg(
         F.expr("bool_or(source = 'macro') AS in_macro"),
         F.expr("bool_or(source = 'food') AS in_food"),
         F.expr("count_if(source = 'poverty') AS poverty_rows"),
     )
-    status = "CASE WHEN NOT in_macro THEN 'dropped' WHEN in_food AND poverty_rows > 0 THEN 'complete' ELSE 'partial' END"
+    status = "IF(in_macro, IF(in_food AND poverty_rows > 0, 'complete', 'partial'), 'dropped')"
     return found.withColumn("status", F.expr(status))
 
 

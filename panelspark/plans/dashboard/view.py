@@ -13,7 +13,7 @@ from panelspark.domain import (
     PANEL_KEY,
     REGIONS,
     UNDERNOURISHMENT_ITEM,
-    region_of,
+    country_region,
 )
 from panelspark.functions.numbers import as_numbers, round_scaled
 from panelspark.operators.fill import fill_forward, with_provenance
@@ -104,7 +104,8 @@ def build_master_view(macro: DataFrame, food: DataFrame, poverty: DataFrame, cou
     ]
     unfilled = {name: F.col(name.removesuffix("_raw")) for name in _MEASURES if name.endswith("_raw")}
     carried = [*[_MEASURES[name][0] for name in CARRIED_MEASURES], *_PROVENANCE.values()]
-    filled = fill_forward(fuse(spine, sources, PANEL_KEY).withColumns(unfilled), ["country_code"], "year", carried)
+    fused = fuse(spine, sources, PANEL_KEY, is_unique=True)
+    filled = fill_forward(fused.withColumns(unfilled), ["country_code"], "year", carried)
     return with_country_facts(filled, countries).select(
         "country_code",
         "country_name",
@@ -117,9 +118,13 @@ def build_master_view(macro: DataFrame, food: DataFrame, poverty: DataFrame, cou
 def with_country_facts(rows: DataFrame, countries: DataFrame) -> DataFrame:
     """Add `country_name`, and pick from the rows' benchmark columns that of the country's region."""
     facts = countries.select("country_code", "display_name", "benchmark_group")
-    regional = [F.when(region_of() == region, F.col(BENCHMARK_COLUMNS[region])) for region in REGIONS]
-    return rows.join(facts, "country_code", "left").withColumns(
-        {"country_name": F.coalesce("display_name", "country_code"), "regional_poverty_avg": F.coalesce(*regional)}
+    choices = " ".join(f"WHEN '{region}' THEN {BENCHMARK_COLUMNS[region]}" for region in REGIONS)
+    placed = rows.join(facts, "country_code", "left").select("*", country_region())
+    return placed.withColumns(
+        {
+            "country_name": F.coalesce("display_name", "country_code"),
+            "regional_poverty_avg": F.expr(f"CASE region {choices} END"),
+        }
     )
 
 

@@ -22,7 +22,8 @@ def food_rejected_rows(spark: SparkSession, landing_dir: str, warehouse_dir: str
     }
     reason = F.coalesce(*[F.when(fault, name) for name, fault in faults.items()]).alias("reason")
     judged = Landing(spark, landing_dir).read("food_rows").select("line_no", "area", "item", "year_label", reason)
-    return Warehouse(spark, warehouse_dir).quarantine("food_quarantine", judged.where("reason IS NOT NULL"), list(faults))
+    rejected = judged.where("reason IS NOT NULL")
+    return Warehouse(spark, warehouse_dir).quarantine("food_quarantine", rejected, list(faults))
 
 
 def food_value_cast_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -72,10 +73,12 @@ def food_unmapped_areas(spark: SparkSession, landing_dir: str) -> DataFrame:
     areas = landing.read("food_rows").where("area IS NOT NULL").groupBy("area").agg(F.count("*").alias("line_count"))
     plain = F.lower(F.trim("area"))
     unmapped = areas.join(countries, "area", "left_anti").withColumn("written", plain)
-    known = countries.groupBy(plain.alias("meant")).agg(F.min("country_code").alias("code"), F.count("*").alias("codes"))
+    pooled = [F.min("code").alias("code"), F.sum("codes").alias("codes")]
+    named = countries.select(plain.alias("meant"), F.col("country_code").alias("code"), F.lit(1).alias("codes"))
+    known = named.groupBy("meant").agg(*pooled)
 
     matches = within_one_edit(unmapped.select("written").distinct(), known, "written", "meant")
-    per_distance = matches.groupBy("written", "distance").agg(F.min("code").alias("code"), F.sum("codes").alias("codes"))
+    per_distance = matches.groupBy("written", "distance").agg(*pooled)
     nearest = per_distance.groupBy("written").agg(F.min(F.struct("distance", "code", "codes")).alias("best"))
     return unmapped.join(nearest, "written", "left").selectExpr(
         "area", "line_count", "best.code AS suggested_code", "best.distance", "coalesce(best.codes, 0) AS candidates"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelspark.domain import REGIONS, WORLD, region_of
+from panelspark.domain import REGIONS, WORLD, YEARS, country_region
 from panelspark.operators.fill import fill_both_ways
 from panelspark.operators.ordering import top_per_group, with_rank
 from panelspark.operators.reshape import pivot_unique
@@ -20,7 +20,7 @@ def indicator_benchmark_gap(spark: SparkSession, landing_dir: str) -> DataFrame:
     filled = fill_both_ways(of_groups, SERIES, "year", ["value"])
     benchmarks = pivot_unique(filled, ["indicator", "year"], "country_code", "value", {code: code for code in groups})
 
-    regions = source.countries.select("country_code", region_of().alias("region"))
+    regions = source.countries.select("country_code", country_region())
     observations = by_year(source.histories().join(regions, "country_code")).where("value IS NOT NULL")
     compared = observations.join(source.as_lookup(benchmarks), ["indicator", "year"], "left")
     region_value = F.coalesce(*[F.when(F.col("region") == region, F.col(region)) for region in REGIONS])
@@ -60,10 +60,11 @@ def priority_countries(spark: SparkSession, landing_dir: str, *, per_region: int
     reported = F.count("*").over(Window.partitionBy("country_code"))
     latest = latest_observations(source.valid_observations()).withColumn("reported", reported)
     complete = latest.where(F.col("reported") == len(NEED_INDICATORS))
-    ranked = with_rank(complete, Groups.measure(source.long_records(), ["indicator"]), "value", "country_code")
+    leagues = Groups.measure(source.long_records(), ["indicator"], row_cost=1 / len(YEARS))
+    ranked = with_rank(complete, leagues, "value", "country_code")
     points = ranked.groupBy("country_code").agg(
         F.sum(F.col("rank") - 1).alias("need_points"), F.min("year").alias("oldest_data_year")
     )
-    placed = points.join(source.countries.select("country_code", region_of().alias("region")), "country_code")
+    placed = points.join(source.countries.select("country_code", country_region()), "country_code")
     shortlist = top_per_group(placed, ["region"], [F.desc("need_points"), "country_code"], per_region)
     return shortlist.select("region", "position", *points.columns)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.domain import FIRST_YEAR, LAST_YEAR, YEARS, each_year
+from panelspark.functions.sql import array_of
 from panelspark.operators.fill import carry_forward, gap_runs, interpolate
 from panelspark.operators.skew import collect_bounded
 from panelspark.plans.macro.source import SERIES, MacroSource
@@ -27,8 +28,9 @@ def indicator_interpolation(spark: SparkSession, landing_dir: str) -> DataFrame:
 def indicator_gap_runs(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The stretches of years in which a country lacks an indicator, including series that it never reports."""
     source = MacroSource.landed(spark, landing_dir)
-    names = [row.indicator for row in collect_bounded(source.catalog.select("indicator"), _MAX_INDICATORS, "indicators")]
-    expected = source.countries.select("country_code", F.explode(F.lit(names).cast("array<string>")).alias("indicator"))
+    catalog = collect_bounded(source.catalog.select("indicator"), _MAX_INDICATORS, "indicators")
+    names = array_of(row.indicator for row in catalog).cast("array<string>")
+    expected = source.countries.select("country_code", F.explode(names).alias("indicator"))
     runs = gap_runs(source.observations(), expected, SERIES, "year", FIRST_YEAR, LAST_YEAR)
     leading, trailing = F.col("first_year") == FIRST_YEAR, F.col("last_year") == LAST_YEAR
     kind = F.when(leading & trailing, "never").when(leading, "leading").when(trailing, "trailing").otherwise("inner")

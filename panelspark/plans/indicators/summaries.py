@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.domain import FIRST_YEAR, PANEL_KEY, region_of
+from panelspark.domain import FIRST_YEAR, PANEL_KEY, country_region
 from panelspark.functions.numbers import correlation, quantile_bands
 from panelspark.plans.macro.source import MacroSource, by_year
 
@@ -17,10 +17,11 @@ def weighted_group_rollup(spark: SparkSession, landing_dir: str) -> DataFrame:
     """
     source = MacroSource.landed(spark, landing_dir)
     groups = source.countries.select(
-        "country_code", region_of().alias("region"), F.expr("coalesce(income_group, 'unknown') AS income_group")
+        "country_code", country_region(), F.expr("coalesce(income_group, 'unknown') AS income_group")
     )
-    people = source.only("indicator = 'total_population'").valid_histories().selectExpr("country_code", "values AS people")
-    histories = source.only("unit = 'percent'").histories().join(people.join(groups, "country_code"), "country_code")
+    population = source.only("indicator = 'total_population'").valid_histories()
+    people = population.selectExpr("country_code", "values AS people").join(groups, "country_code")
+    histories = source.only("unit = 'percent'").histories().join(people, "country_code")
     weighted = (
         by_year(histories)
         .withColumn("weight", F.col("people")[F.col("year") - FIRST_YEAR])

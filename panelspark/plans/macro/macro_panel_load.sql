@@ -1,26 +1,11 @@
--- uses: agreed_values
-WITH rounded AS (
-    SELECT * REPLACE (round(value::VARCHAR::DECIMAL(38, 20), 4)::VARCHAR::DOUBLE AS value) FROM agreed_values
-), own AS (
-    PIVOT (SELECT country_code, year, indicator, value FROM rounded SEMI JOIN countries USING (country_code))
+-- uses: rounded_values, macro_poverty_benchmarks
+WITH own AS (
+    PIVOT (SELECT country_code, year, indicator, value FROM rounded_values SEMI JOIN countries USING (country_code))
     ON indicator IN (
         'agri_employment_pct', 'agricultural_land_pct', 'basic_sanitation_access_pct', 'basic_water_access_pct',
         'child_stunting_pct', 'female_labor_participation', 'fertility_rate_total', 'low_birthweight_pct',
         'population_growth_annual_pct', 'poverty_ratio', 'primary_completion_rate', 'rural_population_pct',
         'total_population', 'undernourishment_prev_pct', 'women_parliament_pct')
     USING max(value) GROUP BY country_code, year
-), of_groups AS (
-    SELECT * FROM rounded WHERE country_code IN ('LCN', 'LIC', 'LMC', 'SAS', 'SSF', 'WLD')
-), filled AS (
-    SELECT covered.year, known.country_code,
-           arg_min(known.value, (known.year > covered.year, abs(known.year - covered.year))) AS value
-    FROM (SELECT DISTINCT year FROM of_groups) covered
-    JOIN of_groups known ON known.indicator = 'poverty_ratio' AND known.value IS NOT NULL
-    GROUP BY ALL
-), benchmarks AS (
-    PIVOT filled ON country_code IN (
-        'LCN' AS lcn_poverty_avg, 'LIC' AS poverty_ratio_LIC, 'LMC' AS poverty_ratio_LMC,
-        'SAS' AS sas_poverty_avg, 'SSF' AS ssf_poverty_avg, 'WLD' AS world_poverty_avg)
-    USING max(value) GROUP BY year
 )
-SELECT * FROM own LEFT JOIN benchmarks USING (year)
+SELECT * FROM own LEFT JOIN macro_poverty_benchmarks USING (year)

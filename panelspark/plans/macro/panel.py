@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelspark.domain import BENCHMARK_COLUMNS, PANEL_INDICATORS, PANEL_KEY
 from panelspark.functions.numbers import round_doubles
+from panelspark.functions.sql import is_in
 from panelspark.operators.fill import fill_both_ways
 from panelspark.operators.reshape import pivot_unique, require_unique
 from panelspark.plans.macro.quality import quarantine_records
@@ -37,26 +38,37 @@ def macro_panel_load(
     return stored
 
 
-def build_macro_panel(source: MacroSource) -> DataFrame:
-    """One row per tracked country and year with a record: its own values, never filled, and the benchmarks."""
+def macro_poverty_benchmarks(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The poverty ratio of the world, the regions and the income groups per year, as lines to compare with."""
+    return build_benchmarks(MacroSource.landed(spark, landing_dir))
+
+
+def build_macro_panel(source: MacroSource, benchmarks: DataFrame | None = None) -> DataFrame:
+    """One row per tracked country and year with a record: its own values, never filled, and the `benchmarks`.
+
+    By default, those come from the same source.
+    """
     columns = {name: name for name in PANEL_INDICATORS}
     wide = source.of_countries(pivot_unique(source.long_records(), PANEL_KEY, "indicator", "value", columns))
-    panel = with_poverty_benchmarks(round_doubles(wide, _STORED_DECIMALS), source)
-    return panel.select(*PANEL_KEY, *PANEL_INDICATORS, *BENCHMARK_COLUMNS.values())
+    benchmarks = build_benchmarks(source) if benchmarks is None else benchmarks
+    panel = with_benchmarks(round_doubles(wide, _STORED_DECIMALS), benchmarks)
+    return panel.selectExpr(*PANEL_KEY, *PANEL_INDICATORS, *BENCHMARK_COLUMNS.values())
 
 
-def with_poverty_benchmarks(rows: DataFrame, source: MacroSource) -> DataFrame:
-    """Add the poverty ratio of each benchmark group in the row's `year`.
+def build_benchmarks(source: MacroSource) -> DataFrame:
+    """The poverty ratio of each benchmark group, for the years in which the source reports on any of them.
 
-    Gaps are filled forward and then backward, so that charts have an unbroken line to compare with. Years in
-    which the source says nothing about any group stay empty.
+    Gaps are filled forward and then backward, so that charts have an unbroken line to compare with.
     """
-    records = source.long_records().where(F.col("country_code").isin(list(BENCHMARK_COLUMNS)))
+    records = source.long_records().where(is_in("country_code", BENCHMARK_COLUMNS))
     # Records of other indicators bring no value, but do show that the year is covered.
-    poverty = records.withColumn("value", F.when(F.col("indicator") == "poverty_ratio", F.col("value")))
-    per_year = pivot_unique(poverty, ["year"], "country_code", "value", BENCHMARK_COLUMNS)
-    names = list(BENCHMARK_COLUMNS.values())
-    filled = fill_both_ways(per_year.unpivot("year", names, "name", "value"), ["name"], "year", ["value"])
-    benchmarks = pivot_unique(filled, ["year"], "name", "value", {name: name for name in names})
-    # There is at most one row per tracked year, however large the input.
-    return rows.join(F.broadcast(round_doubles(benchmarks, _STORED_DECIMALS)), "year", "left")
+    poverty = records.withColumn("value", F.expr("IF(indicator = 'poverty_ratio', value, NULL)"))
+    covered = F.expr("bool_or(true) AS is_covered")
+    per_year = pivot_unique(poverty, ["year"], "country_code", "value", BENCHMARK_COLUMNS, covered)
+    filled = fill_both_ways(per_year, ["is_covered"], "year", list(BENCHMARK_COLUMNS.values()))
+    return round_doubles(filled.drop("is_covered"), _STORED_DECIMALS)
+
+
+def with_benchmarks(rows: DataFrame, benchmarks: DataFrame) -> DataFrame:
+    """Add the benchmarks of each row's `year`. They have one row per tracked year at most, so they are broadcast."""
+    return rows.join(F.broadcast(benchmarks), "year", "left")

@@ -7,7 +7,9 @@ from panelspark.domain import BENCHMARK_COLUMNS, FIRST_YEAR, LAST_YEAR, TIME_LAB
 from panelspark.functions.numbers import sorted_median
 from panelspark.functions.periods import label_year
 from panelspark.operators.reshape import conflicting_labels
+from panelspark.operators.skew import Groups
 from panelspark.plans.macro.source import CELL, SERIES, MacroSource, by_year
+from panelspark.sinks.scratch import materialize
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.landing import Landing
 
@@ -44,8 +46,7 @@ def quarantine_records(source: MacroSource, warehouse: Warehouse) -> DataFrame:
 def rejected_records(source: MacroSource) -> DataFrame:
     """The unusable records, unchanged and with a `reason`. A null value or an exact repeat is none."""
     named = source.records.join(source.as_lookup(source.catalog), "series", "left")
-    # The records meet only the few series with a fault, in one join, whose hot keys adaptive execution splits.
-    flagged = named.join(_faulty_series(source), ["series", "economy"], "left")
+    flagged = Groups.measure(source.records, ["series", "economy"]).join(named, _faulty_series(source), "left")
     year = label_year(F.col("time_label"))
     faults = [
         year.isNull(),
@@ -84,4 +85,6 @@ def _faulty_series(source: MacroSource) -> DataFrame:
     series = conflicting_labels(source.records, ["series", "economy"], "time_label", "obs_value", TIME_LABELS)
     listed = series.join(source.countries, F.col("economy") == F.col("country_code"), "left")
     is_unknown = F.isnull("country_code") & ~F.col("economy").isin(list(BENCHMARK_COLUMNS))
-    return listed.select(*series.columns, is_unknown.alias("is_unknown")).where("is_unknown OR size(conflicts) > 0")
+    judged = listed.select(*series.columns, is_unknown.alias("is_unknown"))
+    # Once they are stored Spark knows how few they are, and can then spare the records a shuffle.
+    return materialize(judged.where("is_unknown OR size(conflicts) > 0"))

@@ -14,6 +14,8 @@ from panelspark.sources.landing import Landing
 
 # Of a cell's revisions, the one that is greatest in these columns is in force.
 RELEASE_ORDER = ["published_at", "revision_id"]
+# Those columns for a value as it first landed, which any revision overrides.
+FIRST_RELEASE = ["timestamp(NULL) AS published_at", "bigint(NULL) AS revision_id"]
 
 
 def macro_revision_upsert(
@@ -25,7 +27,7 @@ def macro_revision_upsert(
     Each batch is stored together with the arrival days it covered, and the next run goes on from there.
     """
     landing = Landing(spark, landing_dir)
-    table = Warehouse(spark, warehouse_dir).merged_table("macro_values", CELL, winning_revisions)
+    table = Warehouse(spark, warehouse_dir).newest_table("macro_values", CELL, RELEASE_ORDER)
     if not table.exists():
         table.replace(_first_release(landing.read("macro_records")))
     revisions = landing.read("macro_revisions")
@@ -62,13 +64,16 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
 
 
 def corrected_records(records: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The records, with those of each revised cell replaced by its value in force, or gone if it is withdrawn."""
+    """One record per cell that is not withdrawn, with the value of its revision in force or else its landed one."""
     winners = winning_revisions(revisions.select(*CELL, *RELEASE_ORDER, "is_deleted", "obs_value"))
-    untouched = records.join(winners, CELL, "left_anti")
-    return untouched.unionByName(winners.where("NOT is_deleted").select(records.columns))
+    both = records.unionByName(winners.withColumnRenamed("obs_value", "revised"), allowMissingColumns=True)
+    cells = both.groupBy(CELL).agg(
+        unique_value("obs_value").alias("landed"), F.max("revised").alias("revised"), F.max("is_deleted").alias("gone")
+    )
+    return cells.where("gone IS NOT TRUE").selectExpr(*CELL, "IF(gone IS NULL, landed, revised) AS obs_value")
 
 
 def _first_release(records: DataFrame) -> DataFrame:
     """The landed records as revisions that are older than any other."""
     cells = records.groupBy(CELL).agg(unique_value("obs_value").alias("obs_value"))
-    return cells.selectExpr("*", "timestamp(NULL) AS published_at", "bigint(NULL) AS revision_id", "false AS is_deleted")
+    return cells.selectExpr("*", *FIRST_RELEASE, "false AS is_deleted")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.domain import FIRST_YEAR, TIME_LABELS, YEARS
+from panelspark.functions.sql import is_in
 from panelspark.operators.reshape import pivot_unique
 from panelspark.sources.landing import Landing
 
@@ -47,7 +48,7 @@ class MacroSource:
 
     def long_records(self) -> DataFrame:
         """The records of tracked indicators and years under the warehouse's names, for any economy."""
-        tracked = self.records.where(F.col("time_label").isin(TIME_LABELS)).join(self.as_lookup(self.catalog), "series")
+        tracked = self.records.where(is_in("time_label", TIME_LABELS)).join(self.as_lookup(self.catalog), "series")
         named = tracked.withColumnsRenamed({"economy": "country_code", "obs_value": "value"})
         return named.withColumn("year", F.expr("try_cast(substr(time_label, 3) AS int)"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from panelspark.domain import PANEL_KEY
 from panelspark.functions.numbers import clamp
 from panelspark.operators.regression import grouped_moments, score_by_group
+from panelspark.operators.skew import shuffle_partitions
 from panelspark.plans.macro.source import SERIES, MacroSource, by_year
 from panelspark.sinks.scratch import materialize
 from panelspark.sinks.warehouse import Warehouse
@@ -29,7 +30,8 @@ def indicator_imputation(spark: SparkSession, landing_dir: str, warehouse_dir: s
     """
     source = MacroSource.landed(spark, landing_dir).only("unit = 'percent'")
     # One country's rows are bounded by catalog and calendar, and this one shuffle serves both kinds of window.
-    cells = by_year(source.valid_histories().repartition("country_code"))
+    histories = source.valid_histories()
+    cells = by_year(histories.repartition(shuffle_partitions(histories), "country_code"))
     is_hidden = (F.col("year") + F.length("indicator")) % _HELD_OUT_EVERY == 0
     masked = cells.withColumns(
         {"hidden_value": F.when(is_hidden, F.col("value")), "value": F.when(~is_hidden, F.col("value"))}

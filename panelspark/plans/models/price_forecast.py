@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.periods import month_start
 from panelspark.operators.regression import Moments, grouped_moments, score_by_group
-from panelspark.plans.models.price_history import PRICE_FEATURES, is_plausible, price_histories
+from panelspark.plans.models.price_history import (
+    LAST_PRICE_HOLDS,
+    PRICE_FEATURES,
+    PRICE_LEVEL,
+    is_plausible,
+    price_histories,
+)
 from panelspark.plans.prices.quotes import MARKET_SERIES
 from panelspark.plans.prices.series import latest_month
 from panelspark.sinks.scratch import materialize
@@ -13,9 +19,6 @@ from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.landing import Landing
 
 _FEATURES = ["1", *PRICE_FEATURES]
-_TARGET = "ln(price / usual)"
-# With little to learn from, the model repeats the last price.
-_PRIOR = {"lag_1": 1.0}
 _RIDGE = 0.1
 _BACKTEST_MONTHS = 12
 
@@ -30,11 +33,11 @@ def price_forecast(spark: SparkSession, landing_dir: str, warehouse_dir: str | N
     coming = (latest_month(quotes).first()[0] or 0) + 1
     histories = materialize(price_histories(quotes, coming).drop("country_code", "is_spike"))
 
-    per_month = grouped_moments(histories.where(is_plausible(F.expr(_TARGET))), "month", _FEATURES, _TARGET)
+    per_month = grouped_moments(histories.where(is_plausible(F.expr(PRICE_LEVEL))), "month", _FEATURES, PRICE_LEVEL)
     models = {}
     for target in range(coming - _BACKTEST_MONTHS, coming + 1):
         known = sum((sums for month, sums in per_month.items() if month < target), Moments.empty(_FEATURES))
-        models[target] = known.fit(_RIDGE, _PRIOR)
+        models[target] = known.fit(_RIDGE, LAST_PRICE_HOLDS)
 
     forecasts = histories.where(F.col("month") >= min(models)).select(
         *MARKET_SERIES,

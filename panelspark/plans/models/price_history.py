@@ -13,6 +13,9 @@ from panelspark.plans.prices.series import by_month, judged_months
 _RECENT_LAGS = [1, 2, 3]
 _SEASONAL_LAGS = [11, 12]
 PRICE_FEATURES = [f"lag_{months}" for months in _RECENT_LAGS + _SEASONAL_LAGS]
+# What the features predict, and what to assume when there is little to learn from: that the last price holds.
+PRICE_LEVEL = "ln(price / usual)"
+LAST_PRICE_HOLDS = {"lag_1": 1.0}
 
 # Beyond four times or a quarter of the usual price, a lone month is more likely a slipped decimal point.
 _SLIP = math.log(4)
@@ -38,8 +41,11 @@ def price_histories(quotes: DataFrame, through: int) -> DataFrame:
     def trusted(lag: int) -> Column:
         return F.when(is_plausible(_level(lag)), _level(lag))
 
-    # A slip gives way to the month before it. If the recent months are all that far off, they are real.
-    recent = [F.coalesce(*map(trusted, _RECENT_LAGS[start:] + _RECENT_LAGS[:start][::-1]), _level(lag)) for start, lag in enumerate(_RECENT_LAGS)]
+    # A slip gives way to a month next to it. If the recent months are all that far off, they are real.
+    recent = [
+        F.coalesce(*map(trusted, _RECENT_LAGS[start:] + _RECENT_LAGS[:start][::-1]), _level(lag))
+        for start, lag in enumerate(_RECENT_LAGS)
+    ]
     seasonal = [F.coalesce(trusted(lag), F.lit(0.0)) for lag in _SEASONAL_LAGS]
     return judged.select(
         *MARKET_SERIES,

@@ -1,15 +1,22 @@
-"""The chance that a food price spikes in the coming month, from its past and the country's recent unrest."""
+"""The chance that a food price spikes in the coming month, from its past and the country's recent unrest.
 
-import math
+A regression predicts the price level, which learns from every month and not just from the rare spikes. A logistic
+curve then turns that level into a probability. Training thus takes two passes over the months, however many.
+"""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.periods import month_index, month_start
-from panelspark.operators.regression import LinearModel
-from panelspark.plans.models.price_history import PRICE_FEATURES, price_histories
+from panelspark.operators.calibration import LogisticCurve, area_under_roc, fit_logistic_curve
+from panelspark.operators.regression import LinearModel, Moments, grouped_moments
+from panelspark.plans.models.price_history import (
+    LAST_PRICE_HOLDS,
+    PRICE_FEATURES,
+    PRICE_LEVEL,
+    is_plausible,
+    price_histories,
+)
 from panelspark.plans.prices.quotes import MARKET_SERIES
 from panelspark.plans.prices.series import latest_month
 from panelspark.sinks.scratch import materialize
@@ -20,14 +27,15 @@ SPIKE_MODEL = "price_spike_model"
 
 # Each conflict feature with the months, counted back from the scored one, whose events it covers.
 _UNREST_FEATURES = {"unrest_last_month": (1, 1), "unrest_before": (2, 3), "unrest_past_year": (1, 12)}
-_FEATURES = [*PRICE_FEATURES, *_UNREST_FEATURES]
+_FEATURES = ["1", *PRICE_FEATURES, *_UNREST_FEATURES]
 _SCORED_MONTHS = 12
-# The ranking quality is read off a histogram of the risks with this many bins.
-_RISK_BINS = 10_000
+_RIDGE = 0.1
+# Predicted levels beyond this, as logs of the ratio to the usual price, all mean the same.
+_LEVEL_RANGE = (-2.0, 2.0)
 
 
 def price_spike_risk(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Train a logistic regression on all but the latest year, save it, and store its risks for that year.
+    """Train the model on all but the latest year, save it, and store its risks for that year.
 
     The report gives the chance that a month that spiked was rated riskier than one that did not (the AUC).
     """
@@ -37,12 +45,12 @@ def price_spike_risk(spark: SparkSession, landing_dir: str, warehouse_dir: str |
     features = spike_features(quotes, landing.read("conflict_events"), latest)
     examples = materialize(features.where("is_spike IS NOT NULL"))
     is_scored = F.col("month") > latest - _SCORED_MONTHS
-    warehouse.save_model(SPIKE_MODEL, vars(_fit(examples.where(~is_scored))))
+    warehouse.save_model(SPIKE_MODEL, _fit(examples.where(~is_scored)))
 
     scored = score_spike_risk(examples.where(is_scored), warehouse)
     risks = scored.select(*MARKET_SERIES, month_start("month").alias("month_start"), "is_spike", "risk")
     stored = warehouse.publish("price_spike_risk", risks)
-    warehouse.report(SPIKE_MODEL, auc=_ranking_quality(stored))
+    warehouse.report(SPIKE_MODEL, auc=area_under_roc(stored, "risk", "is_spike"))
     return stored
 
 
@@ -63,31 +71,17 @@ def spike_features(quotes: DataFrame, events: DataFrame, through: int) -> DataFr
         ]
     )
     joined = price_histories(quotes, through).join(unrest, ["country_code", "month"], "left")
-    return joined.fillna(0.0, list(_UNREST_FEATURES)).select(*MARKET_SERIES, "month", "is_spike", *_FEATURES)
+    return joined.fillna(0.0, list(_UNREST_FEATURES)).drop("country_code", "last_price")
 
 
 def score_spike_risk(features: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add the saved model's `risk` to rows from `spike_features`."""
-    log_odds = LinearModel(**warehouse.load_model(SPIKE_MODEL)).score()
-    return features.withColumn("risk", 1 / (1 + F.exp(-log_odds)))
-
-
-def _fit(examples: DataFrame) -> LinearModel:
-    rows, spikes = examples.select(F.count("*"), F.count_if("is_spike")).first()
-    if spikes in (0, rows):
-        # With months of one kind only, all there is to learn is a cautious base rate.
-        return LinearModel(["1"], [math.log((spikes + 1) / (rows - spikes + 1))], rows)
-    labelled = examples.select(array_to_vector(F.array(*_FEATURES)).alias("features"), F.expr("double(is_spike) AS label"))
-    fitted = LogisticRegression(regParam=1e-4, tol=1e-5, family="binomial").fit(labelled)
-    coefficients = [round(float(value), 7) for value in [fitted.intercept, *fitted.coefficients]]
-    return LinearModel(["1", *_FEATURES], coefficients, rows)
-
-
-def _ranking_quality(risks: DataFrame) -> float | None:
-    """The area under the ROC curve, or None unless there are months of both kinds."""
-    bins = risks.groupBy(F.floor(F.col("risk") * _RISK_BINS)).agg(F.count_if("is_spike"), F.count_if(~F.col("is_spike")))
-    wins = all_spikes = all_calm = 0
-    for _, spikes, calm in sorted(bins.collect()):
-        wins += spikes * (all_calm + calm / 2)
-        all_spikes, all_calm = all_spikes + spikes, all_calm + calm
-    return wins / (all_spikes * all_calm) if all_spikes and all_calm else None
+    model = warehouse.load_model(SPIKE_MODEL)
+    return features.withColumn("risk", LogisticCurve(**model["curve"]).at(LinearModel(**model["level"]).score()))
+
+
+def _fit(examples: DataFrame) -> dict[str, dict]:
+    per_month = grouped_moments(examples.where(is_plausible(F.expr(PRICE_LEVEL))), "month", _FEATURES, PRICE_LEVEL)
+    level = sum(per_month.values(), Moments.empty(_FEATURES)).fit(_RIDGE, LAST_PRICE_HOLDS)
+    curve = fit_logistic_curve(examples, level.score(), "is_spike", *_LEVEL_RANGE)
+    return {"level": vars(level), "curve": vars(curve)}

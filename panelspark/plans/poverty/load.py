@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.operators.versions import newest
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.landing import Landing
 from panelspark.sources.literals import small_table
@@ -57,9 +56,7 @@ def poverty_records_upsert(spark: SparkSession, landing_dir: str, warehouse_dir:
     its earlier ones, and a run that is applied twice or late changes nothing.
     """
     responses = Landing(spark, landing_dir).read_packed("poverty_responses")
-    table = Warehouse(spark, warehouse_dir).merged_table(
-        "poverty_answers", REQUEST, lambda answers: newest(answers, REQUEST, ["run_date", "response_id"])
-    )
+    table = Warehouse(spark, warehouse_dir).newest_table("poverty_answers", REQUEST, ["run_date", "response_id"])
     done = table.progress()
     for run in _runs(responses):
         if done.get(run.run_date.isoformat()) != run.responses:

@@ -1,6 +1,7 @@
 -- uses: json_records
 WITH expected AS (
-    SELECT *, ['location_code', 'mpi', 'headcount_ratio', 'intensity_of_deprivation', 'reference_period_start'] AS loaded
+    SELECT *,
+           ['location_code', 'mpi', 'headcount_ratio', 'intensity_of_deprivation', 'reference_period_start'] AS loaded
     FROM json_records
 ), fields AS (
     SELECT *, unnest(list_distinct(json_keys(record) || loaded)) AS field_name FROM expected

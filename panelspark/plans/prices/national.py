@@ -8,7 +8,7 @@ from panelspark.functions.periods import month_index, month_start
 from panelspark.operators.fill import carry_forward
 from panelspark.operators.ordering import with_median
 from panelspark.operators.skew import Groups
-from panelspark.plans.prices.quotes import COUNTRY_SERIES, monthly_prices, usable_quotes
+from panelspark.plans.prices.quotes import COUNTRY_SERIES, MARKET_SERIES, monthly_prices, usable_quotes
 from panelspark.plans.prices.series import by_month, with_log_change
 from panelspark.sources.landing import Landing
 
@@ -37,9 +37,11 @@ def food_price_index(spark: SparkSession, landing_dir: str) -> DataFrame:
 def market_price_premium(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each market's monthly price as a multiple of the median over its country's markets, to find shortages."""
     quotes = Landing(spark, landing_dir).read("price_quotes")
-    nations = Groups.measure(quotes.withColumn("month", month_index("quoted_on")), ["country_code", "commodity", "month"])
+    dated = quotes.withColumn("month", month_index("quoted_on"))
+    nations = Groups.measure(dated, ["country_code", "commodity", "month"])
     return with_median(monthly_prices(quotes, COUNTRY_SERIES), nations, "price", "market_id").select(
-        *COUNTRY_SERIES,
+        "country_code",
+        *MARKET_SERIES,
         month_start("month").alias("month_start"),
         "price",
         F.expr("median AS national_price"),

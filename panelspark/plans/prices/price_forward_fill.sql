@@ -1,8 +1,8 @@
 -- uses: market_months
 WITH calendar AS (
     SELECT market_id, commodity,
-           unnest(generate_series(min(month_start), (SELECT max(month_start) FROM market_months), INTERVAL 1 MONTH))::DATE
-               AS month_start
+           unnest(generate_series(
+               min(month_start), (SELECT max(month_start) FROM market_months), INTERVAL 1 MONTH))::DATE AS month_start
     FROM market_months GROUP BY market_id, commodity
 )
 SELECT calendar.*, price, priced.month_start AS data_month,

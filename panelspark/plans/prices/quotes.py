@@ -15,7 +15,7 @@ from panelspark.sources.landing import Landing
 
 # A series is one commodity in one market. National figures also tell apart the country that a quote names.
 MARKET_SERIES = ["market_id", "commodity"]
-COUNTRY_SERIES = ["country_code", *MARKET_SERIES]
+COUNTRY_SERIES = [*MARKET_SERIES, "country_code"]
 
 
 def price_monthly_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -19,7 +19,9 @@ def price_volatility(spark: SparkSession, landing_dir: str) -> DataFrame:
     """For each monthly price, the standard deviation of the log changes in the twelve months ending with it."""
     changed = with_log_change(_landed_months(spark, landing_dir), MARKET_SERIES, "month")
     year = by_month(MARKET_SERIES).rangeBetween(-11, 0)
-    rolling = changed.withColumns({"changes": F.count("change").over(year), "spread": F.stddev_samp("change").over(year)})
+    rolling = changed.withColumns(
+        {"changes": F.count("change").over(year), "spread": F.stddev_samp("change").over(year)}
+    )
     return rolling.select(
         *MARKET_SERIES,
         month_start("month").alias("month_start"),

@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from panelspark.operators.versions import newest
 from panelspark.sinks.journal import Journal
 from panelspark.sinks.scratch import new_folder
 from panelspark.sinks.tables import MergedTable, Table
@@ -33,6 +34,10 @@ class Warehouse:
         """The keyed table of that name, which need not exist yet."""
         return MergedTable(self.spark, self.path(name), keys, combine)
 
+    def newest_table(self, name: str, keys: list[str], order: list[str]) -> MergedTable:
+        """A keyed table in which, of each key's rows, the one with the greatest `order` wins."""
+        return self.merged_table(name, keys, lambda rows: newest(rows, keys, order))
+
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **figures: Column) -> DataFrame:
         """Replace the table by the rows, and return them as stored.
 

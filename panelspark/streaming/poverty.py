@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from panelspark.domain import PANEL_KEY
 from panelspark.plans.poverty.load import METRICS
 from panelspark.plans.poverty.surveys import placed_in_years
-from panelspark.session import run_together
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.landing import Landing
 from panelspark.sources.responses import has_failed, parse_responses, records_of, with_outcome
-from panelspark.streaming.runner import computed_once, run_stream
+from panelspark.streaming.runner import cached, run_stream
 
 
 def stream_poverty_responses(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -22,15 +21,14 @@ def stream_poverty_responses(spark: SparkSession, landing_dir: str, warehouse_di
     maxima = warehouse.merged_table("poverty_maxima", PANEL_KEY, _collapse)
     failures = warehouse.table("poverty_failed_responses")
 
-    @computed_once
-    def store_batch(parsed: DataFrame, batch_id: int) -> None:
-        failed = with_outcome(parsed).where(has_failed(F.col("outcome"))).drop("document", "records")
-        records = placed_in_years(records_of(parsed)).selectExpr("*", "1 AS records", "fetched_at AS last_fetched_at")
-        run_together(
-            spark, lambda: failures.append(failed, batch_id=batch_id), lambda: maxima.merge(records, batch_id=batch_id)
-        )
+    def store_batch(responses: DataFrame, batch_id: int) -> None:
+        with cached(parse_responses(responses)) as parsed:
+            failed = with_outcome(parsed).where(has_failed(F.col("outcome")))
+            failures.append(failed.drop("document", "records"), batch_id=batch_id)
+            records = placed_in_years(records_of(parsed))
+            maxima.merge(records.selectExpr("*", "1 AS records", "fetched_at AS last_fetched_at"), batch_id=batch_id)
 
-    run_stream(parse_responses(Landing(spark, landing_dir).stream_packed("poverty_responses")), maxima, store_batch)
+    run_stream(Landing(spark, landing_dir).stream_packed("poverty_responses"), maxima, store_batch)
     return maxima.read()
 
 

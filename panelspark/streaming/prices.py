@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from panelspark.functions.periods import utc_date
 from panelspark.operators.ordering import with_previous
 from panelspark.operators.skew import Groups
-from panelspark.operators.versions import newest
 from panelspark.plans.prices.quotes import MARKET_SERIES, usable_quotes
 from panelspark.session import run_together
 from panelspark.sinks.tables import MergedTable, Table
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.landing import Landing
-from panelspark.streaming.runner import computed_once, run_stream
+from panelspark.streaming.runner import run_stream
 
 LATE_AFTER_DAYS = 30
 JUMP_FACTOR = 1.5
@@ -31,10 +30,10 @@ def stream_price_windows(spark: SparkSession, landing_dir: str, warehouse_dir: s
     """
     warehouse = Warehouse(spark, warehouse_dir)
     weeks, late_quotes = warehouse.merged_table("price_weekly", _WEEK, _pool_weeks), warehouse.table("late_quotes")
-    is_late = F.date_diff(utc_date("reported_at"), "quoted_on") > LATE_AFTER_DAYS
+    is_late = F.date_diff("reported_on", "quoted_on") > LATE_AFTER_DAYS
 
-    @computed_once
-    def store_batch(quotes: DataFrame, batch_id: int) -> None:
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        quotes = admit_quotes(batch, warehouse.table("weekly_quotes"), batch_id)
         singles = quotes.withColumn("week_start", F.trunc("quoted_on", "week")).select(
             *_WEEK,
             (~is_late).cast("bigint").alias("quotes"),
@@ -47,7 +46,7 @@ def stream_price_windows(spark: SparkSession, landing_dir: str, warehouse_dir: s
             partial(late_quotes.append, quotes.where(is_late), batch_id=batch_id),
         )
 
-    run_stream(new_quotes(Landing(spark, landing_dir)), weeks, store_batch)
+    run_stream(Landing(spark, landing_dir).stream("price_quotes"), weeks, store_batch)
     return weeks.read().drop("total_price")
 
 
@@ -58,26 +57,38 @@ def stream_price_jump_alerts(spark: SparkSession, landing_dir: str, warehouse_di
     order is put in its place in the stored history, and an alert that it disproves is withdrawn.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    alerts = warehouse.merged_table("price_alerts", ["quote_id"], lambda rows: newest(rows, ["quote_id"], ["batch_id"]))
-    last = warehouse.merged_table("last_prices", MARKET_SERIES, lambda rows: newest(rows, MARKET_SERIES, _REPORT_ORDER))
+    alerts = warehouse.newest_table("price_alerts", ["quote_id"], ["batch_id"])
+    last = warehouse.newest_table("last_prices", MARKET_SERIES, _REPORT_ORDER)
     history = warehouse.table("price_reports")
 
-    @computed_once
-    def store_batch(quotes: DataFrame, batch_id: int) -> None:
-        # Alerts are stored first, so they are always judged against the other tables as they were before the batch.
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        quotes = admit_quotes(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), history, batch_id)
+        # Alerts are stored first, so they are always judged against the last prices from before the batch.
         if not alerts.has_batch(batch_id):
-            verdicts = _verdicts(_with_earlier_reports(quotes, last, history))
-            alerts.append(verdicts.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id=batch_id)
-        run_together(spark, *[partial(store, quotes, batch_id=batch_id) for store in (last.merge, history.append)])
+            reports = _with_earlier_reports(quotes, last, history, batch_id)
+            alerts.append(_verdicts(reports, batch_id), batch_id=batch_id)
+        last.merge(quotes, batch_id=batch_id)
 
-    run_stream(new_quotes(Landing(spark, landing_dir), *MARKET_SERIES, "reported_at"), alerts, store_batch)
+    reports = Landing(spark, landing_dir).stream("price_quotes").select(*MARKET_SERIES, *_REPORT_ORDER, "price")
+    run_stream(reports, alerts, store_batch)
     return alerts.read().where("is_jump").drop("is_jump", "batch_id")
 
 
-def new_quotes(landing: Landing, *columns: str) -> DataFrame:
-    """The stream of usable quotes without redeliveries: id, `columns` and price, or all columns if none are named."""
-    quotes = usable_quotes(landing.stream("price_quotes"))
-    return (quotes.select("quote_id", *columns, "price") if columns else quotes).dropDuplicates(["quote_id"])
+def admit_quotes(batch: DataFrame, admitted: Table, batch_id: int) -> DataFrame:
+    """Append to `admitted` the batch's usable quotes that it does not hold yet, and return those.
+
+    A redelivery may come at any time, so a state store would have to keep every id for ever. It does share
+    the original's `reported_on`, the UTC day added here, so only the stored files of the batch's days are read.
+    """
+    if not admitted.has_batch(batch_id):
+        # Spark's Parquet timestamps carry no statistics by which files could be skipped, but dates do.
+        quotes = usable_quotes(batch).withColumn("reported_on", utc_date("reported_at"))
+        fresh = quotes.distinct()
+        if admitted.exists():
+            span = quotes.select(F.min("reported_on"), F.max("reported_on")).first()
+            fresh = fresh.join(admitted.read().where(F.col("reported_on").between(*span)), "quote_id", "left_anti")
+        admitted.append(fresh, batch_id=batch_id)
+    return admitted.read_last_write()
 
 
 def _pool_weeks(parts: DataFrame) -> DataFrame:
@@ -91,26 +102,26 @@ def _pool_weeks(parts: DataFrame) -> DataFrame:
     )
 
 
-def _with_earlier_reports(quotes: DataFrame, last: MergedTable, history: Table) -> DataFrame:
-    """The batch, marked `is_new`, and the stored quotes that can be next to one of its quotes in their series."""
-    fresh = quotes.withColumn("is_new", F.lit(True))
+def _with_earlier_reports(quotes: DataFrame, last: MergedTable, history: Table, batch_id: int) -> DataFrame:
+    """The batch, and the quotes of earlier batches that can be next to one of its quotes in their series."""
     if not last.exists():
-        return fresh
+        return quotes
     starts = quotes.groupBy(MARKET_SERIES).agg(F.min(F.struct(*_REPORT_ORDER)).alias("start"))
-    ends = last.lookup(starts.select(MARKET_SERIES)).join(starts, MARKET_SERIES)
+    ends = last.read().join(starts, MARKET_SERIES)
     in_order = F.struct(*_REPORT_ORDER) < F.col("start")
-    earlier, disturbed = ends.where(in_order).drop("start"), ends.where(~in_order)
-    if not disturbed.isEmpty():
-        earlier = earlier.unionByName(history.read().join(disturbed, MARKET_SERIES, "left_semi"))
-    return fresh.unionByName(earlier.withColumn("is_new", F.lit(False)))
+    reports, disturbed = quotes.unionByName(ends.where(in_order).drop("start")), ends.where(~in_order)
+    if disturbed.isEmpty():
+        return reports
+    earlier = history.read().where(F.col("batch_id") < batch_id)
+    return reports.unionByName(Groups.measure(earlier, MARKET_SERIES).join(earlier, disturbed, "left_semi"))
 
 
-def _verdicts(reports: DataFrame) -> DataFrame:
-    """The new quotes that jump, and a fresh verdict on each stored quote that has gained a new predecessor."""
+def _verdicts(reports: DataFrame, batch_id: int) -> DataFrame:
+    """The batch's quotes that jump, and a fresh verdict on each earlier quote that now follows one of the batch."""
     series = Groups.measure(reports, MARKET_SERIES)
-    compared = with_previous(reports, series, _REPORT_ORDER, ["quote_id", "price", "is_new"])
+    compared = with_previous(reports, series, _REPORT_ORDER, ["quote_id", "price", "batch_id"])
     judged = compared.withColumn("is_jump", F.col("price") >= JUMP_FACTOR * F.col("previous.price"))
-    return judged.where("IF(is_new, is_jump, previous.is_new)").selectExpr(
+    return judged.where(f"IF(batch_id = {batch_id}, is_jump, previous.batch_id = {batch_id})").selectExpr(
         "quote_id",
         *MARKET_SERIES,
         "reported_at",
@@ -119,4 +130,5 @@ def _verdicts(reports: DataFrame) -> DataFrame:
         "previous.price AS previous_price",
         "price / previous.price AS ratio",
         "is_jump",
+        f"bigint({batch_id}) AS batch_id",
     )

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.operators.versions import newest
-from panelspark.plans.macro.revisions import RELEASE_ORDER
+from panelspark.plans.macro.revisions import FIRST_RELEASE, RELEASE_ORDER
 from panelspark.plans.macro.source import CELL, SERIES, MacroSource
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.landing import Landing
@@ -32,7 +31,7 @@ def stream_macro_revisions(spark: SparkSession, landing_dir: str, warehouse_dir:
         )
     )
     # Each update of a cell has seen more revisions than the one before, so storing one twice changes nothing.
-    table = Warehouse(spark, warehouse_dir).merged_table("revised_cells", CELL, lambda rows: newest(rows, CELL, ["revisions"]))
+    table = Warehouse(spark, warehouse_dir).newest_table("revised_cells", CELL, ["revisions"])
     run_stream(cells, table, lambda changed, _: table.append(changed))
     return table.read()
 
@@ -44,11 +43,10 @@ def stream_latest_indicators(spark: SparkSession, landing_dir: str, warehouse_di
     A batch recomputes only the series that it touches.
     """
     source, warehouse = MacroSource.landed(spark, landing_dir), Warehouse(spark, warehouse_dir)
-    years = warehouse.merged_table("live_observations", _OBSERVATION, lambda rows: newest(rows, _OBSERVATION, RELEASE_ORDER))
-    latest = warehouse.merged_table("latest_indicators", SERIES, lambda rows: newest(rows, SERIES, ["batch_id"]))
+    years = warehouse.newest_table("live_observations", _OBSERVATION, RELEASE_ORDER)
+    latest = warehouse.newest_table("latest_indicators", SERIES, ["batch_id"])
     if not years.exists():
-        unrevised = ["timestamp(NULL) AS published_at", "bigint(NULL) AS revision_id"]
-        years.replace(source.observations().selectExpr(*_OBSERVATION, "value", *unrevised))
+        years.replace(source.observations().selectExpr(*_OBSERVATION, "value", *FIRST_RELEASE))
     if not latest.exists():
         latest.replace(_newest_values(years.read(), None))
 

@@ -4,8 +4,8 @@ Spark's checkpoint lies in the warehouse beside the tables and gives a repeated
 the same id. Each table records the last id it has stored, so after a stop every table takes every batch once.
 """
 
-from collections.abc import Callable
-from functools import wraps
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,26 +24,17 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-StoreBatch = Callable[[DataFrame, int], object]
 
-
-def computed_once(store_batch: StoreBatch) -> StoreBatch:
-    """Decorate a step that reads its batch several times, or not at all if it has stored it before."""
-
-    @wraps(store_batch)
-    def with_cached_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # Spark commits a stream's state only as the batch is read.
-            batch.count()
-            store_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    return with_cached_batch
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows for the length of the block, for a batch that is written to several tables."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
-def run_stream(rows: DataFrame, target: Table, store_batch: StoreBatch) -> None:
+def run_stream(rows: DataFrame, target: Table, store_batch: Callable[[DataFrame, int], object]) -> None:
     """Hand each micro-batch and its id to `store_batch`, which writes `target` and perhaps other tables."""
     spark = rows.sparkSession
     interval = spark.conf.get(STREAM_INTERVAL, None)

@@ -10,17 +10,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.operators.versions import newest, summed
+from panelspark.operators.versions import summed
 from panelspark.plans.conflict.events import current_events
 from panelspark.session import run_together
 from panelspark.sinks.tables import MergedTable
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.landing import Landing
-from panelspark.streaming.prices import new_quotes
-from panelspark.streaming.runner import computed_once, run_stream
+from panelspark.streaming.prices import admit_quotes
+from panelspark.streaming.runner import cached, run_stream
 
 _MONTH = ["country_code", "month_start"]
 _ENTRY = ["country_code", "commodity", "month_start"]
+_QUOTE = ["quote_id", "country_code", "commodity", "quoted_on", "price", "reported_at"]
 _EVENT = ["event_id", "updated_at", "country_code", "event_date", "fatalities"]
 
 
@@ -30,28 +31,26 @@ def stream_conflict_price_watch(spark: SparkSession, landing_dir: str, warehouse
     events = warehouse.merged_table("watched_events", ["event_id"], lambda rows: current_events(rows, "fatalities"))
     unrest = warehouse.merged_table("watched_unrest", _MONTH, partial(summed, keys=_MONTH))
     prices = warehouse.merged_table("watched_prices", _ENTRY, partial(summed, keys=_ENTRY))
-    watch = warehouse.merged_table("price_watch", _ENTRY, lambda rows: newest(rows, _ENTRY, ["batch_id"]))
+    watch = warehouse.newest_table("price_watch", _ENTRY, ["batch_id"])
+
+    def store_prices(batch: DataFrame, batch_id: int) -> None:
+        quotes = admit_quotes(batch.select(_QUOTE), warehouse.table("watched_quotes"), batch_id)
+        singles = quotes.withColumn("month_start", F.trunc("quoted_on", "month"))
+        prices.merge(singles.selectExpr(*_ENTRY, "1 AS quotes", "price AS total"), batch_id=batch_id)
+
+    def store_events(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.where("event_id IS NOT NULL").select(_EVENT)) as versions:
+            # The change is stored before the events, so it is always taken against the batch before.
+            unrest.merge(_change_in_unrest(versions, events), batch_id=batch_id)
+            events.merge(versions, batch_id=batch_id)
 
-    @computed_once
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        versions = batch.where("event_id IS NOT NULL").select(_EVENT)
-        quotes = batch.where("quote_id IS NOT NULL").selectExpr(
-            "country_code", "commodity", "trunc(quoted_on, 'month') AS month_start", "1 AS quotes", "price AS total"
-        )
-        # The change in unrest is stored before the events, so it is always taken against the batch before.
-        run_together(
-            spark,
-            partial(prices.merge, quotes, batch_id=batch_id),
-            partial(unrest.merge, _change_in_unrest(versions, events), batch_id=batch_id),
-        )
+        run_together(spark, partial(store_prices, batch, batch_id), partial(store_events, batch, batch_id))
         entries = _touched_entries(prices, unrest).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        run_together(
-            spark, partial(events.merge, versions, batch_id=batch_id), partial(watch.append, entries, batch_id=batch_id)
-        )
+        watch.append(entries, batch_id=batch_id)
 
-    quotes = new_quotes(landing, "country_code", "commodity", "quoted_on")
-    both = quotes.unionByName(landing.stream("conflict_events").select(_EVENT), allowMissingColumns=True)
-    run_stream(both, watch, store_batch)
+    quotes, versions = landing.stream("price_quotes").select(_QUOTE), landing.stream("conflict_events").select(_EVENT)
+    run_stream(quotes.unionByName(versions, allowMissingColumns=True), watch, store_batch)
     return watch.read().where("event_count > 0").drop("batch_id")
 
 

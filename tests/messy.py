@@ -85,9 +85,15 @@ def _macro_records(random: Random) -> list[tuple]:
 def _macro_revisions(random: Random) -> list[tuple]:
     economies = ["AAA", "BBB", "SIL", "ZZZ", "WLD", "SSF"]
     shown = [SERIES_OF[name] for name in ("poverty_ratio", "child_stunting_pct", "total_population")]
-    cells = [(random.choice([*shown, "UNLISTED"]), random.choice(economies), random.choice(_LABELS)) for _ in range(120)]
+    cells = [
+        (random.choice([*shown, "UNLISTED"]), random.choice(economies), random.choice(_LABELS)) for _ in range(120)
+    ]
     changes = [
-        (*random.choice([cells[0], *random.choices(cells, k=3)]), random.choice([None, 1.5, 1.5, 60.125]), random.random() < 0.25)
+        (
+            *random.choice([cells[0], *random.choices(cells, k=3)]),
+            random.choice([None, 1.5, 1.5, 60.125]),
+            random.random() < 0.25,
+        )
         for _ in range(400)
     ]
     changes += [(series, "BBB", "YR2012", 9.0, True) for series in SERIES_OF.values()]
@@ -103,7 +109,15 @@ def _food_rows(random: Random) -> list[tuple]:
     items = [*FOOD_ITEMS * 3, "Grain bought", "Grain-bought", "GRAIN (bought)", "12 `a.b`", "Café", "Year", "()", None]
     numbers = random.sample(range(-50, 5000), 1500)
     return [
-        (number, random.choice(known * 5 + misspelt), random.choice(items), "Value", random.choice(_YEAR_LABELS), "%", random.choice(_VALUE_TEXTS))
+        (
+            number,
+            random.choice(known * 5 + misspelt),
+            random.choice(items),
+            "Value",
+            random.choice(_YEAR_LABELS),
+            "%",
+            random.choice(_VALUE_TEXTS),
+        )
         for number in numbers
     ]
 
@@ -124,7 +138,12 @@ def _bulk_file(random: Random, header: list[str], lines: int) -> str:
 
 def _food_archives(random: Random) -> list[tuple]:
     agreed = ["Area", "Item", "Element", "Year", "Unit", "Value", "Flag", "Note"]
-    headers = [agreed] * 5 + [agreed[::-1], [*agreed, "Extra"], ["Value", "Area", "Item", "Year"], ["Zone", *agreed[1:]]]
+    headers = [agreed] * 5 + [
+        agreed[::-1],
+        [*agreed, "Extra"],
+        ["Value", "Area", "Item", "Year"],
+        ["Zone", *agreed[1:]],
+    ]
     contents = [zipped({"data.csv": _bulk_file(random, header, 40)}) for header in headers]
     contents += [None, b"", b"<html>Not found</html>", contents[0][:200], zipped({}), zipped({"empty.csv": ""})]
     contents += [
@@ -147,9 +166,25 @@ def _poverty_record(random: Random) -> object:
         "admin1_code": [None] * 8 + [f"d{number}" for number in range(24)] + ["", "é"],
         "admin_level": [0, 0, 0, 0.0, 1, "0", False, None],
         "mpi": [0.2, 0.2, 0.2345, "0.25", 1, 1e-7, 25.0, round(random.random(), 4), random.choice(unreadable)],
-        "headcount_ratio": [40, 40.0, "40", "4e1", 12.345, round(random.uniform(-5, 105), 3), random.choice(unreadable)],
+        "headcount_ratio": [
+            40,
+            40.0,
+            "40",
+            "4e1",
+            12.345,
+            round(random.uniform(-5, 105), 3),
+            random.choice(unreadable),
+        ],
         "intensity_of_deprivation": [50, 50, 50.5, 0.1 + 0.2, 100, random.choice(unreadable)],
-        "reference_period_start": ["2015-01-01T00:00:00"] * 4 + ["2006", "2008-06", 2019, "2030-01", "06/2015", "201", None],
+        "reference_period_start": ["2015-01-01T00:00:00"] * 4 + [
+            "2006",
+            "2008-06",
+            2019,
+            "2030-01",
+            "06/2015",
+            "201",
+            None,
+        ],
     }
     record = {name: random.choice(values) for name, values in choices.items() if random.random() < 0.95}
     return record | random.choice([{}] * 30 + [{"MPI": 0.9}, {"a.b c": {"mpi": 0.9}}, {"flags": []}])
@@ -161,7 +196,14 @@ def _poverty_responses(random: Random) -> list[tuple]:
         run = random.randrange(5)
         body = json.dumps({"data": [_poverty_record(random) for _ in range(random.randrange(25))]})
         broken = [None, "", "<html>", body[:-9], body + "}", body + body, f"[{body}]", "null", "{'data': [{}]}"]
-        empty = ["{}", '{"data": null}', '{"data": [null]}', '{"data": {"mpi": 1}}', '{"Data": [{}]}', '{"data": "[{}]"}']
+        empty = [
+            "{}",
+            '{"data": null}',
+            '{"data": [null]}',
+            '{"data": {"mpi": 1}}',
+            '{"Data": [{}]}',
+            '{"data": "[{}]"}',
+        ]
         # The first and the fourth run are outages.
         usable = [] if run in (0, 3) else [body, f" \n{body}\n"] * 20
         status = random.choice([200] * 12 + [None, 206, 429, 503])
@@ -200,5 +242,7 @@ def _conflict_events(random: Random) -> list[tuple]:
         return event, instant(issued), random.choice(_CODES), day, kind, *_place(random), toll
 
     return [
-        version(event, issued) for event in range(-3, 260) for issued in random.sample(range(9), random.choice([1, 1, 3]))
+        version(event, issued) for event in range(-3, 260) for issued in random.sample(
+            range(9), random.choice([1, 1, 3])
+        )
     ]

@@ -93,12 +93,14 @@ def test_ingest_resumes_and_ignores_archives_offered_again(spark, messy_dir, war
     archives, warehouse = Landing(spark, messy_dir).read("food_archives"), Warehouse(spark, warehouse_dir)
     ingest_archives(archives.union(archives).where("archive_id % 2 = 0"), warehouse)
     assert_same_rows(food_archive_ingest(spark, messy_dir, warehouse_dir), all_lines(messy_dir))
-    assert_same_rows(warehouse.table(ARCHIVE_LEDGER).read(), [(one.number, one.status) for one in downloads_in(messy_dir)])
+    assert_same_rows(
+        warehouse.table(ARCHIVE_LEDGER).read(), [(one.number, one.status) for one in downloads_in(messy_dir)]
+    )
 
 
 def test_a_member_larger_than_a_batch_keeps_all_its_lines(spark, tmp_path):
-    long_value = "x" * 200_000
-    text = "Area,Item,Year,Value\n" + "".join(f"a,b,2020,{number}\n" for number in range(1, 25_001)) + f"a,b,,{long_value}"
+    values = [*range(1, 25_001), "x" * 200_000]
+    text = "Area,Item,Year,Value\n" + "\n".join(f"a,b,2020,{value}" for value in values)
     land(tmp_path, "food_archives", [(1, "big.zip", instant(0), zipped({"big.csv": text}))])
     assert_same_rows(food_archive_ingest(spark, str(tmp_path)), all_lines(str(tmp_path)))
 
@@ -116,7 +118,8 @@ def test_schema_drift(spark, folder):
 
 def test_schema_inference(spark, folder):
     def is_number(text: str) -> bool:
-        return bool(re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", text)) and abs(float(text)) < float("inf")
+        is_decimal = re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", text)
+        return bool(is_decimal) and abs(float(text)) < float("inf")
 
     expected = []
     for one in downloads_in(folder):

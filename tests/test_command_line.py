@@ -29,7 +29,9 @@ def test_downloads_become_the_master_view(spark, tmp_path):
     (tmp_path / "answers" / "PER.json").write_text(json.dumps(answer, indent=2))
     (tmp_path / "answers" / "BEN.json").write_text('{"data": [')
     (tmp_path / "macro.jsonl").write_text("\n".join(map(json.dumps, records)))
-    (tmp_path / "food.csv").write_text(f"Area Code,Year,Item,Area,Value\n170,2018-2020,{UNDERNOURISHMENT_ITEM},Peru,8.7\n")
+    (tmp_path / "food.csv").write_text(
+        f"Area Code,Year,Item,Area,Value\n170,2018-2020,{UNDERNOURISHMENT_ITEM},Peru,8.7\n"
+    )
 
     places = ["--landing", str(tmp_path / "landing")]
     for kind, name in [("macro-json", "macro.jsonl"), ("food-csv", "food.csv"), ("poverty-json", "answers")]:

@@ -33,7 +33,11 @@ def view(spark):
         *[{"country_code": code, "year": 2010, **regions} for code in ("BBB", "CCC", "ZZZ")],
     ]
     food = [
-        {"country_code": "AAA", "year": year, energy: text} for year, text in [(2010, " 98 "), (2011, "5"), (2012, "<2.5")]
+        {"country_code": "AAA", "year": year, energy: text} for year, text in [
+            (2010, " 98 "),
+            (2011, "5"),
+            (2012, "<2.5"),
+        ]
     ]
     poverty = [
         ("AAA", "0.9", "99", "99", "2008-01-01"),
@@ -71,7 +75,9 @@ def test_each_poverty_metric_is_its_own_numeric_maximum(view):
 
 
 def test_unknown_names_and_regions_fall_back(view):
-    shown = [(view[code, 2010].country_name, view[code, 2010].regional_poverty_avg) for code in ("AAA", "BBB", "CCC", "ZZZ")]
+    shown = [
+        (view[code, 2010].country_name, view[code, 2010].regional_poverty_avg) for code in ("AAA", "BBB", "CCC", "ZZZ")
+    ]
     assert shown == [("Azur", 0.1), ("BBB", 0.2), ("Bolas", 0.3), ("ZZZ", 0.3)]
 
 

@@ -37,10 +37,17 @@ def test_only_large_groups_are_hot(groups):
     assert {row.key for row in groups.hot.collect()} == {"spread", "long ties", "all equal"}
 
 
-def test_hot_keys_too_many_to_broadcast_are_joined(rows, monkeypatch):
-    monkeypatch.setattr("panelspark.operators.skew._MAX_BROADCAST_KEYS", 2)
-    routed = Groups.measure(rows, ["key"]).route(rows, lambda ordinary: ordinary, lambda hot: hot.where("number = 0"))
-    assert routed.count() == 3 + 3
+def test_groups_beyond_the_largest_few_take_the_ordinary_way_and_lose_nothing(rows, groups, monkeypatch):
+    monkeypatch.setattr("panelspark.operators.skew.MAX_HOT_GROUPS", 2)
+    largest = Groups.measure(rows, ["key"])
+    assert {row.key for row in largest.hot.collect()} == {"spread", "long ties"}
+    assert_same_rows(with_rank(rows, largest, "value", "number"), with_rank(rows, groups, "value", "number"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_joining_around_hot_groups_equals_a_plain_join(spark, rows, groups, how):
+    labels = spark.createDataFrame([("spread", 1), ("pair", 2), ("unused", 3)], "key string, label int")
+    assert_same_rows(groups.join(rows, labels, how), rows.join(labels, "key", how))
 
 
 def test_ties_share_their_rank_across_slices(rows, groups):

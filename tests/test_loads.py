@@ -44,7 +44,9 @@ def test_the_wide_food_table_holds_every_cell_under_its_own_item(spark, messy_di
     cells = food_all_items_panel(spark, messy_dir, warehouse.root)
     wide = warehouse.table("food_all_items").read()
     items = {field.name: field.metadata["comment"] for field in wide.schema[2:]}
-    found = [(*row[:2], item, row[name]) for row in wide.collect() for name, item in items.items() if row[name] is not None]
+    found = [
+        (*row[:2], item, row[name]) for row in wide.collect() for name, item in items.items() if row[name] is not None
+    ]
     assert_same_rows(found, cells.select("country_code", "year", "item", "value_text"))
 
 
@@ -52,10 +54,15 @@ def test_an_unreadable_field_costs_neither_its_record_nor_the_others(spark, tmp_
     # A made-up answer with every kind of damage.
     body = """{"data": [
         {"location_code": "AAA", "mpi": "withheld", "headcount_ratio": "40.5", "reference_period_start": 2015},
-        null, 7, {"location_code": {"iso": "AAA"}, "mpi": 0.30000000000000004, "MPI": 1, "headcount_ratio": [1]}, {}]}"""
+        null, 7, {"location_code": {"iso": "AAA"}, "mpi": 0.30000000000000004, "MPI": 1, "headcount_ratio": [1]},
+        {}]}"""
     answers = [answer(1, body), answer(2, body[:-3]), answer(3, body, 206), answer(4, None, None)]
     stored = poverty_records_load(spark, write_landing(tmp_path, poverty_responses=answers), warehouse.root)
-    assert set(stored.collect()) == {("AAA", None, 40.5, None, "2015"), (None, 0.1 + 0.2, None, None, None), (None,) * 5}
+    assert set(stored.collect()) == {
+        ("AAA", None, 40.5, None, "2015"),
+        (None, 0.1 + 0.2, None, None, None),
+        (None,) * 5,
+    }
     outcomes = {"ok": 1, "bad_json": 1, "http_error": 1, "no_answer": 1, "rate_limited": 0, "empty": 0}
     assert warehouse.last_report("poverty_records") == {"action": "replaced", "rows_written": 3, "responses": outcomes}
 
@@ -79,7 +86,8 @@ def test_the_audit_lists_the_requests_to_fetch_again(spark, messy_dir, warehouse
 
 def test_the_price_load_accounts_for_every_quote(spark, messy_dir, warehouse):
     months = price_monthly_load(spark, messy_dir, warehouse.root)
-    (landed,) = run_sql(messy_dir, "SELECT count(*) AS rows, count(DISTINCT quote_id) AS ids FROM price_quotes").to_pylist()
+    counts = run_sql(messy_dir, "SELECT count(*) AS rows, count(DISTINCT quote_id) AS ids FROM price_quotes")
+    (landed,) = counts.to_pylist()
     report = warehouse.last_report("price_monthly_load")
     assert (report["quotes_read"], report["rows_written"]) == (landed["rows"], months.count())
     assert report["quotes_used"] + warehouse.table("price_quarantine").read().count() == landed["ids"]

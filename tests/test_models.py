@@ -38,7 +38,8 @@ def with_changed_values(folder: str, target, change) -> str:
 
     def changed(series: str, economy: str, label: str, value: float | None) -> tuple:
         indicator, low, high = catalog.get(series, ("", 0, 0))
-        is_chosen = value is not None and low <= value <= high and label[2:].isdigit() and change(indicator, int(label[2:]))
+        is_plausible = value is not None and low <= value <= high
+        is_chosen = is_plausible and label[2:].isdigit() and change(indicator, int(label[2:]))
         return series, economy, label, value / 2 if is_chosen else value
 
     return write_landing(target, **tables | {"macro_records": [changed(*row) for row in tables["macro_records"]]})
@@ -132,10 +133,13 @@ def test_the_nowcast_covers_every_recent_year_with_a_whole_profile(spark, folder
     expected = query(
         folder,
         "valid_observations",
-        f"""SELECT country_code, year, max(value) FILTER (indicator = 'child_stunting_pct'), true FROM valid_observations
-            WHERE year > 2020 GROUP BY ALL HAVING count(*) FILTER (indicator IN {tuple(PROFILE)}) = 4""",
+        f"""SELECT country_code, year, max(value) FILTER (indicator = 'child_stunting_pct'), true
+            FROM valid_observations WHERE year > 2020
+            GROUP BY ALL HAVING count(*) FILTER (indicator IN {tuple(PROFILE)}) = 4""",
+    )
+    found = stunting_nowcast(spark, folder).selectExpr(
+        "country_code", "year", "observed", "predicted BETWEEN 0 AND 100"
     )
-    found = stunting_nowcast(spark, folder).selectExpr("country_code", "year", "observed", "predicted BETWEEN 0 AND 100")
     assert_same_rows(found, expected)
 
 
@@ -181,7 +185,9 @@ def test_forecasts_beat_the_last_price_without_seeing_the_future(spark, sample_d
     error, plain_error = (np.log(found[name] / found["price"]).abs().mean() for name in ("forecast", "last"))
     assert error <= 0.9 * plain_error
     report = Warehouse(spark, warehouse_dir).last_report("price_forecast")
-    assert [report["mean_abs_log_error"], report["mean_abs_log_error_of_last_price"]] == pytest.approx([error, plain_error])
+    assert [report["mean_abs_log_error"], report["mean_abs_log_error_of_last_price"]] == pytest.approx(
+        [error, plain_error]
+    )
 
     altered = price_forecast(spark, with_changed_future(sample_dir, tmp_path, date(2024, 6, 1)))
     assert_same_rows(*[rows.where("month_start <= '2024-06-01'").drop("actual") for rows in (altered, result)])
@@ -192,7 +198,8 @@ def test_forecasts_cover_every_target_month_with_enough_history(spark, folder):
         folder,
         "market_months",
         """, targets AS (
-               SELECT market_id, commodity, (month_start + to_months(unnest(range(1, 13))::INTEGER))::DATE AS month_start
+               SELECT market_id, commodity,
+                      (month_start + to_months(unnest(range(1, 13))::INTEGER))::DATE AS month_start
                FROM market_months)
            SELECT market_id, commodity, month_start, price, true
            FROM targets LEFT JOIN market_months USING (market_id, commodity, month_start)
@@ -227,7 +234,8 @@ def test_every_judged_month_of_the_latest_year_has_a_risk(spark, folder):
     assert_same_rows(found.selectExpr(*found.columns[:-1], "risk BETWEEN 0 AND 1"), expected)
 
 
-def test_a_planted_conflict_effect_is_recovered_despite_inflation_and_season(spark, tmp_path):
+@pytest.mark.parametrize("min_events", [1, 3])
+def test_a_planted_conflict_effect_is_recovered_despite_inflation_and_season(spark, tmp_path, min_events):
     random, planted = Random(5), {1: 20.0, 2: 10.0}
     markets, quotes, events = [], [], []
     for market in range(120):
@@ -239,12 +247,13 @@ def test_a_planted_conflict_effect_is_recovered_despite_inflation_and_season(spa
             lift = 1 + planted.get(month - outbreak, 0) / 100 if outbreak else 1
             level = math.exp(0.01 * (market % 6) * month + 0.2 * math.sin(month) + random.gauss(0, 0.005))
             quotes.append((len(quotes), country, market, "maize", day, (1 + market) * level * lift, instant(0)))
-            if month == outbreak:
-                events.append((market, instant(0), country, day + timedelta(days=20), "riot", *place, 0))
+            # Any other month has fewer events than make an outbreak, and they leave prices alone.
+            for _ in range(min_events if month == outbreak else (market + month) % min_events):
+                events.append((len(events), instant(0), country, day + timedelta(days=20), "riot", *place, 0))
     landing = write_landing(tmp_path, markets=markets, price_quotes=quotes, conflict_events=events)
-    found = {row.months_after: row for row in conflict_price_effect(spark, landing).collect()}
+    found = {row.months_after: row for row in conflict_price_effect(spark, landing, min_events=min_events).collect()}
     assert {after: row.effect_pct for after, row in found.items()} == pytest.approx(
-        {after: planted.get(after, 0) for after in [-3, -2, *range(7)]}, abs=0.4
+        {after: planted.get(after, 0) for after in [-3, -2, *range(10)]}, abs=0.4
     )
     assert all(found[after].is_raised and found[after].series_hit == 90 for after in planted)
 
@@ -253,7 +262,11 @@ def test_a_planted_conflict_effect_is_recovered_despite_inflation_and_season(spa
     ("name", "used", "values"),
     [
         ("approx_indicator_quantiles", "observations", "indicator, year, list(value ORDER BY value)"),
-        ("approx_price_quantiles", "counted_quotes", "country_code, commodity, year(quoted_on), list(price ORDER BY price)"),
+        (
+            "approx_price_quantiles",
+            "counted_quotes",
+            "country_code, commodity, year(quoted_on), list(price ORDER BY price)",
+        ),
     ],
 )
 def test_quantiles_are_values_of_their_group_at_about_the_right_rank(spark, folder, name, used, values):

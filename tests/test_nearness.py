@@ -34,7 +34,9 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     edges = [*chain, *star, ("hot", 600, 601), ("small", -1, -2), ("small", -2, -1), ("small", -3, -3)]
     found = connected_components(spark.createDataFrame(edges, "scope string, source bigint, target bigint"), "scope")
     pairs = [edge[1:] for edge in edges]
-    assert groups_from_labels(found, "node", "component") == groups_from_edges({n for pair in pairs for n in pair}, pairs)
+    assert groups_from_labels(found, "node", "component") == groups_from_edges(
+        {n for pair in pairs for n in pair}, pairs
+    )
 
 
 def test_clusters_of_crowds_that_just_touch_or_just_miss(spark):
@@ -66,7 +68,9 @@ def test_nearest_neighbours_in_crowds_among_copies_and_far_out(spark, size):
     random = Random(size)
     scales = [random.choice([0, 0, 1e-4, 1, 1, 100]) for _ in range(size)]
     places = {f"p{number:03d}": [50 + random.gauss(0, scale) for _ in range(3)] for number, scale in enumerate(scales)}
-    points = spark.createDataFrame([(name, *at) for name, at in places.items()], "id string, x double, y double, z double")
+    points = spark.createDataFrame(
+        [(name, *at) for name, at in places.items()], "id string, x double, y double, z double"
+    )
     expected = [
         (name, position, other, distance)
         for name, at in places.items()
@@ -80,6 +84,8 @@ def test_nearest_neighbours_in_crowds_among_copies_and_far_out(spark, size):
 def test_names_one_edit_apart_are_all_found(spark):
     names = [("".join(letters),) for size in range(5) for letters in product("aé ", repeat=size)]
     left, right = spark.createDataFrame(names, "one string"), spark.createDataFrame(names, "other string")
-    pairs = spark.createDataFrame([(*one, *other) for one, other in product(names, repeat=2)], "one string, other string")
+    pairs = spark.createDataFrame(
+        [(*one, *other) for one, other in product(names, repeat=2)], "one string, other string"
+    )
     expected = pairs.withColumn("distance", F.levenshtein("one", "other")).where("distance <= 1")
     assert_same_rows(within_one_edit(left, right, "one", "other"), expected)

@@ -50,7 +50,8 @@ def test_missing_periods_are_carried_interpolated_or_listed(spark):
 def test_fusing_equals_joining_first_and_collapsing_afterwards(spark):
     spine = spark.createDataFrame([("a", 1, 1.0), ("a", 1, 2.0), ("a", 2, None)], SERIES)
     many = spark.createDataFrame(
-        [("a", 1, 0.1, 60.0), ("a", 1, 0.3, 40.0), ("b", 1, 0.5, 1.0)], "key string, year int, score double, share double"
+        [("a", 1, 0.1, 60.0), ("a", 1, 0.3, 40.0), ("b", 1, 0.5, 1.0)],
+        "key string, year int, score double, share double",
     )
     fused = fuse(spine, [many], ["key", "year"])
     assert_same_rows(fused, [("a", 1, 2.0, 0.3, 60.0), ("a", 2, None, None, None)])
@@ -66,4 +67,6 @@ def test_differences_treat_null_as_a_value(spark):
     before = spark.createDataFrame([("same", None, 1.0), ("changed", 1, None), ("gone", None, None)], SERIES)
     after = spark.createDataFrame([("same", None, 1.0), ("changed", 2, 0.0), ("new", None, None)], SERIES)
     changes = differences(before, after, ["key"]).select("key", "change_kind", "changed_columns")
-    assert_same_rows(changes, [("changed", "update", ["value", "year"]), ("gone", "delete", None), ("new", "insert", None)])
+    assert_same_rows(
+        changes, [("changed", "update", ["value", "year"]), ("gone", "delete", None), ("new", "insert", None)]
+    )

@@ -17,11 +17,11 @@ STREAMS = {
     "stream_macro_revisions": (["macro_revisions"], ["revised_cells"]),
     "stream_latest_indicators": (["macro_revisions"], ["live_observations", "latest_indicators"]),
     "stream_poverty_responses": (["poverty_responses"], ["poverty_maxima", "poverty_failed_responses"]),
-    "stream_price_windows": (["price_quotes"], ["price_weekly", "late_quotes"]),
+    "stream_price_windows": (["price_quotes"], ["weekly_quotes", "price_weekly", "late_quotes"]),
     "stream_price_jump_alerts": (["price_quotes"], ["price_alerts", "last_prices", "price_reports"]),
     "stream_conflict_price_watch": (
         ["price_quotes", "conflict_events"],
-        ["watched_prices", "watched_unrest", "watched_events", "price_watch"],
+        ["watched_quotes", "watched_prices", "watched_unrest", "watched_events", "price_watch"],
     ),
 }
 
