@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.operators.skew import Groups, salted_join
+from panelspark.operators.skew import Groups
 
 # Wider cells mean fewer copies of each probe but more points in each cell.
 _CELL_WIDTH_IN_RADII = 3
@@ -63,8 +63,6 @@ def within_distance(
     far_axes, cell_key = {axis: f"far_{axis}" for axis in axes}, [*keys, *cells]
     placed = in_own_cell(points, axes, width).withColumnsRenamed(far_axes)
     reaching = in_reached_cells(probes, axes, width, radius)
-    met = (crowds or Groups(cell_key)).route(
-        placed, lambda sparse: sparse.join(reaching, cell_key), lambda crowd: salted_join(crowd, reaching, cell_key)
-    )
+    met = (crowds or Groups(cell_key)).salted_join(placed, reaching)
     measured = met.withColumn("distance", length(f"{axis} - {far}" for axis, far in far_axes.items()))
     return measured.where(F.col("distance") <= radius).drop(*cells, *axes, *far_axes.values())

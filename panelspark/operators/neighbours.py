@@ -74,9 +74,9 @@ def _within_reach(spots: DataFrame, candidates: DataFrame, identity: str, axes:
         F.col(identity).alias("neighbour"), *axes, F.explode(F.lit(levels).cast("array<int>")).alias("level")
     )
     placed = in_own_cell(on_grids, axes, width).withColumnsRenamed({axis: f"far_{axis}" for axis in axes})
-    # Both sides are many times their stored size by now, so neither may be broadcast.
-    met = in_reached_cells(spots, axes, width, F.col("reach")).join(
-        placed.hint("merge"), ["level", *cell_columns(axes)]
-    )
+    reaching, cell = in_reached_cells(spots, axes, width, F.col("reach")), ["level", *cell_columns(axes)]
+    # Both sides are many times their stored size by now, so neither may be broadcast. On the coarse grids of
+    # lonely points, a few cells hold nearly everything.
+    met = Groups.measure(placed, cell).salted_join(placed, reaching.hint("merge"))
     measured = met.withColumn("distance", length(f"{axis} - far_{axis}" for axis in axes))
     return measured.where("distance <= reach").select(*axes, "neighbour", "distance")

@@ -34,8 +34,8 @@ def grouped_median(
     """One row per group and value of `by`, with the exact `median` of a non-null value and the `group_size`.
 
     Rows with the same `identity` are copies and count once. `extremes` are further aggregates to which copies
-    make no difference, such as a minimum. Ordinary groups stay partitioned by their keys, so a later window
-    over them needs no shuffle of its own.
+    make no difference, such as a minimum. The result is partitioned by the groups' keys, so a later
+    window over them needs no shuffle of its own.
     """
     keys = [*groups.keys, *by]
 
@@ -54,23 +54,26 @@ def grouped_median(
         median = F.expr(f"IF(group_size % 2 = 1, {value}, value_before / 2 + {value} / 2) AS median")
         return sized.where("rank = group_size DIV 2 + 1 AND NOT is_copy").select(*keys, median, *totals)
 
-    return groups.route(
-        rows, pick_middle_row, lambda hot: _median_in_slices(hot.distinct(), keys, value, identity, **extremes)
-    )
+    def in_slices(hot: DataFrame) -> DataFrame:
+        return _median_in_slices(hot.distinct(), keys, value, identity, **extremes).repartition(*groups.keys)
+
+    return groups.route(rows, pick_middle_row, in_slices)
 
 
 def with_median(rows: DataFrame, groups: Groups, value: str, identity: str) -> DataFrame:
-    """Add the group's exact `median` and `group_size` to each of its rows, which differ in `identity`."""
+    """Add the group's exact `median` and `group_size` to each of its rows; of copies, only one is kept."""
     group = Window.partitionBy(groups.keys)
 
     def in_one_window(ordinary: DataFrame) -> DataFrame:
         ranks = {"rank": F.row_number().over(group.orderBy(value)), "group_size": F.count("*").over(group)}
         lower, upper = (middle.over(group) for middle in _middle_values(value))
-        return ordinary.withColumns(ranks).withColumn("median", lower / 2 + upper / 2).drop("rank")
+        once = ordinary.repartition(*groups.keys).distinct()
+        return once.withColumns(ranks).withColumn("median", lower / 2 + upper / 2).drop("rank")
 
     def joined_back(hot: DataFrame) -> DataFrame:
+        once = materialize(hot.distinct())
         # There is one median per hot group, and their number is bounded.
-        return hot.join(F.broadcast(_median_in_slices(hot, groups.keys, value, identity)), groups.keys)
+        return once.join(F.broadcast(_median_in_slices(once, groups.keys, value, identity)), groups.keys)
 
     return groups.route(rows, in_one_window, joined_back)
 

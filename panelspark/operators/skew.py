@@ -70,13 +70,20 @@ class Groups:
             lambda hot: hot.join(F.broadcast(per_group.join(self.hot, self.keys, "left_semi")), self.keys, how),
         )
 
+    def salted_join(self, many: DataFrame, few: DataFrame) -> DataFrame:
+        """An inner join in which both sides may have several rows per group, though no copies.
 
-def salted_join(many: DataFrame, few: DataFrame, keys: list[str]) -> DataFrame:
-    """An inner join that deals each key's distinct rows of `many` out over all tasks, and copies `few` to each."""
-    ways = shuffle_partitions(many)
-    dealt = many.withColumn("_salt", F.pmod(F.hash(*many.columns), F.lit(ways)))
-    copied = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
-    return dealt.join(copied.hint("merge"), [*keys, "_salt"]).drop("_salt")
+        A hot group's rows of `many` are dealt out over all tasks, and its rows of `few` are copied to each.
+        """
+
+        def salted(hot: DataFrame) -> DataFrame:
+            ways = shuffle_partitions(hot)
+            dealt = hot.withColumn("_salt", F.pmod(F.hash(*hot.columns), F.lit(ways)))
+            every_salt = F.explode(F.sequence(F.lit(0), F.lit(ways - 1)))
+            copied = few.join(self.hot, self.keys, "left_semi").withColumn("_salt", every_salt)
+            return dealt.join(copied.hint("merge"), [*self.keys, "_salt"]).drop("_salt")
+
+        return self.route(many, lambda ordinary: ordinary.join(few, self.keys), salted)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -1,24 +1,34 @@
 """The weekly run: the three loads, then the master view."""
 
 import uuid
+from collections.abc import Callable
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.plans.dashboard.view import MASTER_VIEW, master_view
-from panelspark.plans.food.panel import FOOD_PANEL, food_panel_load
-from panelspark.plans.macro.panel import MACRO_PANEL, macro_panel_load
-from panelspark.plans.poverty.load import POVERTY_RECORDS, poverty_records_load
+from panelspark.plans.food.panel import FOOD_PANEL, FOOD_PANEL_SCHEMA, food_panel_load
+from panelspark.plans.macro.panel import MACRO_PANEL, MACRO_PANEL_SCHEMA, macro_panel_load
+from panelspark.plans.poverty.load import POVERTY_RECORDS, POVERTY_RECORDS_SCHEMA, poverty_records_load
 from panelspark.session import run_together
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.landing import Landing
 
-# Each staging table with its load and the landed inputs of that, the main one first.
+
+class Load(NamedTuple):
+    """The job that fills a staging table, the table's columns, and the job's landed inputs, the main one first."""
+
+    job: Callable[[SparkSession, str, str], DataFrame]
+    schema: str
+    inputs: list[str]
+
+
 LOADS = {
-    MACRO_PANEL: (macro_panel_load, ["macro_records", "series_catalog", "countries"]),
-    FOOD_PANEL: (food_panel_load, ["food_rows", "countries"]),
-    POVERTY_RECORDS: (poverty_records_load, ["poverty_responses"]),
+    MACRO_PANEL: Load(macro_panel_load, MACRO_PANEL_SCHEMA, ["macro_records", "series_catalog", "countries"]),
+    FOOD_PANEL: Load(food_panel_load, FOOD_PANEL_SCHEMA, ["food_rows", "countries"]),
+    POVERTY_RECORDS: Load(poverty_records_load, POVERTY_RECORDS_SCHEMA, ["poverty_responses"]),
 }
 
 
@@ -27,8 +37,11 @@ def warehouse_refresh(spark: SparkSession, landing_dir: str, warehouse_dir: str
 
     The loads run side by side. If one fails, the others still finish and its error is then raised. The next
     call resumes that run, and repeats only the loads that did not finish or whose input has changed since.
+    Readers find every table throughout: empty at first, and then with its earlier or its new content.
     """
     landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, warehouse_dir)
+    for target, load in LOADS.items():
+        warehouse.table(target).create(load.schema)
     last = warehouse.last_report("refresh/run")
     run_id = last["run_id"] if last.get("state") == "started" else uuid.uuid4().hex
     warehouse.report("refresh/run", run_id=run_id, state="started")
@@ -44,13 +57,13 @@ def warehouse_refresh(spark: SparkSession, landing_dir: str, warehouse_dir: str
 
 def _load_once(target: str, run_id: str, landing: Landing, warehouse: Warehouse) -> dict:
     """Run the target's load unless this run has finished it already; its outcome is recorded either way."""
-    (load, inputs), subject = LOADS[target], f"refresh/{target}"
+    load, subject = LOADS[target], f"refresh/{target}"
     try:
-        attempt = {"run_id": run_id, "inputs": [landing.fingerprint(name) for name in inputs]}
+        attempt = {"run_id": run_id, "inputs": [landing.fingerprint(name) for name in load.inputs]}
         if not attempt.items() <= warehouse.last_report(subject).items():
-            load(landing.spark, landing.root, warehouse.root)
+            load.job(landing.spark, landing.root, warehouse.root)
             figures = {"action": "replaced", **warehouse.last_report(target)}
-            warehouse.report(subject, **attempt, **figures, rows_read=landing.read(inputs[0]).count())
+            warehouse.report(subject, **attempt, **figures, rows_read=landing.read(load.inputs[0]).count())
     except Exception as error:
         warehouse.report(subject, run_id=run_id, action="failed", error=str(error))
         raise

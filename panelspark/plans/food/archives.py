@@ -7,7 +7,7 @@ from panelspark.functions.numbers import is_integer, to_number
 from panelspark.operators.ordering import top_per_group
 from panelspark.operators.reshape import pivot_first
 from panelspark.sinks.warehouse import Warehouse
-from panelspark.sources.archives import archive_headers, archive_lines, archive_records
+from panelspark.sources.archives import archive_headers, archive_lines, archive_tallies
 from panelspark.sources.arrivals import pending_batches
 from panelspark.sources.landing import Landing
 
@@ -74,32 +74,15 @@ def food_schema_inference(spark: SparkSession, landing_dir: str) -> DataFrame:
 
     One stray text turns a numeric column into a string, which is why the loads declare their schemas.
     """
-    records = archive_records(_contents(spark, landing_dir))
-    fields = records.selectExpr("archive_id", "line_index", "posexplode_outer(fields) AS (position, text)")
-    is_header, text = F.col("line_index") == 0, F.col("text")
-    # Only counters are kept per field, which Spark aggregates without sorting; names join them afterwards.
-    tallies = (
-        fields.where(is_header | (text != ""))
-        .groupBy(
-            "archive_id",
-            (F.col("position") + 1).alias("column_position"),
-            F.when(is_header, text).alias("name"),
-            F.when(is_header, None)
-            .when(is_integer(text), "bigint")
-            .when(to_number(text).isNotNull(), "double")
-            .otherwise("string")
-            .alias("kind"),
-        )
-        .count()
+    text = F.col("text")
+    # An index into the types, which widen from left to right.
+    width = F.when(text == "", 0).when(is_integer(text), 1).when(to_number(text).isNotNull(), 2).otherwise(3)
+    values = archive_tallies(_contents(spark, landing_dir)).withColumn("width", width)
+    return values.groupBy("archive_id", "column_position", "column_name").agg(
+        F.expr("array('void', 'bigint', 'double', 'string')[max(width)] AS inferred_type"),
+        F.expr("sum(IF(width > 0, lines, 0)) AS filled"),
+        F.expr("sum(IF(width = 3, lines, 0)) AS non_numeric"),
     )
-    # The three kinds widen in alphabetical order.
-    columns = tallies.groupBy("archive_id", "column_position").agg(
-        F.max("name").alias("column_name"),
-        F.coalesce(F.max("kind"), F.lit("void")).alias("inferred_type"),
-        F.expr("sum(IF(kind IS NULL, 0, count))").alias("filled"),
-        F.expr("sum(IF(kind = 'string', count, 0))").alias("non_numeric"),
-    )
-    return columns.where("column_name IS NOT NULL")
 
 
 def food_release_diff(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from panelspark.sources.landing import Landing
 
 FOOD_PANEL = "food_panel"
 FOOD_COLUMNS = {item: column_name(item) for item in FOOD_ITEMS}
+FOOD_PANEL_SCHEMA = ", ".join(["country_code string, year int", *[f"{name} string" for name in FOOD_COLUMNS.values()]])
 
 # No warehouse takes a table wider than this; a file with more items is refused rather than cut.
 MAX_ITEM_COLUMNS = 10_000

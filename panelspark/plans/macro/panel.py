@@ -16,6 +16,8 @@ from panelspark.session import run_together
 from panelspark.sinks.warehouse import Warehouse
 
 MACRO_PANEL = "macro_panel"
+_MEASURES = [*PANEL_INDICATORS, *BENCHMARK_COLUMNS.values()]
+MACRO_PANEL_SCHEMA = ", ".join(["country_code string, year int", *[f"{name} double" for name in _MEASURES]])
 _STORED_DECIMALS = 4
 
 
@@ -52,7 +54,7 @@ def build_macro_panel(source: MacroSource, benchmarks: DataFrame | None = None)
     wide = source.of_countries(pivot_unique(source.long_records(), PANEL_KEY, "indicator", "value", columns))
     benchmarks = build_benchmarks(source) if benchmarks is None else benchmarks
     panel = with_benchmarks(round_doubles(wide, _STORED_DECIMALS), benchmarks)
-    return panel.selectExpr(*PANEL_KEY, *PANEL_INDICATORS, *BENCHMARK_COLUMNS.values())
+    return panel.selectExpr(*PANEL_KEY, *_MEASURES)
 
 
 def build_benchmarks(source: MacroSource) -> DataFrame:

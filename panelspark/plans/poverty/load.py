@@ -11,6 +11,9 @@ from panelspark.sources.literals import small_table
 from panelspark.sources.responses import OUTCOMES, parse_responses, read_records, records_of, with_outcome
 
 POVERTY_RECORDS = "poverty_records"
+POVERTY_RECORDS_SCHEMA = """
+    country_code string, mpi_score double, poverty_headcount_pct double, deprivation_intensity double,
+    report_year string"""
 METRICS = ["mpi_score", "poverty_headcount_pct", "deprivation_intensity"]
 STAGED_COLUMNS = ["country_code", *METRICS, "report_year"]
 REQUEST = ["requested_code", "page_no"]

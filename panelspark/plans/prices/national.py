@@ -54,8 +54,14 @@ def approx_price_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The 10th, 50th and 90th percentile of the quoted prices per country, commodity and year."""
     group = ["country_code", "commodity", "year"]
     quotes = usable_quotes(Landing(spark, landing_dir).read("price_quotes")).withColumn("year", F.year("quoted_on"))
-    once = quotes.select("quote_id", *group, "price").distinct()
-    return once.groupBy(group).agg(F.count("*").alias("quotes"), *quantile_bands("price"))
+
+    def bands(part: DataFrame) -> DataFrame:
+        return part.distinct().groupBy(group).agg(F.count("*").alias("quotes"), *quantile_bands("price"))
+
+    # Brought together first, a group needs one shuffle and one sketch. A hot one is sketched in every task.
+    return Groups.measure(quotes, group).route(
+        quotes.select("quote_id", *group, "price"), lambda ordinary: bands(ordinary.repartition(*group)), bands
+    )
 
 
 def approx_market_coverage(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelspark.operators.ordering import with_median
 from panelspark.operators.skew import Groups
-from panelspark.plans.prices.quotes import COUNTRY_SERIES, MARKET_SERIES, median_prices, monthly_prices, usable_quotes
+from panelspark.plans.prices.quotes import COUNTRY_SERIES, MARKET_SERIES, monthly_prices, usable_quotes
 from panelspark.plans.prices.series import by_month, with_log_change
 from panelspark.sources.landing import Landing
 
@@ -42,8 +43,10 @@ def price_decimal_slips(spark: SparkSession, landing_dir: str) -> DataFrame:
     A median shrugs off such a quote, but a month with one or two quotes and the jump alerts do not.
     """
     quotes = usable_quotes(Landing(spark, landing_dir).read("price_quotes")).withColumn("year", F.year("quoted_on"))
-    years = median_prices(quotes, MARKET_SERIES, "year").where(F.col("quotes") >= _MIN_QUOTES_FOR_SLIP)
-    compared = Groups.measure(quotes, [*MARKET_SERIES, "year"]).join(quotes, years.withColumnRenamed("price", "usual"))
-    slips = compared.where(f"price >= {_SLIP_FACTOR} * usual OR usual >= {_SLIP_FACTOR} * price")
-    meant = "price / pow(10, rint(log10(price / usual))) AS suggested_price"
-    return slips.selectExpr("quote_id", *MARKET_SERIES, "quoted_on", "price", "usual AS usual_price", meant).distinct()
+    series_years = Groups.measure(quotes, [*MARKET_SERIES, "year"])
+    shown = ["quote_id", *MARKET_SERIES, "quoted_on", "price"]
+    compared = with_median(quotes.select(*shown, "year"), series_years, "price", "quote_id")
+    is_far_off = f"price >= {_SLIP_FACTOR} * median OR median >= {_SLIP_FACTOR} * price"
+    slips = compared.where(F.col("group_size") >= _MIN_QUOTES_FOR_SLIP).where(is_far_off)
+    meant = "price / pow(10, rint(log10(price / median)))"
+    return slips.selectExpr(*shown, "median AS usual_price", f"{meant} AS suggested_price")

@@ -74,6 +74,11 @@ class Table:
         schema, parts = self._in_force()
         return self._scan(schema, parts[-1:])
 
+    def create(self, schema: str) -> None:
+        """Make the table an empty one with these columns, unless it exists."""
+        if not self.exists():
+            self._commit(1, StructType.fromDDL(schema), [], {})
+
     def replace(
         self,
         rows: DataFrame,
@@ -136,7 +141,6 @@ class Table:
     def _commit(self, number: int, schema: StructType, parts: list[Part], progress: dict[str, Any]) -> None:
         entry = {"parts": [part._asdict() for part in parts], "progress": progress}
         self._commits.publish(number, {**entry, "schema": schema.jsonValue()})
-        log.debug("%s: commit %d added %d rows", self.path, number, parts[-1].rows)
 
     def _compact(self, schema: StructType, parts: list[Part]) -> list[Part]:
         """Keep the parts few. An old part is only rewritten once the later ones have grown to its size."""

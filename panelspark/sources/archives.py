@@ -11,9 +11,10 @@ import lzma
 import sys
 import zipfile
 import zlib
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import islice
+from itertools import islice, zip_longest
 from operator import itemgetter
 
 import pyarrow as pa
@@ -33,8 +34,13 @@ _BATCH_ROWS = 10_000
 # What the zip module raises on cut-off, corrupt, encrypted or exotically compressed input.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
-_TEXTS = pa.list_(pa.string())
-_DESCRIPTION = {"member_count": pa.int32(), "member_name": pa.string(), "header": _TEXTS, "data_lines": pa.int64()}
+_DESCRIPTION = {
+    "member_count": pa.int32(),
+    "member_name": pa.string(),
+    "header": pa.list_(pa.string()),
+    "data_lines": pa.int64(),
+}
+_TALLY = {"column_position": pa.int32(), "column_name": pa.string(), "text": pa.string(), "lines": pa.int64()}
 
 
 def archive_headers(archives: DataFrame, count_lines: bool = False) -> DataFrame:
@@ -52,9 +58,12 @@ def archive_headers(archives: DataFrame, count_lines: bool = False) -> DataFrame
     return _unpack(archives, partial(_describe, count_lines=count_lines), _DESCRIPTION).withColumn("status", status)
 
 
-def archive_records(archives: DataFrame) -> DataFrame:
-    """One row per CSV record, whatever the header, as an array of `fields`; `line_index` is 0 for the header."""
-    return _unpack(archives, _all_fields, {"line_index": pa.int64(), "fields": _TEXTS})
+def archive_tallies(archives: DataFrame) -> DataFrame:
+    """For every column, whatever the header, its distinct values as `text`, each with its number of `lines`.
+
+    A long member is tallied piece by piece, so a value may come again. Each column has a row, even without lines.
+    """
+    return _unpack(archives, _tally, _TALLY)
 
 
 def archive_lines(archives: DataFrame) -> DataFrame:
@@ -75,9 +84,9 @@ def _unpack(
             contents = (content.as_py() or b"" for content in batch["zip_bytes"])
             rows = ((origin, *row) for origin, content in enumerate(contents) for row in read(content))
             while chunk := list(islice(rows, _BATCH_ROWS)):
-                origins, *fields = zip(*chunk)
+                origins, *fields = zip(*chunk, strict=True)
                 unpacked = batch.drop_columns("zip_bytes").take(pa.array(origins))
-                for (name, kind), values in zip(columns.items(), fields):
+                for (name, kind), values in zip(columns.items(), fields, strict=True):
                     unpacked = unpacked.append_column(name, pa.array(values, kind))
                 yield unpacked
 
@@ -93,8 +102,13 @@ def _describe(content: bytes, count_lines: bool) -> Iterator[tuple]:
         yield member_count, member_name, next(records, []), sum(1 for _ in records) if count_lines else None
 
 
-def _all_fields(content: bytes) -> Iterator[tuple]:
-    return enumerate(_open(content)[2])
+def _tally(content: bytes) -> Iterator[tuple]:
+    records = _open(content)[2]
+    columns = list(enumerate(next(records, []), start=1))
+    yield from ((*column, "", 0) for column in columns)
+    while piece := list(islice(records, _BATCH_ROWS)):
+        for column, texts in zip(columns, zip_longest(*piece, fillvalue=""), strict=False):
+            yield from ((*column, text, lines) for text, lines in Counter(texts).items())
 
 
 def _required_fields(content: bytes) -> Iterator[tuple]:

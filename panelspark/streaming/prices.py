@@ -87,7 +87,7 @@ def admit_quotes(batch: DataFrame, admitted: Table, batch_id: int) -> DataFrame:
         if admitted.exists():
             span = quotes.select(F.min("reported_on"), F.max("reported_on")).first()
             fresh = fresh.join(admitted.read().where(F.col("reported_on").between(*span)), "quote_id", "left_anti")
-        admitted.append(fresh, batch_id=batch_id)
+        admitted.append(fresh.sortWithinPartitions("reported_on"), batch_id=batch_id)
     return admitted.read_last_write()
 
 

@@ -19,7 +19,7 @@ COUNTRIES = [
 ]
 CATALOG = [
     (
-        f"S{position}",
+        f"IND.{position}",
         indicator,
         {"total_population": "persons", "fertility_rate_total": "births per woman"}.get(indicator, "percent"),
         -15.0 if indicator == "population_growth_annual_pct" else 0.0,
@@ -74,7 +74,7 @@ def _macro_records(random: Random) -> list[tuple]:
     for economy in [*sorted(set(_CODES)), *BENCHMARK_COLUMNS]:
         silent_year = "YR2013" if economy in BENCHMARK_COLUMNS else random.choice(_LABELS)
         for series in [*SERIES_OF.values(), "UNLISTED"]:
-            density, is_constant = random.choice([0.0, 0.1, 0.5, 0.9, 1.0]), series == "S1" or random.random() < 0.1
+            density, is_constant = random.choice([0.0, 0.1, 0.5, 0.9, 1.0]), series == "IND.1" or random.random() < 0.1
             for label in _LABELS:
                 if label != silent_year and random.random() < density:
                     values = [0.1 if is_constant else _macro_value(random, series) for _ in range(3)]

@@ -10,15 +10,15 @@ from panelspark.sinks.tables import Table
 
 @contextmanager
 def stopped_at(table_name: str, after_commits: int = 0):
-    """Expect the block to fail as it commits to that table, once `after_commits` others have gone through."""
+    """Expect the block to fail as it commits files to that table, once `after_commits` others have gone through."""
     commit, seen = Table._commit, []
 
-    def failing(table, *arguments):
-        if table.path.endswith(f"/{table_name}"):
+    def failing(table, number, schema, parts, progress):
+        if parts and table.path.endswith(f"/{table_name}"):
             seen.append(table)
             if len(seen) > after_commits:
                 raise OSError("stopped by the test")
-        commit(table, *arguments)
+        commit(table, number, schema, parts, progress)
 
     with patch.object(Table, "_commit", failing), pytest.raises(Exception, match="stopped by the test"):
         yield

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
 from panelspark.domain import BENCHMARK_COLUMNS, PANEL_INDICATORS
 from panelspark.plans.dashboard.extracts import dashboard_extract
@@ -108,10 +109,12 @@ def test_a_failed_load_fails_the_refresh_and_only_it_is_repeated(spark, messy_di
         warehouse_refresh(spark, messy_dir, warehouse.root)
     actions = {target: warehouse.last_report(f"refresh/{target}")["action"] for target in LOADS}
     assert actions == {"macro_panel": "replaced", "food_panel": "failed", "poverty_records": "replaced"}
-    after_failure = folders()
+    after_failure, still_empty = folders(), warehouse.table("food_panel").read()
+    assert still_empty.collect() == []
 
     assert_matches_statement(warehouse_refresh(spark, messy_dir, warehouse.root), messy_dir, "warehouse_refresh")
     resumed = folders()
+    assert all(warehouse.table(name).read().schema == StructType.fromDDL(load.schema) for name, load in LOADS.items())
     assert [target for target in LOADS if resumed[target] != after_failure[target]] == ["food_panel"]
 
     assert_matches_statement(warehouse_refresh(spark, messy_dir, warehouse.root), messy_dir, "warehouse_refresh")

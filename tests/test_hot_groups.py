@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelspark.operators.ordering import grouped_median, top_per_group, with_median, with_previous, with_rank
-from panelspark.operators.skew import Groups, TooManyRowsError, collect_bounded, salted_join
+from panelspark.operators.skew import Groups, TooManyRowsError, collect_bounded
 from tests.support import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("tiny_tasks")
@@ -79,8 +79,8 @@ def test_the_top_of_a_group_is_cut_before_the_shuffle(rows, capsys):
     assert_same_rows(top.select("key", "value"), [(key, best) for key in GROUPS for best in sorted(GROUPS[key])[-2:]])
 
 
-def test_a_salted_join_spreads_one_key_over_tasks(spark, rows):
-    joined = salted_join(rows, spark.createDataFrame([("spread", "label")], "key string, label string"), ["key"])
+def test_a_salted_join_spreads_one_key_over_tasks(spark, rows, groups):
+    joined = groups.salted_join(rows, spark.createDataFrame([("spread", "label")], "key string, label string"))
     assert joined.count() == len(GROUPS["spread"])
     assert joined.select(F.spark_partition_id()).distinct().count() > 1
 

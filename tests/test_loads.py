@@ -30,7 +30,7 @@ def test_the_macro_load_quarantines_what_it_cannot_use(spark, messy_dir, warehou
 
 
 def test_the_strict_macro_load_refuses_a_repeat_before_writing(spark, tmp_path, warehouse):
-    record = ("S0", "AAA", "YR2010", 1.0)
+    record = ("IND.0", "AAA", "YR2010", 1.0)
     landing = write_landing(tmp_path, countries=COUNTRIES, series_catalog=CATALOG, macro_records=[record])
     assert macro_panel_load(spark, landing, warehouse.root, strict=True).count() == 1
     files = set(Path(warehouse.root).rglob("*"))

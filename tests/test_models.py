@@ -108,7 +108,7 @@ def test_year_effects_are_those_of_least_squares_with_dummies(spark, sample_dir)
 
 def test_a_year_that_no_country_ties_to_the_first_has_no_effect(spark, tmp_path):
     values = {"AAA": {2011: 10, 2013: 13}, "BBB": {2013: 50, 2016: 49}, "CCC": {2012: 1, 2014: 2}}
-    records = [("S0", code, f"YR{year}", float(value)) for code in values for year, value in values[code].items()]
+    records = [("IND.0", code, f"YR{year}", float(value)) for code in values for year, value in values[code].items()]
     landing = write_landing(tmp_path, countries=COUNTRIES, series_catalog=CATALOG, macro_records=records)
     effects = dict(indicator_two_way_effects(spark, landing).select("year", "year_effect").collect())
     assert effects == pytest.approx({2011: 0, 2012: None, 2013: 3, 2014: None, 2016: 2})
