@@ -9,6 +9,8 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.functions.sql import literal, quoted
+
 log = logging.getLogger(__name__)
 
 Centre = tuple[float, ...]
@@ -53,7 +55,8 @@ def _equal_groups(points: DataFrame, feature: str, groups: int) -> Column:
 
 
 def _squared_distances(features: list[str], centres: list[Centre]) -> Column:
-    sums = [" + ".join(f"pow({name} - {at!r}D, 2)" for name, at in zip(features, centre)) for centre in centres]
+    offsets = [zip(features, centre, strict=True) for centre in centres]
+    sums = [" + ".join(f"pow({quoted(name)} - {literal(at)}, 2)" for name, at in offset) for offset in offsets]
     return F.expr(f"array({', '.join(sums)})")
 
 

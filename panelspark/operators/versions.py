@@ -1,25 +1,50 @@
 """Rows that come in versions: which one counts, and what differs between two states."""
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.sql import literal, quoted
 
 
-def newest(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """For each key, its whole row with the greatest `order`; a null there comes before any value.
+@dataclass(frozen=True)
+class MergeRule:
+    """How the rows of one key, which is never null, become one; in whatever order and stages, the result is the same.
 
-    Every task keeps only its own winner per key before the shuffle, so hot keys and copies cost little.
-    Neither the order of the rows nor repeats change the result, which makes this a safe way to merge.
+    Each column in `totals` becomes that SQL aggregate, such as its own sum. If there is an `order`, all other
+    columns come from the row that is greatest in it, where a null comes before any value. A merged row that is
+    not `live` is hidden from readers, but is kept so that an older version cannot take its place.
     """
-    others = [name for name in rows.columns if name not in keys and name not in order]
-    winners = rows.groupBy(keys).agg(F.max(F.struct(*order, *others)).alias("winner"))
-    return winners.select(*keys, "winner.*").select(rows.columns)
+
+    keys: list[str]
+    order: list[str] = field(default_factory=list)
+    totals: dict[str, str] = field(default_factory=dict)
+    live: str = "true"
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """One row per key. Every task combines its own rows before the shuffle, so hot keys cost little."""
+        totals = [F.expr(f"{aggregate} AS {quoted(name)}") for name, aggregate in self.totals.items()]
+        if not self.order:
+            return rows.groupBy(self.keys).agg(*totals)
+        others = [name for name in rows.columns if name not in [*self.keys, *self.order, *self.totals]]
+        merged = rows.groupBy(self.keys).agg(F.max(F.struct(*self.order, *others)).alias("winner"), *totals)
+        return merged.select(*self.keys, "winner.*", *self.totals).select(rows.columns)
+
+    def patch(self, combined: DataFrame, changes: DataFrame) -> DataFrame:
+        """Like `combine` for a few changes to many combined rows, of which the untouched skip the aggregation."""
+        touched, untouched = (combined.join(changes, self.keys, how) for how in ("left_semi", "left_anti"))
+        return untouched.unionByName(self.combine(touched.unionByName(changes))).select(combined.columns)
+
+
+def newest(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """For each key, its whole row with the greatest `order`. Repeated rows change nothing."""
+    return MergeRule(keys, order).combine(rows)
 
 
-def summed(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """For each key, the sum of every other column; the way to merge rows that each hold a part of a total."""
-    return rows.groupBy(keys).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in keys])
+def each(aggregate: str, *columns: str) -> dict[str, str]:
+    """The `totals` that apply one aggregate function to each of the columns."""
+    return {name: f"{aggregate}({quoted(name)})" for name in columns}
 
 
 def differences(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:

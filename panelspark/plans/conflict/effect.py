@@ -1,10 +1,9 @@
-"""By how much and for how long nearby unrest raises food prices: a difference in differences.
+"""By how much and for how long nearby unrest raises food prices: a chained difference in differences.
 
-A month is troubled if it has several events near a market; lone incidents happen everywhere. An outbreak is
-a troubled month after half a year of calm. Prices are followed from the month before it, and compared with how
-the same commodity moved over the same months in markets that stayed calm, which takes out inflation and season.
-A market is followed only until unrest flares up anew. The method is that of Dube, Girardi, Jordà and Taylor,
-"A local projections approach to difference-in-differences", 2023.
+A month is troubled if it has several events near a market; lone incidents happen everywhere. An outbreak is a
+troubled month after a long calm. In each month around it, the market's price changes are compared with those of
+the same commodity in calm markets, which takes out inflation and season. The differences add up to the effect.
+A market is followed only until unrest flares up anew.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,88 +11,121 @@ from pyspark.sql import functions as F
 
 from panelspark.plans.conflict.places import EXPOSURE_KM, located, market_exposure
 from panelspark.plans.prices.quotes import MARKET_SERIES, monthly_prices
-from panelspark.plans.prices.series import by_month
+from panelspark.plans.prices.series import is_plausible, with_log_change
+from panelspark.session import run_together
 from panelspark.sinks.scratch import materialize
 from panelspark.sources.landing import Landing
 
-_CALM_MONTHS = 6
 _MONTHS_BEFORE = 3
+# An outbreak is followed this long, and a market is calm again once it has had no trouble for as long.
 _MONTHS_AFTER = 9
 # Troubled months at most this far apart belong to the same outbreak.
 _MAX_LULL = 2
 # The half-width of a 95% interval, in standard errors.
 _CONFIDENCE = 1.96
 
+_SEASON = ["commodity", "month"]
+
 
 def conflict_price_effect(
     spark: SparkSession, landing_dir: str, *, radius_km: float = EXPOSURE_KM, min_events: int = 3
 ) -> DataFrame:
     """The price rise in percent, with a 95% interval, for each of the `months_after` an outbreak near a market.
 
-    The effect lasts as long as `is_raised` holds. Months before the outbreak are a check: they should show none.
-    `matched_at_home` of the `series_hit` could be compared with calm markets of their own country.
+    It is measured from the month before the outbreak, and lasts as long as `is_raised` holds. Earlier months are
+    a check and should show none. `matched_at_home` of the `series_hit` had calm markets in their own country.
     """
     landing = Landing(spark, landing_dir)
+    sites, prices = run_together(
+        spark,
+        lambda: materialize(_unrest_by_market(landing, radius_km, min_events)),
+        lambda: monthly_prices(landing.read("price_quotes"), MARKET_SERIES),
+    )
+    changes = with_log_change(prices, MARKET_SERIES, "month").where(is_plausible(F.col("change")))
+    cohorts = _in_outbreak_time(changes, sites).groupBy("country_code", *_SEASON, "step")
+    totals = materialize(cohorts.agg(F.count("*").alias("series"), F.avg("change").alias("change")))
+    return _chained(materialize(_against_calm_markets(totals)))
+
+
+def _unrest_by_market(landing: Landing, radius_km: float, min_events: int) -> DataFrame:
+    """Each market that has a place, with its `troubled` months, and the `flare_ups` and `outbreaks` among them."""
+
+    def after_a_gap_of(months: int) -> str:
+        return f"filter(troubled, (at, index) -> index = 0 OR at - get(troubled, index - 1) > {months})"
+
     markets = landing.read("markets")
     exposure = market_exposure(markets, landing.read("conflict_events"), radius_km)
-    troubled = F.expr(f"coalesce(filter(months, totals -> totals.event_count >= {min_events:d}).month, array())")
-    onsets = F.expr(f"filter(troubled, (at, index) -> index = 0 OR at - get(troubled, index - 1) > {_MAX_LULL})")
-    sites = located(markets).join(exposure, "market_id", "left").withColumn("troubled", troubled)
-    prices = monthly_prices(landing.read("price_quotes"), MARKET_SERIES)
-    return _pooled(_against_calm_markets(_price_moves(prices, sites.withColumn("onsets", onsets))))
-
-
-def _price_moves(prices: DataFrame, sites: DataFrame) -> DataFrame:
-    """Log price changes from each calm `month` to the months around it; `is_hit` if an outbreak follows it."""
-    around = by_month(MARKET_SERIES).rangeBetween(1 - _MONTHS_BEFORE, 1 + _MONTHS_AFTER)
-    starts = (
-        prices.withColumn("path", F.collect_list(F.struct("month", "price")).over(around))
-        .join(sites, "market_id")
-        .where(f"NOT exists(troubled, at -> at <= month AND at > month - {_CALM_MONTHS})")
-        .withColumn("is_hit", F.expr("array_contains(onsets, month + 1)"))
-        .withColumn("next_onset", F.expr("get(filter(onsets, at -> at > month + 1), 0)"))
+    troubled = f"coalesce(filter(months, totals -> totals.event_count >= {min_events:d}).month, array()) AS troubled"
+    sites = located(markets).join(exposure, "market_id", "left").selectExpr("market_id", "country_code", troubled)
+    return sites.selectExpr(
+        "*", f"{after_a_gap_of(_MAX_LULL)} AS flare_ups", f"{after_a_gap_of(_MONTHS_AFTER)} AS outbreaks"
     )
-    moves = starts.withColumn("other", F.explode_outer("path")).selectExpr(
-        "*", "other.month - month - 1 AS months_after", "ln(other.price / price) AS change"
+
+
+def _in_outbreak_time(changes: DataFrame, sites: DataFrame) -> DataFrame:
+    """The changes around an outbreak, with their `step` in months from it, and those of calm markets, with none."""
+    placed = changes.join(sites, "market_id").selectExpr(
+        "*",
+        f"NOT exists(troubled, at -> at <= month AND at >= month - {_MONTHS_AFTER}) AS is_calm",
+        "array_max(filter(flare_ups, at -> at <= month)) AS latest",
+        "array_min(filter(outbreaks, at -> at > month)) AS coming",
     )
-    return moves.where("other.month != month AND (next_onset IS NULL OR other.month < next_onset)")
+    step = f"""CASE WHEN month - latest <= {_MONTHS_AFTER} AND array_contains(outbreaks, latest) THEN month - latest
+                    WHEN coming - month < {_MONTHS_BEFORE} AND is_calm THEN month - coming END"""
+    return placed.withColumn("step", F.expr(step)).where("is_calm OR step IS NOT NULL")
 
 
-def _against_calm_markets(moves: DataFrame) -> DataFrame:
-    """The number of series `hit` and their summed `excess` change, per country, commodity and months.
+def _against_calm_markets(cohorts: DataFrame) -> DataFrame:
+    """Per country and step, the number of `series` hit and the sum of their changes in `excess` of calm markets'.
 
-    Calm markets of the same country are the comparison; where there are none, those of all countries are.
+    Calm markets of the same country are the comparison. Where there are none, those of all countries are, after
+    allowing for how much faster or slower than theirs the country's prices rise in calm times.
     """
-    span = ["commodity", "month", "months_after"]
-    cohorts = materialize(
-        moves.groupBy("country_code", *span).agg(
-            F.expr("count_if(is_hit) AS hit"),
-            F.expr("avg(change) FILTER (WHERE is_hit) AS hit_change"),
-            F.expr("count_if(NOT is_hit) AS calm"),
-            F.expr("avg(change) FILTER (WHERE NOT is_hit) AS calm_change"),
-        )
+    calm = cohorts.where("step IS NULL")
+
+    def mean(rows: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+        return rows.groupBy(keys).agg(F.expr(f"sum(series * ({value})) / sum(series) AS {name}"))
+
+    roughly = mean(calm, _SEASON, "change", "common")
+    inflation = mean(calm.join(roughly, _SEASON), ["country_code"], "change - common", "inflation")
+    anywhere = mean(calm.join(inflation, "country_code"), _SEASON, "change - inflation", "common")
+    compared = (
+        cohorts.where("step IS NOT NULL")
+        .join(anywhere, _SEASON)
+        .join(inflation, "country_code", "left")
+        .join(calm.selectExpr("country_code", *_SEASON, "change AS at_home"), ["country_code", *_SEASON], "left")
     )
-    anywhere = cohorts.where("calm > 0").groupBy(span).agg(F.expr("sum(calm * calm_change) / sum(calm) AS any_change"))
-    compared = cohorts.where("hit > 0").join(anywhere, span)
-    return compared.selectExpr(
-        "*", "IF(calm > 0, hit, 0) AS at_home", "hit * (hit_change - coalesce(calm_change, any_change)) AS excess"
+    return compared.groupBy("country_code", "step").agg(
+        F.sum("series").alias("series"),
+        F.expr("sum(IF(at_home IS NULL, 0, series)) AS matched"),
+        F.expr("sum(series * (change - coalesce(at_home, common + inflation, common))) AS excess"),
     )
 
 
-def _pooled(cohorts: DataFrame) -> DataFrame:
-    """The mean excess change. Markets of one country share their shocks, so each country is one draw in its error."""
-    sums = [F.sum(name).alias(name) for name in ("hit", "at_home", "excess")]
-    per_country = cohorts.groupBy("months_after", "country_code").agg(*sums)
-    hit, excess, countries = F.col("hit").cast("double"), F.col("excess"), F.count("*")
-    effect = F.sum(excess) / F.sum(hit)
-    scatter = F.sum(excess * excess) - 2 * effect * F.sum(excess * hit) + effect * effect * F.sum(hit * hit)
-    margin = _CONFIDENCE * F.sqrt(F.abs(scatter) * F.try_divide(countries, countries - 1)) / F.sum(hit)
-    return per_country.groupBy("months_after").agg(
-        F.sum("hit").alias("series_hit"),
-        F.sum("at_home").alias("matched_at_home"),
-        countries.alias("countries"),
+def _chained(countries: DataFrame) -> DataFrame:
+    """Add up the steps' mean excess. Markets of one country share their shocks, so it is one draw in the error."""
+    # There are only as many steps as months are followed, so their totals are broadcast.
+    steps = countries.groupBy("step").agg(F.sum("series").alias("total"), F.expr("sum(excess) / sum(series) AS mean"))
+    # Seen from the month before the outbreak, a later step lifts all months from it on; an earlier one counts back.
+    reached = f"explode(IF(step < 0, sequence({-_MONTHS_BEFORE}, step - 1), sequence(step, {_MONTHS_AFTER})))"
+    shares = countries.join(F.broadcast(steps), "step").selectExpr(
+        "*", "IF(step < 0, -1, 1) / total AS weight", "IF(step < 0, step - 1, step) AS own", f"{reached} months_after"
+    )
+    per_country = shares.groupBy("months_after", "country_code").agg(
+        F.expr("sum(IF(months_after = own, series, 0)) AS series"),
+        F.expr("sum(IF(months_after = own, matched, 0)) AS matched"),
+        F.expr("sum(weight * excess) AS share"),
+        F.expr("sum(weight * (excess - series * mean)) AS pull"),
+    )
+    effect, draws = F.sum("share"), F.count("*")
+    margin = _CONFIDENCE * F.sqrt(F.expr("sum(pull * pull)") * F.try_divide(draws, draws - 1))
+    months = per_country.groupBy("months_after").agg(
+        F.sum("series").alias("series_hit"),
+        F.sum("matched").alias("matched_at_home"),
+        draws.alias("countries"),
         (100 * F.expm1(effect)).alias("effect_pct"),
         (100 * F.expm1(effect - margin)).alias("low_pct"),
         (100 * F.expm1(effect + margin)).alias("high_pct"),
         F.coalesce(effect > margin, F.lit(False)).alias("is_raised"),
     )
+    return months.where("series_hit > 0")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.periods import month_index
-from panelspark.operators.versions import newest
+from panelspark.operators.versions import MergeRule, each, newest
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.arrivals import pending_batches
 from panelspark.sources.landing import Landing
@@ -16,8 +16,8 @@ def conflict_monthly_load(spark: SparkSession, landing_dir: str, warehouse_dir:
     The summary is rebuilt from the current events, since a correction can move one to another month.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    current = warehouse.merged_table("conflict_current", ["event_id"], _merge_versions)
-    versions = Landing(spark, landing_dir).read("conflict_events").withColumn("first_issued_at", F.col("updated_at"))
+    current = warehouse.table("conflict_current", MergeRule(["event_id"], ["updated_at"], each("min", "first_issued")))
+    versions = Landing(spark, landing_dir).read("conflict_events").withColumn("first_issued", F.col("updated_at"))
     for batch, done in pending_batches(versions, "updated_at", current.progress().get("days", {}), 1):
         current.merge(batch, progress={"days": done})
     if not current.exists():
@@ -28,7 +28,7 @@ def conflict_monthly_load(spark: SparkSession, landing_dir: str, warehouse_dir:
     summary = groups.agg(
         *event_totals(),
         F.count_if(F.isnull("fatalities")).alias("unknown_tolls"),
-        F.count_if(F.col("first_issued_at") < F.col("updated_at")).alias("corrected_events"),
+        F.count_if(F.col("first_issued") < F.col("updated_at")).alias("corrected_events"),
     )
     return warehouse.publish("conflict_monthly", summary)
 
@@ -48,12 +48,3 @@ def monthly_events(versions: DataFrame) -> DataFrame:
 def event_totals() -> list[Column]:
     """The aggregates `event_count` and `fatalities`, to which an unknown toll adds nothing."""
     return [F.count("*").alias("event_count"), F.sum(F.coalesce("fatalities", F.lit(0))).alias("fatalities")]
-
-
-def _merge_versions(versions: DataFrame) -> DataFrame:
-    """Each event's latest version, and when its first was issued."""
-    details = versions.drop("event_id", "first_issued_at").columns
-    events = versions.groupBy("event_id").agg(
-        F.max_by(F.struct(*details), "updated_at").alias("latest"), F.min("first_issued_at").alias("first_issued_at")
-    )
-    return events.select("event_id", "latest.*", "first_issued_at")

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.domain import PANEL_KEY
-from panelspark.operators.versions import differences
+from panelspark.operators.versions import MergeRule, differences
 from panelspark.plans.dashboard.staging import Staging
 from panelspark.plans.dashboard.view import BENCHMARK_MEASURES, build_master_view, shown, with_country_facts
 from panelspark.plans.food.panel import FOOD_PANEL
@@ -15,10 +15,10 @@ from panelspark.plans.macro.source import MacroSource
 from panelspark.plans.poverty.load import POVERTY_RECORDS
 from panelspark.session import run_together
 from panelspark.sinks.scratch import materialize
-from panelspark.sinks.tables import MergedTable
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.arrivals import pending_batches
 
+_COPY = "master_view_copy"
 _OTHER_SOURCES = [FOOD_PANEL, POVERTY_RECORDS]
 
 
@@ -30,17 +30,15 @@ def master_view_incremental(spark: SparkSession, landing_dir: str, warehouse_dir
     benchmarks. If anything but the corrections has changed since the last call, all countries are computed.
     """
     staging = Staging(spark, landing_dir, warehouse_dir)
-    source, copy = staging.macro, _copy_table(staging.warehouse)
-    revisions = staging.landing.read("macro_revisions")
+    source, revisions = staging.macro, staging.landing.read("macro_revisions")
+    copy = staging.warehouse.table(_COPY, MergeRule(PANEL_KEY, ["version"], live="NOT is_deleted"))
     *others, benchmarks, (revised, days) = run_together(
         spark,
         *[partial(staging.store, name) for name in _OTHER_SOURCES],
         partial(_corrected_benchmarks, source, revisions),
         partial(_newly_revised, revisions, copy.progress().get("days", {})),
     )
-    basis = _basis(staging)
-    if copy.progress().get("basis", basis) != basis:
-        revised = source.countries.selectExpr("country_code AS economy")
+    basis, corrected = _basis(staging), corrected_records(source.records, revisions)
 
     def store_first_copy() -> None:
         if not copy.exists():
@@ -48,16 +46,19 @@ def master_view_incremental(spark: SparkSession, landing_dir: str, warehouse_dir
             progress = {"version": 0, "basis": basis, "days": {}}
             copy.replace(view.selectExpr("*", "0 AS version", "false AS is_deleted"), progress=progress)
 
-    def rebuild_revised() -> DataFrame:
-        records = corrected_records(source.records, revisions).join(revised, "economy", "left_semi")
+    def rebuild(records: DataFrame) -> DataFrame:
         panel = build_macro_panel(source.with_records(records), benchmarks)
         return materialize(build_master_view(panel, *others, source.countries))
 
-    _, rebuilt = run_together(spark, store_first_copy, rebuild_revised)
-    before = stored_master_view(staging.warehouse)
-    untouched = before.join(revised.toDF("country_code"), "country_code", "left_anti")
-    after = rebuilt.unionByName(_with_new_benchmarks(untouched, benchmarks, source.countries))
+    if copy.progress().get("basis", basis) == basis:
+        of_revised = corrected.join(revised, "economy", "left_semi")
+        _, rebuilt = run_together(spark, store_first_copy, partial(rebuild, of_revised))
+        untouched = stored_master_view(staging.warehouse).join(revised.toDF("country_code"), "country_code", "anti")
+        after = rebuilt.unionByName(_with_new_benchmarks(untouched, benchmarks, source.countries))
+    else:
+        after = rebuild(corrected)
 
+    before = stored_master_view(staging.warehouse)
     changes = staging.warehouse.publish("master_view_changes", differences(before, after, PANEL_KEY))
     version = copy.progress()["version"] + 1
     changed_rows = changes.selectExpr(*PANEL_KEY, "new.*", f"{version} AS version", "new IS NULL AS is_deleted")
@@ -73,11 +74,7 @@ def master_view_incremental(spark: SparkSession, landing_dir: str, warehouse_dir
 
 def stored_master_view(warehouse: Warehouse) -> DataFrame:
     """The current rows of the stored copy."""
-    return _copy_table(warehouse).read().where("NOT is_deleted").drop("version", "is_deleted")
-
-
-def _copy_table(warehouse: Warehouse) -> MergedTable:
-    return warehouse.newest_table("master_view_copy", PANEL_KEY, ["version"])
+    return warehouse.table(_COPY).read().drop("version", "is_deleted")
 
 
 def _basis(staging: Staging) -> list[str]:

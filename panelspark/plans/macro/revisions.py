@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from panelspark.operators.ordering import with_previous
 from panelspark.operators.reshape import unique_value
 from panelspark.operators.skew import Groups
-from panelspark.operators.versions import newest
+from panelspark.operators.versions import MergeRule, newest
 from panelspark.plans.macro.source import CELL
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.arrivals import pending_batches
@@ -27,13 +27,13 @@ def macro_revision_upsert(
     Each batch is stored together with the arrival days it covered, and the next run goes on from there.
     """
     landing = Landing(spark, landing_dir)
-    table = Warehouse(spark, warehouse_dir).newest_table("macro_values", CELL, RELEASE_ORDER)
+    table = Warehouse(spark, warehouse_dir).table("macro_values", MergeRule(CELL, RELEASE_ORDER, live="NOT is_deleted"))
     if not table.exists():
         table.replace(_first_release(landing.read("macro_records")))
     revisions = landing.read("macro_revisions")
     for batch, done in pending_batches(revisions, "landed_at", table.progress().get("days", {}), batches):
         table.merge(batch.drop("landed_at"), progress={"days": done})
-    return table.read().where("NOT is_deleted").select(*CELL, "obs_value", "revision_id")
+    return table.read().select(*CELL, "obs_value", "revision_id")
 
 
 def macro_revision_history(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -5,15 +5,9 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.periods import month_start
 from panelspark.operators.regression import Moments, grouped_moments, score_by_group
-from panelspark.plans.models.price_history import (
-    LAST_PRICE_HOLDS,
-    PRICE_FEATURES,
-    PRICE_LEVEL,
-    is_plausible,
-    price_histories,
-)
+from panelspark.plans.models.price_history import LAST_PRICE_HOLDS, PRICE_FEATURES, PRICE_LEVEL, price_histories
 from panelspark.plans.prices.quotes import MARKET_SERIES
-from panelspark.plans.prices.series import latest_month
+from panelspark.plans.prices.series import is_plausible, latest_month
 from panelspark.sinks.scratch import materialize
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.landing import Landing

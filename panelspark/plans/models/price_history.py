@@ -1,13 +1,11 @@
 """What was known about a price series just before each month, as features for models that look ahead."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.operators.fill import carry_forward
 from panelspark.plans.prices.quotes import MARKET_SERIES, monthly_prices
-from panelspark.plans.prices.series import by_month, judged_months
+from panelspark.plans.prices.series import by_month, is_plausible, judged_months
 
 # The last three months show level and momentum, and the two from a year ago the season.
 _RECENT_LAGS = [1, 2, 3]
@@ -17,9 +15,6 @@ PRICE_FEATURES = [f"lag_{months}" for months in _RECENT_LAGS + _SEASONAL_LAGS]
 PRICE_LEVEL = "ln(price / usual)"
 LAST_PRICE_HOLDS = {"lag_1": 1.0}
 
-# Beyond four times or a quarter of the usual price, a lone month is more likely a slipped decimal point.
-_SLIP = math.log(4)
-
 
 def price_histories(quotes: DataFrame, through: int) -> DataFrame:
     """One row per series and `month` up to `through` that has enough prices in the year before it.
@@ -59,10 +54,5 @@ def price_histories(quotes: DataFrame, through: int) -> DataFrame:
     )
 
 
-def is_plausible(level: Column) -> Column:
-    """Whether the log of a price over the usual one is small enough to be taken at face value."""
-    return F.abs(level) < _SLIP
-
-
 def _level(lag: int) -> Column:
     return F.expr(f"ln(price_{lag} / usual)")

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
+from panelspark.operators.versions import MergeRule
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.landing import Landing
 from panelspark.sources.literals import small_table
@@ -37,6 +38,7 @@ def poverty_guarded_refresh(spark: SparkSession, landing_dir: str, warehouse_dir
     Runs that an earlier call has applied are not repeated, unless answers have been added to one since.
     """
     responses, warehouse = Landing(spark, landing_dir).read_packed("poverty_responses"), Warehouse(spark, warehouse_dir)
+    warehouse.table(POVERTY_RECORDS).create(POVERTY_RECORDS_SCHEMA)
     applied = warehouse.last_report("poverty_runs").get("applied", [])
     report, held = [], (0, None)
     for position, run in enumerate(_runs(responses)):
@@ -59,7 +61,7 @@ def poverty_records_upsert(spark: SparkSession, landing_dir: str, warehouse_dir:
     its earlier ones, and a run that is applied twice or late changes nothing.
     """
     responses = Landing(spark, landing_dir).read_packed("poverty_responses")
-    table = Warehouse(spark, warehouse_dir).newest_table("poverty_answers", REQUEST, ["run_date", "response_id"])
+    table = Warehouse(spark, warehouse_dir).table("poverty_answers", MergeRule(REQUEST, ["run_date", "response_id"]))
     done = table.progress()
     for run in _runs(responses):
         if done.get(run.run_date.isoformat()) != run.responses:

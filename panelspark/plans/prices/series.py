@@ -1,5 +1,7 @@
 """The monthly prices of one commodity in one market, followed through time."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from panelspark.sources.landing import Landing
 MIN_MONTHS_OF_YEAR = 6
 # A price spikes if it is at least this many times the usual one.
 SPIKE_FACTOR = 1.25
+# A lone month this many times above or below the others is more likely a slipped decimal point.
+_IMPLAUSIBLE_FACTOR = 4
 
 
 def price_volatility(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -97,6 +101,11 @@ def with_log_change(prices: DataFrame, series: list[str], period: str) -> DataFr
     return prices.withColumn("change", F.when(follows, F.log(F.col("price") / F.lag("price").over(in_order))))
 
 
+def is_plausible(log_ratio: Column) -> Column:
+    """Whether two prices of a series are close enough to be taken at face value."""
+    return F.abs(log_ratio) < math.log(_IMPLAUSIBLE_FACTOR)
+
+
 def judged_months(months: DataFrame, series: list[str]) -> DataFrame:
     """The months with enough prices in the year before, with the median of those as `usual`, and `is_spike`."""
     past = months.withColumn("past", F.sort_array(F.collect_list("price").over(by_month(series).rangeBetween(-12, -1))))

@@ -1,13 +1,13 @@
 """Warehouse tables: Parquet folders that readers see change all at once.
 
-Every write goes to a new folder under `<table>/data` and takes effect when an entry in `<table>/commits`
-lists it. A failed write therefore leaves the earlier content in force, and the same entry records how far
-the writing job has come, so a restart neither loses nor repeats a batch. Nothing is ever deleted here.
+Overwriting a Parquet folder in place loses the table if the write fails. Here every write goes to a new folder
+under `<table>/data`, and takes effect when an entry in `<table>/commits` lists it. The same entry records how far
+the writing job has come, so a restart neither loses nor repeats a batch. Nothing is ever deleted.
 """
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelspark.filesystem import locate
+from panelspark.operators.versions import MergeRule
 from panelspark.sinks.journal import Journal
 
 log = logging.getLogger(__name__)
@@ -35,12 +36,23 @@ class Part(NamedTuple):
 
 
 class Table:
-    """A table that is replaced in full or appended to."""
+    """A table that is replaced in full, appended to, or merged into.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    A merge writes only the batch, so its cost does not grow with the table. The table's `rule` is stored with
+    it, and combines each key's rows when they are read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, rule: MergeRule | None = None) -> None:
         self.spark = spark
         self.path = path
         self._commits = Journal(spark, f"{path}/commits")
+        self._rule = rule
+
+    @property
+    def rule(self) -> MergeRule | None:
+        """How rows are merged: as given, or else as the table's writer has stored it."""
+        stored = None if self._rule else self._commits.latest()[1].get("rule")
+        return MergeRule(**stored) if stored else self._rule
 
     def exists(self) -> bool:
         """Whether any write has taken effect."""
@@ -51,11 +63,11 @@ class Table:
         return self._commits.latest()[1].get("progress", {})
 
     def has_batch(self, batch_id: int) -> bool:
-        """Whether that micro-batch of the stream that feeds the table has been stored."""
+        """Whether that batch, of those numbered in rising order that feed the table, has been stored."""
         return self.progress().get("batch_id", batch_id - 1) >= batch_id
 
     def folders(self) -> list[str]:
-        """The Parquet folders in force, oldest first, for tools that read the files themselves."""
+        """The Parquet folders in force, oldest first."""
         return [self._folder(part.name) for part in _parts(self._commits.latest()[1])]
 
     def superseded_folders(self) -> list[str]:
@@ -66,14 +78,18 @@ class Table:
 
     def read(self) -> DataFrame:
         """The content in force now; later writes do not change the returned rows."""
-        schema, parts = self._in_force()
-        return self._read(schema, parts)
+        rows, rule = self._combined(*self._in_force()), self.rule
+        return rows.where(rule.live) if rule else rows
 
     def read_last_write(self) -> DataFrame:
         """Only the rows that the latest write brought."""
         schema, parts = self._in_force()
         return self._scan(schema, parts[-1:])
 
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The merged rows, live or not, that match a row of `wanted`, whose columns are some or all of the keys."""
+        return self.rule.combine(self._scan(*self._in_force()).join(wanted, wanted.columns, "left_semi"))
+
     def create(self, schema: str) -> None:
         """Make the table an empty one with these columns, unless it exists."""
         if not self.exists():
@@ -99,10 +115,11 @@ class Table:
             self._commit(number + 1, rows.schema, [part], progress or {})
         return part.rows
 
-    def append(
-        self, rows: DataFrame, *, batch_id: int | None = None, progress: dict[str, Any] | None = None
-    ) -> int:
-        """Add the rows and return their number. A `batch_id` that is already stored adds nothing."""
+    def append(self, rows: DataFrame, *, batch_id: int | None = None, progress: dict[str, Any] | None = None) -> int:
+        """Add the rows and return their number. A `batch_id` that is already stored adds nothing.
+
+        For a table with a rule, this is `merge` for rows that are known to have each key once.
+        """
         number, current = self._commits.latest()
         progress = {**current.get("progress", {}), **(progress or {})}
         if batch_id is not None:
@@ -110,12 +127,16 @@ class Table:
                 return 0
             progress["batch_id"] = batch_id
         schema = StructType.fromJson(current["schema"]) if current else rows.schema
-        if {f.simpleString() for f in schema} != {f.simpleString() for f in rows.schema}:
+        if {field.simpleString() for field in schema} != {field.simpleString() for field in rows.schema}:
             raise ValueError(f"{self.path} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
         part = self._write(rows)
         self._commit(number + 1, schema, [*self._compact(schema, _parts(current)), part], progress)
         return part.rows
 
+    def merge(self, rows: DataFrame, *, batch_id: int | None = None, progress: dict[str, Any] | None = None) -> int:
+        """Merge a batch by the table's rule, and return the number of keys it touched."""
+        return self.append(self.rule.combine(rows), batch_id=batch_id, progress=progress)
+
     def _in_force(self) -> tuple[StructType, list[Part]]:
         _, current = self._commits.latest()
         if not current:
@@ -126,11 +147,17 @@ class Table:
         return f"{self.path}/data/{name}"
 
     def _scan(self, schema: StructType, parts: list[Part]) -> DataFrame:
-        folders = [self._folder(part.name) for part in parts]
-        return self.spark.read.schema(schema).parquet(*folders).select(schema.names)
+        rows = self.spark.read.schema(schema).parquet(*[self._folder(part.name) for part in parts])
+        # Spark puts the columns by which a folder is divided last.
+        return rows if rows.columns == schema.names else rows.select(schema.names)
 
-    def _read(self, schema: StructType, parts: list[Part]) -> DataFrame:
-        return self._scan(schema, parts)
+    def _combined(self, schema: StructType, parts: list[Part]) -> DataFrame:
+        if len(parts) < 2 or not (rule := self.rule):
+            return self._scan(schema, parts)
+        oldest, later = parts[0], parts[1:]
+        if oldest.rows <= 10 * sum(part.rows for part in later):
+            return rule.combine(self._scan(schema, parts)).select(schema.names)
+        return rule.patch(self._scan(schema, [oldest]), self._scan(schema, later))
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Part:
         name, written = uuid.uuid4().hex, Observation()
@@ -139,8 +166,9 @@ class Table:
         return Part(name, written.get["rows"])
 
     def _commit(self, number: int, schema: StructType, parts: list[Part], progress: dict[str, Any]) -> None:
-        entry = {"parts": [part._asdict() for part in parts], "progress": progress}
-        self._commits.publish(number, {**entry, "schema": schema.jsonValue()})
+        entry = {"parts": [part._asdict() for part in parts], "progress": progress, "schema": schema.jsonValue()}
+        rule = self.rule
+        self._commits.publish(number, {**entry, "rule": vars(rule)} if rule else entry)
 
     def _compact(self, schema: StructType, parts: list[Part]) -> list[Part]:
         """Keep the parts few. An old part is only rewritten once the later ones have grown to its size."""
@@ -149,46 +177,7 @@ class Table:
         start = len(parts) - 2
         while start and parts[start - 1].rows <= sum(part.rows for part in parts[start:]):
             start -= 1
-        return [*parts[:start], self._write(self._read(schema, parts[start:]))]
-
-
-class MergedTable(Table):
-    """A table with one row per key, into which batches are merged.
-
-    `combine` reduces rows to one per key, for instance the newest or the sum. It keeps the columns, and
-    applying it in stages must give the same as applying it once. A merge writes only the batch, so its
-    cost does not grow with the table; stored rows and later batches are combined when they are read.
-    Keys are never null.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, keys: list[str], combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        super().__init__(spark, path)
-        self.keys = keys
-        self.combine = combine
-
-    def merge(
-        self, rows: DataFrame, *, batch_id: int | None = None, progress: dict[str, Any] | None = None
-    ) -> int:
-        """Merge a batch and return the number of keys it touched."""
-        return self.append(self.combine(rows), batch_id=batch_id, progress=progress)
-
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of `wanted`, whose columns are some or all of the keys."""
-        return self.combine(self._scan(*self._in_force()).join(wanted, wanted.columns, "left_semi"))
-
-    def _read(self, schema: StructType, parts: list[Part]) -> DataFrame:
-        oldest, later = parts[0], parts[1:]
-        if not later:
-            return self._scan(schema, parts)
-        if oldest.rows <= 10 * sum(part.rows for part in later):
-            return self.combine(self._scan(schema, parts)).select(schema.names)
-        # Most keys are untouched, and those rows pass by the aggregation.
-        stored, changes = self._scan(schema, [oldest]), self._scan(schema, later)
-        changed_keys = changes.select(self.keys)
-        changed = self.combine(stored.join(changed_keys, self.keys, "left_semi").unionByName(changes))
-        return stored.join(changed_keys, self.keys, "left_anti").unionByName(changed).select(schema.names)
+        return [*parts[:start], self._write(self._combined(schema, parts[start:]))]
 
 
 def _parts(commit: dict[str, Any]) -> list[Part]:

@@ -1,16 +1,16 @@
 """The warehouse: a folder of tables, with the reports of the jobs that wrote them."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.operators.versions import newest
+from panelspark.operators.versions import MergeRule
 from panelspark.sinks.journal import Journal
 from panelspark.sinks.scratch import new_folder
-from panelspark.sinks.tables import MergedTable, Table
+from panelspark.sinks.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -26,17 +26,9 @@ class Warehouse:
         """Where the table, report or stream checkpoint of that name lives."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str) -> Table:
-        """The table of that name, which need not exist yet."""
-        return Table(self.spark, self.path(name))
-
-    def merged_table(self, name: str, keys: list[str], combine: Callable[[DataFrame], DataFrame]) -> MergedTable:
-        """The keyed table of that name, which need not exist yet."""
-        return MergedTable(self.spark, self.path(name), keys, combine)
-
-    def newest_table(self, name: str, keys: list[str], order: list[str]) -> MergedTable:
-        """A keyed table in which, of each key's rows, the one with the greatest `order` wins."""
-        return self.merged_table(name, keys, lambda rows: newest(rows, keys, order))
+    def table(self, name: str, rule: MergeRule | None = None) -> Table:
+        """The table of that name, which need not exist yet. Only a job that merges into it has to give its `rule`."""
+        return Table(self.spark, self.path(name), rule)
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **figures: Column) -> DataFrame:
         """Replace the table by the rows, and return them as stored.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.domain import PANEL_KEY
+from panelspark.operators.versions import MergeRule, each
 from panelspark.plans.poverty.load import METRICS
 from panelspark.plans.poverty.surveys import placed_in_years
 from panelspark.sinks.warehouse import Warehouse
@@ -11,6 +12,8 @@ from panelspark.sources.landing import Landing
 from panelspark.sources.responses import has_failed, parse_responses, records_of, with_outcome
 from panelspark.streaming.runner import cached, run_stream
 
+_MAXIMA = MergeRule(PANEL_KEY, totals=each("max", *METRICS) | each("sum", "records") | each("max", "last_fetched_at"))
+
 
 def stream_poverty_responses(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep the table `poverty_maxima` current: each metric's greatest value per country and year.
@@ -18,7 +21,7 @@ def stream_poverty_responses(spark: SparkSession, landing_dir: str, warehouse_di
     Failed and unreadable answers are listed in `poverty_failed_responses` and do not stop the stream.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    maxima = warehouse.merged_table("poverty_maxima", PANEL_KEY, _collapse)
+    maxima = warehouse.table("poverty_maxima", _MAXIMA)
     failures = warehouse.table("poverty_failed_responses")
 
     def store_batch(responses: DataFrame, batch_id: int) -> None:
@@ -30,11 +33,3 @@ def stream_poverty_responses(spark: SparkSession, landing_dir: str, warehouse_di
 
     run_stream(Landing(spark, landing_dir).stream_packed("poverty_responses"), maxima, store_batch)
     return maxima.read()
-
-
-def _collapse(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(PANEL_KEY).agg(
-        *[F.max(name).alias(name) for name in METRICS],
-        F.sum("records").alias("records"),
-        F.max("last_fetched_at").alias("last_fetched_at"),
-    )

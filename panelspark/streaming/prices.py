@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from panelspark.functions.periods import utc_date
 from panelspark.operators.ordering import with_previous
 from panelspark.operators.skew import Groups
+from panelspark.operators.versions import MergeRule, each
 from panelspark.plans.prices.quotes import MARKET_SERIES, usable_quotes
 from panelspark.session import run_together
-from panelspark.sinks.tables import MergedTable, Table
+from panelspark.sinks.tables import Table
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.landing import Landing
 from panelspark.streaming.runner import run_stream
@@ -19,6 +20,15 @@ LATE_AFTER_DAYS = 30
 JUMP_FACTOR = 1.5
 
 _WEEK = ["country_code", "commodity", "week_start"]
+_POOLED_WEEKS = MergeRule(
+    _WEEK,
+    totals={
+        **each("sum", "quotes", "late_quotes", "total_price"),
+        "mean_price": "try_divide(sum(total_price), sum(quotes))",
+        "min_price": "min(min_price)",
+        "max_price": "max(max_price)",
+    },
+)
 _REPORT_ORDER = ["reported_at", "quote_id"]
 
 
@@ -29,7 +39,7 @@ def stream_price_windows(spark: SparkSession, landing_dir: str, warehouse_dir: s
     depends on the quote alone, not on how far the stream has come, so a replay gives the same weeks.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    weeks, late_quotes = warehouse.merged_table("price_weekly", _WEEK, _pool_weeks), warehouse.table("late_quotes")
+    weeks, late_quotes = warehouse.table("price_weekly", _POOLED_WEEKS), warehouse.table("late_quotes")
     is_late = F.date_diff("reported_on", "quoted_on") > LATE_AFTER_DAYS
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
@@ -43,7 +53,7 @@ def stream_price_windows(spark: SparkSession, landing_dir: str, warehouse_dir: s
         run_together(
             spark,
             partial(weeks.merge, singles, batch_id=batch_id),
-            partial(late_quotes.append, quotes.where(is_late), batch_id=batch_id),
+            partial(late_quotes.append, quotes.where(is_late).drop("reported_on"), batch_id=batch_id),
         )
 
     run_stream(Landing(spark, landing_dir).stream("price_quotes"), weeks, store_batch)
@@ -57,8 +67,8 @@ def stream_price_jump_alerts(spark: SparkSession, landing_dir: str, warehouse_di
     order is put in its place in the stored history, and an alert that it disproves is withdrawn.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    alerts = warehouse.newest_table("price_alerts", ["quote_id"], ["batch_id"])
-    last = warehouse.newest_table("last_prices", MARKET_SERIES, _REPORT_ORDER)
+    alerts = warehouse.table("price_alerts", MergeRule(["quote_id"], ["batch_id"], live="is_jump"))
+    last = warehouse.table("last_prices", MergeRule(MARKET_SERIES, _REPORT_ORDER))
     history = warehouse.table("price_reports")
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
@@ -71,7 +81,7 @@ def stream_price_jump_alerts(spark: SparkSession, landing_dir: str, warehouse_di
 
     reports = Landing(spark, landing_dir).stream("price_quotes").select(*MARKET_SERIES, *_REPORT_ORDER, "price")
     run_stream(reports, alerts, store_batch)
-    return alerts.read().where("is_jump").drop("is_jump", "batch_id")
+    return alerts.read().drop("is_jump", "batch_id")
 
 
 def admit_quotes(batch: DataFrame, admitted: Table, batch_id: int) -> DataFrame:
@@ -91,18 +101,7 @@ def admit_quotes(batch: DataFrame, admitted: Table, batch_id: int) -> DataFrame:
     return admitted.read_last_write()
 
 
-def _pool_weeks(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(_WEEK).agg(
-        F.sum("quotes").alias("quotes"),
-        F.sum("late_quotes").alias("late_quotes"),
-        F.sum("total_price").alias("total_price"),
-        F.try_divide(F.sum("total_price"), F.sum("quotes")).alias("mean_price"),
-        F.min("min_price").alias("min_price"),
-        F.max("max_price").alias("max_price"),
-    )
-
-
-def _with_earlier_reports(quotes: DataFrame, last: MergedTable, history: Table, batch_id: int) -> DataFrame:
+def _with_earlier_reports(quotes: DataFrame, last: Table, history: Table, batch_id: int) -> DataFrame:
     """The batch, and the quotes of earlier batches that can be next to one of its quotes in their series."""
     if not last.exists():
         return quotes

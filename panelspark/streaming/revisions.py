@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelspark.operators.versions import MergeRule
 from panelspark.plans.macro.revisions import FIRST_RELEASE, RELEASE_ORDER
 from panelspark.plans.macro.source import CELL, SERIES, MacroSource
 from panelspark.sinks.warehouse import Warehouse
@@ -31,7 +32,7 @@ def stream_macro_revisions(spark: SparkSession, landing_dir: str, warehouse_dir:
         )
     )
     # Each update of a cell has seen more revisions than the one before, so storing one twice changes nothing.
-    table = Warehouse(spark, warehouse_dir).newest_table("revised_cells", CELL, ["revisions"])
+    table = Warehouse(spark, warehouse_dir).table("revised_cells", MergeRule(CELL, ["revisions"]))
     run_stream(cells, table, lambda changed, _: table.append(changed))
     return table.read()
 
@@ -43,8 +44,8 @@ def stream_latest_indicators(spark: SparkSession, landing_dir: str, warehouse_di
     A batch recomputes only the series that it touches.
     """
     source, warehouse = MacroSource.landed(spark, landing_dir), Warehouse(spark, warehouse_dir)
-    years = warehouse.newest_table("live_observations", _OBSERVATION, RELEASE_ORDER)
-    latest = warehouse.newest_table("latest_indicators", SERIES, ["batch_id"])
+    years = warehouse.table("live_observations", MergeRule(_OBSERVATION, RELEASE_ORDER, live="value IS NOT NULL"))
+    latest = warehouse.table("latest_indicators", MergeRule(SERIES, ["batch_id"], live="value IS NOT NULL"))
     if not years.exists():
         years.replace(source.observations().selectExpr(*_OBSERVATION, "value", *FIRST_RELEASE))
     if not latest.exists():
@@ -53,12 +54,12 @@ def stream_latest_indicators(spark: SparkSession, landing_dir: str, warehouse_di
     def store_batch(revisions: DataFrame, batch_id: int) -> None:
         tracked = source.with_records(revisions).long_records()
         changes = tracked.selectExpr(*_OBSERVATION, "IF(is_deleted, NULL, value) AS value", *RELEASE_ORDER)
-        years.append(source.of_countries(years.combine(changes)), batch_id=batch_id)
+        years.append(source.of_countries(years.rule.combine(changes)), batch_id=batch_id)
         touched = years.lookup(years.read_last_write().select(SERIES))
         latest.append(_newest_values(touched, batch_id), batch_id=batch_id)
 
     run_stream(Landing(spark, landing_dir).stream("macro_revisions"), latest, store_batch)
-    return latest.read().where("data_year IS NOT NULL").drop("batch_id")
+    return latest.read().drop("batch_id")
 
 
 def _newest_values(years: DataFrame, batch_id: int | None) -> DataFrame:

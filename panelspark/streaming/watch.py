@@ -10,10 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.operators.versions import summed
-from panelspark.plans.conflict.events import current_events
+from panelspark.operators.versions import MergeRule, each
 from panelspark.session import run_together
-from panelspark.sinks.tables import MergedTable
+from panelspark.sinks.tables import Table
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.landing import Landing
 from panelspark.streaming.prices import admit_quotes
@@ -28,10 +27,10 @@ _EVENT = ["event_id", "updated_at", "country_code", "event_date", "fatalities"]
 def stream_conflict_price_watch(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep the table `price_watch` current: monthly prices where there was unrest in that month or the one before."""
     landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, warehouse_dir)
-    events = warehouse.merged_table("watched_events", ["event_id"], lambda rows: current_events(rows, "fatalities"))
-    unrest = warehouse.merged_table("watched_unrest", _MONTH, partial(summed, keys=_MONTH))
-    prices = warehouse.merged_table("watched_prices", _ENTRY, partial(summed, keys=_ENTRY))
-    watch = warehouse.newest_table("price_watch", _ENTRY, ["batch_id"])
+    events = warehouse.table("watched_events", MergeRule(["event_id"], ["updated_at"]))
+    unrest = warehouse.table("watched_unrest", MergeRule(_MONTH, totals=each("sum", "event_count", "fatalities")))
+    prices = warehouse.table("watched_prices", MergeRule(_ENTRY, totals=each("sum", "quotes", "total")))
+    watch = warehouse.table("price_watch", MergeRule(_ENTRY, ["batch_id"], live="event_count > 0"))
 
     def store_prices(batch: DataFrame, batch_id: int) -> None:
         quotes = admit_quotes(batch.select(_QUOTE), warehouse.table("watched_quotes"), batch_id)
@@ -51,13 +50,13 @@ def stream_conflict_price_watch(spark: SparkSession, landing_dir: str, warehouse
 
     quotes, versions = landing.stream("price_quotes").select(_QUOTE), landing.stream("conflict_events").select(_EVENT)
     run_stream(quotes.unionByName(versions, allowMissingColumns=True), watch, store_batch)
-    return watch.read().where("event_count > 0").drop("batch_id")
+    return watch.read().drop("batch_id")
 
 
-def _change_in_unrest(versions: DataFrame, events: MergedTable) -> DataFrame:
+def _change_in_unrest(versions: DataFrame, events: Table) -> DataFrame:
     """What the versions add to and take from each month's totals. An event counts in its month and the next."""
     before = events.lookup(versions.select("event_id").distinct()) if events.exists() else versions.limit(0)
-    after = events.combine(versions.unionByName(before))
+    after = events.rule.combine(versions.unionByName(before))
     signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
     month = F.trunc("event_date", "month")
     return signed.select(
@@ -68,7 +67,7 @@ def _change_in_unrest(versions: DataFrame, events: MergedTable) -> DataFrame:
     )
 
 
-def _touched_entries(prices: MergedTable, unrest: MergedTable) -> DataFrame:
+def _touched_entries(prices: Table, unrest: Table) -> DataFrame:
     """The entries of the months that the last batch changed. One whose events have all moved away counts 0."""
     touched = prices.read_last_write().select(_MONTH).union(unrest.read_last_write().select(_MONTH))
     entries = prices.lookup(touched).join(unrest.lookup(touched), _MONTH)

@@ -138,3 +138,5 @@ def test_the_stored_copy_always_equals_a_full_rebuild(spark, tmp_path, warehouse
     assert update() > 0
     land(landing, "macro_records", [(SERIES_OF["rural_population_pct"], "SIL", "YR2011", 5.0)])
     assert update() > 0
+    landing = write_landing(tmp_path / "one country fewer", **messy_tables() | {"countries": COUNTRIES[1:]})
+    assert update() > 0

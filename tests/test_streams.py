@@ -75,7 +75,7 @@ def test_an_alert_is_written_once_and_withdrawn_if_a_late_quote_disproves_it(spa
     assert alerts_after(quote(1, 0, 2.0)) == []
     assert alerts_after(quote(3, 20, 3.0)) == [(1, 3)]
     assert alerts_after(quote(3, 20, 3.0), quote(4, 30, 4.5)) == [(1, 3), (3, 4)]
-    assert Warehouse(spark, warehouse_dir).table("price_alerts").read().count() == 2
+    assert spark.read.parquet(*Warehouse(spark, warehouse_dir).table("price_alerts").folders()).count() == 2
     assert alerts_after(quote(2, 10, 2.5)) == [(3, 4)]
 
 

@@ -1,11 +1,10 @@
-from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from panelspark.operators.versions import summed
+from panelspark.operators.versions import MergeRule, each
 from panelspark.sinks.journal import ConcurrentWriteError, Journal
 from panelspark.sinks.scratch import materialize, shared_folder
 from panelspark.sinks.tables import MissingTableError
@@ -51,7 +50,7 @@ def test_a_batch_is_appended_once_and_must_fit_the_table(spark, warehouse):
 
 def test_merges_add_up_however_the_parts_are_compacted(spark, warehouse, monkeypatch):
     monkeypatch.setattr("panelspark.sinks.tables.MAX_PARTS", 3)
-    table = warehouse.merged_table("totals", ["id"], partial(summed, keys=["id"]))
+    table = warehouse.table("totals", MergeRule(["id"], totals=each("sum", "total")))
     sizes = [300, 1, 2, 3, 200, 400, 1]
     for done, size in enumerate(sizes, start=1):
         table.merge(spark.range(size).withColumn("total", F.lit(1)))
@@ -61,6 +60,13 @@ def test_merges_add_up_however_the_parts_are_compacted(spark, warehouse, monkeyp
     assert_same_rows(table.lookup(spark.range(1, 3)), [(1, 5), (2, 4)])
 
 
+def test_a_reader_who_does_not_know_the_rule_sees_only_current_live_rows(spark, warehouse):
+    reader, writer = warehouse.table("cells"), warehouse.table("cells", MergeRule(["id"], ["version"], live="NOT gone"))
+    for batch in [[(1, 1, False), (2, 1, False)], [(1, 3, True), (2, 2, False)], [(1, 2, False)]]:
+        writer.merge(spark.createDataFrame(batch, "id int, version int, gone boolean"))
+    assert_same_rows(reader.read(), [(2, 2, False)])
+
+
 def test_figures_are_reported_with_the_write(spark, warehouse):
     rejected = spark.range(5).selectExpr("IF(id < 2, 'low', 'high') AS reason")
     warehouse.quarantine("rejected", rejected, ["low", "high", "other"])
