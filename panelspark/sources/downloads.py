@@ -81,6 +81,7 @@ def _whole_files(landing: Landing, path: str, name: str) -> DataFrame:
 
 
 def _numbered(rows: DataFrame, unique_order: Column, after: int) -> DataFrame:
+    """Add a running `number`. A short list of files is numbered in one task, and a long one in slices."""
     keyed = rows.withColumns({"everything": F.lit(0), "order": unique_order})
     ranked = with_rank(keyed, Groups.measure(keyed, ["everything"]), "order", "order")
     return ranked.select(*rows.columns, (F.col("rank") + after).alias("number"))

@@ -3,11 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from panelspark.operators.skew import HOT_GROUP_ROWS
 from panelspark.session import build_session, overridden
 from panelspark.sinks.warehouse import Warehouse
 from tests.messy import messy_tables
-from tests.support import write_landing
+from tests.support import TINY_TASKS, write_landing
 
 
 @pytest.fixture(scope="session")
@@ -18,8 +17,11 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone far from UTC, so that a result that depends on it shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
+        # Generated code is compiled once and shared by all tests.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -57,11 +59,5 @@ def warehouse(spark, warehouse_dir):
 
 @pytest.fixture
 def tiny_tasks(spark):
-    """Make groups of a dozen rows hot and keep their slices apart, as if the data were very large."""
-    settings = {
-        HOT_GROUP_ROWS: "12",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with overridden(spark, settings):
+    with overridden(spark, TINY_TASKS):
         yield

@@ -12,8 +12,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from panelspark.crosscheck import statement
+from panelspark.operators.skew import HOT_GROUP_ROWS
 from panelspark.sources.landing import SCHEMAS
 
+# Groups of a dozen rows are hot and their slices stay apart, as if the data were very large.
+TINY_TASKS = {
+    HOT_GROUP_ROWS: "12",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
@@ -75,8 +83,7 @@ def run_statement(folder, name: str) -> pa.Table:
 def rows_of(result) -> list[tuple]:
     """The rows of a DataFrame, Arrow table or list, in a fixed order."""
     if not isinstance(result, list):
-        table = result if isinstance(result, pa.Table) else result.toArrow()
-        result = list(zip(*[_in_utc(column).to_pylist() for column in table.columns], strict=True))
+        result = list(zip(*[_in_utc(column).to_pylist() for column in _as_arrow(result).columns], strict=True))
     return sorted(result, key=_sort_key)
 
 
@@ -89,11 +96,15 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def assert_matches_statement(result, folder, name: str) -> None:
-    actual, expected = result.toArrow(), run_statement(folder, name)
+    actual, expected = _as_arrow(result), run_statement(folder, name)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} is not {_columns(expected)}"
     assert_same_rows(actual, expected)
 
 
+def _as_arrow(result) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def _columns(table: pa.Table) -> list[tuple]:
     return [(name, _in_utc(table[name]).type) for name in table.column_names]
 

@@ -1,13 +1,18 @@
 """The streams, fed in several files in any order, with redeliveries and a stop between any two of their writes."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from panelspark.jobs import JOBS
 from panelspark.session import overridden
 from panelspark.sinks.warehouse import Warehouse
-from panelspark.sources.landing import FILES_PER_BATCH
+from panelspark.sources.landing import FILES_PER_BATCH, SCHEMAS, Landing
+from panelspark.sources.literals import small_table
 from panelspark.streaming.poverty import stream_poverty_responses
 from panelspark.streaming.prices import stream_price_jump_alerts, stream_price_windows
+from panelspark.streaming.runner import STREAM_INTERVAL
 from tests.messy import messy_tables
 from tests.stops import stopped_at
 from tests.support import assert_matches_statement, assert_same_rows, instant, land, write_landing
@@ -58,6 +63,25 @@ def test_a_stream_that_has_no_file_yet_gives_an_empty_table(spark, tmp_path, war
     assert stream_price_windows(spark, str(tmp_path), warehouse_dir).count() == 1
 
 
+def test_with_an_interval_a_stream_runs_on_and_can_be_read_meanwhile(spark, tmp_path, warehouse):
+    weeks = warehouse.table("price_weekly")
+    land(tmp_path, "price_quotes", [quote(1, 0, 2.0)])
+    with overridden(spark, {STREAM_INTERVAL: "100 milliseconds"}), ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_price_windows, spark, str(tmp_path), warehouse.root)
+        while not (weeks.exists() or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            Landing(spark, tmp_path).add(
+                "price_quotes", small_table(spark, [quote(2, 0, 4.0)], SCHEMAS["price_quotes"])
+            )
+            query.processAllAvailable()
+            assert weeks.read().select("quotes", "mean_price").collect() == [(2, 3.0)]
+        finally:
+            query.stop()
+        assert running.result().count() == 1
+
+
 def test_late_quotes_are_counted_and_set_aside(spark, tmp_path, warehouse_dir):
     late = quote(2, 0, 9.0, delay=31)
     land(tmp_path, "price_quotes", [quote(1, 0, 2.0, delay=30.999), late, late])

@@ -2,6 +2,7 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from panelspark.operators.versions import MergeRule, each
@@ -31,6 +32,17 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     assert_same_rows(table.read(), [(0,), (1,), (2,)])
 
 
+def test_a_task_that_dies_halfway_is_stored_and_counted_once(spark, warehouse):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost by the test")
+
+    rows = spark.range(50_000, numPartitions=2).mapInArrow(die_on_first_attempt, "id bigint")
+    assert warehouse.publish("numbers", rows, even=F.expr("count_if(id % 2 = 0)")).count() == 50_000
+    assert warehouse.last_report("numbers") == {"rows_written": 50_000, "even": 25_000}
+
+
 def test_no_rows_replace_a_table_only_if_that_is_allowed(spark, warehouse):
     table = warehouse.table("numbers")
     table.replace(spark.range(3))
