@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame, scope: str, depth: int = 0) -> DataFr
     "In-database connected component analysis", 2020).
     """
     stored = materialize(edges.select(scope, "source", "target"))
-    return Groups.measure(stored, [scope]).route(
+    return Groups.measure(stored, [scope], can_spill=False).route(
         stored,
         lambda ordinary: ordinary.groupBy(scope).applyInArrow(_union_find, "node bigint, component bigint"),
         lambda hot: _contract(hot, scope, depth),

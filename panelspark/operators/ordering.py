@@ -19,12 +19,12 @@ def with_rank(rows: DataFrame, groups: Groups, value: str, identity: str) -> Dat
 
     `identity` tells apart the rows of a group, so that even a great many equal values can be spread out.
     """
+    if groups.hot is not None:
+        # Rankings have few groups of like size, so setting the others apart would only compute the rows twice.
+        return _rank_in_slices(rows, groups.keys, value, identity)
     group = Window.partitionBy(groups.keys)
-    ranks = {"rank": F.rank().over(group.orderBy(value)).cast("bigint"), "group_size": F.count("*").over(group)}
-    return groups.route(
-        rows,
-        lambda ordinary: ordinary.withColumns(ranks),
-        lambda hot: _rank_in_slices(hot, groups.keys, value, identity),
+    return rows.withColumns(
+        {"rank": F.rank().over(group.orderBy(value)).cast("bigint"), "group_size": F.count("*").over(group)}
     )
 
 

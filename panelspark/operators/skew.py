@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from panelspark.sources.literals import small_table
 
-# The session setting that says from how many rows on a group is no longer left to a single task.
+# The session setting that says from how many rows on a group is no longer left to a single task. If it is unset,
+# a group must have the number of rows below and also fill half a shuffle partition, or splitting it gains nothing.
 HOT_GROUP_ROWS = "spark.panelspark.hotGroupRows"
-_DEFAULT_HOT_GROUP_ROWS = "100000"
+_DEFAULT_HOT_GROUP_ROWS = 100_000
 
 # A group of the limit's size shows this often in the probe. One of twice the size slips through with a
 # chance below 1e-14.
@@ -34,19 +35,26 @@ class Groups:
     hot: DataFrame | None = None
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: list[str], row_cost: float = 1.0) -> "Groups":
+    def measure(cls, rows: DataFrame, keys: list[str], *, row_cost: float = 1.0, can_spill: bool = True) -> "Groups":
         """Find the hot groups now, with a probe that reads only the keys and shuffles next to nothing.
 
         The estimate decides which way a group takes, never what it yields. It may therefore be made on raw
         rows, which are cheap to read, and applied to whatever is derived from them. With a `row_cost`, each
-        row weighs as much as that many.
+        row weighs as much as that many. Unless the work on a group `can_spill`, its size alone makes it hot.
         """
-        limit = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS, _DEFAULT_HOT_GROUP_ROWS)) / row_cost
+        configured = rows.sparkSession.conf.get(HOT_GROUP_ROWS, None)
+        limit = int(configured or _DEFAULT_HOT_GROUP_ROWS) / row_cost
         share = min(1.0, _PROBE_HITS / limit)
-        hits = rows.select(keys).sample(share, seed=0).groupBy(keys).count()
-        hot = hits.where(f"count > {limit * share}").sort(F.desc("count")).limit(MAX_HOT_GROUPS).drop("count")
-        found = hot.collect()
-        return cls(keys, F.broadcast(small_table(rows.sparkSession, found, hot.schema)) if found else None)
+        probe = rows.select(keys).sample(share, seed=0).groupingSets([keys, []], *keys)
+        counts = probe.agg(F.expr("count(*) AS _hits"), F.expr("grouping_id() > 0 AS _is_total"))
+        largest = counts.where(f"_hits > {limit * share}").sort(F.desc("_is_total"), F.desc("_hits"))
+        total, *found = largest.limit(1 + MAX_HOT_GROUPS).collect() or [None]
+        if found and can_spill and not configured:
+            half_a_partition = total["_hits"] / shuffle_partitions(rows) / 2
+            found = [group for group in found if group["_hits"] * max(row_cost, 1) > half_a_partition]
+        if not found:
+            return cls(keys)
+        return cls(keys, F.broadcast(small_table(rows.sparkSession, found, counts.schema).select(keys)))
 
     def within(self, rows: DataFrame, keys: list[str]) -> "Groups":
         """Like `measure`, for groups that each lie inside one of these, and so cannot be hot if none of these is."""

@@ -1,4 +1,5 @@
 """Structured Streaming jobs that keep warehouse tables current as files land.
 
-Corrections and quotes may arrive months late and must still count, so no job here sets a watermark.
+Corrections and quotes may arrive months late and must still count, so no watermark could ever expire a state
+store. The state is therefore kept in the warehouse's tables, where it costs only storage and anyone can read it.
 """

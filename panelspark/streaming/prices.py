@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.functions.periods import utc_date
 from panelspark.operators.ordering import with_previous
 from panelspark.operators.skew import Groups
 from panelspark.operators.versions import MergeRule, each
@@ -14,7 +13,7 @@ from panelspark.session import run_together
 from panelspark.sinks.tables import Table
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.landing import Landing
-from panelspark.streaming.runner import run_stream
+from panelspark.streaming.runner import first_deliveries, run_stream
 
 LATE_AFTER_DAYS = 30
 JUMP_FACTOR = 1.5
@@ -40,10 +39,10 @@ def stream_price_windows(spark: SparkSession, landing_dir: str, warehouse_dir: s
     """
     warehouse = Warehouse(spark, warehouse_dir)
     weeks, late_quotes = warehouse.table("price_weekly", _POOLED_WEEKS), warehouse.table("late_quotes")
-    is_late = F.date_diff("reported_on", "quoted_on") > LATE_AFTER_DAYS
+    is_late = F.date_diff("arrived_on", "quoted_on") > LATE_AFTER_DAYS
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        quotes = admit_quotes(batch, warehouse.table("weekly_quotes"), batch_id)
+        quotes = new_quotes(batch, batch_id, warehouse.table("weekly_quotes"))
         singles = quotes.withColumn("week_start", F.trunc("quoted_on", "week")).select(
             *_WEEK,
             (~is_late).cast("bigint").alias("quotes"),
@@ -53,7 +52,7 @@ def stream_price_windows(spark: SparkSession, landing_dir: str, warehouse_dir: s
         run_together(
             spark,
             partial(weeks.merge, singles, batch_id=batch_id),
-            partial(late_quotes.append, quotes.where(is_late).drop("reported_on"), batch_id=batch_id),
+            partial(late_quotes.append, quotes.where(is_late).drop("arrived_on"), batch_id=batch_id),
         )
 
     run_stream(Landing(spark, landing_dir).stream("price_quotes"), weeks, store_batch)
@@ -72,7 +71,7 @@ def stream_price_jump_alerts(spark: SparkSession, landing_dir: str, warehouse_di
     history = warehouse.table("price_reports")
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        quotes = admit_quotes(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), history, batch_id)
+        quotes = new_quotes(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id, history)
         # Alerts are stored first, so they are always judged against the last prices from before the batch.
         if not alerts.has_batch(batch_id):
             reports = _with_earlier_reports(quotes, last, history, batch_id)
@@ -84,21 +83,9 @@ def stream_price_jump_alerts(spark: SparkSession, landing_dir: str, warehouse_di
     return alerts.read().drop("is_jump", "batch_id")
 
 
-def admit_quotes(batch: DataFrame, admitted: Table, batch_id: int) -> DataFrame:
-    """Append to `admitted` the batch's usable quotes that it does not hold yet, and return those.
-
-    A redelivery may come at any time, so a state store would have to keep every id for ever. It does share
-    the original's `reported_on`, the UTC day added here, so only the stored files of the batch's days are read.
-    """
-    if not admitted.has_batch(batch_id):
-        # Spark's Parquet timestamps carry no statistics by which files could be skipped, but dates do.
-        quotes = usable_quotes(batch).withColumn("reported_on", utc_date("reported_at"))
-        fresh = quotes.distinct()
-        if admitted.exists():
-            span = quotes.select(F.min("reported_on"), F.max("reported_on")).first()
-            fresh = fresh.join(admitted.read().where(F.col("reported_on").between(*span)), "quote_id", "left_anti")
-        admitted.append(fresh.sortWithinPartitions("reported_on"), batch_id=batch_id)
-    return admitted.read_last_write()
+def new_quotes(batch: DataFrame, batch_id: int, delivered: Table) -> DataFrame:
+    """The batch's usable quotes, without those that this or an earlier batch has `delivered` already."""
+    return first_deliveries(usable_quotes(batch), batch_id, delivered, "quote_id", "reported_at")
 
 
 def _with_earlier_reports(quotes: DataFrame, last: Table, history: Table, batch_id: int) -> DataFrame:

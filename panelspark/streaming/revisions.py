@@ -3,38 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.operators.versions import MergeRule
+from panelspark.operators.versions import MergeRule, each
 from panelspark.plans.macro.revisions import FIRST_RELEASE, RELEASE_ORDER
 from panelspark.plans.macro.source import CELL, SERIES, MacroSource
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.landing import Landing
-from panelspark.streaming.runner import run_stream
+from panelspark.streaming.runner import first_deliveries, run_stream
 
 _OBSERVATION = [*SERIES, "year"]
 
 
 def stream_macro_revisions(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep the table `revised_cells` current: each corrected cell's revision in force, and how many it has had."""
-    winner = F.max(F.struct(*RELEASE_ORDER, "is_deleted", "obs_value"))
-    cells = (
-        Landing(spark, landing_dir)
-        .stream("macro_revisions")
-        .dropDuplicates(["revision_id"])
-        .groupBy(CELL)
-        .agg(winner.alias("winner"), F.count("*").alias("revisions"))
-        .selectExpr(
-            *CELL,
-            "winner.revision_id",
-            "winner.published_at",
-            "winner.is_deleted",
-            "IF(winner.is_deleted, NULL, winner.obs_value) AS obs_value",
-            "revisions",
-        )
-    )
-    # Each update of a cell has seen more revisions than the one before, so storing one twice changes nothing.
-    table = Warehouse(spark, warehouse_dir).table("revised_cells", MergeRule(CELL, ["revisions"]))
-    run_stream(cells, table, lambda changed, _: table.append(changed))
-    return table.read()
+    warehouse = Warehouse(spark, warehouse_dir)
+    cells = warehouse.table("revised_cells", MergeRule(CELL, RELEASE_ORDER, each("sum", "revisions")))
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        fresh = first_deliveries(batch, batch_id, warehouse.table("seen_revisions"), "revision_id", "landed_at")
+        release = ["revision_id", "published_at", "is_deleted", "IF(is_deleted, NULL, obs_value) AS obs_value"]
+        cells.merge(fresh.selectExpr(*CELL, *release, "1 AS revisions"), batch_id=batch_id)
+
+    run_stream(Landing(spark, landing_dir).stream("macro_revisions"), cells, store_batch)
+    return cells.read()
 
 
 def stream_latest_indicators(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:

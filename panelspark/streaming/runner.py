@@ -7,53 +7,53 @@ the same id. Each table records the last id it has stored, so after a stop every
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from panelspark.session import overridden
+from panelspark.functions.periods import utc_date
 from panelspark.sinks.tables import Table
+from panelspark.sources.literals import small_table
 
 # The session setting, such as "1 minute", that keeps streams running. Without it they end once they have caught up.
 STREAM_INTERVAL = "spark.panelspark.stream.interval"
 
-# State that grows with the stream belongs on disk. These apply only where the session does not say otherwise.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows for the length of the block, for a batch that is written to several tables."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
-def run_stream(rows: DataFrame, target: Table, store_batch: Callable[[DataFrame, int], object]) -> None:
+def run_stream(rows: DataFrame, target: Table, store_batch: Callable[[DataFrame, int], None]) -> None:
     """Hand each micro-batch and its id to `store_batch`, which writes `target` and perhaps other tables."""
     spark = rows.sparkSession
     interval = spark.conf.get(STREAM_INTERVAL, None)
-    writer = rows.writeStream.outputMode("update").foreachBatch(store_batch)
-    writer = writer.option("checkpointLocation", f"{target.path}/checkpoint")
-    with overridden(spark, _stream_settings(spark)):
-        query = (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+    writer = rows.writeStream.foreachBatch(store_batch).option("checkpointLocation", f"{target.path}/checkpoint")
+    query = (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
     if not target.exists():
         # No file has landed yet. An empty batch from before the first gives readers their tables.
-        store_batch(spark.createDataFrame([], rows.schema), -1)
+        store_batch(small_table(spark, [], rows.schema), -1)
 
 
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    settings = dict(_STATE_SETTINGS)
-    if spark.sparkContext.master.startswith("local"):
-        # State partitions are never coalesced, and Spark's default number is meant for a cluster.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+def first_deliveries(batch: DataFrame, batch_id: int, delivered: Table, identity: str, arrived_at: str) -> DataFrame:
+    """Append to `delivered` the batch's rows that it does not hold yet, and return those, each once.
+
+    Rows with the same `identity` are exact copies. They therefore share `arrived_on`, the UTC day that is added
+    here, and of all that was ever delivered only the files for the batch's days have to be read.
+    """
+    if not delivered.has_batch(batch_id):
+        # Spark's Parquet timestamps carry no statistics by which files could be skipped, but dates do.
+        dated = batch.withColumn("arrived_on", utc_date(arrived_at))
+        fresh = dated.distinct()
+        if delivered.exists():
+            span = dated.select(F.min("arrived_on"), F.max("arrived_on")).first()
+            fresh = fresh.join(delivered.read().where(F.col("arrived_on").between(*span)), identity, "left_anti")
+        delivered.append(fresh.sortWithinPartitions("arrived_on"), batch_id=batch_id)
+    return delivered.read_last_write()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows for the length of the block, for a batch that is written to several tables."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

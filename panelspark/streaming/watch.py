@@ -15,7 +15,7 @@ from panelspark.session import run_together
 from panelspark.sinks.tables import Table
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.landing import Landing
-from panelspark.streaming.prices import admit_quotes
+from panelspark.streaming.prices import new_quotes
 from panelspark.streaming.runner import cached, run_stream
 
 _MONTH = ["country_code", "month_start"]
@@ -33,7 +33,7 @@ def stream_conflict_price_watch(spark: SparkSession, landing_dir: str, warehouse
     watch = warehouse.table("price_watch", MergeRule(_ENTRY, ["batch_id"], live="event_count > 0"))
 
     def store_prices(batch: DataFrame, batch_id: int) -> None:
-        quotes = admit_quotes(batch.select(_QUOTE), warehouse.table("watched_quotes"), batch_id)
+        quotes = new_quotes(batch.select(_QUOTE), batch_id, warehouse.table("watched_quotes"))
         singles = quotes.withColumn("month_start", F.trunc("quoted_on", "month"))
         prices.merge(singles.selectExpr(*_ENTRY, "1 AS quotes", "price AS total"), batch_id=batch_id)
 

@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from panelspark.session import build_session, overridden
+from panelspark.session import build_session
 from panelspark.sinks.warehouse import Warehouse
 from tests.messy import messy_tables
-from tests.support import TINY_TASKS, write_landing
+from tests.support import TINY_TASKS, overridden, write_landing
 
 
 @pytest.fixture(scope="session")

@@ -8,10 +8,9 @@ import pytest
 from panelspark.cli import main
 from panelspark.domain import UNDERNOURISHMENT_ITEM
 from panelspark.jobs import JOBS
-from panelspark.session import overridden
 from panelspark.sources.downloads import land_food_csv, land_food_zips
 from panelspark.sources.landing import Landing
-from tests.support import zipped
+from tests.support import overridden, zipped
 
 
 @pytest.fixture(autouse=True)

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelspark.operators.ordering import grouped_median, top_per_group, with_median, with_previous, with_rank
-from panelspark.operators.skew import Groups, TooManyRowsError, collect_bounded
-from tests.support import assert_same_rows
+from panelspark.operators.skew import HOT_GROUP_ROWS, Groups, TooManyRowsError, collect_bounded
+from tests.support import assert_same_rows, overridden
 
 pytestmark = pytest.mark.usefixtures("tiny_tasks")
 
@@ -37,11 +37,20 @@ def test_only_large_groups_are_hot(groups):
     assert {row.key for row in groups.hot.collect()} == {"spread", "long ties", "all equal"}
 
 
+def test_by_default_large_groups_are_hot_only_if_they_unbalance_the_tasks(spark):
+    # Key 0 holds a third of the rows, and each of forty others 250,000.
+    rows = spark.range(15_000_000).selectExpr("greatest(id % 60 - 19, 0) AS key")
+    with overridden(spark, {HOT_GROUP_ROWS: ""}):
+        assert Groups.measure(rows, ["key"]).hot.collect() == [(0,)]
+        assert Groups.measure(rows, ["key"], can_spill=False).hot.count() == 41
+
+
 def test_groups_beyond_the_largest_few_take_the_ordinary_way_and_lose_nothing(rows, groups, monkeypatch):
     monkeypatch.setattr("panelspark.operators.skew.MAX_HOT_GROUPS", 2)
     largest = Groups.measure(rows, ["key"])
     assert {row.key for row in largest.hot.collect()} == {"spread", "long ties"}
-    assert_same_rows(with_rank(rows, largest, "value", "number"), with_rank(rows, groups, "value", "number"))
+    for operator in (with_rank, with_median):
+        assert_same_rows(operator(rows, largest, "value", "number"), operator(rows, groups, "value", "number"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])

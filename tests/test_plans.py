@@ -5,8 +5,8 @@ import re
 import pytest
 
 from panelspark.jobs import JOBS
-from panelspark.session import overridden
 from panelspark.sinks.tables import Table
+from tests.support import overridden
 
 
 @pytest.fixture

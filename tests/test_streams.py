@@ -6,7 +6,6 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from panelspark.jobs import JOBS
-from panelspark.session import overridden
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.landing import FILES_PER_BATCH, SCHEMAS, Landing
 from panelspark.sources.literals import small_table
@@ -15,11 +14,11 @@ from panelspark.streaming.prices import stream_price_jump_alerts, stream_price_w
 from panelspark.streaming.runner import STREAM_INTERVAL
 from tests.messy import messy_tables
 from tests.stops import stopped_at
-from tests.support import assert_matches_statement, assert_same_rows, instant, land, write_landing
+from tests.support import assert_matches_statement, assert_same_rows, instant, land, overridden, write_landing
 
 # Each stream with the inputs that it follows and the tables that it writes in every batch.
 STREAMS = {
-    "stream_macro_revisions": (["macro_revisions"], ["revised_cells"]),
+    "stream_macro_revisions": (["macro_revisions"], ["seen_revisions", "revised_cells"]),
     "stream_latest_indicators": (["macro_revisions"], ["live_observations", "latest_indicators"]),
     "stream_poverty_responses": (["poverty_responses"], ["poverty_maxima", "poverty_failed_responses"]),
     "stream_price_windows": (["price_quotes"], ["weekly_quotes", "price_weekly", "late_quotes"]),
