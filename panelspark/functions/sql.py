@@ -20,7 +20,7 @@ def literal(value: str | int | float) -> str:
     """A text or a finite number as it is written inside an expression."""
     if isinstance(value, str):
         return "'" + re.sub(r"['\\$]", lambda special: f"\\u{ord(special[0]):04x}", value) + "'"
-    return f"{value!r}D" if isinstance(value, float) else str(value)
+    return f"{float(value)!r}D" if isinstance(value, float) else str(value)
 
 
 def array_of(values: Iterable[str | int | float]) -> Column:

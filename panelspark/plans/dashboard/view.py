@@ -1,6 +1,6 @@
 """The master view: all three sources on one row per country and year, in the units the dashboard shows."""
 
-from collections.abc import Iterable
+from collections.abc import Container
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -128,6 +128,6 @@ def with_country_facts(rows: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
-def shown(measures: Iterable[str]) -> dict[str, Column]:
+def shown(measures: Container[str]) -> dict[str, Column]:
     """The named measures, scaled and rounded from the columns they come from."""
-    return {name: show(column).alias(name) for name in measures for column, show in [_MEASURES[name]]}
+    return {name: show(column).alias(name) for name, (column, show) in _MEASURES.items() if name in measures}

@@ -9,12 +9,14 @@ from panelspark.functions.periods import label_year
 from panelspark.operators.reshape import conflicting_labels
 from panelspark.operators.skew import Groups
 from panelspark.plans.macro.source import CELL, SERIES, MacroSource, by_year
+from panelspark.session import run_together
 from panelspark.sinks.scratch import materialize
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.landing import Landing
 
 REJECTION_REASONS = ["bad_time", "unknown_series", "unknown_economy", "year_out_of_range", "conflict"]
 
+_SOURCE_SERIES = ["series", "economy"]
 # Five standard deviations of a normal distribution, in median absolute deviations.
 _JUMP_IN_MADS = 7.413
 _MIN_OBSERVATIONS_FOR_JUMP = 8
@@ -46,7 +48,10 @@ def quarantine_records(source: MacroSource, warehouse: Warehouse) -> DataFrame:
 def rejected_records(source: MacroSource) -> DataFrame:
     """The unusable records, unchanged and with a `reason`. A null value or an exact repeat is none."""
     named = source.records.join(source.as_lookup(source.catalog), "series", "left")
-    flagged = Groups.measure(source.records, ["series", "economy"]).join(named, _faulty_series(source), "left")
+    series, faulty = run_together(
+        named.sparkSession, lambda: Groups.measure(source.records, _SOURCE_SERIES), lambda: _faulty_series(source)
+    )
+    flagged = series.join(named, faulty, "left")
     year = label_year(F.col("time_label"))
     faults = [
         year.isNull(),
@@ -82,7 +87,7 @@ def indicator_outliers(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def _faulty_series(source: MacroSource) -> DataFrame:
     """The series of economies that are not known, and those with `conflicts` in tracked years."""
-    series = conflicting_labels(source.records, ["series", "economy"], "time_label", "obs_value", TIME_LABELS)
+    series = conflicting_labels(source.records, _SOURCE_SERIES, "time_label", "obs_value", TIME_LABELS)
     listed = series.join(source.countries, F.col("economy") == F.col("country_code"), "left")
     is_unknown = F.isnull("country_code") & ~F.col("economy").isin(list(BENCHMARK_COLUMNS))
     judged = listed.select(*series.columns, is_unknown.alias("is_unknown"))

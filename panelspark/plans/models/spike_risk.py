@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.periods import month_index, month_start
 from panelspark.operators.calibration import LogisticCurve, area_under_roc, fit_logistic_curve
 from panelspark.operators.regression import LinearModel, Moments, grouped_moments
+from panelspark.operators.skew import Groups
 from panelspark.plans.models.price_history import LAST_PRICE_HOLDS, PRICE_FEATURES, PRICE_LEVEL, price_histories
 from panelspark.plans.prices.quotes import MARKET_SERIES
 from panelspark.plans.prices.series import is_plausible, latest_month
@@ -64,7 +65,8 @@ def spike_features(quotes: DataFrame, events: DataFrame, through: int) -> DataFr
             for name, ages in _UNREST_FEATURES.items()
         ]
     )
-    joined = price_histories(quotes, through).join(unrest, ["country_code", "month"], "left")
+    nations = Groups.measure(quotes.withColumn("month", month_index("quoted_on")), ["country_code", "month"])
+    joined = nations.join(price_histories(quotes, through), unrest, "left")
     return joined.fillna(0.0, list(_UNREST_FEATURES)).drop("country_code", "last_price")
 
 

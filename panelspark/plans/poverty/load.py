@@ -2,14 +2,21 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.operators.versions import MergeRule
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.landing import Landing
 from panelspark.sources.literals import small_table
-from panelspark.sources.responses import OUTCOMES, parse_responses, read_records, records_of, with_outcome
+from panelspark.sources.responses import (
+    OUTCOMES,
+    parse_responses,
+    read_records,
+    record_fields,
+    records_of,
+    with_outcome,
+)
 
 POVERTY_RECORDS = "poverty_records"
 POVERTY_RECORDS_SCHEMA = """
@@ -98,5 +105,12 @@ def _of_run(responses: DataFrame, run_date: date) -> DataFrame:
 
 def _answers(responses: DataFrame) -> DataFrame:
     """One row per answer that has `records`; their array is never larger than the body it came from."""
-    per_answer = read_records(responses).groupBy("response_id", "run_date", *REQUEST)
-    return per_answer.agg(F.collect_list(F.struct(*STAGED_COLUMNS)).alias("records"))
+
+    def staged(record: Column) -> Column:
+        fields = record_fields(record)
+        return F.struct(*[fields[name].alias(name) for name in STAGED_COLUMNS])
+
+    records = F.transform(F.array_compact("document.data"), staged)
+    # Coming from a generator, the array is built once; a plain column would be built again for the filter.
+    answers = parse_responses(responses).withColumn("records", F.explode_outer(F.array(records)))
+    return answers.where("array_size(records) > 0").select(*REQUEST, "run_date", "response_id", "records")

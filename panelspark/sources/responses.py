@@ -65,9 +65,13 @@ def explode_records(parsed: DataFrame) -> DataFrame:
 
 def records_of(parsed: DataFrame) -> DataFrame:
     """One row per record: its fields under the warehouse's names, beside the columns of its response."""
-    record = F.col("record")
+    return explode_records(parsed).withColumns(record_fields(F.col("record"))).drop("record")
+
+
+def record_fields(record: Column) -> dict[str, Column]:
+    """The fields of a parsed record under the warehouse's names; one that is absent or unreadable is null."""
     level = record["admin_level"]
-    fields = {
+    return {
         "country_code": _as_text(record["location_code"]),
         "mpi_score": to_number(record["mpi"]),
         "poverty_headcount_pct": to_number(record["headcount_ratio"]),
@@ -76,7 +80,6 @@ def records_of(parsed: DataFrame) -> DataFrame:
         "admin_level": F.when(json_type(level) == "number", level.try_cast("double")),
         "district_code": record["admin1_code"],
     }
-    return explode_records(parsed).withColumns(fields).drop("record")
 
 
 def read_records(responses: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 import os
+from pathlib import Path
 
 import pytest
 
@@ -73,7 +74,8 @@ def test_a_later_download_of_a_file_gets_the_higher_id(spark, tmp_path):
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["list"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
-    assert listed.keys() == JOBS.keys()
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert listed.keys() == JOBS.keys() == {name for name in JOBS if f"| `{name}` |" in readme}
 
 
 @pytest.mark.parametrize("option", ["no_such_option=1", "strict=maybe"])
