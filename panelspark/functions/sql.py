@@ -31,3 +31,11 @@ def array_of(values: Iterable[str | int | float]) -> Column:
 def is_in(column: str, values: Iterable[str | int | float]) -> Column:
     """Whether the column holds one of the values, of which there is at least one."""
     return F.expr(f"{quoted(column)} IN ({', '.join(map(literal, values))})")
+
+
+def evaluated_once(costly: Column) -> Column:
+    """The same value as a new column, for one that is filtered on next.
+
+    Spark copies a plain column's expression into the filter, once for each use. It never does that to a generator.
+    """
+    return F.explode_outer(F.array(costly))

@@ -6,11 +6,13 @@ value such as "<2.5" is never replaced by a number from further down, which may
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from panelspark.domain import FOOD_ITEMS, PANEL_KEY
 from panelspark.functions.names import column_name, distinct_column_names
 from panelspark.functions.numbers import to_number
 from panelspark.functions.periods import end_year
+from panelspark.functions.sql import evaluated_once, literal, quoted
 from panelspark.operators.reshape import pivot_first
 from panelspark.operators.skew import collect_bounded
 from panelspark.plans.food.archives import latest_usable
@@ -57,8 +59,9 @@ def food_all_items_panel(spark: SparkSession, landing_dir: str, warehouse_dir: s
     names = distinct_column_names([row.item for row in items], reserved=PANEL_KEY)
     # A map per row, instead of an aggregate per item, costs the same however many items there are.
     by_item = cells.groupBy(PANEL_KEY).agg(F.expr("map_from_entries(collect_list(struct(item, value_text))) AS texts"))
-    columns = [F.col("texts")[item].alias(name, metadata={"comment": item}) for item, name in names.items()]
-    warehouse.publish("food_all_items", by_item.select(*PANEL_KEY, *columns))
+    wide = by_item.selectExpr(*PANEL_KEY, *[f"texts[{literal(item)}] AS {quoted(names[item])}" for item in names])
+    described = [StructField(name, StringType(), metadata={"comment": item}) for item, name in names.items()]
+    warehouse.publish("food_all_items", wide.to(StructType([*cells.select(PANEL_KEY).schema, *described])))
     return cells
 
 
@@ -70,7 +73,7 @@ def build_food_panel(lines: DataFrame, countries: DataFrame) -> DataFrame:
 
 def usable_lines(lines: DataFrame) -> DataFrame:
     """The lines that have an area, an item, a value and a `year`; a range of years counts for its last."""
-    dated = lines.withColumn("year", end_year(F.col("year_label")))
+    dated = lines.withColumn("year", evaluated_once(end_year(F.col("year_label"))))
     return dated.where("area IS NOT NULL AND item IS NOT NULL AND value_text IS NOT NULL AND year IS NOT NULL")
 
 

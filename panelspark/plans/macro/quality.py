@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from panelspark.domain import BENCHMARK_COLUMNS, FIRST_YEAR, LAST_YEAR, TIME_LABELS
 from panelspark.functions.numbers import sorted_median
 from panelspark.functions.periods import label_year
+from panelspark.functions.sql import evaluated_once
 from panelspark.operators.reshape import conflicting_labels
 from panelspark.operators.skew import Groups
 from panelspark.plans.macro.source import CELL, SERIES, MacroSource, by_year
@@ -61,7 +62,7 @@ def rejected_records(source: MacroSource) -> DataFrame:
         F.array_contains("conflicts", F.col("time_label")),
     ]
     reason = F.coalesce(*[F.when(fault, name) for fault, name in zip(faults, REJECTION_REASONS, strict=True)])
-    return flagged.select(*source.records.columns, reason.alias("reason")).where("reason IS NOT NULL")
+    return flagged.select(*source.records.columns, evaluated_once(reason).alias("reason")).where("reason IS NOT NULL")
 
 
 def indicator_outliers(spark: SparkSession, landing_dir: str) -> DataFrame:

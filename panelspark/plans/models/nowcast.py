@@ -1,4 +1,4 @@
-"""Child stunting for recent years, for which surveys are still out, from indicators that come every year.
+"""Child stunting for recent years, before it has been measured, from indicators that come every year.
 
 The model is a regression on the country's profile, plus the country's own usual distance from that line.
 """

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
+from panelspark.functions.sql import evaluated_once
 from panelspark.operators.versions import MergeRule
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.landing import Landing
@@ -111,6 +112,5 @@ def _answers(responses: DataFrame) -> DataFrame:
         return F.struct(*[fields[name].alias(name) for name in STAGED_COLUMNS])
 
     records = F.transform(F.array_compact("document.data"), staged)
-    # Coming from a generator, the array is built once; a plain column would be built again for the filter.
-    answers = parse_responses(responses).withColumn("records", F.explode_outer(F.array(records)))
+    answers = parse_responses(responses).withColumn("records", evaluated_once(records))
     return answers.where("array_size(records) > 0").select(*REQUEST, "run_date", "response_id", "records")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelspark.functions.sql import evaluated_once
 from panelspark.plans.poverty.load import METRICS, REQUEST
 from panelspark.sinks.scratch import materialize
 from panelspark.sinks.warehouse import Warehouse
@@ -77,7 +78,7 @@ def poverty_index_consistency(spark: SparkSession, landing_dir: str) -> DataFram
         .when(F.abs(score - expected) > _INDEX_TOLERANCE, "mismatch")
     )
     records = read_records(Landing(spark, landing_dir).read_packed("poverty_responses"))
-    judged = records.select(
-        "response_id", "record_index", "country_code", score, expected.alias("expected_score"), reason.alias("reason")
+    failing = records.withColumn("reason", evaluated_once(reason)).where("reason IS NOT NULL")
+    return failing.select(
+        "response_id", "record_index", "country_code", score, expected.alias("expected_score"), "reason"
     )
-    return judged.where("reason IS NOT NULL")
