@@ -67,6 +67,14 @@ class Groups:
         ordinary, hot = (rows.join(self.hot, self.keys, how) for how in ("left_anti", "left_semi"))
         return whole(ordinary).unionByName(split(hot))
 
+    def aggregate(self, rows: DataFrame, in_stages: Step) -> DataFrame:
+        """Run an aggregation that takes several stages per group, such as one over distinct values.
+
+        Ordinary groups are brought together first, which saves every shuffle after that one. Hot groups go
+        through all of them, and so are reduced in many tasks.
+        """
+        return self.route(rows, lambda ordinary: in_stages(ordinary.repartition(*self.keys)), in_stages)
+
     def join(self, rows: DataFrame, per_group: DataFrame, how: str = "inner") -> DataFrame:
         """Join the rows to a table with at most one small row per group.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.names import column_name_of, is_valid_name
 from panelspark.functions.numbers import to_number
 from panelspark.functions.periods import end_year
+from panelspark.operators.skew import Groups
 from panelspark.operators.spelling import within_one_edit
 from panelspark.plans.food.panel import usable_lines
 from panelspark.sinks.warehouse import Warehouse
@@ -46,19 +47,8 @@ def food_value_cast_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def food_first_value_conflicts(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Cells whose first value hides different ones; `is_masked` if it is no number but a later one is."""
-    cell = ["area", "item", "year"]
-    lines = usable_lines(Landing(spark, landing_dir).read("food_rows"))
-    texts = lines.groupBy(*cell, "value_text").agg(F.count("*").alias("lines"), F.min("line_no").alias("line_no"))
-    cells = (
-        texts.withColumn("number", to_number(F.col("value_text")))
-        .groupBy(cell)
-        .agg(
-            F.sum("lines").alias("line_count"),
-            F.count("*").alias("distinct_texts"),
-            F.min_by("value_text", "line_no").alias("first_text"),
-            F.expr("min_by(number, line_no) FILTER (WHERE number IS NOT NULL)").alias("first_number"),
-        )
-    )
+    lines = Landing(spark, landing_dir).read("food_rows").dropna(subset=["area", "item"])
+    cells = Groups.measure(lines, ["area", "item"]).aggregate(usable_lines(lines), _texts_per_cell)
     is_masked = to_number(F.col("first_text")).isNull() & F.isnotnull("first_number")
     return cells.where("distinct_texts > 1").withColumn("is_masked", is_masked)
 
@@ -97,3 +87,15 @@ def food_item_column_names(spark: SparkSession, landing_dir: str) -> DataFrame:
             "is_valid": is_valid_name(F.col("column_name")),
         }
     )
+
+
+def _texts_per_cell(lines: DataFrame) -> DataFrame:
+    cell = ["area", "item", "year"]
+    texts = lines.groupBy(*cell, "value_text").agg(F.count("*").alias("lines"), F.min("line_no").alias("line_no"))
+    per_cell = texts.withColumn("number", to_number(F.col("value_text"))).groupBy(cell)
+    return per_cell.agg(
+        F.sum("lines").alias("line_count"),
+        F.count("*").alias("distinct_texts"),
+        F.min_by("value_text", "line_no").alias("first_text"),
+        F.expr("min_by(number, line_no) FILTER (WHERE number IS NOT NULL)").alias("first_number"),
+    )

@@ -26,13 +26,14 @@ _MIN_OBSERVATIONS_FOR_JUMP = 8
 def macro_duplicate_cells(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Cells that were delivered more than once: a `conflict` if their values differ, else a harmless `repeat`."""
     records = Landing(spark, landing_dir).read("macro_records")
-    cells = records.groupBy(CELL).agg(
+    figures = [
         F.count("*").alias("records"),
         F.count_if(F.isnull("obs_value")).alias("null_records"),
         F.count_distinct("obs_value").alias("distinct_values"),
         F.min("obs_value").alias("min_value"),
         F.max("obs_value").alias("max_value"),
-    )
+    ]
+    cells = Groups.measure(records, _SOURCE_SERIES).aggregate(records, lambda part: part.groupBy(CELL).agg(*figures))
     return cells.where("records > 1").withColumn("kind", F.expr("IF(distinct_values > 1, 'conflict', 'repeat')"))
 
 

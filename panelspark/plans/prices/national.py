@@ -58,10 +58,7 @@ def approx_price_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
     def bands(part: DataFrame) -> DataFrame:
         return part.distinct().groupBy(group).agg(F.count("*").alias("quotes"), *quantile_bands("price"))
 
-    # Brought together first, a group needs one shuffle and one sketch. A hot one is sketched in every task.
-    return Groups.measure(quotes, group).route(
-        quotes.select("quote_id", *group, "price"), lambda ordinary: bands(ordinary.repartition(*group)), bands
-    )
+    return Groups.measure(quotes, group).aggregate(quotes.select("quote_id", *group, "price"), bands)
 
 
 def approx_market_coverage(spark: SparkSession, landing_dir: str) -> DataFrame:
