@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from panelspark.sources.literals import small_table
@@ -75,6 +75,16 @@ class Groups:
         """
         return self.route(rows, lambda ordinary: in_stages(ordinary.repartition(*self.keys)), in_stages)
 
+    def annotate(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+        """Give each row these aggregates of its group. The rows of hot groups stay where they are."""
+        whole_group = Window.partitionBy(*self.keys)
+        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        return self.route(
+            rows,
+            lambda ordinary: ordinary.withColumns({name: each.over(whole_group) for name, each in aggregates.items()}),
+            lambda hot: hot.join(F.broadcast(hot.groupBy(*self.keys).agg(*named)), self.keys),
+        )
+
     def join(self, rows: DataFrame, per_group: DataFrame, how: str = "inner") -> DataFrame:
         """Join the rows to a table with at most one small row per group.
 

@@ -1,7 +1,9 @@
-"""Starting a Spark session, and running several actions on it at the same time."""
+"""Starting a Spark session, changing its settings for a while, and running several actions on it at once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -27,13 +29,29 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings for the length of the block, and put back what was there before."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions side by side and return their results.
 
     A failure is raised only after all of them have ended, so it never cuts another one short.
     """
     with ThreadPoolExecutor(max(1, len(actions))) as pool:
-        running = [pool.submit(_in_this_job_group(spark, action)) for action in actions]
+        running = [pool.submit(copy_context().run, _in_this_job_group(spark, action)) for action in actions]
     return [action.result() for action in running]
 
 

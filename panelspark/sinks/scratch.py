@@ -2,9 +2,21 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelspark.filesystem import locate
+from panelspark.session import overridden
+
+# The folders that `materialize` has made inside the innermost open `scratch_scope`.
+_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
+
+# Without this, a finished query's shuffle files stay until the JVM happens to collect its garbage.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may leave that unset."""
@@ -27,6 +39,30 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     They are written as Parquet, so later steps read only the columns they need and joins know the true size.
     """
+    return _store(rows, _scope.get())
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the disk that the block uses: shuffle files after each query, materialized rows when it ends.
+
+    It yields a `materialize` for the rows that are to outlive the block.
+    """
+    outer, made = _scope.get(), []
+    entered = _scope.set(made)
+    try:
+        with overridden(spark, _RELEASE_SHUFFLES):
+            yield lambda rows: _store(rows, outer)
+    finally:
+        _scope.reset(entered)
+        for path in made:
+            files, folder = locate(spark, path)
+            files.delete(folder, True)
+
+
+def _store(rows: DataFrame, scope: list[str] | None) -> DataFrame:
     path = new_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
+    if scope is not None:
+        scope.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -4,7 +4,6 @@ import io
 import math
 import uuid
 import zipfile
-from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -35,22 +34,6 @@ _ARROW_TYPES = {
 }
 
 
-@contextmanager
-def overridden(spark, settings: dict[str, str]):
-    """Apply the settings for the length of the block, and put back what was there before."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def instant(days: float) -> datetime:
     return datetime(2025, 1, 1, tzinfo=UTC) + timedelta(days=days)
 
