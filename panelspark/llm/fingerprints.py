@@ -32,10 +32,11 @@ def fingerprint_texts(texts: DataFrame, keys: Sequence[str], samples: int = SAMP
 
     Words are counted inside their row and reduced in the task that reads them, so one row per text is shuffled.
     """
-    words = texts.select(F.struct(*keys).alias("key"), F.sort_array(lower_words()).alias("words"))
+    split = texts.select(F.struct(*keys).alias("key"), F.sort_array(lower_words()).alias("words"))
+    words = split.withColumn("words", F.expr("if(size(words) = 0, array(''), words)"))
     is_edge = "place -> NOT get(words, place - 1) <=> get(words, place)"
     edges = words.withColumn("edges", F.expr(f"filter(sequence(0, size(words)), {is_edge})"))
-    runs = edges.selectExpr("*", "posexplode_outer(slice(edges, 2, size(edges))) AS (run, run_end)")
+    runs = edges.selectExpr("*", "posexplode(slice(edges, 2, size(edges))) AS (run, run_end)")
     terms = runs.selectExpr("key", "xxhash64(words[run_end - 1]) AS term", "1 + ln(run_end - edges[run]) AS weight")
 
     salts, names = random.Random(seed), [f"sample_{index}" for index in range(samples)]
