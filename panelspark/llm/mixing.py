@@ -36,7 +36,7 @@ def mixing_rates(
     Rates lie between 0 and `max_rate`. Without `total_tokens`, the mix is as large as that allows, up to the size
     of the corpus. Targets that cannot be met are approached in the sense of least squares. A domain without a
     weight has the target 0. One that the model or the corpus lacks is left out of the weights, and if that leaves
-    none, all rates are equal. A null or empty text has no tokens and gets the mean rate. Rows with null or
+    none, all rates are equal. A null or empty text has no tokens and is rated by the priors. Rows with null or
     repeated ids are drawn independently. Further columns are ignored.
     """
     return _rates(keyed(docs.select("doc_id", "text")), model, weights, total_tokens, max_rate, seed).drop("row")

@@ -13,7 +13,7 @@ def shingles(text: str | None, width: int) -> set[tuple[str, ...]]:
     return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
 
 
-def near_duplicate_groups(texts: dict[int, str | None], width: int, threshold: Fraction = Fraction(4, 5)) -> list[tuple]:
+def near_duplicate_groups(texts: dict, width: int, threshold: Fraction = Fraction(4, 5)) -> list[tuple]:
     sets = {doc_id: shingles(text, width) for doc_id, text in texts.items()}
     neighbours = defaultdict(list)
     for one, other in combinations([doc_id for doc_id in sets if sets[doc_id]], 2):
