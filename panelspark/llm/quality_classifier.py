@@ -17,7 +17,8 @@ from panelspark.llm.words import CHARACTER_KINDS, Lines, count_lines
 
 THRESHOLD = 0.7
 
-_SHARES_OF_WORDS = ("new_words", "echo_words", "repeat_words")
+_SHARES_OF_WORDS = ("known_words", "echo_words", "repeat_words")
+_PLAIN_WORDS, _PLAIN_CHARS = 4, 20
 _FEATURES = len(CHARACTER_KINDS) + len(_SHARES_OF_WORDS) + 5
 
 
@@ -80,25 +81,28 @@ def _features_per_text(texts: pa.Array) -> pa.Array:
 
 
 def _line_features(lines: Lines) -> np.ndarray:
-    """Measures of shape that need no vocabulary. Roots make a few odd characters count."""
-    counts = lines.counts
-    chars, words = np.maximum(counts["chars"], 1), np.maximum(counts["words"], 1)
+    """Measures of shape that need no vocabulary.
+
+    Shares are taken as if the line had a few more plain words, so that a very short one says little by itself.
+    """
+    counts = {**lines.counts, "known_words": lines.counts["words"] - lines.counts["new_words"]}
+    chars, words = counts["chars"] + _PLAIN_CHARS, counts["words"] + _PLAIN_WORDS
     ends_sentence = pc.match_substring_regex(lines.text, r"[.!?][\"')]?\s*$").to_numpy(zero_copy_only=False)
     return np.column_stack(
         [
-            *[np.sqrt(counts[kind] / chars) for kind in CHARACTER_KINDS],
-            *[counts[name] / words for name in _SHARES_OF_WORDS],
+            *[np.log1p(_PLAIN_CHARS * counts[kind] / chars) for kind in CHARACTER_KINDS],
+            *[np.log1p(_PLAIN_WORDS * counts[name] / words) for name in _SHARES_OF_WORDS],
             counts["dup_lines"],
             counts["words"] == 0,
             ends_sentence,
-            1 / np.sqrt(words),
-            np.log1p(counts["word_chars"] / words),
+            _PLAIN_WORDS / words,
+            np.log((counts["word_chars"] + _PLAIN_CHARS) / words),
         ]
     )
 
 
 def _with_neighbours(features: np.ndarray, chain: np.ndarray) -> np.ndarray:
-    """Each line's features, the line's before and the line's after. At either end, a line is its own neighbour."""
-    line = np.arange(len(chain))
-    before, after = line - (np.diff(chain, prepend=-1) == 0), line + (np.diff(chain, append=-1) == 0)
-    return np.hstack([features, features[before], features[after]])
+    """Each line's features, how those of the lines before and after differ, and whether there are no such lines."""
+    line, is_first, is_last = np.arange(len(chain)), np.diff(chain, prepend=-1) != 0, np.diff(chain, append=-1) != 0
+    before, after = features[line - ~is_first], features[line + ~is_last]
+    return np.column_stack([features, before - features, after - features, is_first, is_last])

@@ -10,7 +10,6 @@ from panelspark.llm.batches import bytes_of
 
 # The kinds of ASCII characters that are counted per line.
 CHARACTER_KINDS = {
-    "lower": "abcdefghijklmnopqrstuvwxyz",
     "upper": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "digit": "0123456789",
     "symbol": "#*$%&|<>",
