@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from panelspark.jobs import JOBS
 from panelspark.session import build_session
+from panelspark.sinks.scratch import scratch_scope
 from panelspark.sources.defaults import land_defaults
 from panelspark.sources.downloads import land_food_csv, land_food_zips, land_macro_json, land_poverty_json
 from panelspark.sources.landing import Landing
@@ -46,11 +47,13 @@ def _run(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
         signature.bind(None, options.landing, **parameters)
     except TypeError as error:
         parser.error(f"{options.job} {error}")
-    result = job(build_session(options.master), options.landing, **parameters)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=40)
+    spark = build_session(options.master)
+    with scratch_scope(spark):
+        result = job(spark, options.landing, **parameters)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(truncate=40)
 
 
 def _parameter(text: str) -> tuple[str, object]:

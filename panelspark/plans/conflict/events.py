@@ -13,7 +13,7 @@ from panelspark.sources.landing import Landing
 def conflict_monthly_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge new versions into the table `conflict_current`, and replace its summary `conflict_monthly`.
 
-    The summary is rebuilt from the current events, since a correction can move one to another month.
+    Whenever the current events change, the summary is rebuilt, since a correction can move one to another month.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     current = warehouse.table("conflict_current", MergeRule(["event_id"], ["updated_at"], each("min", "first_issued")))
@@ -22,6 +22,9 @@ def conflict_monthly_load(spark: SparkSession, landing_dir: str, warehouse_dir:
         current.merge(batch, progress={"days": done})
     if not current.exists():
         current.merge(versions)
+    monthly, inputs = warehouse.table("conflict_monthly"), {"conflict_current": current.folders()[-1]}
+    if monthly.progress().get("inputs") == inputs:
+        return monthly.read()
 
     month, kind = F.trunc("event_date", "month"), F.coalesce("event_type", F.lit("unknown"))
     groups = current.read().groupBy("country_code", month.alias("month_start"), kind.alias("event_type"))
@@ -30,7 +33,7 @@ def conflict_monthly_load(spark: SparkSession, landing_dir: str, warehouse_dir:
         F.count_if(F.isnull("fatalities")).alias("unknown_tolls"),
         F.count_if(F.col("first_issued") < F.col("updated_at")).alias("corrected_events"),
     )
-    return warehouse.publish("conflict_monthly", summary)
+    return warehouse.publish("conflict_monthly", summary, inputs)
 
 
 def current_events(versions: DataFrame, *details: str) -> DataFrame:

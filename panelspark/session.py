@@ -1,5 +1,6 @@
 """Starting a Spark session, changing its settings for a while, and running several actions on it at once."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -20,6 +21,10 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# For each setting that is overridden: the values of the open blocks, newest first, and then the session's own.
+_layers: dict[tuple[SparkSession, str], list[str | None]] = {}
+_overriding = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
@@ -31,18 +36,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings for the length of the block, and put back what was there before."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
+    """Apply the settings for the length of the block. Blocks of several threads may end in any order."""
+    with _overriding:
         for name, value in settings.items():
+            _layers.setdefault((spark, name), [spark.conf.get(name, None)]).insert(0, value)
             spark.conf.set(name, value)
+    try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _overriding:
+            for name, value in settings.items():
+                layers = _layers[spark, name]
+                layers.remove(value)
+                if len(layers) == 1:
+                    del _layers[spark, name]
+                if layers[0] is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, layers[0])
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

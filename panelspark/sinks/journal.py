@@ -5,6 +5,7 @@ import uuid
 from contextlib import closing
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from panelspark.filesystem import locate
@@ -19,15 +20,25 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._files, self._folder = locate(spark, path)
+        self._seen = (0, b"{}")
 
     def latest(self) -> tuple[int, dict[str, Any]]:
-        """The newest entry with its number; an empty journal gives 0 and an empty entry."""
-        entries = self._files.globStatus(self._folder.suffix("/*.json"))
-        if not entries:
-            return 0, {}
-        path = entries[len(entries) - 1].getPath()
-        with closing(self._files.open(path)) as stream:
-            return int(path.getName().removesuffix(".json")), json.loads(stream.readAllBytes())
+        """The newest entry with its number; an empty journal gives 0 and an empty entry.
+
+        The numbers have no gaps, so it is found in doubling steps from the one seen last. The folder is never
+        listed, and no entry is read twice.
+        """
+        (seen, content), step = self._seen, 1
+        number = seen
+        while self._files.exists(self._entry(number + step)):
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            number += step * self._files.exists(self._entry(number + step))
+        if number > seen:
+            with closing(self._files.open(self._entry(number))) as stream:
+                content = stream.readAllBytes()
+            self._seen = (number, content)
+        return number, json.loads(content)
 
     def add(self, entry: dict[str, Any]) -> None:
         """Publish the entry as the next one."""
@@ -35,9 +46,13 @@ class Journal:
 
     def publish(self, number: int, entry: dict[str, Any]) -> None:
         """Write the entry under a draft name, then give it its number in a single rename."""
-        draft = self._folder.suffix(f"/{uuid.uuid4().hex}.draft")
+        draft, content = self._folder.suffix(f"/{uuid.uuid4().hex}.draft"), json.dumps(entry).encode()
         with closing(self._files.create(draft, False)) as stream:
-            stream.write(json.dumps(entry).encode())
-        final = self._folder.suffix(f"/{number:012d}.json")
+            stream.write(content)
+        final = self._entry(number)
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise ConcurrentWriteError(f"{final.toString()} was published by another writer")
+        self._seen = (number, content)
+
+    def _entry(self, number: int) -> JavaObject:
+        return self._folder.suffix(f"/{number:012d}.json")

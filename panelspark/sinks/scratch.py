@@ -34,12 +34,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute the rows now and cut their lineage, so that every later use sees the same rows.
 
     They are written as Parquet, so later steps read only the columns they need and joins know the true size.
+    With a `reader`, those steps run in that session.
     """
-    return _store(rows, _scope.get())
+    return _store(rows, reader or rows.sparkSession, _scope.get())
 
 
 @contextmanager
@@ -52,7 +53,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
     entered = _scope.set(made)
     try:
         with overridden(spark, _RELEASE_SHUFFLES):
-            yield lambda rows: _store(rows, outer)
+            yield lambda rows: _store(rows, spark, outer)
     finally:
         _scope.reset(entered)
         for path in made:
@@ -60,9 +61,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
             files.delete(folder, True)
 
 
-def _store(rows: DataFrame, scope: list[str] | None) -> DataFrame:
-    path = new_folder(rows.sparkSession, "rows")
+def _store(rows: DataFrame, reader: SparkSession, scope: list[str] | None) -> DataFrame:
+    path = new_folder(reader, "rows")
     rows.write.parquet(path, compression="zstd")
     if scope is not None:
         scope.append(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return reader.read.schema(rows.schema).parquet(path)

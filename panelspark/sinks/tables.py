@@ -7,7 +7,7 @@ the writing job has come, so a restart neither loses nor repeats a batch. Nothin
 
 import logging
 import uuid
-from collections.abc import Sequence
+from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -39,14 +39,18 @@ class Table:
     """A table that is replaced in full, appended to, or merged into.
 
     A merge writes only the batch, so its cost does not grow with the table. The table's `rule` is stored with
-    it, and combines each key's rows when they are read.
+    it, and combines each key's rows when they are read. With `partition_by`, every write is divided by that
+    column, so a filter on it reads only the folders that it names.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rule: MergeRule | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, rule: MergeRule | None = None, partition_by: str | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self._commits = Journal(spark, f"{path}/commits")
         self._rule = rule
+        self._partition_by = partition_by
 
     @property
     def rule(self) -> MergeRule | None:
@@ -54,6 +58,11 @@ class Table:
         stored = None if self._rule else self._commits.latest()[1].get("rule")
         return MergeRule(**stored) if stored else self._rule
 
+    @property
+    def partition_by(self) -> str | None:
+        """The column by which the folders are divided: as given, or else as the table's writer has stored it."""
+        return self._partition_by or self._commits.latest()[1].get("partition_by")
+
     def exists(self) -> bool:
         """Whether any write has taken effect."""
         return bool(self._commits.latest()[1])
@@ -66,6 +75,10 @@ class Table:
         """Whether that batch, of those numbered in rising order that feed the table, has been stored."""
         return self.progress().get("batch_id", batch_id - 1) >= batch_id
 
+    def stored_rows(self) -> int:
+        """How many rows the folders in force hold, before any are merged."""
+        return sum(part.rows for part in _parts(self._commits.latest()[1]))
+
     def folders(self) -> list[str]:
         """The Parquet folders in force, oldest first."""
         return [self._folder(part.name) for part in _parts(self._commits.latest()[1])]
@@ -86,29 +99,24 @@ class Table:
         schema, parts = self._in_force()
         return self._scan(schema, parts[-1:])
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The merged rows, live or not, that match a row of `wanted`, whose columns are some or all of the keys."""
-        return self.rule.combine(self._scan(*self._in_force()).join(wanted, wanted.columns, "left_semi"))
-
     def create(self, schema: str) -> None:
         """Make the table an empty one with these columns, unless it exists."""
         if not self.exists():
             self._commit(1, StructType.fromDDL(schema), [], {})
 
-    def replace(
-        self,
-        rows: DataFrame,
-        *,
-        keep_if_empty: bool = False,
-        partition_by: Sequence[str] = (),
-        progress: dict[str, Any] | None = None,
-    ) -> int:
+    def record(self, **progress: Any) -> None:
+        """Add to the progress, and leave the rows as they are."""
+        number, current = self._commits.latest()
+        if (added := {**current["progress"], **progress}) != current["progress"]:
+            self._commits.publish(number + 1, {**current, "progress": added})
+
+    def replace(self, rows: DataFrame, *, keep_if_empty: bool = False, progress: dict[str, Any] | None = None) -> int:
         """Make the rows the table's whole content and return their number.
 
         With `keep_if_empty`, an existing table stays as it is if there are no rows.
         """
         number, current = self._commits.latest()
-        part = self._write(rows, partition_by)
+        part = self._write(rows)
         if keep_if_empty and current and not part.rows:
             log.warning("%s: no rows to write, so the earlier content is kept", self.path)
         else:
@@ -147,9 +155,11 @@ class Table:
         return f"{self.path}/data/{name}"
 
     def _scan(self, schema: StructType, parts: list[Part]) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*[self._folder(part.name) for part in parts])
-        # Spark puts the columns by which a folder is divided last.
-        return rows if rows.columns == schema.names else rows.select(schema.names)
+        reader, folders = self.spark.read.schema(schema), [self._folder(part.name) for part in parts]
+        if not (folders and self.partition_by):
+            return reader.parquet(*folders)
+        # Spark finds partitions under one folder at a time, and puts their column last.
+        return reduce(DataFrame.union, [reader.parquet(folder).select(schema.names) for folder in folders])
 
     def _combined(self, schema: StructType, parts: list[Part]) -> DataFrame:
         if len(parts) < 2 or not (rule := self.rule):
@@ -159,16 +169,17 @@ class Table:
             return rule.combine(self._scan(schema, parts)).select(schema.names)
         return rule.patch(self._scan(schema, [oldest]), self._scan(schema, later))
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Part:
-        name, written = uuid.uuid4().hex, Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(self._folder(name), partitionBy=list(partition_by) or None)
+    def _write(self, rows: DataFrame) -> Part:
+        name, written, partition_by = uuid.uuid4().hex, Observation(), self.partition_by
+        arranged = rows.hint("rebalance", partition_by) if partition_by else rows
+        counted = arranged.observe(written, F.count("*").alias("rows"))
+        counted.write.parquet(self._folder(name), partitionBy=partition_by)
         return Part(name, written.get["rows"])
 
     def _commit(self, number: int, schema: StructType, parts: list[Part], progress: dict[str, Any]) -> None:
         entry = {"parts": [part._asdict() for part in parts], "progress": progress, "schema": schema.jsonValue()}
         rule = self.rule
-        self._commits.publish(number, {**entry, "rule": vars(rule)} if rule else entry)
+        self._commits.publish(number, {**entry, "rule": rule and vars(rule), "partition_by": self.partition_by})
 
     def _compact(self, schema: StructType, parts: list[Part]) -> list[Part]:
         """Keep the parts few. An old part is only rewritten once the later ones have grown to its size."""

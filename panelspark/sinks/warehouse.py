@@ -1,12 +1,14 @@
 """The warehouse: a folder of tables, with the reports of the jobs that wrote them."""
 
 import logging
+import uuid
 from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from panelspark.filesystem import locate
 from panelspark.operators.versions import MergeRule
 from panelspark.sinks.journal import Journal
 from panelspark.sinks.scratch import new_folder
@@ -26,22 +28,37 @@ class Warehouse:
         """Where the table, report or stream checkpoint of that name lives."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str, rule: MergeRule | None = None) -> Table:
-        """The table of that name, which need not exist yet. Only a job that merges into it has to give its `rule`."""
-        return Table(self.spark, self.path(name), rule)
+    def table(self, name: str, rule: MergeRule | None = None, partition_by: str | None = None) -> Table:
+        """The table of that name, which need not exist yet. Only its writer has to give the other arguments."""
+        return Table(self.spark, self.path(name), rule, partition_by)
 
-    def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **figures: Column) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, inputs: dict[str, str] | None = None, **figures: Column) -> DataFrame:
         """Replace the table by the rows, and return them as stored.
 
         Their number and the further aggregates in `figures` are reported; they are taken during the write.
+        The fingerprints of the `inputs` are stored with the rows, to tell later whether those are out of date.
         """
         table, observed = self.table(name), Observation()
         if figures:
             rows = rows.observe(observed, *[figure.alias(label) for label, figure in figures.items()])
-        written = table.replace(rows, partition_by=partition_by)
+        written = table.replace(rows, progress=inputs and {"inputs": inputs})
         self.report(name, rows_written=written, **(observed.get if figures else {}))
         return table.read()
 
+    def export(self, name: str, rows: DataFrame, partition_by: str) -> DataFrame:
+        """Make the folder of that name plain Parquet with just these rows, for tools that know nothing of tables.
+
+        The rows are written under `exports/<name>` and then trade places with the earlier export, which stays there.
+        """
+        files, current = locate(self.spark, self.path(name))
+        draft = self.path(f"exports/{name}/{uuid.uuid4().hex}")
+        rows.hint("rebalance", partition_by).write.parquet(draft, partitionBy=partition_by)
+        _, written = locate(self.spark, draft)
+        is_free = not files.exists(current) or files.rename(current, written.suffix("-superseded"))
+        if not (is_free and files.rename(written, current)):
+            raise OSError(f"{draft} could not take the place of {self.path(name)}")
+        return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(rows.columns)
+
     def quarantine(self, name: str, rows: DataFrame, reasons: Sequence[str]) -> DataFrame:
         """Publish rejected rows, and report how many have each `reason`."""
         return self.publish(name, rows, **{reason: F.count_if(F.col("reason") == reason) for reason in reasons})

@@ -2,11 +2,13 @@
 
 import math
 from collections.abc import Iterator, Mapping
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.periods import utc_date
+from panelspark.functions.sql import quoted
 
 
 def pending_batches(
@@ -15,9 +17,9 @@ def pending_batches(
     """Yield the rows not yet processed, oldest first, in at most `batches` batches of whole days.
 
     `done` maps each processed day to the number of rows it had, and each batch comes with what `done` is once
-    it is stored. A day that has gained rows since is offered again in full, and a batch spans all days from
-    its first to its last, so the consumer must tolerate rows it has seen. Only one row per calendar day is
-    collected, and a batch is a range filter that reaches the scan.
+    it is stored. A day that has gained rows since is offered again in full, so the consumer must tolerate rows
+    it has seen; no other day is. Only one row per calendar day is collected, and a batch is a filter on ranges
+    of time that reaches the scan.
     """
     arrival = F.col(arrived_at)
     per_day = rows.groupBy(utc_date(arrival).alias("day")).agg(
@@ -25,11 +27,15 @@ def pending_batches(
         F.unix_micros(F.min(arrival)).alias("first"),
         F.unix_micros(F.max(arrival)).alias("last"),
     )
-    days = per_day.withColumn("day", F.col("day").cast("string")).collect()
-    pending = sorted((day for day in days if done.get(day.day) != day.rows), key=lambda day: day.first)
+    days = sorted(per_day.withColumn("day", F.col("day").cast("string")).collect(), key=lambda day: day.first)
+    pending = [day for day in days if done.get(day.day) != day.rows]
     size = max(1, math.ceil(len(pending) / batches))
     for start in range(0, len(pending), size):
-        chunk = pending[start : start + size]
-        first, last = F.timestamp_micros(F.lit(chunk[0].first)), F.timestamp_micros(F.lit(chunk[-1].last))
-        done = {**done, **{day.day: day.rows for day in chunk}}
-        yield rows.where(arrival.between(first, last)), done
+        offered = {day.day: day.rows for day in pending[start : start + size]}
+        stretches = [list(run) for is_offered, run in groupby(days, lambda day: day.day in offered) if is_offered]
+        ranges = [
+            f"{quoted(arrived_at)} BETWEEN timestamp_micros({run[0].first}) AND timestamp_micros({run[-1].last})"
+            for run in stretches
+        ]
+        done = {**done, **offered}
+        yield rows.where(" OR ".join(ranges)), done

@@ -1,9 +1,12 @@
 """The landing folder: one Parquet file or folder per raw input, always read with a declared schema."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from panelspark.filesystem import locate
+from panelspark.session import overridden
 
 SCHEMAS = {
     "countries": """
@@ -39,6 +42,11 @@ _DEFAULT_FILES_PER_BATCH = "10000"
 _MAX_BROADCAST_BYTES = 256 << 10
 # Spark reads at least this much in one task, because a Parquet row group is not split.
 _ROW_GROUP_BYTES = 128 << 20
+# A reader's batch never spans two row groups. Parquet first looks at a group's size after 100 rows, and with rows
+# that are whole downloads, that would let both grow without bounds.
+_BOUNDED_ROW_GROUPS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "16"}
+# Spark's default encoding of timestamps has no statistics by which a scan could skip the days it does not need.
+_TIMESTAMPS_WITH_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 class Landing:
@@ -59,7 +67,9 @@ class Landing:
 
     def add(self, name: str, rows: DataFrame) -> None:
         """Append rows to the input; declared columns that they lack are null."""
-        rows.to(StructType.fromDDL(SCHEMAS[name])).write.parquet(self.path(name), mode="append")
+        with overridden(self.spark, _TIMESTAMPS_WITH_STATISTICS):
+            writer = rows.to(StructType.fromDDL(SCHEMAS[name])).write.options(**_BOUNDED_ROW_GROUPS)
+            writer.parquet(self.path(name), mode="append")
 
     def read(self, name: str) -> DataFrame:
         """All rows that have landed."""
@@ -73,13 +83,14 @@ class Landing:
         """
         return self._over_all_cores(name, self.read(name))
 
-    def stream(self, name: str) -> DataFrame:
-        """The rows as a stream that picks up files as they land."""
+    def stream(self, name: str, at_once: bool = False) -> DataFrame:
+        """The rows as a stream that picks up files as they land: some per micro-batch, or all `at_once`."""
         files, path = locate(self.spark, self.path(name))
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern with one choice.
         source = f"{self.root}/{{{name}}}.parquet" if files.getFileStatus(path).isFile() else self.path(name)
-        per_batch = self.spark.conf.get(FILES_PER_BATCH, _DEFAULT_FILES_PER_BATCH)
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch)
+        reader = self.spark.readStream.schema(SCHEMAS[name])
+        if not at_once:
+            reader = reader.option("maxFilesPerTrigger", self.spark.conf.get(FILES_PER_BATCH, _DEFAULT_FILES_PER_BATCH))
         # By default Spark skips files that are a week older than the newest one it has seen.
         return reader.option("maxFileAge", "36500d").parquet(source)
 
@@ -91,8 +102,11 @@ class Landing:
         """Whether the input's files are small enough for a join to broadcast it."""
         return self._stored_bytes(name) <= _MAX_BROADCAST_BYTES
 
-    def fingerprint(self, name: str) -> str:
-        """A text that changes when files of the input are added or replaced."""
+    def fingerprints(self, names: Iterable[str]) -> dict[str, str]:
+        """For each of the inputs, a text that changes when its files are added to or replaced."""
+        return {name: self._fingerprint(name) for name in names}
+
+    def _fingerprint(self, name: str) -> str:
         files, path = locate(self.spark, self.path(name))
         content, changed_at = files.getContentSummary(path), files.getFileStatus(path).getModificationTime()
         return f"{self.path(name)}:{content.getFileCount()}:{content.getLength()}:{changed_at}"

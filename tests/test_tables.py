@@ -6,8 +6,9 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from panelspark.operators.versions import MergeRule, each
+from panelspark.session import overridden
 from panelspark.sinks.journal import ConcurrentWriteError, Journal
-from panelspark.sinks.scratch import materialize, shared_folder
+from panelspark.sinks.scratch import materialize, scratch_scope, shared_folder
 from panelspark.sinks.tables import MissingTableError
 from panelspark.sinks.warehouse import Warehouse
 from tests.support import assert_same_rows
@@ -69,7 +70,14 @@ def test_merges_add_up_however_the_parts_are_compacted(spark, warehouse, monkeyp
         expected = [(key, sum(key < merged for merged in sizes[:done])) for key in range(max(sizes[:done]))]
         assert_same_rows(table.read(), expected)
         assert len(table.folders()) <= 3
-    assert_same_rows(table.lookup(spark.range(1, 3)), [(1, 5), (2, 4)])
+
+
+def test_a_divided_table_is_merged_and_compacted_like_any_other(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("panelspark.sinks.tables.MAX_PARTS", 2)
+    table = warehouse.table("totals", MergeRule(["id"], totals=each("sum", "total")), partition_by="id")
+    for size in (3, 0, 2, 1):
+        table.merge(spark.range(size).withColumn("total", F.lit(1)))
+    assert_same_rows(warehouse.table("totals").read(), [(0, 3), (1, 2), (2, 1)])
 
 
 def test_a_reader_who_does_not_know_the_rule_sees_only_current_live_rows(spark, warehouse):
@@ -93,6 +101,38 @@ def test_of_two_writers_the_second_is_refused(spark, warehouse_dir):
     assert journal.latest() == (1, {"writer": "first"})
 
 
+def test_the_newest_entry_is_found_without_a_listing_and_read_once(spark, warehouse_dir):
+    writer, reader = Journal(spark, warehouse_dir), Journal(spark, warehouse_dir)
+    files = reader._files = Mock(exists=Mock(wraps=writer._files.exists), open=Mock(wraps=writer._files.open))
+    for number in range(1, 101):
+        writer.add({"number": number})
+    assert [reader.latest() for _ in range(5)] == [(100, {"number": 100})] * 5
+    assert (files.open.call_count, files.globStatus.call_count) == (1, 0) and files.exists.call_count < 20
+    writer.add({})
+    assert reader.latest() == (101, {})
+
+
+def test_a_scratch_scope_removes_only_what_it_made_and_did_not_keep(spark):
+    def is_there(rows) -> bool:
+        return all(Path(file.removeprefix("file://")).exists() for file in rows.inputFiles())
+
+    earlier, settings = materialize(spark.range(3)), spark.conf.getAll
+    with scratch_scope(spark) as keep:
+        passing = materialize(earlier)
+        kept = keep(passing)
+    assert list(map(is_there, (earlier, passing, kept))) == [True, False, True]
+    assert spark.conf.getAll == settings
+
+
+def test_overridden_settings_come_back_in_whatever_order_the_blocks_end(spark):
+    first, second = (overridden(spark, {"spark.panelspark.test": value}) for value in "ab")
+    first.__enter__(), second.__enter__()
+    first.__exit__(None, None, None)
+    assert spark.conf.get("spark.panelspark.test") == "b"
+    second.__exit__(None, None, None)
+    assert spark.conf.get("spark.panelspark.test", None) is None
+
+
 def test_intermediate_results_lie_in_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert all(file.startswith(Path(configured).as_uri()) for file in materialize(spark.range(3)).inputFiles())
