@@ -4,6 +4,8 @@ A body is `{"data": [record, ...]}`. It is parsed once into a variant and then c
 field by field, so that one field of the wrong type never costs its record or the records around it.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,22 +21,45 @@ ANY_RECORD_SCHEMA = "map<string, variant>"
 
 OUTCOMES = ["no_answer", "rate_limited", "http_error", "bad_json", "empty", "ok"]
 
-_END_MARK = "end of body"
+# Spark stops reading after the first JSON value. A mark that must follow at once, and that no body can know,
+# exposes trailing text.
+_END_MARK = f"end_{uuid.uuid4().hex}"
+# Strict JSON, without the limits on strings, numbers and nesting that the usual parser has.
+_UNLIMITED = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
+}
+_OVERLONG_NAME = r'(?<=")[^"\\]{50000,}+(?="\s*:)'
+# A number in one of the fields that are kept as text.
+_NUMBER_FOR_TEXT = r'("(?:location_code|reference_period_start)"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
 
 
 def parse_responses(responses: DataFrame, record_schema: str = RECORD_SCHEMA) -> DataFrame:
     """Replace `body` by `document`, which is null unless the status is 200 and the body is one JSON object.
 
     `document.data` is null if there is no such array, and holds a null for each element that is no object.
+    A valid body is never taken for a damaged one: if Spark cannot hold it, as beyond 128 MiB, the job fails.
     """
-    # Spark stops reading after the first JSON value. A mark that must follow at once exposes trailing text.
-    framed = F.concat(F.lit("["), F.col("body"), F.lit(f',"{_END_MARK}"]'))
-    parsed = responses.withColumn("body", F.when(F.col("status_code") == 200, F.try_parse_json(framed)))
-    is_whole = F.try_variant_get("body", "$[1]", "string") == _END_MARK
+    body = F.col("body")
+    if record_schema == RECORD_SCHEMA:
+        # Quotes keep the digits as they were written; once parsed, 2015.10 could not be told from 2015.1.
+        body = F.regexp_replace(body, _NUMBER_FOR_TEXT, '$1"$2"')
+    framed = F.concat(F.lit("["), body, F.lit(f',{{"{_END_MARK}":true}}]'))
+    parsed = responses.withColumn("body", F.when(F.col("status_code") == 200, _parse(framed)))
+    is_whole = F.try_variant_get("body", f"$[1].{_END_MARK}", "boolean")
     document = F.try_variant_get("body", "$[0]", f"struct<data: array<{record_schema}>>")
     return parsed.withColumn("document", F.when(is_whole, document)).drop("body")
 
 
+def _parse(framed: Column) -> Column:
+    """The text as a variant, or null if it is no JSON. Only a text that the usual parser refuses is read again."""
+    nameless, wrapped = F.regexp_replace(framed, _OVERLONG_NAME, ""), F.concat(F.lit('{"all":'), framed, F.lit("}"))
+    skimmed = F.from_json(nameless, f"array<struct<{_END_MARK}: boolean>>", _UNLIMITED)
+    in_full = F.from_json(wrapped, "struct<all: variant>", _UNLIMITED | {"mode": "FAILFAST"})
+    return F.coalesce(F.try_parse_json(framed), F.when(F.get(skimmed, 1)[_END_MARK], in_full["all"]))
+
+
 def with_outcome(parsed: DataFrame) -> DataFrame:
     """Add to each parsed response its number of `records` and its `outcome`."""
     status = F.col("status_code")
