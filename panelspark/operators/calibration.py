@@ -38,9 +38,9 @@ def fit_logistic_curve(rows: DataFrame, score: Column, label: str, low: float, h
         curvature = design.T * ((hits + misses) * chance * (1 - chance)) @ design + _RIDGE * np.eye(2)
         step = np.linalg.solve(curvature, gradient)
         weights += step
-        if np.abs(step).max() < 1e-9:
-            break
-    return LogisticCurve(*weights.tolist())
+        if np.abs(step).max() < 1e-8 * (1 + np.abs(weights).max()):
+            return LogisticCurve(*weights.tolist())
+    raise ArithmeticError(f"The logistic curve has not settled after {_MAX_NEWTON_STEPS} steps.")
 
 
 def area_under_roc(rows: DataFrame, probability: str, label: str) -> float | None:

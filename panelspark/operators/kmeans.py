@@ -5,6 +5,7 @@ start is fixed and the sums are exact, and each pass is one aggregation that ret
 """
 
 import logging
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,6 @@ log = logging.getLogger(__name__)
 
 Centre = tuple[float, ...]
 
-_MAX_PASSES = 300
 _QUANTILE_STEPS = 100_000
 
 
@@ -31,11 +31,11 @@ def fit_kmeans(
     """Start from equal groups along the feature `split_by`, and go on until at most a share `tolerance` would move.
 
     Returns the assignment as a column and the mean of each of its clusters. No pass raises the sum of
-    squared distances. The points are read in every pass, so they should be stored.
+    squared distances, so the passes come to an end. The points are read in each, so they should be stored.
     """
     assignment = _equal_groups(points, split_by, clusters)
     means, _ = _tally(points, features, assignment, assignment)
-    for done in range(_MAX_PASSES if means else 0):
+    for done in count() if means else ():
         proposal = nearest_centre(features, _replenish(points, features, list(means.values()), clusters))
         proposed_means, moved = _tally(points, features, proposal, assignment)
         if done and moved <= tolerance and len(proposed_means) <= len(means):

@@ -42,3 +42,9 @@ def test_kmeans_uses_all_clusters_even_if_its_starting_feature_is_constant(spark
     assignment, centres = fit_kmeans(points, ["flat", "spread"], 3, "flat", tolerance=0.0)
     assert sorted(spread for _, spread in centres.values()) == pytest.approx([0.5, 100.5, 200.5], abs=0.01)
     assert [row[1] for row in points.groupBy(assignment).count().collect()] == [100] * 3
+
+
+def test_a_curve_that_has_not_settled_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr("panelspark.operators.calibration._MAX_NEWTON_STEPS", 2)
+    with pytest.raises(ArithmeticError, match="not settled"):
+        fit_logistic_curve(spark.range(10).selectExpr("id", "id > 3 AS hit"), F.col("id"), "hit", 0.0, 10.0)
