@@ -45,24 +45,39 @@ def in_reached_cells(
     return points.drop("_left")
 
 
-def crowded_cells(points: DataFrame, keys: list[str], axes: list[str], radius: float) -> Groups:
+def crowded_cells(
+    points: DataFrame, keys: list[str], axes: list[str], radius: float, row_cost: float = _PROBES_PER_CROWDED_POINT
+) -> Groups:
     """The cells in which `within_distance` would meet too many of these points for one task."""
     placed = in_own_cell(points, axes, _CELL_WIDTH_IN_RADII * radius)
-    return Groups.measure(placed, [*keys, *cell_columns(axes)], row_cost=_PROBES_PER_CROWDED_POINT)
+    return Groups.measure(placed, [*keys, *cell_columns(axes)], row_cost=row_cost)
+
+
+def much_probed_cells(probes: DataFrame, keys: list[str], axes: list[str], radius: float) -> Groups:
+    """The cells that `within_distance` would reach with too many of these probes for one task."""
+    reaching = in_reached_cells(probes, axes, _CELL_WIDTH_IN_RADII * radius, radius)
+    return Groups.measure(reaching, [*keys, *cell_columns(axes)], row_cost=_PROBES_PER_CROWDED_POINT)
 
 
 def within_distance(
-    probes: DataFrame, points: DataFrame, keys: list[str], axes: list[str], radius: float, crowds: Groups | None = None
+    probes: DataFrame,
+    points: DataFrame,
+    keys: list[str],
+    axes: list[str],
+    radius: float,
+    crowds: Groups | None = None,
+    probe_crowds: Groups | None = None,
 ) -> DataFrame:
     """Join each probe to the points that share its keys and lie within `radius`; adds `distance`.
 
     The axes are dropped, and all other columns need names of their own. Probes are copied a few times,
-    so they should be the smaller side. The points of the cells in `crowds` are dealt out over all tasks.
+    so they should be the smaller side. The points of the cells in `crowds` are dealt out over all tasks, and
+    so are the probes of the cells in `probe_crowds`.
     """
     width, cells = _CELL_WIDTH_IN_RADII * radius, cell_columns(axes)
     far_axes, cell_key = {axis: f"far_{axis}" for axis in axes}, [*keys, *cells]
     placed = in_own_cell(points, axes, width).withColumnsRenamed(far_axes)
     reaching = in_reached_cells(probes, axes, width, radius)
-    met = (crowds or Groups(cell_key)).salted_join(placed, reaching)
+    met = (crowds or Groups(cell_key)).salted_join(placed, reaching, probe_crowds)
     measured = met.withColumn("distance", length(f"{axis} - {far}" for axis, far in far_axes.items()))
     return measured.where(F.col("distance") <= radius).drop(*cells, *axes, *far_axes.values())

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -42,19 +43,32 @@ class Groups:
         rows, which are cheap to read, and applied to whatever is derived from them. With a `row_cost`, each
         row weighs as much as that many. Unless the work on a group `can_spill`, its size alone makes it hot.
         """
+        return cls.measure_each(rows, keys, row_cost=row_cost, can_spill=can_spill)[0]
+
+    @classmethod
+    def measure_each(
+        cls, rows: DataFrame, *groupings: list[str], row_cost: float = 1.0, can_spill: bool = True
+    ) -> list["Groups"]:
+        """Like `measure` for several different groupings of the same rows, with one probe."""
         configured = rows.sparkSession.conf.get(HOT_GROUP_ROWS, None)
         limit = int(configured or _DEFAULT_HOT_GROUP_ROWS) / row_cost
-        share = min(1.0, _PROBE_HITS / limit)
-        probe = rows.select(keys).sample(share, seed=0).groupingSets([keys, []], *keys)
-        counts = probe.agg(F.expr("count(*) AS _hits"), F.expr("grouping_id() > 0 AS _is_total"))
-        largest = counts.where(f"_hits > {limit * share}").sort(F.desc("_is_total"), F.desc("_hits"))
+        share, columns = min(1.0, _PROBE_HITS / limit), list(dict.fromkeys(chain(*groupings)))
+        probe = rows.select(columns).sample(share, seed=0).groupingSets([*groupings, []], *columns)
+        counts = probe.agg(F.expr("count(*) AS _hits"), F.expr("grouping_id() AS _grouping"))
+        # The total comes first, as no group is larger and none leaves out more columns.
+        largest = counts.where(f"_hits > {limit * share}").sort(F.desc("_hits"), F.desc("_grouping"))
         total, *found = largest.limit(1 + MAX_HOT_GROUPS).collect() or [None]
         if found and can_spill and not configured:
             half_a_partition = total["_hits"] / shuffle_partitions(rows) / 2
             found = [group for group in found if group["_hits"] * max(row_cost, 1) > half_a_partition]
-        if not found:
+
+        def measured(keys: list[str]) -> Groups:
+            left_out = sum((name not in keys) << bit for bit, name in enumerate(reversed(columns)))
+            if hot := [group for group in found if group["_grouping"] == left_out]:
+                return cls(keys, F.broadcast(small_table(rows.sparkSession, hot, counts.schema).select(keys)))
             return cls(keys)
-        return cls(keys, F.broadcast(small_table(rows.sparkSession, found, counts.schema).select(keys)))
+
+        return list(map(measured, groupings))
 
     def within(self, rows: DataFrame, keys: list[str]) -> "Groups":
         """Like `measure`, for groups that each lie inside one of these, and so cannot be hot if none of these is."""
@@ -96,10 +110,11 @@ class Groups:
             lambda hot: hot.join(F.broadcast(per_group.join(self.hot, self.keys, "left_semi")), self.keys, how),
         )
 
-    def salted_join(self, many: DataFrame, few: DataFrame) -> DataFrame:
+    def salted_join(self, many: DataFrame, few: DataFrame, of_few: "Groups | None" = None) -> DataFrame:
         """An inner join in which both sides may have several rows per group, though no copies.
 
         A hot group's rows of `many` are dealt out over all tasks, and its rows of `few` are copied to each.
+        For a group that is hot only in `of_few`, it is the other way round.
         """
 
         def salted(hot: DataFrame) -> DataFrame:
@@ -109,7 +124,10 @@ class Groups:
             copied = few.join(self.hot, self.keys, "left_semi").withColumn("_salt", every_salt)
             return dealt.join(copied.hint("merge"), [*self.keys, "_salt"]).drop("_salt")
 
-        return self.route(many, lambda ordinary: ordinary.join(few, self.keys), salted)
+        def otherwise(ordinary: DataFrame) -> DataFrame:
+            return of_few.salted_join(few, ordinary) if of_few else ordinary.join(few, self.keys)
+
+        return self.route(many, otherwise, salted)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

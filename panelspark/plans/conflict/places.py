@@ -1,14 +1,17 @@
 """Unrest on the map. Nearness is great-circle distance within one country; events without a place have none."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.functions.geo import AXES, chord_km, great_circle_km, with_position
+from panelspark.functions.geo import AXES, chord_km, great_circle_km, located, with_position
 from panelspark.functions.periods import month_index, month_start
-from panelspark.operators.grid import crowded_cells, within_distance
+from panelspark.operators.grid import crowded_cells, much_probed_cells, within_distance
 from panelspark.operators.linkage import link_clusters
 from panelspark.operators.skew import Groups
 from panelspark.plans.conflict.events import current_events, event_totals
+from panelspark.session import run_together
 from panelspark.sinks.scratch import materialize
 from panelspark.sources.landing import Landing
 
@@ -53,9 +56,13 @@ def market_exposure(markets: DataFrame, versions: DataFrame, radius_km: float) -
     events = located(current_events(versions, "latitude", "longitude", "fatalities"))
     incidents = events.groupBy(*spot, month_index("event_date").alias("month")).agg(*event_totals())
 
-    crowds = crowded_cells(located(versions), ["country_code"], AXES, radius)
+    crowds = run_together(
+        markets.sparkSession,
+        partial(crowded_cells, located(versions), ["country_code"], AXES, radius),
+        partial(much_probed_cells, sites, ["country_code"], AXES, radius),
+    )
     probes = sites.select(spot).distinct().withColumn("site", F.struct(*AXES))
-    near = within_distance(probes, incidents, ["country_code"], AXES, radius, crowds)
+    near = within_distance(probes, incidents, ["country_code"], AXES, radius, *crowds)
     exposure = near.groupBy("country_code", *[F.col("site")[axis].alias(axis) for axis in AXES], "month").agg(
         F.sum("event_count").alias("event_count"),
         F.sum("fatalities").alias("fatalities"),
@@ -63,8 +70,3 @@ def market_exposure(markets: DataFrame, versions: DataFrame, radius_km: float) -
     )
     months = F.sort_array(F.collect_list(F.struct("month", "event_count", "fatalities", "nearest_km")))
     return Groups.measure(sites, spot).join(sites, exposure.groupBy(spot).agg(months.alias("months"))).drop(*spot)
-
-
-def located(rows: DataFrame) -> DataFrame:
-    """The rows that have both coordinates, with their position in space."""
-    return with_position(rows.where("latitude IS NOT NULL AND longitude IS NOT NULL"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.operators.fill import carry_forward
+from panelspark.operators.skew import Groups
 from panelspark.plans.prices.quotes import MARKET_SERIES, monthly_prices
 from panelspark.plans.prices.series import by_month, is_plausible, judged_months
 
@@ -16,13 +17,13 @@ PRICE_LEVEL = "ln(price / usual)"
 LAST_PRICE_HOLDS = {"lag_1": 1.0}
 
 
-def price_histories(quotes: DataFrame, through: int) -> DataFrame:
+def price_histories(quotes: DataFrame, through: int, series: Groups | None = None) -> DataFrame:
     """One row per series and `month` up to `through` that has enough prices in the year before it.
 
     The features are earlier prices as logs of their ratio to the `usual` one, which makes all currencies alike.
     They and `country_code` come from earlier months alone. `price` is the month's own, or null.
     """
-    months = monthly_prices(quotes, MARKET_SERIES, country_code=F.min("country_code"))
+    months = monthly_prices(quotes, series or MARKET_SERIES, country_code=F.min("country_code"))
     dense, in_order = carry_forward(months, MARKET_SERIES, "month", "priced", through), by_month(MARKET_SERIES)
     lagged = dense.select(
         *MARKET_SERIES,

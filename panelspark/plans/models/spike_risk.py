@@ -65,8 +65,9 @@ def spike_features(quotes: DataFrame, events: DataFrame, through: int) -> DataFr
             for name, ages in _UNREST_FEATURES.items()
         ]
     )
-    nations = Groups.measure(quotes.withColumn("month", month_index("quoted_on")), ["country_code", "month"])
-    joined = nations.join(price_histories(quotes, through), unrest, "left")
+    dated = quotes.withColumn("month", month_index("quoted_on"))
+    series, nations = Groups.measure_each(dated, MARKET_SERIES, ["country_code", "month"])
+    joined = nations.join(price_histories(quotes, through, series), unrest, "left")
     return joined.fillna(0.0, list(_UNREST_FEATURES)).drop("country_code", "last_price")
 
 

@@ -38,8 +38,8 @@ def market_price_premium(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each market's monthly price as a multiple of the median over its country's markets, to find shortages."""
     quotes = Landing(spark, landing_dir).read("price_quotes")
     dated = quotes.withColumn("month", month_index("quoted_on"))
-    nations = Groups.measure(dated, ["country_code", "commodity", "month"])
-    return with_median(monthly_prices(quotes, COUNTRY_SERIES), nations, "price", "market_id").select(
+    series, nations = Groups.measure_each(dated, COUNTRY_SERIES, ["country_code", "commodity", "month"])
+    return with_median(monthly_prices(quotes, series), nations, "price", "market_id").select(
         "country_code",
         *MARKET_SERIES,
         month_start("month").alias("month_start"),

@@ -1,6 +1,6 @@
 """From raw quotes to one price per series and period, the common ground of all price jobs.
 
-That price is a median, so a single slipped decimal point does little harm.
+That price is a median, so a slipped decimal point does no harm in a period with three quotes or more.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,17 +56,18 @@ def usable_quotes(quotes: DataFrame) -> DataFrame:
     return quotes.where("price > 0")
 
 
-def monthly_prices(quotes: DataFrame, series: list[str], **extremes: Column) -> DataFrame:
+def monthly_prices(quotes: DataFrame, series: list[str] | Groups, **extremes: Column) -> DataFrame:
     """`median_prices` per calendar `month`, which is a `month_index`."""
     return median_prices(quotes.withColumn("month", month_index("quoted_on")), series, "month", **extremes)
 
 
-def median_prices(quotes: DataFrame, series: list[str], period: str, **extremes: Column) -> DataFrame:
+def median_prices(quotes: DataFrame, series: list[str] | Groups, period: str, **extremes: Column) -> DataFrame:
     """One row per series and period, with the median `price` and the number of its distinct usable `quotes`.
 
     One shuffle by series serves to drop redeliveries, to find the median and for any later window over the
-    series. A series too large for a task is spread out instead.
+    series. A series too large for a task is spread out instead; `series` may have been measured already.
     """
+    groups = series if isinstance(series, Groups) else Groups.measure(quotes, series)
     usable = usable_quotes(quotes).select("quote_id", *COUNTRY_SERIES, period, "price")
-    medians = grouped_median(usable, Groups.measure(quotes, series), [period], "price", "quote_id", **extremes)
+    medians = grouped_median(usable, groups, [period], "price", "quote_id", **extremes)
     return medians.withColumnsRenamed({"median": "price", "group_size": "quotes"})

@@ -98,3 +98,9 @@ def test_a_salted_join_spreads_one_key_over_tasks(spark, rows, groups):
 def test_collecting_too_many_rows_is_refused_rather_than_cut(rows):
     with pytest.raises(TooManyRowsError, match="more than 5 things"):
         collect_bounded(rows, 5, "things")
+
+
+def test_one_probe_finds_the_hot_groups_of_several_groupings(spark):
+    rows = spark.range(60).selectExpr("greatest(id, 19) AS a", "least(id, 40) AS b", "id AS c")
+    of_a, of_b, of_both = Groups.measure_each(rows, ["a"], ["b"], ["c", "a"])
+    assert (of_a.hot.collect(), of_b.hot.collect(), of_both.hot) == ([(19,)], [(40,)], None)
