@@ -9,11 +9,13 @@ A market is followed only until unrest flares up anew.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.plans.conflict.places import EXPOSURE_KM, located, market_exposure
+from panelspark.functions.geo import located
+from panelspark.plans.conflict.places import EXPOSURE_KM, market_exposure
 from panelspark.plans.prices.quotes import MARKET_SERIES, monthly_prices
-from panelspark.plans.prices.series import is_plausible, with_log_change
+from panelspark.plans.prices.series import with_log_change, with_lone_slips
 from panelspark.session import run_together
 from panelspark.sinks.scratch import materialize
+from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.landing import Landing
 
 _MONTHS_BEFORE = 3
@@ -28,12 +30,19 @@ _SEASON = ["commodity", "month"]
 
 
 def conflict_price_effect(
-    spark: SparkSession, landing_dir: str, *, radius_km: float = EXPOSURE_KM, min_events: int = 3
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    radius_km: float = EXPOSURE_KM,
+    min_events: int = 3,
 ) -> DataFrame:
     """The price rise in percent, with a 95% interval, for each of the `months_after` an outbreak near a market.
 
     It is measured from the month before the outbreak, and lasts as long as `is_raised` holds. Earlier months are
     a check and should show none. `matched_at_home` of the `series_hit` had calm markets in their own country.
+    Every lasting change counts, however large. Only a lone month that is four times above both its neighbours, or
+    as far below, is left out as a slipped decimal point, and the job's report gives their number.
     """
     landing = Landing(spark, landing_dir)
     sites, prices = run_together(
@@ -41,8 +50,10 @@ def conflict_price_effect(
         lambda: materialize(_unrest_by_market(landing, radius_km, min_events)),
         lambda: monthly_prices(landing.read("price_quotes"), MARKET_SERIES),
     )
-    changes = with_log_change(prices, MARKET_SERIES, "month").where(is_plausible(F.col("change")))
-    cohorts = _in_outbreak_time(changes, sites).groupBy("country_code", *_SEASON, "step")
+    trusted = with_lone_slips(prices, MARKET_SERIES).withColumn("price", F.expr("IF(is_slip, NULL, price)"))
+    months = materialize(with_log_change(trusted, MARKET_SERIES, "month").drop("price", "quotes"))
+    Warehouse(spark, warehouse_dir).report("conflict_price_effect", slipped_months=months.where("is_slip").count())
+    cohorts = _in_outbreak_time(months.where("change IS NOT NULL"), sites).groupBy("country_code", *_SEASON, "step")
     totals = materialize(cohorts.agg(F.count("*").alias("series"), F.avg("change").alias("change")))
     return _chained(materialize(_against_calm_markets(totals)))
 

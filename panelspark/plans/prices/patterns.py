@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from panelspark.operators.ordering import with_median
 from panelspark.operators.skew import Groups
 from panelspark.plans.prices.quotes import COUNTRY_SERIES, MARKET_SERIES, monthly_prices, usable_quotes
-from panelspark.plans.prices.series import by_month, with_log_change
+from panelspark.plans.prices.series import by_month, with_log_change, with_lone_slips
 from panelspark.sources.landing import Landing
 
 # A month is lean if food is this many times as dear as in the year's average month.
@@ -21,10 +21,14 @@ def price_seasonality(spark: SparkSession, landing_dir: str) -> DataFrame:
 
     `seasonal_factor` is relative to the year's average month. It is chained from the mean change into each
     calendar month, less the inflation that all twelve share, so only commodities seen in all of them have one.
+    The quotes that `price_decimal_slips` lists are left out first. So are lone months that are as far off, which
+    catches a slip in a year with too few quotes to judge by.
     """
-    group = ["country_code", "commodity"]
-    months = monthly_prices(Landing(spark, landing_dir).read("price_quotes"), COUNTRY_SERIES)
-    changes = with_log_change(months, COUNTRY_SERIES, "month").where("change IS NOT NULL")
+    group, quotes = ["country_code", "commodity"], Landing(spark, landing_dir).read("price_quotes")
+    series = Groups.measure(quotes, MARKET_SERIES)
+    trusted = _judged_quotes(quotes, series).where("NOT is_slip")
+    months = with_lone_slips(monthly_prices(trusted, series.within(quotes, COUNTRY_SERIES)), COUNTRY_SERIES)
+    changes = with_log_change(months.where("NOT is_slip"), COUNTRY_SERIES, "month").where("change IS NOT NULL")
     calendar = changes.groupBy(*group, F.expr("month % 12 + 1 AS month")).agg(
         F.count("*").alias("changes"), F.avg("change").alias("change")
     )
@@ -42,11 +46,15 @@ def price_decimal_slips(spark: SparkSession, landing_dir: str) -> DataFrame:
 
     A median shrugs off such a quote, but a month with one or two quotes and the jump alerts do not.
     """
-    quotes = usable_quotes(Landing(spark, landing_dir).read("price_quotes")).withColumn("year", F.year("quoted_on"))
-    series_years = Groups.measure(quotes, [*MARKET_SERIES, "year"])
-    shown = ["quote_id", *MARKET_SERIES, "quoted_on", "price"]
-    compared = with_median(quotes.select(*shown, "year"), series_years, "price", "quote_id")
+    quotes = Landing(spark, landing_dir).read("price_quotes")
+    slips = _judged_quotes(quotes, Groups.measure(quotes, MARKET_SERIES)).where("is_slip")
+    meant = "price / pow(10, rint(log10(price / median))) AS suggested_price"
+    return slips.selectExpr("quote_id", *MARKET_SERIES, "quoted_on", "price", "median AS usual_price", meant)
+
+
+def _judged_quotes(quotes: DataFrame, series: Groups) -> DataFrame:
+    """Each usable quote once, with the `median` of its series in that year, and whether it `is_slip`."""
+    dated = usable_quotes(quotes).drop("reported_at").withColumn("year", F.year("quoted_on"))
+    compared = with_median(dated, series.within(dated, [*MARKET_SERIES, "year"]), "price", "quote_id")
     is_far_off = f"price >= {_SLIP_FACTOR} * median OR median >= {_SLIP_FACTOR} * price"
-    slips = compared.where(F.col("group_size") >= _MIN_QUOTES_FOR_SLIP).where(is_far_off)
-    meant = "price / pow(10, rint(log10(price / median)))"
-    return slips.selectExpr(*shown, "median AS usual_price", f"{meant} AS suggested_price")
+    return compared.withColumn("is_slip", F.expr(f"group_size >= {_MIN_QUOTES_FOR_SLIP} AND ({is_far_off})"))

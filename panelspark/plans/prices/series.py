@@ -106,6 +106,16 @@ def is_plausible(log_ratio: Column) -> Column:
     return F.abs(log_ratio) < math.log(_IMPLAUSIBLE_FACTOR)
 
 
+def with_lone_slips(months: DataFrame, series: list[str]) -> DataFrame:
+    """Add `is_slip`: whether the price is far above both the one before and the one after, or far below both.
+
+    A change that lasts is no slip, however large it is, and neither is a series' first or last price.
+    """
+    before, after = (F.log(F.col("price") / near("price").over(by_month(series))) for near in (F.lag, F.lead))
+    reverts = ~is_plausible(before) & ~is_plausible(after) & (before * after > 0)
+    return months.withColumn("is_slip", F.coalesce(reverts, F.lit(False)))
+
+
 def judged_months(months: DataFrame, series: list[str]) -> DataFrame:
     """The months with enough prices in the year before, with the median of those as `usual`, and `is_spike`."""
     past = months.withColumn("past", F.sort_array(F.collect_list("price").over(by_month(series).rangeBetween(-12, -1))))
