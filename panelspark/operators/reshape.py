@@ -4,7 +4,7 @@ Each pivot is one aggregation with a condition per column. That takes one shuffl
 takes two, collapses hot cells before the shuffle, and gives the same columns whatever the data holds.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -45,13 +45,14 @@ def pivot_first(
     return _pivot(filled, keys, label, columns, lambda in_cell: f"{first_value} {in_cell}")
 
 
-def conflicting_labels(rows: DataFrame, keys: list[str], label: str, value: str, labels: Sequence[Any]) -> DataFrame:
-    """One row per key, with `conflicts`: those of the `labels` under which it has several distinct values."""
-    columns = {name: f"_{slot}" for slot, name in enumerate(labels)}
-    least, greatest = f"min({quoted(value)})", f"max({quoted(value)})"
-    flags = _pivot(rows, keys, label, columns, lambda in_cell: f"{least} {in_cell} < {greatest} {in_cell}")
-    flagged = ", ".join(f"IF({flag}, {literal(name)}, NULL)" for name, flag in columns.items())
-    return flags.select(*keys, F.expr(f"array_compact(array({flagged})) AS conflicts"))
+def conflicting_labels(value: str, labels: Iterable[Any]) -> Column:
+    """A further aggregate for `pivot_unique` over the same labels: those under which the values differ.
+
+    It is made of the pivot's own aggregates, and so costs nothing more per row.
+    """
+    cells = {name: f"({quoted(value)}) FILTER (WHERE _slot = {slot})" for slot, name in enumerate(labels, start=1)}
+    flagged = ", ".join(f"IF(min{cell} < max{cell}, {literal(name)}, NULL)" for name, cell in cells.items())
+    return F.expr(f"array_compact(array({flagged}))")
 
 
 def unique_value(value: Column | str) -> Column:

@@ -10,12 +10,15 @@ from panelspark.functions.numbers import round_doubles
 from panelspark.functions.sql import is_in
 from panelspark.operators.fill import fill_both_ways
 from panelspark.operators.reshape import pivot_unique, require_unique
-from panelspark.plans.macro.quality import quarantine_records
+from panelspark.plans.macro.quality import pivot_and_measure, quarantine_records
 from panelspark.plans.macro.source import CELL, MacroSource
 from panelspark.session import run_together
+from panelspark.sinks.scratch import scratch_scope
 from panelspark.sinks.warehouse import Warehouse
+from panelspark.sources.landing import Landing
 
 MACRO_PANEL = "macro_panel"
+MACRO_INPUTS = ["macro_records", "series_catalog", "countries"]
 _MEASURES = [*PANEL_INDICATORS, *BENCHMARK_COLUMNS.values()]
 MACRO_PANEL_SCHEMA = ", ".join(["country_code string, year int", *[f"{name} double" for name in _MEASURES]])
 _STORED_DECIMALS = 4
@@ -29,14 +32,17 @@ def macro_panel_load(
     A cell whose records disagree stays empty. With `strict`, any cell that comes more than once raises
     `RepeatedKeyError` instead, before anything is written.
     """
+    inputs = Landing(spark, landing_dir).fingerprints(MACRO_INPUTS)
     source, warehouse = MacroSource.landed(spark, landing_dir), Warehouse(spark, warehouse_dir)
     if strict:
         require_unique(source.records, CELL)
-    stored, _ = run_together(
-        spark,
-        lambda: warehouse.publish(MACRO_PANEL, build_macro_panel(source)),
-        partial(quarantine_records, source, warehouse),
-    )
+    with scratch_scope(spark):
+        wide, economies = pivot_and_measure(source)
+        stored, _ = run_together(
+            spark,
+            lambda: warehouse.publish(MACRO_PANEL, _panel(source.of_countries(wide), _benchmarks(wide)), inputs),
+            partial(quarantine_records, source, wide, economies, warehouse),
+        )
     return stored
 
 
@@ -50,11 +56,8 @@ def build_macro_panel(source: MacroSource, benchmarks: DataFrame | None = None)
 
     By default, those come from the same source.
     """
-    columns = {name: name for name in PANEL_INDICATORS}
-    wide = source.of_countries(pivot_unique(source.long_records(), PANEL_KEY, "indicator", "value", columns))
-    benchmarks = build_benchmarks(source) if benchmarks is None else benchmarks
-    panel = with_benchmarks(round_doubles(wide, _STORED_DECIMALS), benchmarks)
-    return panel.selectExpr(*PANEL_KEY, *_MEASURES)
+    wide = source.wide_rows()
+    return _panel(source.of_countries(wide), _benchmarks(wide) if benchmarks is None else benchmarks)
 
 
 def build_benchmarks(source: MacroSource) -> DataFrame:
@@ -62,15 +65,20 @@ def build_benchmarks(source: MacroSource) -> DataFrame:
 
     Gaps are filled forward and then backward, so that charts have an unbroken line to compare with.
     """
-    records = source.long_records().where(is_in("country_code", BENCHMARK_COLUMNS))
-    # Records of other indicators bring no value, but do show that the year is covered.
-    poverty = records.withColumn("value", F.expr("IF(indicator = 'poverty_ratio', value, NULL)"))
-    covered = F.expr("bool_or(true) AS is_covered")
-    per_year = pivot_unique(poverty, ["year"], "country_code", "value", BENCHMARK_COLUMNS, covered)
-    filled = fill_both_ways(per_year, ["is_covered"], "year", list(BENCHMARK_COLUMNS.values()))
-    return round_doubles(filled.drop("is_covered"), _STORED_DECIMALS)
+    return _benchmarks(source.wide_rows())
 
 
 def with_benchmarks(rows: DataFrame, benchmarks: DataFrame) -> DataFrame:
     """Add the benchmarks of each row's `year`. They have one row per tracked year at most, so they are broadcast."""
     return rows.join(F.broadcast(benchmarks), "year", "left")
+
+
+def _panel(wide: DataFrame, benchmarks: DataFrame) -> DataFrame:
+    return with_benchmarks(round_doubles(wide, _STORED_DECIMALS), benchmarks).selectExpr(*PANEL_KEY, *_MEASURES)
+
+
+def _benchmarks(wide: DataFrame) -> DataFrame:
+    groups, covered = wide.where(is_in("country_code", BENCHMARK_COLUMNS)), F.expr("bool_or(true) AS is_covered")
+    per_year = pivot_unique(groups, ["year"], "country_code", "poverty_ratio", BENCHMARK_COLUMNS, covered)
+    filled = fill_both_ways(per_year, ["is_covered"], "year", list(BENCHMARK_COLUMNS.values()))
+    return round_doubles(filled.drop("is_covered"), _STORED_DECIMALS)

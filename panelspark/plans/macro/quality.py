@@ -1,13 +1,14 @@
 """Checks on the indicator records before they reach the dashboard."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.domain import BENCHMARK_COLUMNS, FIRST_YEAR, LAST_YEAR, TIME_LABELS
+from panelspark.domain import BENCHMARK_COLUMNS, FIRST_YEAR, LAST_YEAR, PANEL_INDICATORS
 from panelspark.functions.numbers import sorted_median
 from panelspark.functions.periods import label_year
-from panelspark.functions.sql import evaluated_once
-from panelspark.operators.reshape import conflicting_labels
+from panelspark.functions.sql import evaluated_once, is_in
 from panelspark.operators.skew import Groups
 from panelspark.plans.macro.source import CELL, SERIES, MacroSource, by_year
 from panelspark.session import run_together
@@ -39,31 +40,36 @@ def macro_duplicate_cells(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def macro_rejected_records(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Quarantine the records that the panel load cannot use, each with the first reason that applies."""
-    return quarantine_records(MacroSource.landed(spark, landing_dir), Warehouse(spark, warehouse_dir))
+    source = MacroSource.landed(spark, landing_dir)
+    return quarantine_records(source, *pivot_and_measure(source), Warehouse(spark, warehouse_dir))
+
 
+def pivot_and_measure(source: MacroSource) -> tuple[DataFrame, Groups]:
+    """The source's `wide_rows`, stored, and its economies, measured."""
+    economies = partial(Groups.measure, source.records, ["economy"])
+    return tuple(run_together(source.records.sparkSession, lambda: materialize(source.wide_rows()), economies))
 
-def quarantine_records(source: MacroSource, warehouse: Warehouse) -> DataFrame:
-    """Replace the table `macro_quarantine` by the rejected records, and report their number per reason."""
-    return warehouse.quarantine("macro_quarantine", rejected_records(source), REJECTION_REASONS)
 
+def quarantine_records(source: MacroSource, wide: DataFrame, economies: Groups, warehouse: Warehouse) -> DataFrame:
+    """Replace the table `macro_quarantine` by the unusable records, unchanged and with a `reason`.
 
-def rejected_records(source: MacroSource) -> DataFrame:
-    """The unusable records, unchanged and with a `reason`. A null value or an exact repeat is none."""
+    A null value or an exact repeat is none. Only the cells that the `wide` rows do not vouch for are compared.
+    """
     named = source.records.join(source.as_lookup(source.catalog), "series", "left")
-    series, faulty = run_together(
-        named.sparkSession, lambda: Groups.measure(source.records, _SOURCE_SERIES), lambda: _faulty_series(source)
-    )
-    flagged = series.join(named, faulty, "left")
+    flagged = economies.join(named, _economy_facts(source, wide), "left")
     year = label_year(F.col("time_label"))
     faults = [
         year.isNull(),
         F.isnull("indicator"),
-        F.col("is_unknown"),
+        F.isnull("is_country") & ~is_in("economy", BENCHMARK_COLUMNS),
         ~year.between(FIRST_YEAR, LAST_YEAR),
-        F.array_contains("conflicts", F.col("time_label")),
+        F.expr("array_contains(conflicts, time_label || indicator)") | ~is_in("indicator", PANEL_INDICATORS),
     ]
     reason = F.coalesce(*[F.when(fault, name) for fault, name in zip(faults, REJECTION_REASONS, strict=True)])
-    return flagged.select(*source.records.columns, evaluated_once(reason).alias("reason")).where("reason IS NOT NULL")
+    judged = flagged.select(*source.records.columns, evaluated_once(reason).alias("reason")).where("reason IS NOT NULL")
+    cells = economies.within(source.records, CELL).annotate(judged, low=F.min("obs_value"), high=F.max("obs_value"))
+    rejected = cells.where("reason != 'conflict' OR low < high").select(judged.columns)
+    return warehouse.quarantine("macro_quarantine", rejected, REJECTION_REASONS)
 
 
 def indicator_outliers(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -87,11 +93,9 @@ def indicator_outliers(spark: SparkSession, landing_dir: str) -> DataFrame:
     return judged.where("reason IS NOT NULL")
 
 
-def _faulty_series(source: MacroSource) -> DataFrame:
-    """The series of economies that are not known, and those with `conflicts` in tracked years."""
-    series = conflicting_labels(source.records, _SOURCE_SERIES, "time_label", "obs_value", TIME_LABELS)
-    listed = series.join(source.countries, F.col("economy") == F.col("country_code"), "left")
-    is_unknown = F.isnull("country_code") & ~F.col("economy").isin(list(BENCHMARK_COLUMNS))
-    judged = listed.select(*series.columns, is_unknown.alias("is_unknown"))
-    # Once they are stored Spark knows how few they are, and can then spare the records a shuffle.
-    return materialize(judged.where("is_unknown OR size(conflicts) > 0"))
+def _economy_facts(source: MacroSource, wide: DataFrame) -> DataFrame:
+    """Per economy, whether it `is_country`, and its `conflicts` as time label and indicator; at most 225 of them."""
+    cells = wide.selectExpr("country_code AS economy", "year", "explode(conflicts) AS indicator")
+    conflicts = cells.selectExpr("economy", "concat('YR', year, indicator) AS conflict", "boolean(NULL) AS is_country")
+    facts = conflicts.union(source.countries.selectExpr("country_code", "NULL", "true")).groupBy("economy")
+    return facts.agg(F.max("is_country").alias("is_country"), F.collect_list("conflict").alias("conflicts"))

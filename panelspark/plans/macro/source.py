@@ -5,9 +5,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.domain import FIRST_YEAR, TIME_LABELS, YEARS
+from panelspark.domain import FIRST_YEAR, PANEL_INDICATORS, PANEL_KEY, TIME_LABELS, YEARS
 from panelspark.functions.sql import is_in
-from panelspark.operators.reshape import pivot_unique
+from panelspark.operators.reshape import conflicting_labels, pivot_unique
 from panelspark.sources.landing import Landing
 
 # A cell, as the source names it.
@@ -56,6 +56,15 @@ class MacroSource:
         """The rows whose `country_code` is a tracked country."""
         return rows.join(self.countries, "country_code", "left_semi")
 
+    def wide_rows(self) -> DataFrame:
+        """One row per economy and tracked year with a record, with a column for each indicator of the panel.
+
+        An indicator whose records disagree is null, and is named in `conflicts`.
+        """
+        columns = {name: name for name in PANEL_INDICATORS}
+        conflicts = conflicting_labels("value", columns).alias("conflicts")
+        return pivot_unique(self.long_records(), PANEL_KEY, "indicator", "value", columns, conflicts)
+
     def histories(self) -> DataFrame:
         """One row per economy and indicator, with the catalog's facts and `values`, an array by tracked year.
 

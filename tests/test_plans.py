@@ -1,12 +1,15 @@
 """The shape of the physical plans, on which the jobs' speed at scale rests."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from panelspark.jobs import JOBS
 from panelspark.session import overridden
 from panelspark.sinks.tables import Table
+from tests.support import assert_matches_statement
 
 
 @pytest.fixture
@@ -29,6 +32,27 @@ def test_the_view_fills_in_one_window_and_pushes_only_the_country_filter_down(sp
     assert "women_parliament_pct" not in plan
 
 
+def test_the_macro_load_scans_its_records_three_times(spark, messy_dir, plan_of, monkeypatch):
+    plans, write, collect = [], DataFrameWriter.parquet, type(spark.range(0)).collect
+
+    def noted_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr("panelspark.session.ThreadPoolExecutor", lambda workers: ThreadPoolExecutor(1))
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
+    monkeypatch.setattr(type(spark.range(0)), "collect", lambda rows: plans.append(plan_of(rows)) or collect(rows))
+    JOBS["macro_panel_load"](spark, messy_dir)
+    assert "".join(plans).count("macro_records.parquet") == 3
+
+
+def test_a_large_catalog_is_not_broadcast_and_gives_the_same_rows(spark, messy_dir, plan_of, monkeypatch):
+    monkeypatch.setattr("panelspark.sources.landing._MAX_BROADCAST_BYTES", 0)
+    trends = JOBS["indicator_trend"](spark, messy_dir)
+    assert "Broadcast" not in plan_of(trends)
+    assert_matches_statement(trends, messy_dir, "indicator_trend")
+
+
 def test_a_source_whose_columns_go_unused_is_not_read(spark, messy_dir, plan_of):
     assert "poverty_responses" not in plan_of(JOBS["dashboard_scorecard"](spark, messy_dir))
 
