@@ -1,11 +1,15 @@
 """The zip downloads of the food source: what they hold, how they differ, and landing their lines."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.numbers import is_integer, to_number
 from panelspark.operators.ordering import top_per_group
 from panelspark.operators.reshape import pivot_first
+from panelspark.session import run_together
+from panelspark.sinks.scratch import materialize
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.archives import archive_headers, archive_lines, archive_tallies
 from panelspark.sources.arrivals import pending_batches
@@ -34,25 +38,33 @@ def food_archive_ingest(
         ingest_archives(batch, warehouse, days=done)
     if not ledger.exists():
         ingest_archives(archives, warehouse)
-    unusable = ledger.read().where("status != 'ok'").withColumnRenamed("status", "reason")
+    unusable = ledger.read().where("status != 'ok'").selectExpr("archive_id", "status AS reason")
     warehouse.quarantine("food_archive_quarantine", unusable, ["unreadable", "no_csv", "missing_columns"])
-    return warehouse.table(ARCHIVE_LINES).read()
+    return warehouse.table(ARCHIVE_LINES).read().where("line_index > 0").drop("file_name", "status")
 
 
 def ingest_archives(archives: DataFrame, warehouse: Warehouse, **progress: object) -> None:
-    """Land the lines of those archives that the ledger does not list yet, then list them with their status."""
+    """Land the lines of those archives that the ledger does not list yet, then list them with their status.
+
+    Which are new is settled on their ids. Each is then unpacked once, and its line 0 becomes its entry in the ledger.
+    """
     lines, ledger = warehouse.table(ARCHIVE_LINES), warehouse.table(ARCHIVE_LEDGER)
-    last_batch = lines.progress().get("batch_id", 0)
-    if last_batch and not ledger.has_batch(last_batch):
-        # A run stopped between its two writes. Archives that brought no lines are simply read again.
-        landed = lines.read_last_write().selectExpr("archive_id", "'ok' AS status").distinct()
-        ledger.append(landed, batch_id=last_batch)
 
-    fresh = archives.select("archive_id", "zip_bytes").dropDuplicates(["archive_id"])
-    if ledger.exists():
-        fresh = fresh.join(ledger.read(), "archive_id", "left_anti")
-    lines.append(archive_lines(fresh), batch_id=last_batch + 1)
-    ledger.append(archive_headers(fresh).select("archive_id", "status"), batch_id=last_batch + 1, progress=progress)
+    def list_last_write(**progress: object) -> None:
+        entries = lines.read_last_write().where("line_index = 0").select("archive_id", "file_name", "status")
+        ledger.append(entries, batch_id=lines.progress()["batch_id"], progress=progress)
+
+    if lines.exists():
+        # This adds nothing, unless a run has stopped between its two writes.
+        list_last_write()
+    offered = archives.groupBy("archive_id").agg(F.min("file_name").alias("file_name"), F.count("*").alias("offers"))
+    fresh = offered.join(ledger.read(), "archive_id", "left_anti") if ledger.exists() else offered
+    unpacked, are_single = run_together(
+        warehouse.spark, partial(archive_lines, archives, fresh.drop("offers")), fresh.where("offers > 1").isEmpty
+    )
+    once = unpacked if are_single else unpacked.dropDuplicates(["archive_id", "line_index"])
+    lines.append(once, batch_id=lines.progress().get("batch_id", 0) + 1)
+    list_last_write(**progress)
 
 
 def food_schema_drift(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -88,23 +100,24 @@ def food_schema_inference(spark: SparkSession, landing_dir: str) -> DataFrame:
 def food_release_diff(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The values that were added, removed or revised between each file's two latest usable downloads."""
     cell = ["file_name", "area", "item", "year_label"]
-    releases = latest_usable(Landing(spark, landing_dir).read_packed("food_archives"), 2)
-    lines = archive_lines(releases.select("file_name", "position", "zip_bytes")).dropna(subset=cell)
+    archives = Landing(spark, landing_dir).read_packed("food_archives")
+    lines = archive_lines(archives, latest_usable(archive_statuses(archives), 2)).dropna(subset=cell)
     cells = pivot_first(lines, cell, "position", "value_text", {1: "new_value", 2: "old_value"}, "line_index")
     kind = F.when(F.isnull("old_value"), "added").when(F.isnull("new_value"), "removed").otherwise("revised")
     return cells.where("NOT old_value <=> new_value").select(*cell, kind.alias("change_kind"), "old_value", "new_value")
 
 
-def latest_usable(archives: DataFrame, count: int) -> DataFrame:
-    """The `count` latest usable downloads of the files that have as many; the newest has `position` 1.
+def archive_statuses(archives: DataFrame) -> DataFrame:
+    """What a ledger of these archives would hold, from their headers alone."""
+    described = archive_headers(archives.select("archive_id", "file_name", "zip_bytes"))
+    return materialize(described.select("archive_id", "file_name", "status"))
 
-    They are chosen by their headers, so the lines of older downloads are never parsed.
-    """
-    usable = archive_headers(archives.select("archive_id", "file_name", "zip_bytes")).where("status = 'ok'")
-    latest = top_per_group(usable, ["file_name"], [F.desc("archive_id")], count)
+
+def latest_usable(statuses: DataFrame, count: int) -> DataFrame:
+    """The `count` latest usable downloads of the files that have as many; the newest has `position` 1."""
+    latest = top_per_group(statuses.where("status = 'ok'"), ["file_name"], [F.desc("archive_id")], count)
     chosen = latest.withColumn("found", F.expr("count(*) OVER (PARTITION BY file_name)")).where(F.col("found") == count)
-    # The hint keeps Spark from holding the archives, rather than their ids, in memory.
-    return archives.join(chosen.select("archive_id", "position").hint("shuffle_hash"), "archive_id")
+    return chosen.select("archive_id", "file_name", "position")
 
 
 def _contents(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ A cell takes the first value in file order and keeps it as text. Casting comes l
 value such as "<2.5" is never replaced by a number from further down, which may be a bound or a district's.
 """
 
+from itertools import chain, count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -14,8 +16,8 @@ from panelspark.functions.numbers import to_number
 from panelspark.functions.periods import end_year
 from panelspark.functions.sql import evaluated_once, literal, quoted
 from panelspark.operators.reshape import pivot_first
-from panelspark.operators.skew import collect_bounded
-from panelspark.plans.food.archives import latest_usable
+from panelspark.plans.food.archives import ARCHIVE_LEDGER, archive_statuses, food_archive_ingest, latest_usable
+from panelspark.sinks.scratch import scratch_scope
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.archives import archive_lines
 from panelspark.sources.landing import Landing
@@ -23,46 +25,78 @@ from panelspark.sources.landing import Landing
 FOOD_PANEL = "food_panel"
 FOOD_COLUMNS = {item: column_name(item) for item in FOOD_ITEMS}
 FOOD_PANEL_SCHEMA = ", ".join(["country_code string, year int", *[f"{name} string" for name in FOOD_COLUMNS.values()]])
+FOOD_INPUTS = ["food_rows", "countries"]
+DOWNLOAD_INPUTS = ["food_archives", "countries"]
 
-# No warehouse takes a table wider than this; a file with more items is refused rather than cut.
-MAX_ITEM_COLUMNS = 10_000
+ALL_ITEMS = "food_all_items"
 
 
 def food_panel_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the staging table `food_panel`: the three tracked items per country and year, as text."""
     landing = Landing(spark, landing_dir)
+    inputs = landing.fingerprints(FOOD_INPUTS)
     panel = build_food_panel(landing.read("food_rows"), landing.read("countries"))
-    return Warehouse(spark, warehouse_dir).publish(FOOD_PANEL, panel)
+    return Warehouse(spark, warehouse_dir).publish(FOOD_PANEL, panel, inputs)
 
 
 def food_archive_panel(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the staging table `food_panel` straight from the zip downloads, without landing their lines.
 
-    Each file's latest usable download counts. Where files overlap, the one downloaded last comes first.
+    Each file's latest usable download counts. Where files overlap, the one downloaded first comes first.
+    If no download is usable, the table stays as it is, and its report says so.
     """
-    landing = Landing(spark, landing_dir)
-    current = latest_usable(landing.read_packed("food_archives"), 1).select("archive_id", "zip_bytes")
-    lines = archive_lines(current).withColumn("line_no", F.struct(F.bitwise_not("archive_id"), "line_index"))
-    return Warehouse(spark, warehouse_dir).publish(FOOD_PANEL, build_food_panel(lines, landing.read("countries")))
+    landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, warehouse_dir)
+    inputs = landing.fingerprints(DOWNLOAD_INPUTS)
+    with scratch_scope(spark):
+        statuses = archive_statuses(landing.read_packed("food_archives"))
+        is_outage = statuses.where("status = 'ok'").isEmpty()
+        return _replace_or_keep(None if is_outage else build_archive_panel(landing, statuses), inputs, warehouse)
 
 
-def food_all_items_panel(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def food_download_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Ingest the new zip downloads, and build `food_panel` from the stored lines of each file's latest usable one.
+
+    Downloads of earlier runs count even if they have left the landing folder. If no new one is usable, the table
+    stays as it is, and its report says so.
+    """
+    landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, warehouse_dir)
+    inputs = landing.fingerprints(DOWNLOAD_INPUTS)
+    lines, ledger = food_archive_ingest(spark, landing_dir, warehouse.root), warehouse.table(ARCHIVE_LEDGER)
+    usable, panel = ledger.read().where("status = 'ok'").count(), None
+    if usable > ledger.progress().get("staged", 0):
+        current = lines.join(latest_usable(ledger.read(), 1), "archive_id", "left_semi")
+        panel = _panel_of_archives(current, landing)
+    stored = _replace_or_keep(panel, inputs, warehouse)
+    ledger.record(staged=usable)
+    return stored
+
+
+def food_all_items_panel(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, *, columns_per_table: int = 10_000
+) -> DataFrame:
     """Store the wide table `food_all_items`, with a column for every item found, and return its cells.
 
     Each column carries its item's label as a comment, since labels that clean to the same name get a suffix.
+    No warehouse takes a table of any width, so further items go on in `food_all_items_2`, and so forth.
     """
     landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, warehouse_dir)
     firsts = with_country(first_values(landing.read("food_rows")), landing.read("countries"))
-    cells = warehouse.publish("food_cells", firsts.withColumn("value", to_number(F.col("value_text"))))
+    cells = left = warehouse.publish("food_cells", firsts.withColumn("value", to_number(F.col("value_text"))))
+    for name in chain([ALL_ITEMS], (f"{ALL_ITEMS}_{number}" for number in count(2))):
+        items = [item for (item,) in left.select("item").distinct().sort("item").take(columns_per_table)]
+        # A table that only an earlier run with more items needed is left without rows.
+        if not (items or name == ALL_ITEMS or warehouse.table(name).exists()):
+            return cells
+        is_here = F.col("item") <= items[-1] if items else F.lit(True)
+        warehouse.publish(name, _one_column_per_item(left.where(is_here), items))
+        left = left.where(~is_here)
 
-    items = collect_bounded(cells.select("item").distinct(), MAX_ITEM_COLUMNS, "items")
-    names = distinct_column_names([row.item for row in items], reserved=PANEL_KEY)
-    # A map per row, instead of an aggregate per item, costs the same however many items there are.
-    by_item = cells.groupBy(PANEL_KEY).agg(F.expr("map_from_entries(collect_list(struct(item, value_text))) AS texts"))
-    wide = by_item.selectExpr(*PANEL_KEY, *[f"texts[{literal(item)}] AS {quoted(names[item])}" for item in names])
-    described = [StructField(name, StringType(), metadata={"comment": item}) for item, name in names.items()]
-    warehouse.publish("food_all_items", wide.to(StructType([*cells.select(PANEL_KEY).schema, *described])))
-    return cells
+
+def build_archive_panel(landing: Landing, statuses: DataFrame | None = None) -> DataFrame:
+    """The panel of each landed file's latest usable download. Their `statuses` may be known already."""
+    archives = landing.read_packed("food_archives")
+    current = latest_usable(archive_statuses(archives) if statuses is None else statuses, 1)
+    return _panel_of_archives(archive_lines(archives, current.select("archive_id")), landing)
 
 
 def build_food_panel(lines: DataFrame, countries: DataFrame) -> DataFrame:
@@ -90,3 +124,28 @@ def with_country(cells: DataFrame, countries: DataFrame) -> DataFrame:
     """
     codes = countries.selectExpr("area_name AS area", "country_code")
     return cells.join(codes, "area").select("country_code", *cells.drop("area").columns)
+
+
+def _panel_of_archives(lines: DataFrame, landing: Landing) -> DataFrame:
+    in_order = lines.withColumn("line_no", F.struct("archive_id", "line_index"))
+    return build_food_panel(in_order, landing.read("countries"))
+
+
+def _replace_or_keep(panel: DataFrame | None, inputs: dict[str, str], warehouse: Warehouse) -> DataFrame:
+    table = warehouse.table(FOOD_PANEL)
+    if panel is None:
+        table.create(FOOD_PANEL_SCHEMA)
+        table.record(inputs=inputs)
+        warehouse.report(FOOD_PANEL, action="kept", rows_written=0)
+    else:
+        warehouse.report(FOOD_PANEL, action="replaced", rows_written=table.replace(panel, progress={"inputs": inputs}))
+    return table.read()
+
+
+def _one_column_per_item(cells: DataFrame, items: list[str]) -> DataFrame:
+    names = distinct_column_names(items, reserved=PANEL_KEY)
+    # A map per row, instead of an aggregate per item, costs the same however many items there are.
+    by_item = cells.groupBy(PANEL_KEY).agg(F.expr("map_from_entries(collect_list(struct(item, value_text))) AS texts"))
+    wide = by_item.selectExpr(*PANEL_KEY, *[f"texts[{literal(item)}] AS {quoted(names[item])}" for item in names])
+    described = [StructField(name, StringType(), metadata={"comment": item}) for item, name in names.items()]
+    return wide.to(StructType([*cells.select(PANEL_KEY).schema, *described]))

@@ -1,7 +1,7 @@
 """CSV files inside zip archives.
 
 Spark has no reader for zip, so this is a thin Arrow step that turns each archive into rows; everything
-after it is DataFrame code. The data member is the first one whose name ends in ".csv". It is streamed
+after it is DataFrame code. The data member is the first one whose name ends in ".csv". A large one is streamed
 in batches of bounded size and never held unpacked. All columns but `zip_bytes` are passed through.
 """
 
@@ -15,9 +15,11 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import islice, zip_longest
-from operator import itemgetter
+from typing import BinaryIO, NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.csv as arrow_csv
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,18 +31,40 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The columns that a bulk file must have, with their names in the warehouse.
 REQUIRED_COLUMNS = {"Area": "area", "Item": "item", "Year": "year_label", "Value": "value_text"}
+# Up to this many archives are chosen by a broadcast of their ids. More are chosen by a filter of fixed size.
+MAX_BROADCAST_IDS = 200_000
 
+_FILTER_CELLS = 1 << 23
 _BATCH_ROWS = 10_000
+# A member of up to this size is inflated once, into memory.
+_SMALL_MEMBER_BYTES = 64 << 20
 # What the zip module raises on cut-off, corrupt, encrypted or exotically compressed input.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
-_DESCRIPTION = {
-    "member_count": pa.int32(),
-    "member_name": pa.string(),
-    "header": pa.list_(pa.string()),
-    "data_lines": pa.int64(),
-}
-_TALLY = {"column_position": pa.int32(), "column_name": pa.string(), "text": pa.string(), "lines": pa.int64()}
+_DESCRIPTION = pa.schema(
+    {
+        "status": pa.string(),
+        "member_count": pa.int32(),
+        "member_name": pa.string(),
+        "header": pa.list_(pa.string()),
+        "data_lines": pa.int64(),
+    }
+)
+_TALLY = pa.schema(
+    {"column_position": pa.int32(), "column_name": pa.string(), "text": pa.string(), "lines": pa.int64()}
+)
+_FIELDS = pa.schema(dict.fromkeys(REQUIRED_COLUMNS.values(), pa.string()))
+_LINE = pa.schema([("line_index", pa.int64()), *_FIELDS, ("status", pa.string())])
+
+
+class _Archive(NamedTuple):
+    """What an archive turned out to hold, and how to read its data member from the start."""
+
+    status: str
+    member_count: int | None = None
+    member_name: str | None = None
+    header: list[str] | None = None
+    stream: Callable[[], BinaryIO] = io.BytesIO
 
 
 def archive_headers(archives: DataFrame, count_lines: bool = False) -> DataFrame:
@@ -48,14 +72,7 @@ def archive_headers(archives: DataFrame, count_lines: bool = False) -> DataFrame
 
     `data_lines` takes a pass over every line, and stays null unless `count_lines` asks for it.
     """
-    missing = F.array_except(F.lit(list(REQUIRED_COLUMNS)), "header")
-    status = (
-        F.when(F.col("member_count").isNull(), "unreadable")
-        .when(F.col("member_name").isNull(), "no_csv")
-        .when(F.array_size(missing) > 0, "missing_columns")
-        .otherwise("ok")
-    )
-    return _unpack(archives, partial(_describe, count_lines=count_lines), _DESCRIPTION).withColumn("status", status)
+    return _unpack(archives, partial(_describe, count_lines=count_lines), _DESCRIPTION)
 
 
 def archive_tallies(archives: DataFrame) -> DataFrame:
@@ -66,75 +83,119 @@ def archive_tallies(archives: DataFrame) -> DataFrame:
     return _unpack(archives, _tally, _TALLY)
 
 
-def archive_lines(archives: DataFrame) -> DataFrame:
-    """The data lines of all usable archives, numbered from 1, with the required fields; empty ones are null."""
-    names = list(REQUIRED_COLUMNS.values())
-    lines = _unpack(archives, _required_fields, {"line_index": pa.int64(), **dict.fromkeys(names, pa.string())})
-    return lines.replace("", None, names)
+def archive_lines(archives: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The lines of the archives whose `archive_id` is in `chosen`, beside the columns of that table.
+
+    Every archive has a line 0 that holds only its `status`. Usable ones then have their data lines, with the
+    required fields; empty ones are null. The archives are picked where they are read, and are never shuffled.
+    """
+    contents, few = archives.select("archive_id", "zip_bytes"), chosen.limit(MAX_BROADCAST_IDS + 1).toArrow()
+    if len(few) <= MAX_BROADCAST_IDS:
+        listed = F.broadcast(chosen.sparkSession.createDataFrame(few, chosen.schema))
+        return _unpack(contents.join(listed, "archive_id"), _lines, _LINE)
+    cell = F.pmod(F.xxhash64("archive_id"), F.lit(_FILTER_CELLS)).alias("cell")
+    likely = contents.select("*", cell).join(F.broadcast(chosen.select(cell).distinct()), "cell", "left_semi")
+    return _unpack(likely.drop("cell"), _lines, _LINE).join(chosen, "archive_id")
+
 
+def _unpack(archives: DataFrame, read: Callable[[_Archive], Iterable[pa.RecordBatch]], schema: pa.Schema) -> DataFrame:
+    """Replace each archive by the rows that `read` makes of it. Those of small archives are passed on together."""
 
-def _unpack(
-    archives: DataFrame, read: Callable[[bytes], Iterable[tuple]], columns: dict[str, pa.DataType]
-) -> DataFrame:
-    """Replace each archive by the rows that `read` makes of its bytes."""
+    def beside(batch: pa.RecordBatch, pieces: list[tuple[int, pa.RecordBatch]]) -> pa.RecordBatch:
+        origins, unpacked = zip(*pieces, strict=True)
+        passed = batch.drop_columns("zip_bytes").take(np.repeat(origins, list(map(len, unpacked))))
+        return pa.record_batch(passed.columns + pa.concat_batches(unpacked).columns, passed.column_names + schema.names)
 
     def in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         csv.field_size_limit(2**31 - 1)
         for batch in batches:
-            contents = (content.as_py() or b"" for content in batch["zip_bytes"])
-            rows = ((origin, *row) for origin, content in enumerate(contents) for row in read(content))
-            while chunk := list(islice(rows, _BATCH_ROWS)):
-                origins, *fields = zip(*chunk, strict=True)
-                unpacked = batch.drop_columns("zip_bytes").take(pa.array(origins))
-                for (name, kind), values in zip(columns.items(), fields, strict=True):
-                    unpacked = unpacked.append_column(name, pa.array(values, kind))
-                yield unpacked
-
-    schema = StructType([*archives.drop("zip_bytes").schema, *from_arrow_schema(pa.schema(columns))])
-    return archives.mapInArrow(in_task, schema)
-
-
-def _describe(content: bytes, count_lines: bool) -> Iterator[tuple]:
-    member_count, member_name, records = _open(content)
-    if member_name is None:
-        yield member_count, None, None, None
-    else:
-        yield member_count, member_name, next(records, []), sum(1 for _ in records) if count_lines else None
-
-
-def _tally(content: bytes) -> Iterator[tuple]:
-    records = _open(content)[2]
-    columns = list(enumerate(next(records, []), start=1))
-    yield from ((*column, "", 0) for column in columns)
+            pieces, rows = [], 0
+            for origin, content in enumerate(batch["zip_bytes"]):
+                for piece in read(_open(content.as_py() or b"")):
+                    pieces.append((origin, piece))
+                    if (rows := rows + len(piece)) >= _BATCH_ROWS:
+                        yield beside(batch, pieces)
+                        pieces, rows = [], 0
+            if pieces:
+                yield beside(batch, pieces)
+
+    return archives.mapInArrow(in_task, StructType([*archives.drop("zip_bytes").schema, *from_arrow_schema(schema)]))
+
+
+def _describe(archive: _Archive, count_lines: bool) -> Iterator[pa.RecordBatch]:
+    data_lines = sum(1 for _ in _records(archive.stream, 1)) if count_lines and archive.member_name else None
+    return _in_batches([(*archive[:-1], data_lines)], _DESCRIPTION)
+
+
+def _tally(archive: _Archive) -> Iterator[pa.RecordBatch]:
+    columns, records = list(enumerate(archive.header or [], start=1)), _records(archive.stream, 1)
+    yield from _in_batches([(*column, "", 0) for column in columns], _TALLY)
     while piece := list(islice(records, _BATCH_ROWS)):
-        for column, texts in zip(columns, zip_longest(*piece, fillvalue=""), strict=False):
-            yield from ((*column, text, lines) for text, lines in Counter(texts).items())
+        tallies = zip(columns, map(Counter, zip_longest(*piece, fillvalue="")), strict=False)
+        yield from _in_batches([(*column, *entry) for column, tally in tallies for entry in tally.items()], _TALLY)
 
 
-def _required_fields(content: bytes) -> Iterator[tuple]:
-    records = _open(content)[2]
-    header = next(records, [])
-    if REQUIRED_COLUMNS.keys() <= set(header):
-        pick, padding = itemgetter(*map(header.index, REQUIRED_COLUMNS)), [""] * len(header)
-        for line_index, record in enumerate(records, start=1):
-            yield line_index, *pick(record + padding)
+def _lines(archive: _Archive) -> Iterator[pa.RecordBatch]:
+    yield pa.RecordBatch.from_pylist([{"line_index": 0, "status": archive.status}], _LINE)
+    done = 0
+    for fields in _required_fields(archive) if archive.status == "ok" else ():
+        numbers, done = done + 1 + np.arange(len(fields)), done + len(fields)
+        yield pa.record_batch([numbers, *fields.columns, pa.nulls(len(fields), pa.string())], schema=_LINE)
 
 
-def _open(content: bytes) -> tuple[int | None, str | None, Iterator[list[str]]]:
-    """The number of members, the data member's name, and its records without wholly empty lines.
+def _required_fields(archive: _Archive) -> Iterator[pa.RecordBatch]:
+    """Arrow reads the member. From a line that it refuses, as too short or too long, a lenient reader goes on."""
+    as_text = arrow_csv.ConvertOptions(
+        include_columns=list(REQUIRED_COLUMNS),
+        column_types=dict.fromkeys(REQUIRED_COLUMNS, pa.string()),
+        null_values=[""],
+        strings_can_be_null=True,
+    )
+    latin_1 = arrow_csv.ReadOptions(encoding="latin-1", use_threads=False)
+    quoted_breaks, done = arrow_csv.ParseOptions(newlines_in_values=True), 0
+    try:
+        with arrow_csv.open_csv(archive.stream(), latin_1, quoted_breaks, as_text) as reader:
+            for fields in reader:
+                done += len(fields)
+                yield fields
+    except (pa.ArrowInvalid, pa.ArrowKeyError):
+        places, padding = list(map(archive.header.index, REQUIRED_COLUMNS)), [""] * len(archive.header)
+        padded = (record + padding for record in _records(archive.stream, 1 + done))
+        yield from _in_batches(([record[place] or None for place in places] for record in padded), _FIELDS)
 
-    The member's checksum is verified first, so a damaged archive gives nothing instead of half its lines.
-    """
+
+def _in_batches(rows: Iterable[Iterable], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    remaining = iter(rows)
+    while chunk := list(islice(remaining, _BATCH_ROWS)):
+        yield pa.record_batch(list(map(list, zip(*chunk, strict=True))), schema=schema)
+
+
+def _records(stream: Callable[[], BinaryIO], skipped: int = 0) -> Iterator[list[str]]:
+    """A member's records, of which the header is the first. Wholly empty lines are none."""
+    text = io.TextIOWrapper(stream(), encoding="latin-1", newline="")
+    return islice(filter(None, csv.reader(text)), skipped, None)
+
+
+def _open(content: bytes) -> _Archive:
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         members = archive.infolist()
         member = next((info for info in members if info.filename.endswith(".csv")), None)
         if member is None:
-            return len(members), None, iter(())
-        with archive.open(member) as stream:
-            while stream.read(1 << 20):
-                pass
+            return _Archive("no_csv", len(members))
+        stream = _verified(archive, member)
     except _DAMAGE:
-        return None, None, iter(())
-    text = io.TextIOWrapper(archive.open(member), encoding="latin-1", newline="")
-    return len(members), member.filename, filter(None, csv.reader(text))
+        return _Archive("unreadable")
+    header = next(_records(stream), [])
+    status = "ok" if REQUIRED_COLUMNS.keys() <= set(header) else "missing_columns"
+    return _Archive(status, len(members), member.filename, header, stream)
+
+
+def _verified(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Callable[[], BinaryIO]:
+    """The checksum is verified first, so a damaged archive gives nothing instead of half its lines."""
+    if member.file_size <= _SMALL_MEMBER_BYTES:
+        return partial(io.BytesIO, archive.read(member))
+    with archive.open(member) as stream:
+        while stream.read(1 << 20):
+            pass
+    return partial(archive.open, member)
