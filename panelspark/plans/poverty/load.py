@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.sql import evaluated_once
 from panelspark.operators.versions import MergeRule
+from panelspark.sinks.tables import Table
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.landing import Landing
 from panelspark.sources.literals import small_table
@@ -20,6 +21,7 @@ from panelspark.sources.responses import (
 )
 
 POVERTY_RECORDS = "poverty_records"
+POVERTY_INPUTS = ["poverty_responses"]
 POVERTY_RECORDS_SCHEMA = """
     country_code string, mpi_score double, poverty_headcount_pct double, deprivation_intensity double,
     report_year string"""
@@ -35,31 +37,38 @@ def poverty_records_load(spark: SparkSession, landing_dir: str, warehouse_dir: s
 
     Failed and damaged answers are skipped, and counted in the table's report.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    stage_responses(Landing(spark, landing_dir).read_packed("poverty_responses"), warehouse)
-    return warehouse.table(POVERTY_RECORDS).read()
+    landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, warehouse_dir)
+    table, inputs = warehouse.table(POVERTY_RECORDS), landing.fingerprints(POVERTY_INPUTS)
+    stage_responses(landing.read_packed("poverty_responses"), warehouse)
+    table.record(inputs=inputs)
+    return table.read()
 
 
 def poverty_guarded_refresh(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Let each weekly run in turn replace `poverty_records` if it has any records, and report what each did.
 
-    Runs that an earlier call has applied are not repeated, unless answers have been added to one since.
+    What the table holds after a run is taken from the table, and recorded with it. Runs that an earlier call has
+    applied are not repeated, unless answers have been added to one since or another job has replaced the table.
     """
-    responses, warehouse = Landing(spark, landing_dir).read_packed("poverty_responses"), Warehouse(spark, warehouse_dir)
-    warehouse.table(POVERTY_RECORDS).create(POVERTY_RECORDS_SCHEMA)
-    applied = warehouse.last_report("poverty_runs").get("applied", [])
-    report, held = [], (0, None)
-    for position, run in enumerate(_runs(responses)):
-        entry = {"run_date": run.run_date.isoformat(), "responses": run.responses}
-        if position >= len(applied) or not entry.items() <= applied[position].items():
-            entry["records"] = stage_responses(_of_run(responses, run.run_date), warehouse)
-            applied[position:] = [entry]
-            warehouse.report("poverty_runs", applied=applied)
-        records = applied[position]["records"]
-        if records:
-            held = (records, run.run_date)
-        report.append((run.run_date, run.responses, records, "replaced" if records else "kept", *held))
-    return small_table(spark, report, _RUN_REPORT)
+    landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, warehouse_dir)
+    table, inputs = warehouse.table(POVERTY_RECORDS), landing.fingerprints(POVERTY_INPUTS)
+    table.create(POVERTY_RECORDS_SCHEMA)
+    responses, earlier, applied = landing.read_packed("poverty_responses"), table.progress().get("runs", []), []
+    runs = [{"run_date": run.run_date.isoformat(), "responses": run.responses} for run in _runs(responses)]
+    # When runs are replayed, the table is ahead of them, and they start from what it held the first time.
+    is_replay = earlier and runs and earlier[0]["run_date"] == runs[0]["run_date"]
+    start = held = table.progress()["start"] if is_replay else _content(table)
+    for position, run in enumerate(runs):
+        if applied == earlier[:position] and position < len(earlier) and run.items() <= earlier[position].items():
+            applied.append(earlier[position])
+        else:
+            of_run = _of_run(responses, date.fromisoformat(run["run_date"]))
+            records = stage_responses(of_run, warehouse, run_date=run["run_date"], runs=applied, start=start)
+            applied.append({**run, "records": records, "held": _content(table) if records else held})
+            table.record(runs=applied, start=start)
+        held = applied[-1]["held"]
+    table.record(inputs=inputs)
+    return small_table(spark, map(_run_report, applied), _RUN_REPORT)
 
 
 def poverty_records_upsert(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -84,17 +93,29 @@ def build_poverty_records(responses: DataFrame) -> DataFrame:
     return read_records(responses).select(STAGED_COLUMNS)
 
 
-def stage_responses(responses: DataFrame, warehouse: Warehouse) -> int:
-    """Replace the staging table by the answers' records, if there are any, and return their number."""
+def stage_responses(responses: DataFrame, warehouse: Warehouse, **progress: object) -> int:
+    """Replace the staging table and its progress by the answers' records, if there are any; returns their number."""
     outcomes = Observation()
     counts = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES]
     parsed = with_outcome(parse_responses(responses)).observe(outcomes, *counts)
-    written = warehouse.table(POVERTY_RECORDS).replace(records_of(parsed).select(STAGED_COLUMNS), keep_if_empty=True)
+    records = records_of(parsed).select(STAGED_COLUMNS)
+    written = warehouse.table(POVERTY_RECORDS).replace(records, keep_if_empty=True, progress=progress)
     action = "replaced" if written else "kept"
     warehouse.report(POVERTY_RECORDS, action=action, rows_written=written, responses=outcomes.get)
     return written
 
 
+def _content(table: Table) -> list:
+    """How many rows the staging table holds, and of which run."""
+    return [table.stored_rows(), table.progress().get("run_date")]
+
+
+def _run_report(run: dict) -> tuple:
+    (rows, of_run), action = run["held"], "replaced" if run["records"] else "kept"
+    run_date, table_run_date = (day and date.fromisoformat(day) for day in (run["run_date"], of_run))
+    return run_date, run["responses"], run["records"], action, rows, table_run_date
+
+
 def _runs(responses: DataFrame) -> list[Row]:
     """The runs in order, with their number of `responses`. There is at most one per calendar day."""
     return sorted(responses.groupBy("run_date").agg(F.count("*").alias("responses")).collect())

@@ -12,6 +12,7 @@ from panelspark.plans.macro.panel import macro_panel_load
 from panelspark.plans.poverty.load import poverty_guarded_refresh, poverty_records_load
 from panelspark.plans.poverty.quality import poverty_response_audit
 from panelspark.plans.prices.quotes import price_monthly_load
+from panelspark.sources.arrivals import pending_batches
 from tests.messy import CATALOG, COUNTRIES, messy_tables
 from tests.stops import stopped_at
 from tests.support import assert_matches_statement, assert_same_rows, instant, land, run_sql, write_landing
@@ -40,14 +41,52 @@ def test_the_strict_macro_load_refuses_a_repeat_before_writing(spark, tmp_path,
     assert set(Path(warehouse.root).rglob("*")) == files
 
 
-def test_the_wide_food_table_holds_every_cell_under_its_own_item(spark, messy_dir, warehouse):
-    cells = food_all_items_panel(spark, messy_dir, warehouse.root)
-    wide = warehouse.table("food_all_items").read()
-    items = {field.name: field.metadata["comment"] for field in wide.schema[2:]}
-    found = [
-        (*row[:2], item, row[name]) for row in wide.collect() for name, item in items.items() if row[name] is not None
-    ]
-    assert_same_rows(found, cells.select("country_code", "year", "item", "value_text"))
+def test_the_wide_food_tables_hold_every_cell_under_its_own_item(spark, messy_dir, warehouse):
+    for columns_per_table, tables_in_use in [(4, 3), (10_000, 1)]:
+        cells = food_all_items_panel(spark, messy_dir, warehouse.root, columns_per_table=columns_per_table)
+        tables = [warehouse.table(folder.name).read() for folder in Path(warehouse.root).glob("food_all_items*")]
+        found = [
+            (*row[:2], field.metadata["comment"], text)
+            for wide in tables
+            for row in wide.collect()
+            for field, text in zip(wide.schema[2:], row[2:], strict=True)
+            if text is not None
+        ]
+        assert_same_rows(found, cells.select("country_code", "year", "item", "value_text"))
+        assert sum(len(wide.columns) > 2 for wide in tables) == tables_in_use
+
+
+def test_conflicts_are_found_in_indicators_that_the_panel_lacks(spark, tmp_path):
+    conflict = [("EXTRA", "AAA", "YR2010", value) for value in (1.0, 2.0)]
+    records = [*conflict, *[("EXTRA", "AAA", "YR2011", 1.0)] * 2, ("IND.0", "AAA", "YR2010", 5.0)]
+    catalog = [*CATALOG, ("EXTRA", "extra", "percent", 0.0, 100.0)]
+    landing = write_landing(tmp_path, countries=COUNTRIES, series_catalog=catalog, macro_records=records)
+    assert_same_rows(JOBS["macro_rejected_records"](spark, landing), [(*record, "conflict") for record in conflict])
+
+
+def test_valid_bodies_beyond_the_usual_parser_limits_keep_their_records(spark, tmp_path, warehouse):
+    # Made-up answers with a huge value in a field that is ignored, and the same ones damaged.
+    huge_values = ["9" * 1100, f'"{"x" * 20_000_001}"', "[" * 1010 + "]" * 1010]
+    valid = [f'{{"data": [{{"mpi": 0.5, "reference_period_start": 2015.10, "note": {huge}}}]}}' for huge in huge_values]
+    first, forged = valid[0], '{"data": [{"mpi": 0.9}]},"end of body"'
+    damaged = [first[:-1], first + "]", first.replace('"mpi"', "'mpi'"), first.replace("0.5", "NaN"), forged]
+    answers = [answer(number, body) for number, body in enumerate(valid + damaged)]
+    stored = poverty_records_load(spark, write_landing(tmp_path, poverty_responses=answers), warehouse.root)
+    assert_same_rows(stored, [(None, 0.5, None, None, "2015.10")] * 3)
+    assert warehouse.last_report("poverty_records")["responses"].items() >= {("ok", 3), ("bad_json", 5)}
+
+
+def test_a_valid_body_that_cannot_be_held_fails_the_job(spark, tmp_path):
+    landing = write_landing(tmp_path, poverty_responses=[answer(1, f'{{"data": [{{"{"n" * 60_000}": 1}}]}}')])
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        poverty_response_audit(spark, landing)
+
+
+def test_only_the_days_with_new_rows_are_offered_again(spark):
+    rows = spark.range(1000).selectExpr("id", "timestamp_seconds(id * 8640) AS arrived_at")
+    ((_, done),) = pending_batches(rows, "arrived_at", {}, 1)
+    ((batch, _),) = pending_batches(rows.union(rows.where("id IN (0, 999)")), "arrived_at", done, 1)
+    assert sorted(row.id for row in batch.collect()) == [0, *range(10), *range(990, 1000), 999]
 
 
 def test_an_unreadable_field_costs_neither_its_record_nor_the_others(spark, tmp_path, warehouse):
@@ -77,6 +116,22 @@ def test_an_outage_leaves_the_poverty_table_as_it_was(spark, tmp_path, warehouse
     assert warehouse.last_report("poverty_records")["action"] == "kept"
 
 
+def test_the_guarded_refresh_reports_what_a_reused_table_holds(spark, tmp_path, warehouse):
+    one, two = '{"data": [{}]}', '{"data": [{}, {}]}'
+    good = write_landing(tmp_path / "good", poverty_responses=[answer(1, two), answer(2, one, day=13)])
+    outage = write_landing(tmp_path / "outage", poverty_responses=[answer(3, "", 503, 20)])
+
+    def last_run(landing: str) -> tuple:
+        run = max(poverty_guarded_refresh(spark, landing, warehouse.root).collect())
+        assert run.table_rows == warehouse.table("poverty_records").read().count()
+        return run.action, run.table_rows, run.table_run_date
+
+    assert last_run(good) == ("replaced", 1, date(2025, 1, 13))
+    assert poverty_records_load(spark, good, warehouse.root).count() == 3
+    assert last_run(good) == ("replaced", 1, date(2025, 1, 13))
+    assert last_run(outage) == last_run(outage) == ("kept", 1, date(2025, 1, 13))
+
+
 def test_the_audit_lists_the_requests_to_fetch_again(spark, messy_dir, warehouse):
     failed = poverty_response_audit(spark, messy_dir, warehouse.root).where("outcome NOT IN ('ok', 'empty')")
     retries = warehouse.table("poverty_retries").read()
