@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep warehouse tables current as files land.
 
-Corrections and quotes may arrive months late and must still count, so no watermark could ever expire a state
-store. The state is therefore kept in the warehouse's tables, where it costs only storage and anyone can read it.
+What a job must remember per key lies in Spark's state store, so a batch costs what it holds and not what came before.
+Corrections and quotes may arrive months late and must still count, so there are no watermarks and no state expires.
 """

@@ -1,22 +1,19 @@
-"""Weekly statistics and jump alerts from the stream of price quotes."""
+"""Weekly statistics from the stream of price quotes."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.operators.ordering import with_previous
-from panelspark.operators.skew import Groups
+from panelspark.functions.periods import utc_date
 from panelspark.operators.versions import MergeRule, each
-from panelspark.plans.prices.quotes import MARKET_SERIES, usable_quotes
+from panelspark.plans.prices.quotes import usable_quotes
 from panelspark.session import run_together
-from panelspark.sinks.tables import Table
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.landing import Landing
-from panelspark.streaming.runner import first_deliveries, run_stream
+from panelspark.streaming.runner import run_stream, settled
 
 LATE_AFTER_DAYS = 30
-JUMP_FACTOR = 1.5
 
 _WEEK = ["country_code", "commodity", "week_start"]
 _POOLED_WEEKS = MergeRule(
@@ -28,7 +25,6 @@ _POOLED_WEEKS = MergeRule(
         "max_price": "max(max_price)",
     },
 )
-_REPORT_ORDER = ["reported_at", "quote_id"]
 
 
 def stream_price_windows(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -39,82 +35,26 @@ def stream_price_windows(spark: SparkSession, landing_dir: str, warehouse_dir: s
     """
     warehouse = Warehouse(spark, warehouse_dir)
     weeks, late_quotes = warehouse.table("price_weekly", _POOLED_WEEKS), warehouse.table("late_quotes")
-    is_late = F.date_diff("arrived_on", "quoted_on") > LATE_AFTER_DAYS
+    is_late = F.date_diff(utc_date("reported_at"), "quoted_on") > LATE_AFTER_DAYS
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        quotes = new_quotes(batch, batch_id, warehouse.table("weekly_quotes"))
-        singles = quotes.withColumn("week_start", F.trunc("quoted_on", "week")).select(
-            *_WEEK,
-            (~is_late).cast("bigint").alias("quotes"),
-            is_late.cast("bigint").alias("late_quotes"),
-            *[F.when(~is_late, F.col("price")).alias(f"{name}_price") for name in ("total", "min", "max")],
-        )
-        run_together(
-            spark,
-            partial(weeks.merge, singles, batch_id=batch_id),
-            partial(late_quotes.append, quotes.where(is_late).drop("arrived_on"), batch_id=batch_id),
-        )
-
-    run_stream(Landing(spark, landing_dir).stream("price_quotes"), weeks, store_batch)
+        with settled(spark, batch, batch_id) as quotes:
+            singles = quotes.withColumn("week_start", F.trunc("quoted_on", "week")).select(
+                *_WEEK,
+                (~is_late).cast("bigint").alias("quotes"),
+                is_late.cast("bigint").alias("late_quotes"),
+                *[F.when(~is_late, F.col("price")).alias(f"{name}_price") for name in ("total", "min", "max")],
+            )
+            run_together(
+                spark,
+                partial(weeks.merge, singles, batch_id=batch_id),
+                partial(late_quotes.append, quotes.where(is_late).drop("batch_id"), batch_id=batch_id),
+            )
+
+    run_stream(new_quotes(Landing(spark, landing_dir).stream("price_quotes")), weeks, store_batch)
     return weeks.read().drop("total_price")
 
 
-def stream_price_jump_alerts(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Add to the table `price_alerts` each quote that is at least 1.5 times its series' previous report.
-
-    As long as quotes arrive in order, a batch needs only each series' last price. One that arrives out of
-    order is put in its place in the stored history, and an alert that it disproves is withdrawn.
-    """
-    warehouse = Warehouse(spark, warehouse_dir)
-    alerts = warehouse.table("price_alerts", MergeRule(["quote_id"], ["batch_id"], live="is_jump"))
-    last = warehouse.table("last_prices", MergeRule(MARKET_SERIES, _REPORT_ORDER))
-    history = warehouse.table("price_reports")
-
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        quotes = new_quotes(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id, history)
-        # Alerts are stored first, so they are always judged against the last prices from before the batch.
-        if not alerts.has_batch(batch_id):
-            reports = _with_earlier_reports(quotes, last, history, batch_id)
-            alerts.append(_verdicts(reports, batch_id), batch_id=batch_id)
-        last.merge(quotes, batch_id=batch_id)
-
-    reports = Landing(spark, landing_dir).stream("price_quotes").select(*MARKET_SERIES, *_REPORT_ORDER, "price")
-    run_stream(reports, alerts, store_batch)
-    return alerts.read().drop("is_jump", "batch_id")
-
-
-def new_quotes(batch: DataFrame, batch_id: int, delivered: Table) -> DataFrame:
-    """The batch's usable quotes, without those that this or an earlier batch has `delivered` already."""
-    return first_deliveries(usable_quotes(batch), batch_id, delivered, "quote_id", "reported_at")
-
-
-def _with_earlier_reports(quotes: DataFrame, last: Table, history: Table, batch_id: int) -> DataFrame:
-    """The batch, and the quotes of earlier batches that can be next to one of its quotes in their series."""
-    if not last.exists():
-        return quotes
-    starts = quotes.groupBy(MARKET_SERIES).agg(F.min(F.struct(*_REPORT_ORDER)).alias("start"))
-    ends = last.read().join(starts, MARKET_SERIES)
-    in_order = F.struct(*_REPORT_ORDER) < F.col("start")
-    reports, disturbed = quotes.unionByName(ends.where(in_order).drop("start")), ends.where(~in_order)
-    if disturbed.isEmpty():
-        return reports
-    earlier = history.read().where(F.col("batch_id") < batch_id)
-    return reports.unionByName(Groups.measure(earlier, MARKET_SERIES).join(earlier, disturbed, "left_semi"))
-
-
-def _verdicts(reports: DataFrame, batch_id: int) -> DataFrame:
-    """The batch's quotes that jump, and a fresh verdict on each earlier quote that now follows one of the batch."""
-    series = Groups.measure(reports, MARKET_SERIES)
-    compared = with_previous(reports, series, _REPORT_ORDER, ["quote_id", "price", "batch_id"])
-    judged = compared.withColumn("is_jump", F.col("price") >= JUMP_FACTOR * F.col("previous.price"))
-    return judged.where(f"IF(batch_id = {batch_id}, is_jump, previous.batch_id = {batch_id})").selectExpr(
-        "quote_id",
-        *MARKET_SERIES,
-        "reported_at",
-        "price",
-        "previous.quote_id AS previous_quote_id",
-        "previous.price AS previous_price",
-        "price / previous.price AS ratio",
-        "is_jump",
-        f"bigint({batch_id}) AS batch_id",
-    )
+def new_quotes(quotes: DataFrame) -> DataFrame:
+    """A stream's usable quotes without their redeliveries, however late those come. The state holds only the ids."""
+    return usable_quotes(quotes).dropDuplicates(["quote_id"])

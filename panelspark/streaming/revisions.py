@@ -3,61 +3,57 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelspark.domain import YEARS
 from panelspark.operators.versions import MergeRule, each
 from panelspark.plans.macro.revisions import FIRST_RELEASE, RELEASE_ORDER
 from panelspark.plans.macro.source import CELL, SERIES, MacroSource
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.landing import Landing
-from panelspark.streaming.runner import first_deliveries, run_stream
+from panelspark.streaming.runner import run_stream, settled
 
-_OBSERVATION = [*SERIES, "year"]
+_NEW_VALUE = "IF(is_deleted, NULL, obs_value) AS obs_value"
 
 
 def stream_macro_revisions(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep the table `revised_cells` current: each corrected cell's revision in force, and how many it has had."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    cells = warehouse.table("revised_cells", MergeRule(CELL, RELEASE_ORDER, each("sum", "revisions")))
-
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_deliveries(batch, batch_id, warehouse.table("seen_revisions"), "revision_id", "landed_at")
-        release = ["revision_id", "published_at", "is_deleted", "IF(is_deleted, NULL, obs_value) AS obs_value"]
-        cells.merge(fresh.selectExpr(*CELL, *release, "1 AS revisions"), batch_id=batch_id)
-
-    run_stream(Landing(spark, landing_dir).stream("macro_revisions"), cells, store_batch)
+    rule = MergeRule(CELL, RELEASE_ORDER, each("sum", "revisions"))
+    cells = Warehouse(spark, warehouse_dir).table("revised_cells", rule)
+    fresh = Landing(spark, landing_dir).stream("macro_revisions").dropDuplicates(["revision_id"])
+    singles = fresh.selectExpr(*CELL, "revision_id", "published_at", "is_deleted", _NEW_VALUE, "1 AS revisions")
+    run_stream(singles, cells, lambda batch, batch_id: cells.merge(batch, batch_id=batch_id))
     return cells.read()
 
 
 def stream_latest_indicators(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep the table `latest_indicators` current: each country's newest value of every indicator.
 
-    All years are kept in `live_observations`, so that a withdrawn newest value falls back to the one before.
-    A batch recomputes only the series that it touches.
+    The landed records enter the first batch as releases that any revision overrides. The state holds all tracked
+    years of a series in one row of fixed size, so that a withdrawn newest value falls back to the one before.
     """
-    source, warehouse = MacroSource.landed(spark, landing_dir), Warehouse(spark, warehouse_dir)
-    years = warehouse.table("live_observations", MergeRule(_OBSERVATION, RELEASE_ORDER, live="value IS NOT NULL"))
-    latest = warehouse.table("latest_indicators", MergeRule(SERIES, ["batch_id"], live="value IS NOT NULL"))
-    if not years.exists():
-        years.replace(source.observations().selectExpr(*_OBSERVATION, "value", *FIRST_RELEASE))
-    if not latest.exists():
-        latest.replace(_newest_values(years.read(), None))
-
-    def store_batch(revisions: DataFrame, batch_id: int) -> None:
-        tracked = source.with_records(revisions).long_records()
-        changes = tracked.selectExpr(*_OBSERVATION, "IF(is_deleted, NULL, value) AS value", *RELEASE_ORDER)
-        years.append(source.of_countries(years.rule.combine(changes)), batch_id=batch_id)
-        touched = years.lookup(years.read_last_write().select(SERIES))
-        latest.append(_newest_values(touched, batch_id), batch_id=batch_id)
-
-    run_stream(Landing(spark, landing_dir).stream("macro_revisions"), latest, store_batch)
+    landing, source = Landing(spark, landing_dir), MacroSource.landed(spark, landing_dir)
+    rule = MergeRule(SERIES, ["batch_id"], live="value IS NOT NULL")
+    latest = Warehouse(spark, warehouse_dir).table("latest_indicators", rule)
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        with settled(spark, batch, batch_id) as touched:
+            latest.append(source.of_countries(touched), batch_id=batch_id)
+
+    landed = landing.stream("macro_records", at_once=True).selectExpr(*CELL, "obs_value", *FIRST_RELEASE)
+    releases = landed.union(landing.stream("macro_revisions").selectExpr(*CELL, _NEW_VALUE, *RELEASE_ORDER))
+    run_stream(_newest_values(source.with_records(releases).long_records()), latest, store_batch, "update")
     return latest.read().drop("batch_id")
 
 
-def _newest_values(years: DataFrame, batch_id: int | None) -> DataFrame:
+def _newest_values(releases: DataFrame) -> DataFrame:
     """One row per series. One that has no value left gets a row of nulls, which replaces its stored row."""
-    observed = F.when(F.isnotnull("value"), F.col("year"))
-    return years.groupBy(SERIES).agg(
-        F.max(observed).alias("data_year"),
-        F.max_by("value", observed).alias("value"),
-        F.max_by("revision_id", observed).alias("revision_id"),
-        F.lit(batch_id).cast("bigint").alias("batch_id"),
-    )
+    years = [
+        f"""named_struct('year', {year},
+            'release', max(struct(published_at, revision_id, value)) FILTER (WHERE year = {year}),
+            'least', min(value) FILTER (WHERE year = {year}))"""
+        for year in reversed(YEARS)
+    ]
+    # Without a revision, the greatest landed value is in force, and it counts only if no other has landed.
+    counts = "IF(each.release.revision_id IS NULL, each.release.value = each.least, each.release.value IS NOT NULL)"
+    series = releases.groupBy(SERIES).agg(F.expr(f"array({', '.join(years)}) AS years"))
+    newest = series.withColumn("newest", F.expr(f"get(filter(years, each -> {counts}), 0)"))
+    return newest.selectExpr(*SERIES, "newest.year AS data_year", "newest.release.value", "newest.release.revision_id")

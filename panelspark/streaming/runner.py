@@ -7,23 +7,43 @@ the same id. Each table records the last id it has stored, so after a stop every
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.functions.periods import utc_date
+from panelspark.session import overridden
+from panelspark.sinks.scratch import materialize, scratch_scope
 from panelspark.sinks.tables import Table
 from panelspark.sources.literals import small_table
 
 # The session setting, such as "1 minute", that keeps streams running. Without it they end once they have caught up.
 STREAM_INTERVAL = "spark.panelspark.stream.interval"
 
+# Unless the session says otherwise, state lies on disk instead of the heap, and a batch saves only its changes.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def run_stream(rows: DataFrame, target: Table, store_batch: Callable[[DataFrame, int], None]) -> None:
+
+def run_stream(
+    rows: DataFrame, target: Table, store_batch: Callable[[DataFrame, int], None], output_mode: str = "append"
+) -> None:
     """Hand each micro-batch and its id to `store_batch`, which writes `target` and perhaps other tables."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if target.has_batch(batch_id):
+            # The table will not read a repeated batch, but the state only advances if all of it is read.
+            batch.write.format("noop").mode("append").save()
+        store_batch(batch, batch_id)
+
     spark = rows.sparkSession
     interval = spark.conf.get(STREAM_INTERVAL, None)
-    writer = rows.writeStream.foreachBatch(store_batch).option("checkpointLocation", f"{target.path}/checkpoint")
-    query = (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+    writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", f"{target.path}/checkpoint")
+    timed = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    with overridden(spark, {name: spark.conf.get(name, value) for name, value in _STATE_STORE.items()}):
+        query = timed.start(outputMode=output_mode)
     try:
         query.awaitTermination()
     finally:
@@ -33,21 +53,11 @@ def run_stream(rows: DataFrame, target: Table, store_batch: Callable[[DataFrame,
         store_batch(small_table(spark, [], rows.schema), -1)
 
 
-def first_deliveries(batch: DataFrame, batch_id: int, delivered: Table, identity: str, arrived_at: str) -> DataFrame:
-    """Append to `delivered` the batch's rows that it does not hold yet, and return those, each once.
-
-    Rows with the same `identity` are exact copies. They therefore share `arrived_on`, the UTC day that is added
-    here, and of all that was ever delivered only the files for the batch's days have to be read.
-    """
-    if not delivered.has_batch(batch_id):
-        # Spark's Parquet timestamps carry no statistics by which files could be skipped, but dates do.
-        dated = batch.withColumn("arrived_on", utc_date(arrived_at))
-        fresh = dated.distinct()
-        if delivered.exists():
-            span = dated.select(F.min("arrived_on"), F.max("arrived_on")).first()
-            fresh = fresh.join(delivered.read().where(F.col("arrived_on").between(*span)), identity, "left_anti")
-        delivered.append(fresh.sortWithinPartitions("arrived_on"), batch_id=batch_id)
-    return delivered.read_last_write()
+@contextmanager
+def settled(spark: SparkSession, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+    """The rows of a stateful stream's batch with their `batch_id`, computed once for all that the block does."""
+    with scratch_scope(spark):
+        yield materialize(batch, spark).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 
 @contextmanager
@@ -57,3 +67,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def months_of(rows: DataFrame) -> list[int]:
+    """The different values of `month`, of which there are no more than the calendar has."""
+    return [month for (month,) in rows.select("month").distinct().collect()]

@@ -1,8 +1,8 @@
 """A live watch list of food prices in countries with recent unrest.
 
-Spark's own join of two streams cannot take back a row, which a corrected event calls for. So each stream is
-summed up per country and month, a correction subtracts the version it replaces, and the sums are joined anew
-for just the months that a batch has touched.
+Spark's own join of two streams cannot take back a row, which a corrected event calls for. So the state holds each
+month's price totals and each event's latest version, both are stored in tables that are divided by month, and they
+are joined anew for just the months that a batch has touched.
 """
 
 from functools import partial
@@ -10,65 +10,78 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.operators.versions import MergeRule, each
+from panelspark.functions.periods import month_index, month_start
+from panelspark.operators.versions import MergeRule
+from panelspark.plans.conflict.events import event_totals
 from panelspark.session import run_together
 from panelspark.sinks.tables import Table
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.landing import Landing
 from panelspark.streaming.prices import new_quotes
-from panelspark.streaming.runner import cached, run_stream
+from panelspark.streaming.runner import months_of, run_stream, settled
 
-_MONTH = ["country_code", "month_start"]
-_ENTRY = ["country_code", "commodity", "month_start"]
-_QUOTE = ["quote_id", "country_code", "commodity", "quoted_on", "price", "reported_at"]
-_EVENT = ["event_id", "updated_at", "country_code", "event_date", "fatalities"]
+_PLACE = ["country_code", "month"]
+_ENTRY = ["country_code", "commodity", "month"]
 
 
 def stream_conflict_price_watch(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep the table `price_watch` current: monthly prices where there was unrest in that month or the one before."""
-    landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, warehouse_dir)
-    events = warehouse.table("watched_events", MergeRule(["event_id"], ["updated_at"]))
-    unrest = warehouse.table("watched_unrest", MergeRule(_MONTH, totals=each("sum", "event_count", "fatalities")))
-    prices = warehouse.table("watched_prices", MergeRule(_ENTRY, totals=each("sum", "quotes", "total")))
-    watch = warehouse.table("price_watch", MergeRule(_ENTRY, ["batch_id"], live="event_count > 0"))
-
-    def store_prices(batch: DataFrame, batch_id: int) -> None:
-        quotes = new_quotes(batch.select(_QUOTE), batch_id, warehouse.table("watched_quotes"))
-        singles = quotes.withColumn("month_start", F.trunc("quoted_on", "month"))
-        prices.merge(singles.selectExpr(*_ENTRY, "1 AS quotes", "price AS total"), batch_id=batch_id)
-
-    def store_events(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.where("event_id IS NOT NULL").select(_EVENT)) as versions:
-            # The change is stored before the events, so it is always taken against the batch before.
-            unrest.merge(_change_in_unrest(versions, events), batch_id=batch_id)
-            events.merge(versions, batch_id=batch_id)
+    warehouse, latest = Warehouse(spark, warehouse_dir), partial(MergeRule, order=["batch_id"])
+    prices = warehouse.table("watched_prices", latest(_ENTRY), "month")
+    events = warehouse.table("watched_events", latest([*_PLACE, "event_id"], live="is_current"), "month")
+    watch = warehouse.table("price_watch", latest(["country_code", "commodity", "month_start"], live="event_count > 0"))
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        run_together(spark, partial(store_prices, batch, batch_id), partial(store_events, batch, batch_id))
-        entries = _touched_entries(prices, unrest).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        watch.append(entries, batch_id=batch_id)
+        with settled(spark, batch, batch_id) as changed:
+            priced = changed.where("event_id IS NULL").select(*_ENTRY, "quotes", "mean_price", "batch_id")
+            # An event gets a row for every place that a version has named, which withdraws it from the earlier ones.
+            placed = changed.withColumn("place", F.explode("places")).selectExpr(
+                "place.*", "event_id", "place = latest.place AS is_current", "latest.fatalities", "batch_id"
+            )
+            run_together(
+                spark,
+                partial(prices.append, priced, batch_id=batch_id),
+                partial(events.append, placed, batch_id=batch_id),
+            )
+            touched = priced.select(_PLACE).union(_with_next_month(placed).select(_PLACE)).distinct()
+            watch.append(_entries(prices, events, touched, batch_id), batch_id=batch_id)
 
-    quotes, versions = landing.stream("price_quotes").select(_QUOTE), landing.stream("conflict_events").select(_EVENT)
-    run_stream(quotes.unionByName(versions, allowMissingColumns=True), watch, store_batch)
+    run_stream(_prices_and_events(Landing(spark, landing_dir)), watch, store_batch, "update")
     return watch.read().drop("batch_id")
 
 
-def _change_in_unrest(versions: DataFrame, events: Table) -> DataFrame:
-    """What the versions add to and take from each month's totals. An event counts in its month and the next."""
-    before = events.lookup(versions.select("event_id").distinct()) if events.exists() else versions.limit(0)
-    after = events.rule.combine(versions.unionByName(before))
-    signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
-    month = F.trunc("event_date", "month")
-    return signed.select(
-        "country_code",
-        F.explode(F.array(month, F.add_months(month, 1))).alias("month_start"),
-        F.expr("sign AS event_count"),
-        F.expr("sign * bigint(coalesce(fatalities, 0)) AS fatalities"),
+def _prices_and_events(landing: Landing) -> DataFrame:
+    """A row per price entry and a row per event, from one aggregation, as an updating stream may have only one."""
+    quotes = new_quotes(landing.stream("price_quotes")).withColumn("month", month_index("quoted_on"))
+    place = F.struct("country_code", month_index("event_date").alias("month")).alias("place")
+    versions = landing.stream("conflict_events").select("event_id", "updated_at", place, "fatalities")
+    both = quotes.select(*_ENTRY, "price").unionByName(versions, allowMissingColumns=True)
+    return both.groupBy(*_ENTRY, "event_id").agg(
+        F.count("price").alias("quotes"),
+        F.avg("price").alias("mean_price"),
+        F.max(F.struct("updated_at", "place", "fatalities")).alias("latest"),
+        F.collect_set("place").alias("places"),
     )
 
 
-def _touched_entries(prices: Table, unrest: Table) -> DataFrame:
-    """The entries of the months that the last batch changed. One whose events have all moved away counts 0."""
-    touched = prices.read_last_write().select(_MONTH).union(unrest.read_last_write().select(_MONTH))
-    entries = prices.lookup(touched).join(unrest.lookup(touched), _MONTH)
-    return entries.selectExpr(*_ENTRY, "quotes", "total / quotes AS mean_price", "event_count", "fatalities")
+def _with_next_month(events: DataFrame) -> DataFrame:
+    """An event counts in its month and the next."""
+    return events.withColumn("month", F.expr("explode(array(month, month + 1))"))
+
+
+def _entries(prices: Table, events: Table, touched: DataFrame, batch_id: int) -> DataFrame:
+    """The entries of the touched countries and months. One whose events have all moved away counts 0."""
+    months = months_of(touched)
+    recent = events.read().where(F.col("month").isin([month - back for month in months for back in (0, 1)]))
+    unrest = _with_next_month(recent).groupBy(_PLACE).agg(*event_totals())
+    priced = prices.read().where(F.col("month").isin(months)).join(touched, _PLACE, "left_semi")
+    return priced.join(unrest, _PLACE, "left").fillna(0, ["event_count", "fatalities"]).select(
+        "country_code",
+        "commodity",
+        month_start("month").alias("month_start"),
+        "quotes",
+        "mean_price",
+        "event_count",
+        "fatalities",
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+    )

@@ -2,31 +2,36 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from panelspark.jobs import JOBS
 from panelspark.session import overridden
+from panelspark.sinks.tables import Table
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.landing import FILES_PER_BATCH, SCHEMAS, Landing
 from panelspark.sources.literals import small_table
+from panelspark.streaming.alerts import stream_price_jump_alerts
 from panelspark.streaming.poverty import stream_poverty_responses
-from panelspark.streaming.prices import stream_price_jump_alerts, stream_price_windows
+from panelspark.streaming.prices import stream_price_windows
 from panelspark.streaming.runner import STREAM_INTERVAL
-from tests.messy import messy_tables
+from tests.messy import CATALOG, COUNTRIES, messy_tables
 from tests.stops import stopped_at
 from tests.support import assert_matches_statement, assert_same_rows, instant, land, write_landing
 
 # Each stream with the inputs that it follows and the tables that it writes in every batch.
 STREAMS = {
-    "stream_macro_revisions": (["macro_revisions"], ["seen_revisions", "revised_cells"]),
-    "stream_latest_indicators": (["macro_revisions"], ["live_observations", "latest_indicators"]),
+    "stream_macro_revisions": (["macro_revisions"], ["revised_cells"]),
+    "stream_latest_indicators": (["macro_revisions"], ["latest_indicators"]),
     "stream_poverty_responses": (["poverty_responses"], ["poverty_maxima", "poverty_failed_responses"]),
-    "stream_price_windows": (["price_quotes"], ["weekly_quotes", "price_weekly", "late_quotes"]),
-    "stream_price_jump_alerts": (["price_quotes"], ["price_alerts", "last_prices", "price_reports"]),
+    "stream_price_windows": (["price_quotes"], ["price_weekly", "late_quotes"]),
+    "stream_price_jump_alerts": (["price_quotes"], ["price_alerts", "price_reports"]),
     "stream_conflict_price_watch": (
         ["price_quotes", "conflict_events"],
-        ["watched_quotes", "watched_prices", "watched_unrest", "watched_events", "price_watch"],
+        ["watched_prices", "watched_events", "price_watch"],
     ),
 }
 
@@ -56,6 +61,58 @@ def test_batches_and_stops_change_nothing(spark, tmp_path, warehouse_dir, name):
         assert_matches_statement(JOBS[name](spark, landing, warehouse_dir), landing, name)
 
 
+def test_a_stop_between_the_last_write_and_the_checkpoint_loses_no_state(spark, tmp_path, warehouse_dir):
+    name, commit, revisions = "stream_macro_revisions", Table._commit, messy_tables()["macro_revisions"]
+    landing = write_landing(tmp_path, macro_revisions=revisions[::2])
+
+    def commit_and_stop(*arguments) -> None:
+        commit(*arguments)
+        raise OSError("stopped by the test")
+
+    with patch.object(Table, "_commit", commit_and_stop), pytest.raises(Exception, match="stopped by the test"):
+        JOBS[name](spark, landing, warehouse_dir)
+    land(landing, "macro_revisions", revisions)
+    assert_matches_statement(JOBS[name](spark, landing, warehouse_dir), landing, name)
+
+
+@contextmanager
+def unreadable(files: list[Path]):
+    contents = {file: file.read_bytes() for file in files}
+    try:
+        for file, content in contents.items():
+            file.write_bytes(bytes(len(content)))
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
+@pytest.mark.parametrize("name", [name for name in STREAMS if name != "stream_poverty_responses"])
+def test_a_batch_reads_only_the_months_around_its_rows_however_long_the_history(spark, tmp_path, warehouse_dir, name):
+    def rows_of_month(month: int, number: int) -> dict[str, tuple]:
+        day = 15 + 30.44 * month - number // 100
+        return {
+            "price_quotes": quote(number, day, 2.0 + number % 3),
+            "conflict_events": (month, instant(number), "AAA", instant(day).date(), "riot", None, None, number),
+            "macro_revisions": (number, "IND.0", "AAA", f"YR{2010 + month % 15}", day, False, *[instant(day)] * 2),
+        }
+
+    history = [rows_of_month(month, month) for month in range(40)]
+    tables = {table: [rows[table] for rows in history] for table in history[0]}
+    landing = write_landing(tmp_path / "landing", countries=COUNTRIES, series_catalog=CATALOG, **tables)
+    JOBS[name](spark, landing, warehouse_dir)
+    landed = [file for table in tables for file in Path(landing, f"{table}.parquet").iterdir()]
+
+    # A new month, and a late row and a redelivery in an old one.
+    for table in tables:
+        land(landing, table, [rows_of_month(*place)[table] for place in [(40, 40), (5, 100), (5, 5)]])
+    near = {f"month={2025 * 12 + month}" for month in (4, 5, 6, 39)}
+    stored = [file for file in Path(warehouse_dir).rglob("*.parquet") if file.parent.name not in near]
+    with unreadable(landed + stored):
+        result = JOBS[name](spark, landing, warehouse_dir)
+    assert_matches_statement(result, landing, name)
+
+
 def test_a_stream_that_has_no_file_yet_gives_an_empty_table(spark, tmp_path, warehouse_dir):
     (tmp_path / "price_quotes.parquet").mkdir()
     assert stream_price_windows(spark, str(tmp_path), warehouse_dir).count() == 0
@@ -101,6 +158,11 @@ def test_an_alert_is_written_once_and_withdrawn_if_a_late_quote_disproves_it(spa
     assert alerts_after(quote(3, 20, 3.0), quote(4, 30, 4.5)) == [(1, 3), (3, 4)]
     assert spark.read.parquet(*Warehouse(spark, warehouse_dir).table("price_alerts").folders()).count() == 2
     assert alerts_after(quote(2, 10, 2.5)) == [(3, 4)]
+    assert alerts_after(quote(5, 25, 2.9), quote(6, 5, 2.1)) == [(5, 4)]
+    assert alerts_after(quote(7, 15, 1.0)) == [(5, 4), (7, 3)]
+    written = spark.read.parquet(*Warehouse(spark, warehouse_dir).table("price_alerts").folders())
+    kinds = [(3, "alert"), (4, "alert"), (3, "withdrawal"), (4, "correction"), (3, "alert")]
+    assert written.sort("batch_id").select("quote_id", "kind").collect() == kinds
 
 
 def test_failed_answers_are_set_aside(spark, messy_dir, warehouse_dir):
