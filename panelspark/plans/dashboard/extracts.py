@@ -13,7 +13,7 @@ from panelspark.plans.prices.quotes import COUNTRY_SERIES, median_prices
 
 
 def dashboard_extract(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace the table `dashboard_extract`: the view's trend measures in long form, in a folder per year."""
+    """Export the view's trend measures in long form to `dashboard_extract`, as plain Parquet in a folder per year."""
     staging = Staging(spark, landing_dir, warehouse_dir)
     row, origins = ["country_code", "country_name", "year"], ["poverty_data_year", "stunting_data_year"]
     long = view_over(staging).unpivot([*row, *origins], CARRIED_MEASURES, "metric", "value")
@@ -24,7 +24,7 @@ def dashboard_extract(spark: SparkSession, landing_dir: str, warehouse_dir: str
         """CASE metric WHEN 'poverty_ratio' THEN poverty_data_year
                        WHEN 'child_stunting_pct' THEN stunting_data_year END AS data_year""",
     )
-    return staging.warehouse.publish("dashboard_extract", extract, partition_by=["year"])
+    return staging.warehouse.export("dashboard_extract", extract, partition_by="year")
 
 
 def dashboard_scorecard(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -59,7 +59,7 @@ def master_view_with_prices(spark: SparkSession, landing_dir: str, warehouse_dir
     events = current_events(staging.landing.read("conflict_events"), "fatalities")
     unrest = events.groupBy("country_code", F.year("event_date").alias("year")).agg(*event_totals())
 
-    view_over(staging).join(prices, PANEL_KEY, "left").join(unrest, PANEL_KEY, "left").selectExpr(
+    view = view_over(staging).join(prices, PANEL_KEY, "left").join(unrest, PANEL_KEY, "left").selectExpr(
         *PANEL_KEY,
         "poverty_ratio",
         "food_insecurity_pct",
@@ -67,5 +67,6 @@ def master_view_with_prices(spark: SparkSession, landing_dir: str, warehouse_dir
         "exp(change) AS price_ratio",
         "coalesce(event_count, 0) AS event_count",
         "coalesce(fatalities, 0) AS fatalities",
-    ).createOrReplaceTempView("master_view_with_prices")
-    return spark.table("master_view_with_prices")
+    )
+    view.createOrReplaceTempView("master_view_with_prices")
+    return view

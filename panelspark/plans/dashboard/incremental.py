@@ -3,13 +3,14 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from panelspark.domain import PANEL_KEY
+from panelspark.domain import PANEL_KEY, YEARS
 from panelspark.operators.versions import MergeRule, differences
 from panelspark.plans.dashboard.staging import Staging
 from panelspark.plans.dashboard.view import BENCHMARK_MEASURES, build_master_view, shown, with_country_facts
 from panelspark.plans.food.panel import FOOD_PANEL
-from panelspark.plans.macro.panel import build_benchmarks, build_macro_panel, with_benchmarks
+from panelspark.plans.macro.panel import MACRO_INPUTS, build_benchmarks, build_macro_panel, with_benchmarks
 from panelspark.plans.macro.revisions import corrected_records
 from panelspark.plans.macro.source import MacroSource
 from panelspark.plans.poverty.load import POVERTY_RECORDS
@@ -26,43 +27,50 @@ def master_view_incremental(spark: SparkSession, landing_dir: str, warehouse_dir
     """Apply the corrections that have landed to the table `master_view_copy`, and list the rows that changed.
 
     The first call stores the uncorrected view. Only countries with new corrections are then computed again,
-    with all their years, since a value is carried into later ones; the others just take over the corrected
-    benchmarks. If anything but the corrections has changed since the last call, all countries are computed.
+    with all their years, since a value is carried into later ones. Of the others, only the years whose benchmarks
+    have changed are looked at. If any other input has changed since the last call, all countries are computed.
     """
     staging = Staging(spark, landing_dir, warehouse_dir)
-    source, revisions = staging.macro, staging.landing.read("macro_revisions")
     copy = staging.warehouse.table(_COPY, MergeRule(PANEL_KEY, ["version"], live="NOT is_deleted"))
+    landed = staging.landing.fingerprints(MACRO_INPUTS)
+    source, revisions = MacroSource.landed(spark, landing_dir), staging.landing.read("macro_revisions")
+    corrected = source.with_records(corrected_records(source.records, revisions))
     *others, benchmarks, (revised, days) = run_together(
         spark,
         *[partial(staging.store, name) for name in _OTHER_SOURCES],
-        partial(_corrected_benchmarks, source, revisions),
+        lambda: materialize(build_benchmarks(corrected)),
         partial(_newly_revised, revisions, copy.progress().get("days", {})),
     )
-    basis, corrected = _basis(staging), corrected_records(source.records, revisions)
+    basis = {**landed, **{name: staging.warehouse.table(name).folders() for name in _OTHER_SOURCES}}
+    by_year = {str(row.year): list(row) for row in benchmarks.collect()}
 
     def store_first_copy() -> None:
         if not copy.exists():
             view = build_master_view(build_macro_panel(source), *others, source.countries)
-            progress = {"version": 0, "basis": basis, "days": {}}
+            progress = {"version": 0, "basis": basis, "days": {}, "benchmarks": dict.fromkeys(map(str, YEARS), [])}
             copy.replace(view.selectExpr("*", "0 AS version", "false AS is_deleted"), progress=progress)
 
     def rebuild(records: DataFrame) -> DataFrame:
         panel = build_macro_panel(source.with_records(records), benchmarks)
         return materialize(build_master_view(panel, *others, source.countries))
 
-    if copy.progress().get("basis", basis) == basis:
-        of_revised = corrected.join(revised, "economy", "left_semi")
-        _, rebuilt = run_together(spark, store_first_copy, partial(rebuild, of_revised))
-        untouched = stored_master_view(staging.warehouse).join(revised.toDF("country_code"), "country_code", "anti")
-        after = rebuilt.unionByName(_with_new_benchmarks(untouched, benchmarks, source.countries))
+    if copy.progress().get("basis", basis) != basis:
+        before, after = stored_master_view(staging.warehouse), rebuild(corrected.records)
+    elif copy.progress().get("days") == days:
+        before = after = stored_master_view(staging.warehouse).limit(0)
     else:
-        after = rebuild(corrected)
+        of_revised = corrected.records.join(revised.toDF("economy"), "economy", "left_semi")
+        _, rebuilt = run_together(spark, store_first_copy, partial(rebuild, of_revised))
+        stored, shown_so_far = stored_master_view(staging.warehouse), copy.progress()["benchmarks"]
+        moved = [year for year in YEARS if shown_so_far.get(str(year)) != by_year.get(str(year))]
+        outdated = stored.where(F.col("year").isin(moved)).join(revised, "country_code", "left_anti")
+        before = stored.join(revised, "country_code", "left_semi").unionByName(outdated)
+        after = rebuilt.unionByName(_with_new_benchmarks(outdated, benchmarks, source.countries))
 
-    before = stored_master_view(staging.warehouse)
     changes = staging.warehouse.publish("master_view_changes", differences(before, after, PANEL_KEY))
     version = copy.progress()["version"] + 1
     changed_rows = changes.selectExpr(*PANEL_KEY, "new.*", f"{version} AS version", "new IS NULL AS is_deleted")
-    copy.append(changed_rows, progress={"version": version, "basis": basis, "days": days})
+    copy.append(changed_rows, progress={"version": version, "basis": basis, "days": days, "benchmarks": by_year})
     return changes.selectExpr(
         *PANEL_KEY,
         "change_kind",
@@ -77,20 +85,10 @@ def stored_master_view(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(_COPY).read().drop("version", "is_deleted")
 
 
-def _basis(staging: Staging) -> list[str]:
-    """What the view depends on apart from the corrections."""
-    landed = [staging.landing.fingerprint(name) for name in ("macro_records", "series_catalog", "countries")]
-    return landed + [folder for name in _OTHER_SOURCES for folder in staging.warehouse.table(name).folders()]
-
-
 def _newly_revised(revisions: DataFrame, done: dict[str, int]) -> tuple[DataFrame, dict[str, int]]:
     """The economies with corrections that have not been applied, and what is `done` once they are."""
     fresh, days = next(pending_batches(revisions, "landed_at", done, 1), (revisions.limit(0), done))
-    return materialize(fresh.select("economy").distinct()), days
-
-
-def _corrected_benchmarks(source: MacroSource, revisions: DataFrame) -> DataFrame:
-    return materialize(build_benchmarks(source.with_records(corrected_records(source.records, revisions))))
+    return materialize(fresh.selectExpr("economy AS country_code").distinct()), days
 
 
 def _with_new_benchmarks(view: DataFrame, benchmarks: DataFrame, countries: DataFrame) -> DataFrame:

@@ -1,35 +1,18 @@
 """The weekly run: the three loads, then the master view."""
 
 import uuid
-from collections.abc import Callable
 from functools import partial, reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.plans.dashboard.view import MASTER_VIEW, master_view
-from panelspark.plans.food.panel import FOOD_PANEL, FOOD_PANEL_SCHEMA, food_panel_load
-from panelspark.plans.macro.panel import MACRO_PANEL, MACRO_PANEL_SCHEMA, macro_panel_load
-from panelspark.plans.poverty.load import POVERTY_RECORDS, POVERTY_RECORDS_SCHEMA, poverty_records_load
+from panelspark.operators.profile import column_profile
+from panelspark.plans.dashboard.staging import DOWNLOAD_LOAD, STAGING_TABLES, TRACKED_COUNTRIES, Load, Staging
+from panelspark.plans.dashboard.view import MASTER_VIEW, open_warehouse
+from panelspark.plans.food.panel import FOOD_PANEL
+from panelspark.plans.macro.panel import MACRO_PANEL
 from panelspark.session import run_together
-from panelspark.sinks.warehouse import Warehouse
-from panelspark.sources.landing import Landing
-
-
-class Load(NamedTuple):
-    """The job that fills a staging table, the table's columns, and the job's landed inputs, the main one first."""
-
-    job: Callable[[SparkSession, str, str], DataFrame]
-    schema: str
-    inputs: list[str]
-
-
-LOADS = {
-    MACRO_PANEL: Load(macro_panel_load, MACRO_PANEL_SCHEMA, ["macro_records", "series_catalog", "countries"]),
-    FOOD_PANEL: Load(food_panel_load, FOOD_PANEL_SCHEMA, ["food_rows", "countries"]),
-    POVERTY_RECORDS: Load(poverty_records_load, POVERTY_RECORDS_SCHEMA, ["poverty_responses"]),
-}
+from panelspark.sinks.scratch import materialize
 
 
 def warehouse_refresh(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -38,40 +21,74 @@ def warehouse_refresh(spark: SparkSession, landing_dir: str, warehouse_dir: str
     The loads run side by side. If one fails, the others still finish and its error is then raised. The next
     call resumes that run, and repeats only the loads that did not finish or whose input has changed since.
     Readers find every table throughout: empty at first, and then with its earlier or its new content.
+    Food comes from the landed lines, or from the zip downloads if there are none.
+    """
+    staging = Staging(spark, landing_dir, warehouse_dir)
+    outcomes = _run_loads(staging)
+    outcomes[MASTER_VIEW] = {"action": "replaced", "rows_read": outcomes[MACRO_PANEL]["rows_written"]}
+    opened = open_warehouse(spark, staging.warehouse.root)
+    return reduce(DataFrame.union, [_counts(target, opened[target], outcome) for target, outcome in outcomes.items()])
+
+
+def weekly_download_run(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The weekly run from the zip downloads to the master view, which it returns.
+
+    It is `warehouse_refresh` with `food_download_load` for food, so a bad download costs no earlier data.
+    Each load's outcome and counts are reported as `refresh/<table>`.
     """
-    landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, warehouse_dir)
-    for target, load in LOADS.items():
-        warehouse.table(target).create(load.schema)
+    staging = Staging(spark, landing_dir, warehouse_dir)
+    _run_loads(staging, **{FOOD_PANEL: DOWNLOAD_LOAD})
+    return open_warehouse(spark, staging.warehouse.root)[MASTER_VIEW]
+
+
+def warehouse_publish(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Do the weekly run, and describe every column of the tables and the view as a later reader finds it.
+
+    The figures come from a new session that is told nothing but where the warehouse is.
+    """
+    staging, reader = Staging(spark, landing_dir, warehouse_dir), spark.newSession()
+    _run_loads(staging)
+    reader.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    open_warehouse(reader, staging.warehouse.root)
+    targets = [*STAGING_TABLES, MASTER_VIEW]
+    profiles = [column_profile(reader.table(name)).select(F.lit(name).alias("target"), "*") for name in targets]
+    return materialize(reduce(DataFrame.union, profiles), spark)
+
+
+def _run_loads(staging: Staging, **instead: Load) -> dict[str, dict]:
+    """Run or resume the loads, and return each one's outcome."""
+    warehouse = staging.warehouse
+    for target, schema in STAGING_TABLES.items():
+        warehouse.table(target).create(schema)
     last = warehouse.last_report("refresh/run")
     run_id = last["run_id"] if last.get("state") == "started" else uuid.uuid4().hex
     warehouse.report("refresh/run", run_id=run_id, state="started")
 
-    outcomes = run_together(spark, *[partial(_load_once, target, run_id, landing, warehouse) for target in LOADS])
-    master_view(spark, landing_dir, warehouse.root)
+    loads = {target: staging.load_of(target) for target in STAGING_TABLES} | instead
+    steps = [partial(_load_once, target, load, run_id, staging) for target, load in loads.items()]
+    *outcomes, _ = run_together(warehouse.spark, *steps, partial(staging.store, TRACKED_COUNTRIES))
     warehouse.report("refresh/run", run_id=run_id, state="finished")
-
-    view = {"action": "replaced", "rows_read": warehouse.last_report(MACRO_PANEL)["rows_written"]}
-    targets = {**dict(zip(LOADS, outcomes, strict=True)), MASTER_VIEW: view}
-    return reduce(DataFrame.union, [_counts(spark, target, outcome) for target, outcome in targets.items()])
+    return dict(zip(loads, outcomes, strict=True))
 
 
-def _load_once(target: str, run_id: str, landing: Landing, warehouse: Warehouse) -> dict:
+def _load_once(target: str, load: Load, run_id: str, staging: Staging) -> dict:
     """Run the target's load unless this run has finished it already; its outcome is recorded either way."""
-    load, subject = LOADS[target], f"refresh/{target}"
+    landing, warehouse, subject = staging.landing, staging.warehouse, f"refresh/{target}"
     try:
-        attempt = {"run_id": run_id, "inputs": [landing.fingerprint(name) for name in load.inputs]}
+        attempt = {"run_id": run_id, "inputs": landing.fingerprints(load.inputs)}
         if not attempt.items() <= warehouse.last_report(subject).items():
-            load.job(landing.spark, landing.root, warehouse.root)
-            figures = {"action": "replaced", **warehouse.last_report(target)}
-            warehouse.report(subject, **attempt, **figures, rows_read=landing.read(load.inputs[0]).count())
+            job = partial(load.job, landing.spark, landing.root, warehouse.root)
+            _, rows_read = run_together(landing.spark, job, landing.read(load.inputs[0]).count)
+            figures = {"action": "replaced", **warehouse.last_report(target), "rows_read": rows_read}
+            warehouse.report(subject, **attempt, **figures, rows_stored=warehouse.table(target).stored_rows())
     except Exception as error:
         warehouse.report(subject, run_id=run_id, action="failed", error=str(error))
         raise
     return warehouse.last_report(subject)
 
 
-def _counts(spark: SparkSession, target: str, outcome: dict) -> DataFrame:
-    return spark.table(target).select(
+def _counts(target: str, rows: DataFrame, outcome: dict) -> DataFrame:
+    return rows.select(
         F.lit(target).alias("target"),
         F.lit(outcome["action"]).alias("action"),
         F.lit(outcome["rows_read"]).cast("bigint").alias("rows_read"),

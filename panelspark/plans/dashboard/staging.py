@@ -1,44 +1,102 @@
-"""The three staging tables, as the jobs downstream of them see them."""
+"""The tables that the master view is made of, as the jobs downstream of them see them."""
+
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelspark.plans.food.panel import FOOD_PANEL, build_food_panel
-from panelspark.plans.macro.panel import MACRO_PANEL, build_macro_panel
+from panelspark.plans.food.panel import (
+    DOWNLOAD_INPUTS,
+    FOOD_INPUTS,
+    FOOD_PANEL,
+    FOOD_PANEL_SCHEMA,
+    build_archive_panel,
+    build_food_panel,
+    food_download_load,
+    food_panel_load,
+)
+from panelspark.plans.macro.panel import (
+    MACRO_INPUTS,
+    MACRO_PANEL,
+    MACRO_PANEL_SCHEMA,
+    build_macro_panel,
+    macro_panel_load,
+)
 from panelspark.plans.macro.source import MacroSource
-from panelspark.plans.poverty.load import POVERTY_RECORDS, build_poverty_records
+from panelspark.plans.poverty.load import (
+    POVERTY_INPUTS,
+    POVERTY_RECORDS,
+    POVERTY_RECORDS_SCHEMA,
+    build_poverty_records,
+    poverty_records_load,
+)
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.landing import Landing
 
-STAGING_TABLES = [MACRO_PANEL, FOOD_PANEL, POVERTY_RECORDS]
+STAGING_TABLES = {
+    MACRO_PANEL: MACRO_PANEL_SCHEMA,
+    FOOD_PANEL: FOOD_PANEL_SCHEMA,
+    POVERTY_RECORDS: POVERTY_RECORDS_SCHEMA,
+}
+# The warehouse's own copy of the country list, with which the view needs nothing from the landing folder.
+TRACKED_COUNTRIES = "tracked_countries"
+VIEW_TABLES = [*STAGING_TABLES, TRACKED_COUNTRIES]
+
+
+class Load(NamedTuple):
+    """A table's landed inputs, the main one first; its rows as they follow from those; and the job that stores it."""
+
+    inputs: list[str]
+    derive: Callable[[Landing], DataFrame]
+    job: Callable[[SparkSession, str, str], DataFrame] | None = None
+
+
+DOWNLOAD_LOAD = Load(DOWNLOAD_INPUTS, build_archive_panel, food_download_load)
+_LOADS = {
+    MACRO_PANEL: Load(
+        MACRO_INPUTS,
+        lambda landing: build_macro_panel(MacroSource.landed(landing.spark, landing.root)),
+        macro_panel_load,
+    ),
+    FOOD_PANEL: Load(FOOD_INPUTS, lambda landing: build_food_panel(*map(landing.read, FOOD_INPUTS)), food_panel_load),
+    POVERTY_RECORDS: Load(
+        POVERTY_INPUTS,
+        lambda landing: build_poverty_records(landing.read_packed("poverty_responses")),
+        poverty_records_load,
+    ),
+    TRACKED_COUNTRIES: Load(["countries"], lambda landing: landing.read("countries")),
+}
 
 
 class Staging:
-    """Each table is the stored one if the warehouse has it, and is otherwise derived from the landed input."""
+    """Each table is the stored one if the warehouse has it, and is otherwise derived from the landed input.
+
+    A stored table whose inputs have changed since it was loaded is loaded again first.
+    """
 
     def __init__(self, spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> None:
         self.landing = Landing(spark, landing_dir)
         self.warehouse = Warehouse(spark, warehouse_dir)
-        self.macro = MacroSource.landed(spark, landing_dir)
+
+    def load_of(self, name: str) -> Load:
+        """How the table is filled. Food comes from the zip downloads if no unpacked lines have landed."""
+        return DOWNLOAD_LOAD if name == FOOD_PANEL and not self.landing.exists("food_rows") else _LOADS[name]
 
     def read(self, name: str) -> DataFrame:
-        """The table's rows; nothing is written."""
-        table = self.warehouse.table(name)
-        return table.read() if table.exists() else self._derive(name)
+        """The table's rows; a table that the warehouse lacks is not written."""
+        return self.store(name) if self.warehouse.table(name).exists() else self.load_of(name).derive(self.landing)
 
     def store(self, name: str) -> DataFrame:
         """The table's rows, which are written first if the warehouse lacks them."""
         table = self.warehouse.table(name)
-        return table.read() if table.exists() else self.warehouse.publish(name, self._derive(name))
-
-    def register(self, name: str) -> None:
-        """Like `store`, and make the table known to the session under its name."""
-        self.store(name).createOrReplaceTempView(name)
-
-    def _derive(self, name: str) -> DataFrame:
-        if name == MACRO_PANEL:
-            return build_macro_panel(self.macro)
-        if name == FOOD_PANEL:
-            return build_food_panel(self.landing.read("food_rows"), self.macro.countries)
-        if name == POVERTY_RECORDS:
-            return build_poverty_records(self.landing.read_packed("poverty_responses"))
-        raise ValueError(f"{name} is not a staging table")
+        loaded_from = table.progress().get("inputs", {})
+        if (loaded_from or table.folders()) and not self._have_changed(loaded_from):
+            return table.read()
+        load = DOWNLOAD_LOAD if list(loaded_from) == DOWNLOAD_INPUTS else self.load_of(name)
+        if table.exists() and load.job:
+            return load.job(self.landing.spark, self.landing.root, self.warehouse.root)
+        inputs = self.landing.fingerprints(load.inputs)
+        return self.warehouse.publish(name, load.derive(self.landing), inputs)
+
+    def _have_changed(self, inputs: dict[str, str]) -> bool:
+        return all(map(self.landing.exists, inputs)) and self.landing.fingerprints(inputs) != inputs

@@ -18,11 +18,12 @@ from panelspark.domain import (
 from panelspark.functions.numbers import as_numbers, round_scaled
 from panelspark.operators.fill import fill_forward, with_provenance
 from panelspark.operators.fuse import fuse
-from panelspark.plans.dashboard.staging import STAGING_TABLES, Staging
+from panelspark.plans.dashboard.staging import VIEW_TABLES, Staging
 from panelspark.plans.food.panel import FOOD_COLUMNS
 from panelspark.plans.poverty.load import METRICS
 from panelspark.plans.poverty.surveys import placed_in_years
 from panelspark.session import run_together
+from panelspark.sinks.warehouse import Warehouse
 
 MASTER_VIEW = "master_view"
 
@@ -74,20 +75,33 @@ _PROVENANCE = {"poverty_ratio": "poverty_data_year", "child_stunting_pct": "stun
 
 
 def master_view(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Define the view `master_view` over the three staging tables, storing first any that is not there yet.
+    """Define the view `master_view` over the three staging tables, storing first any that is missing or stale.
 
     The view is logical. A filter on countries reaches the scans, while one on years applies only after the
     values have been carried forward, so neither changes a value.
     """
     staging = Staging(spark, landing_dir, warehouse_dir)
-    run_together(spark, *[partial(staging.register, name) for name in STAGING_TABLES])
-    build_master_view(*map(spark.table, STAGING_TABLES), staging.macro.countries).createOrReplaceTempView(MASTER_VIEW)
-    return spark.table(MASTER_VIEW)
+    run_together(spark, *[partial(staging.store, name) for name in VIEW_TABLES])
+    return open_warehouse(spark, staging.warehouse.root)[MASTER_VIEW]
+
+
+def open_warehouse(spark: SparkSession, warehouse_dir: str, prefix: str = "") -> dict[str, DataFrame]:
+    """Enter the staging tables and the view, as they are now, into the session's catalog, and return them by name.
+
+    Any session can do so from the warehouse alone, and nothing is loaded. With a `prefix` for their names,
+    several warehouses can be open side by side.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    opened = {name: warehouse.table(name).read() for name in VIEW_TABLES}
+    opened[MASTER_VIEW] = build_master_view(*opened.values())
+    for name, rows in opened.items():
+        rows.createOrReplaceTempView(prefix + name)
+    return opened
 
 
 def view_over(staging: Staging) -> DataFrame:
-    """The master view as one plan that stores nothing, so Spark skips the columns and sources that go unused."""
-    return build_master_view(*map(staging.read, STAGING_TABLES), staging.macro.countries)
+    """The master view as one plan that adds no table, so Spark skips the columns and sources that go unused."""
+    return build_master_view(*map(staging.read, VIEW_TABLES))
 
 
 def build_master_view(macro: DataFrame, food: DataFrame, poverty: DataFrame, countries: DataFrame) -> DataFrame:
@@ -131,3 +145,8 @@ def with_country_facts(rows: DataFrame, countries: DataFrame) -> DataFrame:
 def shown(measures: Container[str]) -> dict[str, Column]:
     """The named measures, scaled and rounded from the columns they come from."""
     return {name: show(column).alias(name) for name, (column, show) in _MEASURES.items() if name in measures}
+
+
+def staged_column(measure: str) -> str:
+    """The column of the staging tables that a measure of the view comes from."""
+    return _MEASURES[measure][0]

@@ -9,6 +9,7 @@ from typing import NamedTuple
 import pandas as pd
 import pytest
 
+from panelspark.plans.dashboard.refresh import weekly_download_run
 from panelspark.plans.food.archives import (
     AGREED_HEADER,
     ARCHIVE_LEDGER,
@@ -20,9 +21,12 @@ from panelspark.plans.food.archives import (
     food_schema_inference,
     ingest_archives,
 )
-from panelspark.plans.food.panel import food_archive_panel
+from panelspark.plans.food.panel import food_archive_panel, food_download_load
+from panelspark.session import overridden
+from panelspark.sinks.tables import Table
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.landing import Landing
+from tests.messy import COUNTRIES, messy_tables
 from tests.stops import stopped_at
 from tests.support import assert_matches_statement, assert_same_rows, instant, land, read_landed, write_landing, zipped
 
@@ -93,9 +97,7 @@ def test_ingest_resumes_and_ignores_archives_offered_again(spark, messy_dir, war
     archives, warehouse = Landing(spark, messy_dir).read("food_archives"), Warehouse(spark, warehouse_dir)
     ingest_archives(archives.union(archives).where("archive_id % 2 = 0"), warehouse)
     assert_same_rows(food_archive_ingest(spark, messy_dir, warehouse_dir), all_lines(messy_dir))
-    assert_same_rows(
-        warehouse.table(ARCHIVE_LEDGER).read(), [(one.number, one.status) for one in downloads_in(messy_dir)]
-    )
+    assert_same_rows(warehouse.table(ARCHIVE_LEDGER).read(), [one[:3] for one in downloads_in(messy_dir)])
 
 
 def test_a_member_larger_than_a_batch_keeps_all_its_lines(spark, tmp_path):
@@ -144,9 +146,60 @@ def test_release_diff(spark, folder):
     assert_same_rows(food_release_diff(spark, folder), expected)
 
 
-def test_the_panel_from_archives_equals_that_from_their_lines(spark, folder, tmp_path):
-    latest = sorted((usable[-1] for usable in usable_by_file(folder).values()), key=lambda one: -one.number)
+def current_food_rows(folder: str) -> list[tuple]:
+    latest = sorted((usable[-1] for usable in usable_by_file(folder).values()), key=lambda one: one.number)
     lines = [line for one in latest for line in one.lines()]
-    rows = [(number, area, item, None, year, None, value) for number, (area, item, year, value) in enumerate(lines)]
-    unpacked = write_landing(tmp_path, food_rows=rows, countries=read_landed(folder, "countries"))
+    return [(number, area, item, None, year, None, value) for number, (area, item, year, value) in enumerate(lines)]
+
+
+def test_the_panel_from_archives_equals_that_from_their_lines(spark, folder, tmp_path):
+    unpacked = write_landing(tmp_path, food_rows=current_food_rows(folder), countries=read_landed(folder, "countries"))
     assert_matches_statement(food_archive_panel(spark, folder), unpacked, "food_panel_load")
+
+
+@pytest.mark.parametrize("load", [food_archive_panel, food_download_load])
+def test_a_bad_download_leaves_the_food_table_as_it_was(spark, messy_dir, tmp_path, warehouse, load):
+    before = load(spark, messy_dir, warehouse.root).collect()
+    bad = write_landing(tmp_path, countries=COUNTRIES, food_archives=[(500, "file0.zip", instant(9), b"<html>")])
+    assert before and load(spark, bad, warehouse.root).collect() == before
+    assert warehouse.last_report("food_panel")["action"] == "kept"
+
+
+def test_downloads_that_arrive_over_several_runs_reach_the_view(spark, messy_dir, tmp_path, warehouse):
+    tables = messy_tables()
+    archives, actions = tables["food_archives"], []
+    for run, offered in enumerate([archives[10:], archives[:12], archives[:3]]):
+        landing = write_landing(tmp_path / f"run{run}", **tables | {"food_archives": offered})
+        view = weekly_download_run(spark, landing, warehouse.root)
+        actions.append(warehouse.last_report("refresh/food_panel")["action"])
+    assert actions == ["replaced", "replaced", "kept"]
+    unpacked = write_landing(tmp_path / "unpacked", **tables | {"food_rows": current_food_rows(messy_dir)})
+    assert_matches_statement(view, unpacked, "master_view")
+
+
+def test_ragged_and_overlong_lines_of_a_streamed_member_are_all_kept(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("panelspark.sources.archives._SMALL_MEMBER_BYTES", 0)
+    lines = [*[f"é,b,2020,{number}" for number in range(100_000)], "short,b", f"a,b,2020,{'x' * 3_000_000},surplus"]
+    content = zipped({"big.csv": "\nArea,Item,Year,Value\n" + "\n".join(lines)})
+    land(tmp_path, "food_archives", [(1, "big.zip", instant(0), content)])
+    expected = [(1, number, *[*line.split(","), None, None][:4]) for number, line in enumerate(lines, start=1)]
+    assert_same_rows(food_archive_ingest(spark, str(tmp_path)), expected)
+
+
+@pytest.mark.parametrize("broadcast_ids", [1000, 0])
+def test_large_inputs_are_unpacked_where_they_are_read(spark, messy_dir, monkeypatch, broadcast_ids):
+    monkeypatch.setattr("panelspark.sources.landing._ROW_GROUP_BYTES", 0)
+    monkeypatch.setattr("panelspark.sources.archives.MAX_BROADCAST_IDS", broadcast_ids)
+    write, plans = Table._write, []
+    monkeypatch.setattr(Table, "_write", lambda table, rows: plans.append(rows) or write(table, rows))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        assert_same_rows(food_archive_ingest(spark, messy_dir), all_lines(messy_dir))
+        plans += [food_archive_panel(spark, messy_dir), food_release_diff(spark, messy_dir)]
+        steps = [rows._jdf.queryExecution().executedPlan() for rows in plans]
+    carrying = set()
+    while steps:
+        step = steps.pop()
+        steps += [step.children().apply(child) for child in range(step.children().size())]
+        if "zip_bytes" in step.output().toString():
+            carrying.add(step.nodeName().split()[0])
+    assert "Scan" in carrying and not [name for name in carrying if re.search("Exchange|Sort|Aggregate", name)]

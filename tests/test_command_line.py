@@ -20,7 +20,8 @@ def shared_session(spark, monkeypatch):
     monkeypatch.setattr("panelspark.cli.build_session", lambda master: spark)
 
 
-def test_downloads_become_the_master_view(spark, tmp_path):
+@pytest.mark.parametrize("food", ["csv", "zip"])
+def test_downloads_become_the_master_view(spark, tmp_path, food):
     records = [
         {"series": "SI.POV.DDAY", "economy": economy, "time": label, "value": value, "aggregate": False}
         for economy, label, value in [("PER", "YR2019", 4.4), ("PER", "YR2020", None), ("LCN", "YR2020", 3.9)]
@@ -33,9 +34,10 @@ def test_downloads_become_the_master_view(spark, tmp_path):
     (tmp_path / "food.csv").write_text(
         f"Area Code,Year,Item,Area,Value\n170,2018-2020,{UNDERNOURISHMENT_ITEM},Peru,8.7\n"
     )
+    (tmp_path / "food.zip").write_bytes(zipped({"food.csv": (tmp_path / "food.csv").read_text()}))
 
     places = ["--landing", str(tmp_path / "landing")]
-    for kind, name in [("macro-json", "macro.jsonl"), ("food-csv", "food.csv"), ("poverty-json", "answers")]:
+    for kind, name in [("macro-json", "macro.jsonl"), (f"food-{food}", f"food.{food}"), ("poverty-json", "answers")]:
         main(["land", kind, str(tmp_path / name), *places])
     places += ["--warehouse", str(tmp_path / "warehouse")]
     main(["run", "warehouse_refresh", *places])

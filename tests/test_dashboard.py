@@ -2,20 +2,23 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
-from panelspark.domain import BENCHMARK_COLUMNS, PANEL_INDICATORS
+from panelspark.domain import BENCHMARK_COLUMNS, PANEL_INDICATORS, UNDERNOURISHMENT_ITEM
 from panelspark.plans.dashboard.extracts import dashboard_extract
 from panelspark.plans.dashboard.incremental import master_view_incremental, stored_master_view
-from panelspark.plans.dashboard.refresh import LOADS, warehouse_refresh
-from panelspark.plans.dashboard.view import build_master_view, master_view
+from panelspark.plans.dashboard.lineage import master_view_lineage
+from panelspark.plans.dashboard.refresh import warehouse_publish, warehouse_refresh
+from panelspark.plans.dashboard.staging import STAGING_TABLES
+from panelspark.plans.dashboard.view import build_master_view, master_view, open_warehouse
 from panelspark.plans.food.panel import FOOD_COLUMNS
 from panelspark.plans.poverty.load import STAGED_COLUMNS
 from panelspark.sources.landing import SCHEMAS
 from tests.messy import CATALOG, COUNTRIES, SERIES_OF, messy_tables
 from tests.stops import stopped_at
-from tests.support import assert_matches_statement, assert_same_rows, instant, land, write_landing
+from tests.support import assert_matches_statement, assert_same_rows, instant, land, run_statement, write_landing
 
 
 @pytest.fixture(scope="module")
@@ -97,28 +100,29 @@ def test_filters_on_the_named_view_change_no_value(spark, messy_dir):
 def test_the_extract_is_divided_by_year_and_not_doubled(spark, messy_dir, warehouse):
     dashboard_extract(spark, messy_dir, warehouse.root)
     assert_matches_statement(dashboard_extract(spark, messy_dir, warehouse.root), messy_dir, "dashboard_extract")
-    (folder,) = warehouse.table("dashboard_extract").folders()
-    assert Path(folder, "year=2015").is_dir()
+    assert Path(warehouse.path("dashboard_extract"), "year=2015").is_dir()
+    expected = run_statement(messy_dir, "dashboard_extract")
+    assert_same_rows(pq.read_table(warehouse.path("dashboard_extract")).select(expected.column_names), expected)
 
 
 def test_a_failed_load_fails_the_refresh_and_only_it_is_repeated(spark, messy_dir, warehouse):
     def folders():
-        return {target: warehouse.table(target).folders() for target in LOADS}
+        return {target: warehouse.table(target).folders() for target in STAGING_TABLES}
 
     with stopped_at("food_panel"):
         warehouse_refresh(spark, messy_dir, warehouse.root)
-    actions = {target: warehouse.last_report(f"refresh/{target}")["action"] for target in LOADS}
+    actions = {target: warehouse.last_report(f"refresh/{target}")["action"] for target in STAGING_TABLES}
     assert actions == {"macro_panel": "replaced", "food_panel": "failed", "poverty_records": "replaced"}
     after_failure, still_empty = folders(), warehouse.table("food_panel").read()
     assert still_empty.collect() == []
 
     assert_matches_statement(warehouse_refresh(spark, messy_dir, warehouse.root), messy_dir, "warehouse_refresh")
     resumed = folders()
-    assert all(warehouse.table(name).read().schema == StructType.fromDDL(load.schema) for name, load in LOADS.items())
-    assert [target for target in LOADS if resumed[target] != after_failure[target]] == ["food_panel"]
+    assert all(warehouse.table(name).read().schema == StructType.fromDDL(ddl) for name, ddl in STAGING_TABLES.items())
+    assert [target for target in STAGING_TABLES if resumed[target] != after_failure[target]] == ["food_panel"]
 
     assert_matches_statement(warehouse_refresh(spark, messy_dir, warehouse.root), messy_dir, "warehouse_refresh")
-    assert all(folders()[target] != resumed[target] for target in LOADS)
+    assert all(folders()[target] != resumed[target] for target in STAGING_TABLES)
     assert_matches_statement(spark.table("master_view"), messy_dir, "master_view")
 
 
@@ -138,5 +142,61 @@ def test_the_stored_copy_always_equals_a_full_rebuild(spark, tmp_path, warehouse
     assert update() > 0
     land(landing, "macro_records", [(SERIES_OF["rural_population_pct"], "SIL", "YR2011", 5.0)])
     assert update() > 0
+    land(landing, "food_rows", [(9001, "X", UNDERNOURISHMENT_ITEM, "Value", "2011", "%", "12")])
+    body = '{"data": [{"location_code": "SIL", "mpi": 0.3, "reference_period_start": "2011"}]}'
+    land(landing, "poverty_responses", [(9001, instant(0).date(), "SIL", 1, instant(0), 200, body)])
+    assert update() > 0
     landing = write_landing(tmp_path / "one country fewer", **messy_tables() | {"countries": COUNTRIES[1:]})
     assert update() > 0
+
+
+def test_a_new_session_finds_every_column_as_it_was_loaded(spark, messy_dir):
+    loads = {**{name: f"{name}_load" for name in STAGING_TABLES}, "master_view": "master_view"}
+    expected, types = [], {"string": "string", "int32": "int", "int64": "bigint", "double": "double"}
+    for target, load in loads.items():
+        table = run_statement(messy_dir, load)
+        for position, field in enumerate(table.schema, start=1):
+            values, kind = table[field.name].drop_null().to_pylist(), types[str(field.type)]
+            ends = [float(pick(values)) if values and kind != "string" else None for pick in (min, max)]
+            expected.append((target, position, field.name, kind, len(table), len(values), len(set(values)), *ends))
+    assert_same_rows(warehouse_publish(spark, messy_dir), expected)
+
+
+def test_warehouses_open_side_by_side_without_their_inputs(spark, tmp_path, empty_dir, warehouse):
+    landing = write_landing(tmp_path / "landing", **messy_tables())
+    master_view(spark, landing, warehouse.root)
+    master_view(spark, empty_dir, str(tmp_path / "other"))
+    reader = spark.newSession()
+    opened = open_warehouse(reader, warehouse.root)
+    open_warehouse(reader, str(tmp_path / "other"), prefix="other_")
+    assert all(warehouse.root in file for rows in opened.values() for file in rows.inputFiles())
+    assert_matches_statement(reader.table("master_view"), landing, "master_view")
+    assert reader.table("other_master_view").isEmpty()
+
+    warehouse.publish("poverty_records", opened["poverty_records"].where("mpi_score IS NULL"))
+    assert open_warehouse(reader, warehouse.root)["master_view"].where("mpi_score IS NOT NULL").isEmpty()
+
+
+def test_each_figure_is_traced_to_its_origin_and_its_last_year(spark, tmp_path):
+    poverty, values = SERIES_OF["poverty_ratio"], {2010: 40.0, 2012: None, 2015: 40.0, 2016: None}
+    lines = [(7, "2012", "5"), (8, "2012", "6"), (9, "2015", "<2.5"), (10, "2011", "4")]
+    record = '{"location_code": "BBB", "mpi": %s, "reference_period_start": "2015"}'
+    bodies = {2: f"null, {record % 0.1}, {record % 0.25}", 3: record % 0.25}
+    landing = write_landing(
+        tmp_path,
+        countries=COUNTRIES,
+        series_catalog=CATALOG,
+        macro_records=[(poverty, "BBB", f"YR{year}", value) for year, value in values.items()],
+        food_rows=[(number, "Bolan", UNDERNOURISHMENT_ITEM, "Value", year, "%", text) for number, year, text in lines],
+        poverty_responses=[
+            (number, instant(0).date(), "BBB", 1, instant(0), 200, f'{{"data": [{records}]}}')
+            for number, records in bodies.items()
+        ],
+    )
+    expected = [
+        ("BBB", "poverty_ratio", 2010, 2012, 0.4, "macro_records", poverty, None, None, None),
+        ("BBB", "poverty_ratio", 2015, 2016, 0.4, "macro_records", poverty, None, None, None),
+        ("BBB", "fao_undernourishment_pct", 2012, 2016, 0.05, "food_rows", None, 7, None, None),
+        ("BBB", "mpi_score", 2015, 2016, 0.25, "poverty_responses", None, None, 2, 3),
+    ]
+    assert_same_rows(master_view_lineage(spark, landing), expected)
