@@ -6,8 +6,9 @@ from panelspark.plans.conflict.places import conflict_clusters, market_conflict_
 from panelspark.plans.conflict.prices import conflict_price_correlation, conflict_spike_lift
 from panelspark.plans.dashboard.extracts import dashboard_extract, dashboard_scorecard, master_view_with_prices
 from panelspark.plans.dashboard.incremental import master_view_incremental
+from panelspark.plans.dashboard.lineage import master_view_lineage
 from panelspark.plans.dashboard.reconcile import source_join_coverage, undernourishment_source_check
-from panelspark.plans.dashboard.refresh import warehouse_refresh
+from panelspark.plans.dashboard.refresh import warehouse_publish, warehouse_refresh, weekly_download_run
 from panelspark.plans.dashboard.view import master_view
 from panelspark.plans.food.archives import (
     food_archive_ingest,
@@ -50,6 +51,7 @@ from panelspark.plans.models.year_effects import indicator_two_way_effects
 from panelspark.plans.poverty.load import poverty_guarded_refresh, poverty_records_load, poverty_records_upsert
 from panelspark.plans.poverty.quality import poverty_index_consistency, poverty_response_audit, poverty_schema_drift
 from panelspark.plans.poverty.surveys import poverty_survey_asof, poverty_year_collapse, subnational_poverty_spread
+from panelspark.plans.prices.integration import market_price_integration
 from panelspark.plans.prices.national import (
     approx_market_coverage,
     approx_price_quantiles,
@@ -64,8 +66,9 @@ from panelspark.plans.prices.series import (
     price_spike_episodes,
     price_volatility,
 )
+from panelspark.streaming.alerts import stream_price_jump_alerts
 from panelspark.streaming.poverty import stream_poverty_responses
-from panelspark.streaming.prices import stream_price_jump_alerts, stream_price_windows
+from panelspark.streaming.prices import stream_price_windows
 from panelspark.streaming.revisions import stream_latest_indicators, stream_macro_revisions
 from panelspark.streaming.watch import stream_conflict_price_watch
 
@@ -101,6 +104,9 @@ _ALL = [
     subnational_poverty_spread,
     master_view,
     warehouse_refresh,
+    weekly_download_run,
+    warehouse_publish,
+    master_view_lineage,
     dashboard_extract,
     dashboard_scorecard,
     master_view_with_prices,
@@ -122,6 +128,7 @@ _ALL = [
     indicator_yearly_change,
     indicator_trend,
     food_price_index,
+    market_price_integration,
     market_price_premium,
     approx_price_quantiles,
     approx_market_coverage,
