@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.functions.sql import array_of
 from panelspark.llm.corpus import keyed, uniform
 from panelspark.llm.numbering import with_places
 
@@ -17,9 +18,11 @@ def shard_of(key: Column | str, weights: Sequence[float], seed: int = 0) -> Colu
     """The key's shard, as an index into `weights`. Shards get keys in proportion to them, and none with weight 0."""
     if min(weights, default=0) < 0 or not any(weights):
         raise ValueError("No shard's weight may be negative, and at least one must be positive.")
-    draws = [uniform(F.xxhash64(key, F.lit(seed), F.lit(shard))) for shard in range(len(weights))]
-    bids = F.array(*[-float(weight) / F.ln(draw) for weight, draw in zip(weights, draws)])
-    return (F.array_position(bids, F.array_max(bids)) - 1).cast("int")
+
+    def bid(weight: Column, shard: Column) -> Column:
+        return F.struct(-weight / F.ln(uniform(F.xxhash64(key, F.lit(seed), shard))), shard.alias("shard"))
+
+    return F.array_max(F.transform(array_of(map(float, weights)), bid))["shard"]
 
 
 def assign_shards(docs: DataFrame, weights: Sequence[float], seed: int = 0) -> DataFrame:
