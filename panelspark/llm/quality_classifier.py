@@ -69,7 +69,8 @@ def _scores(model: ChainCrf) -> Column:
         good = model.marginals(_with_neighbours(_line_features(lines), lines.owner), lines.owner)
         length = lines.counts["chars"] + 1
         share = np.bincount(lines.owner, good * length) / np.bincount(lines.owner, length)
-        return struct_of(score=share.clip(0, 1), line_scores=lists_of(good, np.bincount(lines.owner)))
+        # The last digits depend on which texts share a slice, and equal texts are to get equal scores.
+        return struct_of(score=share.round(9), line_scores=lists_of(good, np.bincount(lines.owner)))
 
     return per_text(score, "score double, line_scores array<double>")(whole_text())
 

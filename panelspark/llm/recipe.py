@@ -28,8 +28,8 @@ def line_classifier(docs: DataFrame, labels: DataFrame) -> ChainCrf:
 
 def language_classifier(docs: DataFrame, labels: DataFrame) -> DomainModel:
     """The domain classifier, learned from the `lang` of the documents that someone has labelled."""
-    reviewed = docs.selectExpr("doc_id", "lang AS domain").join(labels, "doc_id", "left_semi")
-    return fit_domain_model(docs, reviewed)
+    trusted = docs.selectExpr("doc_id", "lang AS domain").join(labels, "doc_id", "left_semi")
+    return fit_domain_model(docs, trusted)
 
 
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
