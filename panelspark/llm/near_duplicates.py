@@ -103,18 +103,15 @@ class _Comparison:
         """
         in_group = self.candidates.drop("text").join(_components(links), "node", "left")
         grouped = materialize(in_group.withColumn("component", F.coalesce("component", "node")))
-        members = self.members.join(buckets, "bucket", "left_semi").select("bucket", "node")
-        is_mixed = (F.min("component") != F.max("component")).alias("is_mixed")
-        mixed = materialize(members.join(grouped, "node").groupBy("bucket").agg(is_mixed).where("is_mixed"))
-        members = self.members.join(mixed, "bucket", "left_semi").select("bucket", "node")
-
-        sized = _with_totals(materialize(grouped.join(members, "node", "left_semi")), "component", size=F.sum("room"))
-        cored = sized.withColumn("core", F.when(F.col("size") >= self.block_texts, F.col("component")))
-        family = F.struct("core", F.when(F.isnull("core"), F.col("family")).alias("least"))
-        blocks = self._blocks(cored.select("node", "room", "core", family.alias("family")))
-        spread = materialize(members.join(blocks, "node").select("bucket", "block", "core").distinct())
-
-        outside = _with_totals(spread, "bucket", main=F.mode("core")).where("core IS NULL OR core != main")
+        sized = _with_totals(grouped, "component", size=F.sum("room"))
+        cored = sized.withColumn("core", F.when(F.col("size") >= self.block_texts, F.col("component"))).drop("size")
+        blocks = self._blocks(cored.withColumn("family", F.expr("struct(core, if(core IS NULL, family, NULL) AS own)")))
+
+        per_block = self.members.join(blocks, "node").groupBy("bucket", "block", "core")
+        extremes = per_block.agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        spread = materialize(extremes.join(buckets, "bucket"))
+        judged = _with_totals(spread, "bucket", main=F.mode("core"), is_mixed=F.min("low") < F.max("high"))
+        outside = judged.where("is_mixed AND (core IS NULL OR core != main)")
         others = outside.selectExpr("bucket", "block AS other", "core AS other_core")
         met = Groups.measure(spread, ["bucket"], row_cost=self.block_texts).salted_join(spread, others)
         apart = met.where("core IS NULL OR NOT core <=> other_core")
