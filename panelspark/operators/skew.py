@@ -119,7 +119,8 @@ class Groups:
 
         def salted(hot: DataFrame) -> DataFrame:
             ways = shuffle_partitions(hot)
-            dealt = hot.withColumn("_salt", F.pmod(F.hash(*hot.columns), F.lit(ways)))
+            hashable = [name for name, kind in hot.dtypes if "map<" not in kind]
+            dealt = hot.withColumn("_salt", F.pmod(F.hash(*hashable), F.lit(ways)))
             every_salt = F.explode(F.sequence(F.lit(0), F.lit(ways - 1)))
             copied = few.join(self.hot, self.keys, "left_semi").withColumn("_salt", every_salt)
             return dealt.join(copied.hint("merge"), [*self.keys, "_salt"]).drop("_salt")

@@ -20,6 +20,6 @@ WITH origins AS (
 )
 SELECT shown.country_code, shown.metric, origins.year AS data_year, max(shown.year) AS last_year, value, source_table,
        series, line_no, response_id, record_index
-FROM dashboard_extract shown ASOF JOIN origins
+FROM dashboard_extract shown ASOF JOIN (FROM origins SEMI JOIN macro_panel_load USING (country_code, year)) origins
     ON shown.country_code = origins.country_code AND shown.metric = origins.metric AND shown.year >= origins.year
 GROUP BY ALL
