@@ -1,12 +1,14 @@
 """Jobs on inputs so small or so regular that their results can be worked out by hand."""
 
+import json
 import math
 from datetime import date
 
 import pytest
 
+from panelspark.domain import UNDERNOURISHMENT_ITEM
 from panelspark.jobs import JOBS
-from tests.messy import CATALOG, SERIES_OF
+from tests.messy import CATALOG, COUNTRIES, SERIES_OF
 from tests.support import assert_same_rows, instant, write_landing
 
 
@@ -27,6 +29,26 @@ def event(number: int, month: int, place: tuple = (0.0, 0.0)) -> tuple:
     return number, instant(0), "AAA", first_of(month), "riot", *place, 0
 
 
+def observed(*observations: tuple) -> dict[str, list]:
+    """The inputs that hold these values, each given after its indicator, country and year."""
+    records = [(SERIES_OF[indicator], country, f"YR{year}", value) for indicator, country, year, value in observations]
+    return {"macro_records": records, "series_catalog": CATALOG, "countries": COUNTRIES}
+
+
+def food_lines(*lines: tuple) -> list[tuple]:
+    return [(number, area, item, "Value", year, "%", text) for number, (area, item, year, text) in enumerate(lines, 1)]
+
+
+def answer(number: int, *records: dict) -> tuple:
+    """The answer of the run on that day of January 2025, whose records are about AAA in 2015."""
+    data = [{"location_code": "AAA", "reference_period_start": "2015", **record} for record in records]
+    return number, date(2025, 1, number), "AAA", 1, instant(number), 200, json.dumps({"data": data})
+
+
+def survey(mpi: object, headcount: object, intensity: object, **others: object) -> dict:
+    return {"mpi": mpi, "headcount_ratio": headcount, "intensity_of_deprivation": intensity, **others}
+
+
 def times(prices: list[float], factors: dict[int, float]) -> list[float]:
     return [price * factors.get(month, 1) for month, price in enumerate(prices)]
 
@@ -120,3 +142,143 @@ def test_markets_are_compared_with_near_ones_that_vary(run):
     expected = [(2, 0.0, 1.0), (1, 1.0, 1.0), (1, -1.0, -1.0), (0, None, None), (0, None, None)]
     found = run("market_price_integration", price_quotes=landed, markets=markets)
     assert_same_rows(found, [(market, "maize", "BBB", 13, *row) for market, row in enumerate(expected)])
+
+
+def test_prices_that_follow_unrest_by_two_months_correlate_fully_at_that_lag(run):
+    riots = [3, 4, 9]
+    prices = [2.0 ** sum(month >= riot + 2 for riot in riots) for month in range(16)]
+    lags = run("conflict_price_correlation", price_quotes=quotes(prices), conflict_events=[event(n, n) for n in riots])
+    assert_same_rows(lags.where("correlation > 0.5"), [("AAA", 2, 15, 1.0)])
+
+
+def test_prices_are_carried_up_to_the_latest_month_of_any_series(run):
+    filled = run("price_forward_fill", price_quotes=quotes([2.0, 0.0], [None, 5.0, 6.0]))
+    expected = [(0, 0, 2.0, 0), (0, 1, 2.0, 0), (0, 2, 2.0, 0), (1, 1, 5.0, 1), (1, 2, 6.0, 2)]
+    rows = [(market, "maize", first_of(at), price, first_of(of), at - of) for market, at, price, of in expected]
+    assert_same_rows(filled, rows)
+
+
+def test_a_chain_of_near_events_is_one_episode(run):
+    places = [(0.0, 179.95), (0.0, -179.97), (0.0, -179.89), (0.0, -179.7), (None, 0.0)]
+    episodes = run("conflict_clusters", conflict_events=[event(number, 0, at) for number, at in enumerate(places)])
+    expected = [(0, 0, 3), (1, 0, 3), (2, 0, 3), (3, 3, 1), (4, 4, 1)]
+    assert_same_rows(episodes.select("event_id", "cluster_id", "cluster_size"), expected)
+
+
+def test_a_null_beside_a_value_is_a_repeat_and_two_values_are_a_conflict(run):
+    values = [(2010, 1.0), (2011, 1.0), (2011, None), (2012, 1.0), (2012, 1.0), (2012, 3.0)]
+    cells = run("macro_duplicate_cells", macro_records=[("S", "E", f"YR{year}", value) for year, value in values])
+    expected = [("YR2011", 2, 1, 1, 1.0, 1.0, "repeat"), ("YR2012", 3, 0, 2, 1.0, 3.0, "conflict")]
+    assert_same_rows(cells, [("S", "E", *row) for row in expected])
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("indicator_now_vs_history", [(2013, 2012, 20.0, 40.0, 25.0, -20.0, "better")]),
+        (
+            "indicator_yearly_change",
+            [
+                (2010, None, 10.0, None, None, 10.0),
+                (2012, 2010, 40.0, 15.0, 2.0, 25.0),
+                (2013, 2012, 20.0, -20.0, 0.5, 30.0),
+            ],
+        ),
+        (
+            "indicator_interpolation",
+            [
+                (2010, 10.0, 2010, 2010, True),
+                (2011, 25.0, 2010, 2012, False),
+                (2012, 40.0, 2012, 2012, True),
+                (2013, 20.0, 2013, 2013, True),
+            ],
+        ),
+    ],
+)
+def test_one_series_with_a_gap(run, name, expected):
+    series = ("agri_employment_pct", "AAA")
+    found = run(name, **observed((*series, 2010, 10.0), (*series, 2012, 40.0), (*series, 2013, 20.0)))
+    assert_same_rows(found, [(*reversed(series), *row) for row in expected])
+
+
+def test_tied_countries_share_a_rank_and_impossible_values_have_none(run):
+    values = [("AAA", 2010, 5.0), ("BBB", 2010, 9.0), ("CCC", 2010, 9.0), ("DDD", 2010, 900.0), ("AAA", 2011, 5.0)]
+    ranks = run("indicator_rankings", **observed(*[("agri_employment_pct", *value) for value in values]))
+    expected = [("AAA", 3, 3, None), ("BBB", 1, 3, None), ("CCC", 1, 3, None), ("AAA", 1, 1, 3)]
+    assert_same_rows(ranks.select("country_code", "need_rank", "ranked_countries", "previous_rank"), expected)
+
+
+def test_means_are_weighted_by_population_and_correlations_are_not(run):
+    countries = [("AAA", 100.0, 30.0), ("DDD", 300.0, 10.0), ("CCC", 200.0, 20.0)]
+    tables = observed(
+        *[("total_population", code, 2010, people) for code, people, _ in countries],
+        *[("poverty_ratio", code, 2010, poor) for code, _, poor in countries],
+    )
+    means = run("weighted_group_rollup", **tables).where("region IS NULL").select("income_group", "weighted_mean")
+    assert_same_rows(means, [("LIC", 15.0), ("unknown", 20.0), (None, 100 / 6)])
+    assert_same_rows(run("indicator_correlations", **tables), [(2010, "poverty_ratio", "total_population", 3, -1.0)])
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("food_rejected_rows", [(4, None, "A-b", None, "no_area"), (5, "X", "A-b", "2018-20", "bad_year")]),
+        ("food_value_cast_audit", [("A (b)", 3, 0, 2, 1, 0, 3.0, 10.0), ("A-b", 2, 1, 0, 0, 1, None, None)]),
+        ("food_first_value_conflicts", [("X", "A (b)", 2020, 3, 3, "<2.5", 3.0, True)]),
+        ("food_item_column_names", [("A (b)", "a_b", 3, 2, True), ("A-b", "a_b", 2, 2, True)]),
+    ],
+)
+def test_five_lines_of_the_bulk_file(run, name, expected):
+    usable = [("X", "A (b)", "2018-2020", "<2.5"), ("X", "A (b)", "2020", " 3 "), ("X", "A (b)", "2020", "1e1")]
+    lines = food_lines(*usable, (None, "A-b", None, " "), ("X", "A-b", "2018-20", "1,5"))
+    assert_same_rows(run(name, food_rows=lines), expected)
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("poverty_year_collapse", [("AAA", 2015, 4, 20.0, 60.0, 70.0, False)]),
+        ("subnational_poverty_spread", [("AAA", 2015, 2, 40.0, 20.0, 40.0, 60.0, "north")]),
+        (
+            "poverty_index_consistency",
+            [
+                (1, 2, "AAA", 0.4, 0.3, "mismatch"),
+                (1, 3, "AAA", 20.0, 0.07, "range"),
+                (1, 4, "AAA", None, 0.1, "missing"),
+            ],
+        ),
+    ],
+)
+def test_four_poverty_records(run, name, expected):
+    districts = [(0.4, "60", 50, "north"), (20, 10, 70, "north"), ("withheld", 20, 50, "south")]
+    records = [survey(0.2, 40, 50), *[survey(*metrics, admin1_code=district) for *metrics, district in districts]]
+    assert_same_rows(run(name, poverty_responses=[answer(1, *records)]), expected)
+
+
+def test_a_renamed_and_a_retyped_field_show_as_drift(run):
+    answers = [answer(1, {"mpi": 0.2, "headcount_ratio": 40}), answer(8, {"score": 0.2, "headcount_ratio": "40"})]
+    new = run("poverty_schema_drift", poverty_responses=answers).where("is_new").select("field_name", "json_type")
+    assert_same_rows(new, [("mpi", "absent"), ("score", "number"), ("headcount_ratio", "string")])
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("undernourishment_source_check", [(2015, 7.0, "9.5", 9.5, 2.5)]),
+        ("master_view_with_prices", [(2015, None, None, 0, None, 0, 0), (2021, 0.4, None, 1, 1.5, 1, 0)]),
+        (
+            "source_join_coverage",
+            [(2015, True, True, 1, "complete"), (2016, False, True, 0, "dropped"), (2021, True, False, 0, "partial")],
+        ),
+    ],
+)
+def test_one_country_in_all_sources(run, name, expected):
+    found = run(
+        name,
+        **observed(("undernourishment_prev_pct", "AAA", 2015, 7.0), ("poverty_ratio", "AAA", 2021, 40.0)),
+        food_rows=food_lines(*[(COUNTRIES[0][1], UNDERNOURISHMENT_ITEM, year, "9.5") for year in ("2015", "2016")]),
+        poverty_responses=[answer(1, {})],
+        price_quotes=quotes([2.0] * 12 + [3.0]),
+        conflict_events=[event(1, 0), event(2, 12)],
+    )
+    assert_same_rows(found, [("AAA", *row) for row in expected])
