@@ -1,7 +1,5 @@
-import struct
 import zlib
 from collections import Counter
-from itertools import accumulate, groupby
 
 import pytest
 from hypothesis import given, settings
@@ -15,9 +13,11 @@ from panelspark.llm.vocabularies import open_vocabulary
 from panelspark.session import overridden
 from tests.llm import plain
 from tests.llm.corpora import frame, odd_rows, texts_in
-from tests.llm.test_token_counts import BYTES, library
+from tests.llm.tokens import BYTES, assert_well_seated, needs_tokenizers, plain_pieces
 from tests.support import assert_same_rows
 
+pytestmark = needs_tokenizers
+
 
 def loads(patterns) -> list[int]:
     return sorted(pattern.filled for pattern in patterns for _ in range(pattern.bins))
@@ -27,27 +27,6 @@ def items(patterns) -> Counter:
     return sum((pattern.content for pattern in patterns for _ in range(pattern.bins)), Counter())
 
 
-def plain_pieces(rows, capacity: int = 1024) -> list[tuple]:
-    pieces = []
-    for doc_id, text in rows:
-        ids = [*library(BYTES)(text or ""), 2]
-        for piece, end in enumerate(reversed(range(len(ids), 0, -capacity))):
-            own = ids[max(end - capacity, 0) : end]
-            pieces.append((doc_id, piece, end - len(own), len(own), struct.pack(f"<{len(own)}I", *own)))
-    return pieces
-
-
-def assert_well_seated(packed: list, capacity: int = 1024) -> int:
-    """Returns the number of sequences."""
-    in_order = sorted(packed, key=lambda row: (row.sequence_id, row.offset))
-    found = {number: list(rows) for number, rows in groupby(in_order, lambda row: row.sequence_id)}
-    for rows in found.values():
-        *offsets, total = accumulate((row.length for row in rows), initial=0)
-        assert [row.offset for row in rows] == offsets and total <= capacity
-    assert list(found) == list(range(len(found)))
-    return len(found)
-
-
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.integers(3, 24), max_size=8))
 def test_dominant_bins_never_cost_the_optimum(lengths):

@@ -9,9 +9,11 @@ from panelspark.llm.corpus import read_documents
 from panelspark.llm.recipe import LANGUAGE_WEIGHTS
 from panelspark.sinks.scratch import materialize, shared_folder
 from tests.llm.corpora import cluttered, edited, labelled_corpus, odd_rows, write_corpus
-from tests.llm.test_packing import assert_well_seated, plain_pieces
+from tests.llm.tokens import assert_well_seated, needs_tokenizers, plain_pieces
 from tests.support import assert_same_rows
 
+pytestmark = needs_tokenizers
+
 
 def stage_results(spark, docs, folder: str) -> list[list]:
     results, columns = [], docs.dtypes

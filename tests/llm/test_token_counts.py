@@ -1,11 +1,8 @@
-import os
 from functools import cache
 from random import Random
 
 import pyarrow as pa
 import pytest
-import sentencepiece
-import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -13,25 +10,18 @@ from panelspark.llm.queries import token_count_report
 from panelspark.llm.token_counts import count_tokens
 from panelspark.llm.vocabularies import open_vocabulary
 from tests.llm.corpora import cluttered, frame, odd_rows, texts_in
+from tests.llm.tokens import BYTES, PIECES, library, needs_tokenizers
 from tests.support import assert_same_rows
 
-PIECES, BYTES, WORDS = FILES = ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"]
+pytestmark = needs_tokenizers
+
+FILES = [PIECES, BYTES, "word_bpe_49k.json"]
 FRAGMENTS = [
     *[" ", " ", " ", "   ", "\n", "\n", "\r\n", "\t", "\x1c", "\x7f", "\x85", " ", " ", "　", "▁"],
     *["the", "tion", "a", "É", "é", "'s", "'", ".", "12", "日本", "🙂", "𐍈", "<s>", "<|endoftext|>"],
 ]
 
 
-@cache
-def library(file: str):
-    """Encoding a whole text with the tokenizer's own library."""
-    path = f"{os.environ['TOKENIZER_DIR']}/{file}"
-    if file == PIECES:
-        return sentencepiece.SentencePieceProcessor(model_file=path).encode
-    tokenizer = tokenizers.Tokenizer.from_file(path)
-    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-
-
 @cache
 def loaded(file: str):
     return open_vocabulary(file)()
