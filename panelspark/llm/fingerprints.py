@@ -15,6 +15,9 @@ from panelspark.llm.corpus import keyed, lower_words
 
 SAMPLES = 64
 _SAMPLE_BYTES = 4
+# The winning rank is exponential, with the total weight as its rate. The chance that it exceeds this number divided
+# by the number of terms is below 4e-11, which is less than the chance that two different samples get the same digits.
+_HOPELESS = 24
 
 
 def fingerprints(docs: DataFrame, samples: int = SAMPLES, seed: int = 0) -> DataFrame:
@@ -32,17 +35,23 @@ def fingerprint_texts(texts: DataFrame, keys: Sequence[str], samples: int = SAMP
 
     Words are counted inside their row and reduced in the task that reads them, so one row per text is shuffled.
     """
-    split = texts.select(F.struct(*keys).alias("key"), F.sort_array(lower_words()).alias("words"))
+    aliases = [f"key_{index}" for index in range(len(keys))]
+    split = texts.select(*keys, F.sort_array(lower_words())).toDF(*aliases, "words")
     words = split.withColumn("words", F.expr("if(size(words) = 0, array(''), words)"))
     is_edge = "place -> NOT get(words, place - 1) <=> get(words, place)"
     edges = words.withColumn("edges", F.expr(f"filter(sequence(0, size(words)), {is_edge})"))
     runs = edges.selectExpr("*", "posexplode(slice(edges, 2, size(edges))) AS (run, run_end)")
-    terms = runs.selectExpr("key", "xxhash64(words[run_end - 1]) AS term", "1 + ln(run_end - edges[run]) AS weight")
+    terms = runs.selectExpr(
+        *aliases,
+        "xxhash64(words[run_end - 1]) AS term",
+        "1 + ln(run_end - edges[run]) AS weight",
+        f"{_HOPELESS}D / (size(edges) - 1) AS hopeless",
+    )
 
     salts, names = random.Random(seed), [f"sample_{index}" for index in range(samples)]
-    least = terms.groupBy("key").agg(*[F.expr(f"min({_rank(salts)}) AS {name}") for name in names])
+    least = terms.groupBy(aliases).agg(*[F.expr(f"min({_rank(salts)}) AS {name}") for name in names])
     digits = ", ".join(f"lpad(hex(shiftrightunsigned(xxhash64({name}), 32)), 8, '0')" for name in names)
-    return least.selectExpr("key.*", f"lower(concat({digits})) AS fingerprint")
+    return least.selectExpr(*aliases, f"lower(concat({digits}))").toDF(*keys, "fingerprint")
 
 
 def likeness(one: Column | str, other: Column | str, samples: int = SAMPLES) -> Column:
@@ -58,10 +67,15 @@ def _rank(salts: random.Random) -> str:
     With r and c from Gamma(2, 1) and a uniform b, a weight falls on the step t = floor(ln(weight) / r + b), and
     its rank is c * exp(-r * (t + 1 - b)). Four uniform draws give r = -ln(u v), b = -ln(u) / r and c = -ln(x y),
     which are independent. The rank is then c * v * (u v) ** t, and t is 0 whenever weight * v is below 1.
+    Logarithms are slow, so they are spared wherever a lower bound shows the rank to be `hopeless`.
     """
     (u, v), (x, y) = _two_uniforms(salts), _two_uniforms(salts)
     step = f"floor(ln({u} / weight) / ln({u} * {v}))"
-    return f"-ln({x} * {y}) * {v} * if(weight * {v} < 1, 1D, pow({u} * {v}, {step}))"
+    rank = f"-ln({x} * {y}) * {v} * if(weight * {v} < 1, 1D, pow({u} * {v}, {step}))"
+    at_least = f"(1 - {x} * {y}) * {v} * if(weight * {v} < 1, 1D, {u} / weight)"
+    # Inside a branch, Spark leaves the draws with their sample. Otherwise it gathers those of all samples in one
+    # method, which is then too long for the JVM to compile.
+    return f"if(weight > 0, if({at_least} < hopeless, {rank}, NULL), NULL)"
 
 
 def _two_uniforms(salts: random.Random) -> list[str]:
