@@ -18,8 +18,8 @@ def conflict_monthly_load(spark: SparkSession, landing_dir: str, warehouse_dir:
     warehouse = Warehouse(spark, warehouse_dir)
     current = warehouse.table("conflict_current", MergeRule(["event_id"], ["updated_at"], each("min", "first_issued")))
     versions = Landing(spark, landing_dir).read("conflict_events").withColumn("first_issued", F.col("updated_at"))
-    for batch, done in pending_batches(versions, "updated_at", current.progress().get("days", {}), 1):
-        current.merge(batch, progress={"days": done})
+    for in_batch, done in pending_batches(versions, "updated_at", current.progress().get("days", {}), 1):
+        current.merge(versions.where(in_batch), progress={"days": done})
     if not current.exists():
         current.merge(versions)
     monthly, inputs = warehouse.table("conflict_monthly"), {"conflict_current": current.folders()[-1]}

@@ -87,8 +87,8 @@ def stored_master_view(warehouse: Warehouse) -> DataFrame:
 
 def _newly_revised(revisions: DataFrame, done: dict[str, int]) -> tuple[DataFrame, dict[str, int]]:
     """The economies with corrections that have not been applied, and what is `done` once they are."""
-    fresh, days = next(pending_batches(revisions, "landed_at", done, 1), (revisions.limit(0), done))
-    return materialize(fresh.selectExpr("economy AS country_code").distinct()), days
+    is_fresh, days = next(pending_batches(revisions, "landed_at", done, 1), (F.lit(False), done))
+    return materialize(revisions.where(is_fresh).selectExpr("economy AS country_code").distinct()), days
 
 
 def _with_new_benchmarks(view: DataFrame, benchmarks: DataFrame, countries: DataFrame) -> DataFrame:

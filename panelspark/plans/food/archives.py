@@ -10,6 +10,7 @@ from panelspark.operators.ordering import top_per_group
 from panelspark.operators.reshape import pivot_first
 from panelspark.session import run_together
 from panelspark.sinks.scratch import materialize
+from panelspark.sinks.tables import Table
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.archives import archive_headers, archive_lines, archive_tallies
 from panelspark.sources.arrivals import pending_batches
@@ -34,8 +35,8 @@ def food_archive_ingest(
     """Append the lines of new downloads to `food_archive_lines`, and quarantine the unusable downloads."""
     archives, warehouse = Landing(spark, landing_dir).read_packed("food_archives"), Warehouse(spark, warehouse_dir)
     ledger = warehouse.table(ARCHIVE_LEDGER)
-    for batch, done in pending_batches(archives, "fetched_at", ledger.progress().get("days", {}), batches):
-        ingest_archives(batch, warehouse, days=done)
+    for in_batch, _ in pending_batches(_unlisted(archives, ledger), "fetched_at", {}, batches):
+        ingest_archives(archives.where(in_batch), warehouse)
     if not ledger.exists():
         ingest_archives(archives, warehouse)
     unusable = ledger.read().where("status != 'ok'").selectExpr("archive_id", "status AS reason")
@@ -43,28 +44,28 @@ def food_archive_ingest(
     return warehouse.table(ARCHIVE_LINES).read().where("line_index > 0").drop("file_name", "status")
 
 
-def ingest_archives(archives: DataFrame, warehouse: Warehouse, **progress: object) -> None:
+def ingest_archives(archives: DataFrame, warehouse: Warehouse) -> None:
     """Land the lines of those archives that the ledger does not list yet, then list them with their status.
 
     Which are new is settled on their ids. Each is then unpacked once, and its line 0 becomes its entry in the ledger.
     """
     lines, ledger = warehouse.table(ARCHIVE_LINES), warehouse.table(ARCHIVE_LEDGER)
 
-    def list_last_write(**progress: object) -> None:
+    def list_last_write() -> None:
         entries = lines.read_last_write().where("line_index = 0").select("archive_id", "file_name", "status")
-        ledger.append(entries, batch_id=lines.progress()["batch_id"], progress=progress)
+        ledger.append(entries, batch_id=lines.progress()["batch_id"])
 
     if lines.exists():
         # This adds nothing, unless a run has stopped between its two writes.
         list_last_write()
     offered = archives.groupBy("archive_id").agg(F.min("file_name").alias("file_name"), F.count("*").alias("offers"))
-    fresh = offered.join(ledger.read(), "archive_id", "left_anti") if ledger.exists() else offered
+    fresh = _unlisted(offered, ledger)
     unpacked, are_single = run_together(
         warehouse.spark, partial(archive_lines, archives, fresh.drop("offers")), fresh.where("offers > 1").isEmpty
     )
     once = unpacked if are_single else unpacked.dropDuplicates(["archive_id", "line_index"])
     lines.append(once, batch_id=lines.progress().get("batch_id", 0) + 1)
-    list_last_write(**progress)
+    list_last_write()
 
 
 def food_schema_drift(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -120,5 +121,9 @@ def latest_usable(statuses: DataFrame, count: int) -> DataFrame:
     return chosen.select("archive_id", "file_name", "position")
 
 
+def _unlisted(archives: DataFrame, ledger: Table) -> DataFrame:
+    return archives.join(ledger.read(), "archive_id", "left_anti") if ledger.exists() else archives
+
+
 def _contents(spark: SparkSession, landing_dir: str) -> DataFrame:
     return Landing(spark, landing_dir).read_packed("food_archives").select("archive_id", "zip_bytes")

@@ -31,8 +31,8 @@ def macro_revision_upsert(
     if not table.exists():
         table.replace(_first_release(landing.read("macro_records")))
     revisions = landing.read("macro_revisions")
-    for batch, done in pending_batches(revisions, "landed_at", table.progress().get("days", {}), batches):
-        table.merge(batch.drop("landed_at"), progress={"days": done})
+    for in_batch, done in pending_batches(revisions, "landed_at", table.progress().get("days", {}), batches):
+        table.merge(revisions.where(in_batch).drop("landed_at"), progress={"days": done})
     return table.read().select(*CELL, "obs_value", "revision_id")
 
 

@@ -4,7 +4,7 @@ import math
 from collections.abc import Iterator, Mapping
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.periods import utc_date
@@ -13,13 +13,13 @@ from panelspark.functions.sql import quoted
 
 def pending_batches(
     rows: DataFrame, arrived_at: str, done: Mapping[str, int], batches: int
-) -> Iterator[tuple[DataFrame, dict[str, int]]]:
-    """Yield the rows not yet processed, oldest first, in at most `batches` batches of whole days.
+) -> Iterator[tuple[Column, dict[str, int]]]:
+    """Yield filters for the rows not yet processed, oldest first, in at most `batches` batches of whole days.
 
     `done` maps each processed day to the number of rows it had, and each batch comes with what `done` is once
     it is stored. A day that has gained rows since is offered again in full, so the consumer must tolerate rows
-    it has seen; no other day is. Only one row per calendar day is collected, and a batch is a filter on ranges
-    of time that reaches the scan.
+    it has seen; no other day is. Only one row per calendar day is collected, and a filter consists of ranges
+    of time that reach the scan.
     """
     arrival = F.col(arrived_at)
     per_day = rows.groupBy(utc_date(arrival).alias("day")).agg(
@@ -38,4 +38,4 @@ def pending_batches(
             for run in stretches
         ]
         done = {**done, **offered}
-        yield rows.where(" OR ".join(ranges)), done
+        yield F.expr(" OR ".join(ranges)), done

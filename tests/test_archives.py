@@ -168,11 +168,11 @@ def test_a_bad_download_leaves_the_food_table_as_it_was(spark, messy_dir, tmp_pa
 def test_downloads_that_arrive_over_several_runs_reach_the_view(spark, messy_dir, tmp_path, warehouse):
     tables = messy_tables()
     archives, actions = tables["food_archives"], []
-    for run, offered in enumerate([archives[10:], archives[:12], archives[:3]]):
+    for run, offered in enumerate([archives[2::3], archives[1::3], archives[::3] + archives[:2], archives[:3]]):
         landing = write_landing(tmp_path / f"run{run}", **tables | {"food_archives": offered})
         view = weekly_download_run(spark, landing, warehouse.root)
         actions.append(warehouse.last_report("refresh/food_panel")["action"])
-    assert actions == ["replaced", "replaced", "kept"]
+    assert actions == ["replaced", "replaced", "replaced", "kept"]
     unpacked = write_landing(tmp_path / "unpacked", **tables | {"food_rows": current_food_rows(messy_dir)})
     assert_matches_statement(view, unpacked, "master_view")
 

@@ -85,8 +85,8 @@ def test_a_valid_body_that_cannot_be_held_fails_the_job(spark, tmp_path):
 def test_only_the_days_with_new_rows_are_offered_again(spark):
     rows = spark.range(1000).selectExpr("id", "timestamp_seconds(id * 8640) AS arrived_at")
     ((_, done),) = pending_batches(rows, "arrived_at", {}, 1)
-    ((batch, _),) = pending_batches(rows.union(rows.where("id IN (0, 999)")), "arrived_at", done, 1)
-    assert sorted(row.id for row in batch.collect()) == [0, *range(10), *range(990, 1000), 999]
+    ((in_batch, _),) = pending_batches(rows.union(rows.where("id IN (0, 999)")), "arrived_at", done, 1)
+    assert sorted(row.id for row in rows.where(in_batch).collect()) == [*range(10), *range(990, 1000)]
 
 
 def test_an_unreadable_field_costs_neither_its_record_nor_the_others(spark, tmp_path, warehouse):
