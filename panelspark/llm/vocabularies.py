@@ -20,6 +20,7 @@ from panelspark.llm.batches import bounds_of, bytes_of, lists_of, slices, string
 
 # The bytes with which a white-space character can begin in UTF-8, beside those up to the space itself.
 _WHITE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_WORDS_PER_CALL = 256
 
 
 class Vocabulary(Protocol):
@@ -80,6 +81,7 @@ class _Tokenizers:
         self._model = tokenizers.Tokenizer.from_buffer(content)
         self._model.no_truncation()
         self._model.no_padding()
+        self._added = self._model.get_added_tokens_decoder()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Where words are known to be encoded one by one, each distinct word is encoded only once."""
@@ -88,7 +90,7 @@ class _Tokenizers:
         data, bounds = bytes_of(texts)
         cuts = _word_bounds(data, bounds)
         words = pc.dictionary_encode(strings_of(data, cuts))
-        per_word = _encode_in_slices(words.dictionary.cast(pa.large_string()), self._ids).take(words.indices)
+        per_word = self._encode_words(words.dictionary).take(words.indices)
         return pa.ListArray.from_arrays(per_word.offsets.take(np.searchsorted(cuts, bounds)), per_word.values)
 
     def token_starts(self, text: str) -> np.ndarray:
@@ -101,11 +103,26 @@ class _Tokenizers:
             return False
         return any(start == 2 for _, (start, _) in splitter.pre_tokenize_str(f"a{pair}a"))
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """To save calls, words that part by themselves are encoded as one string, whose tokens are then dealt out."""
+        data, bounds = bytes_of(words)
+        is_cut = ~_parts_by_itself(data)[bounds]
+        is_cut[::_WORDS_PER_CALL] = True
+        ids = _encode_in_slices(strings_of(data, bounds[is_cut]).cast(pa.large_string()), self._ids).flatten()
+        return lists_of(ids, np.diff(np.searchsorted(bounds_of(self._token_bytes[ids.to_numpy()]), bounds)))
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """A byte-level token is spelled with one character per byte, and an added one as it is."""
+        lengths = {token_id: len(token) for token, token_id in self._model.get_vocab().items()}
+        lengths |= {token_id: len(added.content.encode()) for token_id, added in self._added.items()}
+        return np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
+
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._model.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _is_plain_byte_level(self) -> bool:
-        splitter, added = self._model.pre_tokenizer, self._model.get_added_tokens_decoder().values()
+        splitter, added = self._model.pre_tokenizer, self._added.values()
         return (
             self._model.normalizer is None
             and isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
@@ -115,17 +132,19 @@ class _Tokenizers:
         )
 
 
-def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and places at which the byte-level pattern splits whatever surrounds them.
+def _parts_by_itself(data: np.ndarray) -> np.ndarray:
+    """For each byte and the end: whether it is a space before no white space. The byte-level pattern splits there."""
+    is_solid = (np.arange(256) > ord(" ")) & ~np.isin(np.arange(256), _WHITE_SPACE_LEADS)
+    parts = np.zeros(len(data) + 1, bool)
+    parts[:-2] = (data[:-1] == ord(" ")) & is_solid[data[1:]]
+    return parts
+
 
-    It splits before a space that no white space follows, and before a line feed that follows visible ASCII.
-    """
-    is_cut = np.zeros(len(data) + 1, bool)
+def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Those places, the bounds of the texts, and line feeds after visible ASCII, where the pattern splits too."""
+    is_cut = _parts_by_itself(data)
     is_cut[text_bounds] = True
-    begins_word = (np.arange(256) > ord(" ")) & ~np.isin(np.arange(256), _WHITE_SPACE_LEADS)
-    before, after = data[:-1], data[1:]
-    is_cut[:-2] |= (before == ord(" ")) & begins_word[after]
-    is_cut[1:-1] |= (after == ord("\n")) & (before.view(np.int8) > ord(" "))
+    is_cut[1:-1] |= (data[1:] == ord("\n")) & (data[:-1].view(np.int8) > ord(" "))
     return np.flatnonzero(is_cut)
 
 
