@@ -12,7 +12,7 @@ def with_places(rows: DataFrame, group: str, *identity: str) -> DataFrame:
     Every group is cut into slices by the leading bits of that hash. Rows are numbered inside their slice, and only
     the slices' sizes are added up per group. So tasks are even, and the places do not depend on their number.
     """
-    bits = shuffle_partitions(rows).bit_length() + 2
+    bits = shuffle_partitions(rows).bit_length()
     sliced = rows.withColumn("lot", F.xxhash64(*identity)).withColumn("slice", F.shiftright("lot", 64 - bits))
     earlier = F.sum("count").over(Window.partitionBy(group).orderBy("slice")) - F.col("count")
     firsts = sliced.groupBy(group, "slice").count().select(group, "slice", earlier.alias("first"))
