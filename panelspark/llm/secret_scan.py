@@ -31,7 +31,7 @@ _FOLD = bytes(range(256)).lower().translate(bytes.maketrans(b"123456789abcdef",
 class Kind(NamedTuple):
     """A kind of secret. Each match of `pattern` that `is_valid` starts with one of the `keywords`.
 
-    If the pattern has a group named `secret`, only the text from there on is masked.
+    None of those contains another. If the pattern has a group named `secret`, only the text from there on is masked.
     """
 
     name: str
@@ -113,16 +113,15 @@ class Scanner:
 
     def scan(self, text: str) -> list[Finding]:
         """Per kind the leftmost matches that do not overlap, if valid; ordered by start and then by kind."""
-        found = self._keywords.iter(_folded(text))
-        hits = sorted((last + 1 - length, index) for last, uses in found for index, length in uses)
-        findings, free_from = [], [0] * len(self._kinds)
-        for start, index in hits:
+        hits = self._keywords.iter(_folded(text))
+        found, free_from = {}, [0] * len(self._kinds)
+        for start, index in ((last + 1 - length, index) for last, uses in hits for index, length in uses):
             if start >= free_from[index] and (match := self._patterns[index].match(text, start)):
                 free_from[index] = match.end()
                 if self._kinds[index].is_valid(match):
                     secret_start = match.start(match.re.groupindex.get("secret", 0))
-                    findings.append(Finding(self._kinds[index].name, start, match.end(), secret_start))
-        return findings
+                    found[start, index] = Finding(self._kinds[index].name, start, match.end(), secret_start)
+        return [found[place] for place in sorted(found)]
 
     def masked(self, text: str, mask: str) -> str | None:
         """The text with one mask for each stretch of secrets, or None if it has no secret."""

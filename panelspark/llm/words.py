@@ -99,11 +99,11 @@ def _in_repeated_window(ids: np.ndarray) -> np.ndarray:
 
 
 def _count_characters(strings: pa.Array) -> dict[str, np.ndarray]:
-    kinds = len(CHARACTER_KINDS) + 1
-    kind_of_byte = np.full(256, kinds - 1, np.uint8)
+    kinds = len(CHARACTER_KINDS)
+    kind_of_byte = np.full(256, kinds, np.uint8)
     for kind, characters in enumerate(CHARACTER_KINDS.values()):
         kind_of_byte[list(characters.encode())] = kind
     data, bounds = bytes_of(strings)
-    cells = np.repeat(kinds * np.arange(len(strings)), np.diff(bounds))
-    cells += kind_of_byte[data]
+    places = np.flatnonzero(kind_of_byte[data] < kinds)
+    cells = kinds * (np.searchsorted(bounds, places, "right") - 1) + kind_of_byte[data[places]]
     return dict(zip(CHARACTER_KINDS, np.bincount(cells, minlength=kinds * len(strings)).reshape(-1, kinds).T))
