@@ -46,13 +46,13 @@ def pivot_first(
 
 
 def conflicting_labels(value: str, labels: Iterable[Any]) -> Column:
-    """A further aggregate for `pivot_unique` over the same labels: those under which the values differ.
+    """A further aggregate for `pivot_unique` over the same labels: those whose values differ, joined by commas.
 
     It is made of the pivot's own aggregates, and so costs nothing more per row.
     """
     cells = {name: f"({quoted(value)}) FILTER (WHERE _slot = {slot})" for slot, name in enumerate(labels, start=1)}
     flagged = ", ".join(f"IF(min{cell} < max{cell}, {literal(name)}, NULL)" for name, cell in cells.items())
-    return F.expr(f"array_compact(array({flagged}))")
+    return F.expr(f"concat_ws(',', {flagged})")
 
 
 def unique_value(value: Column | str) -> Column:

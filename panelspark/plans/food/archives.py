@@ -33,9 +33,9 @@ def food_archive_ingest(
     spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, *, batches: int = 2
 ) -> DataFrame:
     """Append the lines of new downloads to `food_archive_lines`, and quarantine the unusable downloads."""
-    archives, warehouse = Landing(spark, landing_dir).read_packed("food_archives"), Warehouse(spark, warehouse_dir)
-    ledger = warehouse.table(ARCHIVE_LEDGER)
-    for in_batch, _ in pending_batches(_unlisted(archives, ledger), "fetched_at", {}, batches):
+    landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, warehouse_dir)
+    archives, ledger = landing.read_packed("food_archives"), warehouse.table(ARCHIVE_LEDGER)
+    for in_batch, _ in pending_batches(_unlisted(landing.read("food_archives"), ledger), "fetched_at", {}, batches):
         ingest_archives(archives.where(in_batch), warehouse)
     if not ledger.exists():
         ingest_archives(archives, warehouse)

@@ -37,11 +37,12 @@ def macro_panel_load(
     if strict:
         require_unique(source.records, CELL)
     with scratch_scope(spark):
-        wide, economies = pivot_and_measure(source)
+        pivoted = pivot_and_measure(source)
+        wide = pivoted.wide
         stored, _ = run_together(
             spark,
             lambda: warehouse.publish(MACRO_PANEL, _panel(source.of_countries(wide), _benchmarks(wide)), inputs),
-            partial(quarantine_records, source, wide, economies, warehouse),
+            partial(quarantine_records, source, pivoted, warehouse),
         )
     return stored
 

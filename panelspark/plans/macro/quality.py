@@ -1,11 +1,12 @@
 """Checks on the indicator records before they reach the dashboard."""
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.domain import BENCHMARK_COLUMNS, FIRST_YEAR, LAST_YEAR, PANEL_INDICATORS
+from panelspark.domain import BENCHMARK_COLUMNS, FIRST_YEAR, LAST_YEAR, PANEL_INDICATORS, PANEL_KEY
 from panelspark.functions.numbers import sorted_median
 from panelspark.functions.periods import label_year
 from panelspark.functions.sql import evaluated_once, is_in
@@ -24,6 +25,15 @@ _JUMP_IN_MADS = 7.413
 _MIN_OBSERVATIONS_FOR_JUMP = 8
 
 
+class Pivoted(NamedTuple):
+    """A source's `wide` rows, its cells with `conflicts`, the column that is their `name`, and its economies."""
+
+    wide: DataFrame
+    conflicts: DataFrame
+    named_by: str
+    economies: Groups
+
+
 def macro_duplicate_cells(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Cells that were delivered more than once: a `conflict` if their values differ, else a harmless `repeat`."""
     records = Landing(spark, landing_dir).read("macro_records")
@@ -41,35 +51,43 @@ def macro_duplicate_cells(spark: SparkSession, landing_dir: str) -> DataFrame:
 def macro_rejected_records(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Quarantine the records that the panel load cannot use, each with the first reason that applies."""
     source = MacroSource.landed(spark, landing_dir)
-    return quarantine_records(source, *pivot_and_measure(source), Warehouse(spark, warehouse_dir))
+    return quarantine_records(source, pivot_and_measure(source), Warehouse(spark, warehouse_dir))
 
 
-def pivot_and_measure(source: MacroSource) -> tuple[DataFrame, Groups]:
-    """The source's `wide_rows`, stored, and its economies, measured."""
-    economies = partial(Groups.measure, source.records, ["economy"])
-    return tuple(run_together(source.records.sparkSession, lambda: materialize(source.wide_rows()), economies))
+def pivot_and_measure(source: MacroSource) -> Pivoted:
+    """One pass that serves both the panel and the quarantine, beside a probe for hot economies."""
+    uses = source.catalog.groupBy("indicator").count()
+    wide, economies, has_a_column_per_series = run_together(
+        source.records.sparkSession,
+        lambda: materialize(source.wide_rows()),
+        partial(Groups.measure, source.records, ["economy"]),
+        uses.where((F.col("count") > 1) | ~is_in("indicator", PANEL_INDICATORS)).isEmpty,
+    )
+    if has_a_column_per_series:
+        named = wide.where("conflicts != ''").withColumn("name", F.expr("explode(split(conflicts, ','))"))
+        return Pivoted(wide, named, "indicator", economies)
+    cells = source.long_records().groupBy(*PANEL_KEY, F.col("series").alias("name"))
+    return Pivoted(wide, cells.agg(F.expr("min(value) < max(value) AS differs")).where("differs"), "series", economies)
 
 
-def quarantine_records(source: MacroSource, wide: DataFrame, economies: Groups, warehouse: Warehouse) -> DataFrame:
+def quarantine_records(source: MacroSource, pivoted: Pivoted, warehouse: Warehouse) -> DataFrame:
     """Replace the table `macro_quarantine` by the unusable records, unchanged and with a `reason`.
 
-    A null value or an exact repeat is none. Only the cells that the `wide` rows do not vouch for are compared.
+    A null value or an exact repeat is none.
     """
     named = source.records.join(source.as_lookup(source.catalog), "series", "left")
-    flagged = economies.join(named, _economy_facts(source, wide), "left")
+    flagged = pivoted.economies.join(named, _economy_facts(source.countries, pivoted.conflicts), "left")
     year = label_year(F.col("time_label"))
     faults = [
         year.isNull(),
         F.isnull("indicator"),
         F.isnull("is_country") & ~is_in("economy", BENCHMARK_COLUMNS),
         ~year.between(FIRST_YEAR, LAST_YEAR),
-        F.expr("array_contains(conflicts, time_label || indicator)") | ~is_in("indicator", PANEL_INDICATORS),
+        F.expr(f"array_contains(conflicts, time_label || {pivoted.named_by})"),
     ]
     reason = F.coalesce(*[F.when(fault, name) for fault, name in zip(faults, REJECTION_REASONS, strict=True)])
-    judged = flagged.select(*source.records.columns, evaluated_once(reason).alias("reason")).where("reason IS NOT NULL")
-    cells = economies.within(source.records, CELL).annotate(judged, low=F.min("obs_value"), high=F.max("obs_value"))
-    rejected = cells.where("reason != 'conflict' OR low < high").select(judged.columns)
-    return warehouse.quarantine("macro_quarantine", rejected, REJECTION_REASONS)
+    judged = flagged.select(*source.records.columns, evaluated_once(reason).alias("reason"))
+    return warehouse.quarantine("macro_quarantine", judged.where("reason IS NOT NULL"), REJECTION_REASONS)
 
 
 def indicator_outliers(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -93,9 +111,8 @@ def indicator_outliers(spark: SparkSession, landing_dir: str) -> DataFrame:
     return judged.where("reason IS NOT NULL")
 
 
-def _economy_facts(source: MacroSource, wide: DataFrame) -> DataFrame:
-    """Per economy, whether it `is_country`, and its `conflicts` as time label and indicator; at most 225 of them."""
-    cells = wide.selectExpr("country_code AS economy", "year", "explode(conflicts) AS indicator")
-    conflicts = cells.selectExpr("economy", "concat('YR', year, indicator) AS conflict", "boolean(NULL) AS is_country")
-    facts = conflicts.union(source.countries.selectExpr("country_code", "NULL", "true")).groupBy("economy")
-    return facts.agg(F.max("is_country").alias("is_country"), F.collect_list("conflict").alias("conflicts"))
+def _economy_facts(countries: DataFrame, conflicts: DataFrame) -> DataFrame:
+    """Per economy, whether it `is_country`, and its `conflicts`: at most one for each tracked year and series."""
+    cells = conflicts.selectExpr("country_code", "'YR' || year || name", "NULL")
+    facts = cells.union(countries.selectExpr("country_code", "NULL", "true")).toDF("economy", "conflict", "is_country")
+    return facts.groupBy("economy").agg(F.expr("max(is_country) is_country"), F.expr("array_agg(conflict) conflicts"))
