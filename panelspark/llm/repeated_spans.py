@@ -20,7 +20,7 @@ from panelspark.llm.batches import slices
 from panelspark.llm.corpus import keyed
 from panelspark.llm.suffix_buckets import SuffixBuckets, sample_buckets
 from panelspark.llm.suffixes import Runs, Text
-from panelspark.sinks.scratch import materialize, scratch_scope
+from panelspark.sinks.scratch import scratch_scope
 
 # Fewer bits shuffle fewer bytes. Anchors that agree in these by chance are merely sorted without need.
 _ANCHOR_HASH_BITS = 48
@@ -88,7 +88,7 @@ def _send(buckets: SuffixBuckets, length: int, batches: Iterator[pa.RecordBatch]
         yield _to_sort(singles[~is_single_copy], buckets.of_singles(singles[~is_single_copy]))
         for spans in (runs[is_copy].spans(), singles[is_single_copy].spans()):
             blank = {"anchor": spans["row"] * 0, "content": pa.nulls(len(spans["row"]), pa.binary())}
-            yield pa.record_batch({"bucket": spans["row"] % len(buckets), **spans, **blank})
+            yield pa.record_batch({"bucket": buckets.of_rows(spans["row"]), **spans, **blank})
 
 
 def _to_sort(runs: Runs, bucket: np.ndarray) -> pa.RecordBatch:

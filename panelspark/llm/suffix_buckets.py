@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.llm.batches import per_text
+from panelspark.llm.corpus import uniform
 from panelspark.llm.suffixes import Runs
 from panelspark.operators.skew import shuffle_partitions
 from panelspark.sinks.scratch import materialize
 
 _SAMPLES_PER_BUCKET = 32
+_SINGLES_PER_RUN = 32
 # An anchor that the sample holds this often has about an eighth of a bucket's suffixes.
 _CROWDED_SAMPLES = 4
 # These bound what is collected and broadcast. Beyond them, ranges are divided further by hash, and the least
@@ -29,15 +31,20 @@ _MAX_CROWDED = 1 << 20
 
 @dataclass(frozen=True)
 class SuffixBuckets:
-    """Range n holds the suffixes after splitter n - 1 up to splitter n, and is divided into `parts` buckets."""
+    """Range n holds the suffixes after splitter n - 1 up to splitter n, and a hash divides it into buckets.
+
+    Its runs take `parts` buckets. Single suffixes weigh far more on their way, and so take many times as many.
+    """
 
     splitters: pa.Table
     keys: np.ndarray
     crowded: np.ndarray
     parts: int
 
-    def __len__(self) -> int:
-        return (len(self.keys) + 1) * self.parts
+    @property
+    def per_range(self) -> int:
+        """How many buckets a range can have."""
+        return self.parts * _SINGLES_PER_RUN
 
     def is_crowded(self, runs: Runs) -> np.ndarray:
         """Which runs must be cut into single suffixes."""
@@ -48,24 +55,30 @@ class SuffixBuckets:
         """The buckets of runs that are not crowded, which their anchors decide."""
         anchors = runs.anchor_keys()
         ranges = np.searchsorted(self.keys.astype(anchors.dtype), anchors)
-        return ranges * self.parts + runs.anchor_hashes() % self.parts
+        return ranges * self.per_range + runs.anchor_hashes() % self.parts
 
     def of_singles(self, suffixes: Runs) -> np.ndarray:
         """The buckets of single suffixes."""
         windows = suffixes.text.hashes(suffixes.start, suffixes.length).view(np.int64)
-        return np.searchsorted(self.keys, suffixes.sort_keys()) * self.parts + windows % self.parts
+        return np.searchsorted(self.keys, suffixes.sort_keys()) * self.per_range + windows % self.per_range
+
+    def of_rows(self, rows: np.ndarray) -> np.ndarray:
+        """Evenly spread buckets for what only passes through."""
+        ranges, part = np.divmod(rows % ((len(self.keys) + 1) * self.parts), self.parts)
+        return ranges * self.per_range + part
 
     def boundary(self, bucket: int) -> pa.Table:
         """The last suffix before the bucket's range, which may be an earlier copy of its first ones."""
-        number = bucket // self.parts
+        number = bucket // self.per_range
         return self.splitters.slice(max(number - 1, 0), min(number, 1))
 
 
 def sample_buckets(texts: DataFrame, length: int, bucket_suffixes: int) -> SuffixBuckets:
     """Buckets for about `bucket_suffixes` suffixes each of the binary `text` of all rows."""
     samples = materialize(_sample_windows(texts, length, max(bucket_suffixes // _SAMPLES_PER_BUCKET, 1)))
-    drawn = samples.sort(F.xxhash64("row", "position")).limit(_MAX_SPLITTERS * _SAMPLES_PER_BUCKET).toArrow()
-    wanted = max(math.ceil(samples.count() / _SAMPLES_PER_BUCKET), 2 * shuffle_partitions(texts))
+    size, most = samples.count(), _MAX_SPLITTERS * _SAMPLES_PER_BUCKET
+    drawn = samples.where(uniform(F.xxhash64("row", "position")) * size < most).toArrow()
+    wanted = max(math.ceil(size / _SAMPLES_PER_BUCKET), 2 * shuffle_partitions(texts))
 
     suffixes = Runs.of_documents(drawn["row"].to_numpy(), drawn["content"].combine_chunks(), length)
     suffixes.position[:] = drawn["position"].to_numpy()
