@@ -46,10 +46,12 @@ def _groups(rows: DataFrame, minhash: MinHash, block_texts: int) -> DataFrame:
         sketched = texts.withColumns({"digest": F.unhex(F.sha2("text", 256)), "sketch": minhash.sketch("text")})
         sketches = materialize(sketched.select("node", "doc_id", "digest", "sketch.*"))
         worded = sketches.where("n_shingles > 0")
-        with_first = _with_totals(worded, "digest", source=F.min("node"))
-        links = materialize(with_first.where("source != node").selectExpr("source", "node AS target"))
+        firsts = [F.min("node").alias("source"), *[F.first(name).alias(name) for name in ("n_shingles", "buckets")]]
+        distinct = materialize(worded.groupBy("digest").agg(*firsts))
+        copies = worded.join(distinct, "digest").where("source != node")
+        links = materialize(copies.selectExpr("source", "node AS target"))
 
-        members = _shared_buckets(worded, without=links.selectExpr("target AS node"))
+        members = _shared_buckets(distinct.withColumnRenamed("source", "node"))
         if not members.isEmpty():
             links = links.union(_Comparison(members, texts, minhash, block_texts).links())
 
@@ -67,12 +69,10 @@ def _groups(rows: DataFrame, minhash: MinHash, block_texts: int) -> DataFrame:
         )
 
 
-def _shared_buckets(sketches: DataFrame, without: DataFrame) -> DataFrame:
+def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """The members of all buckets that have several, each with the bucket's `least` node."""
-    columns = ["node", "n_shingles", F.explode("buckets").alias("bucket")]
-    entries = sketches.join(without, "node", "left_anti").select(columns)
-    buckets = Groups.measure(sketches.select(columns), ["bucket"])
-    counted = buckets.annotate(entries, least=F.min("node"), members=F.count("*"))
+    entries = sketches.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
+    counted = Groups.measure(entries, ["bucket"]).annotate(entries, least=F.min("node"), members=F.count("*"))
     return materialize(counted.where("members > 1").drop("members"))
 
 
