@@ -85,12 +85,17 @@ class MinHash:
 
         return F.arrow_udf(sketch_all, "n_shingles bigint, buckets array<bigint>")(text)
 
+    def are_alike(self, shared: np.ndarray | Column, union: np.ndarray | Column) -> np.ndarray | Column:
+        """Whether sets with that intersection and that union reach the threshold, in whole-number arithmetic."""
+        least = Fraction(self.threshold).limit_denominator()
+        return shared * least.denominator >= union * least.numerator
+
     def link(self, texts: pa.Array, probes: np.ndarray, others: np.ndarray) -> np.ndarray:
         """Compare the texts marked as `probes` with those marked as `others`, exactly and on their full sets.
 
         Returns for every text the index of the first one that such links connect it with.
         """
-        shingles, least = Shingles(texts, self.shingle_words), Fraction(self.threshold).limit_denominator()
+        shingles = Shingles(texts, self.shingle_words)
         ids, sizes, is_other = shingles.ids(), shingles.sizes, others[shingles.owner]
         sets, other_ids, other_owner = shingles.per_text(ids), ids[is_other], shingles.owner[is_other]
         first = np.arange(len(texts))
@@ -98,7 +103,7 @@ class MinHash:
             in_probe = np.zeros(len(ids), bool)
             in_probe[sets[probe]] = True
             shared = np.bincount(other_owner[in_probe[other_ids]], minlength=len(texts))
-            alike = shared * least.denominator >= (sizes + sizes[probe] - shared) * least.numerator
+            alike = self.are_alike(shared, sizes + sizes[probe] - shared)
             merged = np.append(first[alike], first[probe])
             first[np.isin(first, merged)] = merged.min()
         return first

@@ -3,17 +3,21 @@
 A bucket of a band may hold a large part of the corpus, so its pairs are never listed. Equal texts enter as one.
 The others are dealt into blocks of bounded size, a task compares two blocks, and it returns fewer links than
 they have texts. First each block meets only itself and one hub block per bucket, which connects a large family
-of near copies in linear time. Then those blocks meet that share a bucket and are still in different groups. So no
-link between two groups is left untried, and only texts that are similar without being alike cost more than that.
+of near copies in linear time. Next, the texts drop out that have too many shingles of their own to be like any
+other, as with pages made from one template. Of the rest, those blocks meet that share a bucket and are still in
+different groups. So no link that could join two groups is left untried.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.llm.batches import slices
 from panelspark.llm.corpus import keyed, whole_text
-from panelspark.llm.minhash import MinHash
+from panelspark.llm.minhash import MinHash, Shingles
 from panelspark.operators.components import connected_components
 from panelspark.operators.skew import Groups
 from panelspark.sinks.scratch import materialize, scratch_scope
@@ -70,9 +74,10 @@ def _groups(rows: DataFrame, minhash: MinHash, block_texts: int) -> DataFrame:
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """The members of all buckets that have several, each with the bucket's `least` node."""
+    """The members of all buckets that have several, each with the bucket's `least` node and `smallest` set."""
     entries = sketches.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    counted = Groups.measure(entries, ["bucket"]).annotate(entries, least=F.min("node"), members=F.count("*"))
+    totals = {"least": F.min("node"), "smallest": F.min("n_shingles"), "members": F.count("*")}
+    counted = Groups.measure(entries, ["bucket"]).annotate(entries, **totals)
     return materialize(counted.where("members > 1").drop("members"))
 
 
@@ -82,26 +87,36 @@ class _Comparison:
     def __init__(self, members: DataFrame, texts: DataFrame, minhash: MinHash, block_texts: int) -> None:
         self.members, self.minhash, self.block_texts = members, minhash, block_texts
         # Near copies mostly agree on the least node that they share any bucket with, so that names their family.
-        room = 1 + F.max("n_shingles") / _SHINGLES_PER_PLACE
-        families = members.groupBy("node").agg(F.min("least").alias("family"), room.alias("room"))
-        self.candidates = materialize(families.join(texts.select("node", "text"), "node"))
+        family = F.min("least").alias("family")
+        nodes = members.groupBy("node", "n_shingles").agg(family, F.min("smallest").alias("smallest"))
+        sized = nodes.withColumn("room", 1 + F.col("n_shingles") / _SHINGLES_PER_PLACE)
+        self.candidates = materialize(sized.join(texts.select("node", "text"), "node"))
 
     def links(self) -> DataFrame:
         """Links as `source` and `target`, enough to connect every two alike texts of a bucket."""
-        blocks = self._blocks(self.candidates.drop("text"))
-        spread = materialize(self.members.join(blocks, "node").select("bucket", "block").distinct())
-        hubs = materialize(spread.groupBy("bucket").agg(F.min("block").alias("hub"), F.count("*").alias("blocks")))
+        blocks = self._blocks(self.candidates.select("node", "family", "room"))
+        spread = materialize(self.members.join(blocks, "node").groupBy("bucket", "block").count())
+        figures = [F.min("block").alias("hub"), F.count("*").alias("blocks"), F.sum("count").alias("members")]
+        hubs = materialize(spread.groupBy("bucket").agg(*figures))
         with_hub = spread.join(hubs.where("blocks > 1"), "bucket").select("hub", "block")
         links = self._compare(blocks, with_hub.union(blocks.select("block", "block")))
-        wide = hubs.where("blocks > 2").select("bucket")
-        return links if wide.isEmpty() else links.union(self._links_between_groups(wide, links))
 
-    def _links_between_groups(self, buckets: DataFrame, links: DataFrame) -> DataFrame:
-        """Compare what is not yet connected in these buckets. A group that fills a block is a `core`.
+        # In a bucket with two blocks or fewer, all texts have met by now.
+        wide = hubs.where("blocks > 2").select("bucket", "members")
+        (largest,) = wide.agg(F.max("members")).first()
+        if largest is None:
+            return links
+        nodes = self.candidates.join(blocks.join(spread.join(wide, "bucket"), "block", "semi"), "node", "semi")
+        if largest > self.block_texts:
+            nodes = _linkable(nodes, self.minhash)
+        return links.union(self._links_between_groups(nodes, wide, links))
+
+    def _links_between_groups(self, nodes: DataFrame, buckets: DataFrame, links: DataFrame) -> DataFrame:
+        """Compare those of the nodes that are not yet connected in these buckets.
 
-        A core gets blocks of its own, and those need not meet each other.
+        A group that fills a block is a `core`. It gets blocks of its own, and those need not meet each other.
         """
-        in_group = self.candidates.drop("text").join(_components(links), "node", "left")
+        in_group = nodes.select("node", "family", "room").join(_components(links), "node", "left")
         grouped = materialize(in_group.withColumn("component", F.coalesce("component", "node")))
         sized = _with_totals(grouped, "component", size=F.sum("room"))
         cored = sized.withColumn("core", F.when(F.col("size") >= self.block_texts, F.col("component"))).drop("size")
@@ -132,6 +147,23 @@ class _Comparison:
         return materialize(_link_blocks(gathered, self.minhash))
 
 
+def _linkable(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The texts that would be like their `smallest` partner if it had all of their shingles that any other has."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (batch[part] for batch in batches for part in slices(batch["text"])):
+            shingles = Shingles(some["text"], minhash.shingle_words)
+            hashes, first, owners = np.unique(shingles.hashes().view(np.int64), return_index=True, return_counts=True)
+            yield pa.record_batch({"hash": hashes, "node": some["node"].take(shingles.owner[first]), "owners": owners})
+
+    tallies = texts.select("node", "text").mapInArrow(tally, "hash bigint, node bigint, owners bigint")
+    per_shingle = tallies.groupBy("hash").agg(F.min("node").alias("node"), F.sum("owners").alias("owners"))
+    private = per_shingle.where("owners = 1").groupBy("node").agg(F.count("*").alias("private"))
+    shared = F.expr("n_shingles - coalesce(private, 0)")
+    union = F.greatest("n_shingles", F.col("n_shingles") + F.col("smallest") - shared)
+    return texts.join(private, "node", "left").where(minhash.are_alike(shared, union))
+
+
 def _link_blocks(gathered: DataFrame, minhash: MinHash) -> DataFrame:
     def link(texts: pa.Table) -> pa.Table:
         nodes, blocks = texts["node"].to_numpy(), texts["block"].to_numpy()

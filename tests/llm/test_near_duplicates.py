@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from panelspark.llm import near_duplicates
 from panelspark.llm.minhash import CirculantSigner, MinHash, Shingles
 from panelspark.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from panelspark.llm.queries import near_duplicate_report
@@ -61,6 +62,22 @@ def test_families_that_span_many_blocks_lose_no_link(spark):
     assert_same_rows(groups, plain.near_duplicate_groups(texts, 2))
 
 
+def test_pages_of_one_template_are_not_compared_block_by_block(spark, monkeypatch):
+    random, link_blocks, gathered = Random(3), near_duplicates._link_blocks, []
+    template = words(random, 80)
+    texts = {number: " ".join(template + words(random, 12)) for number in range(400)}
+    texts |= {1000 + number: edited(random, texts[number], 1) for number in range(5)}
+
+    def counted(rows, minhash):
+        gathered.append(rows.count())
+        return link_blocks(rows, minhash)
+
+    monkeypatch.setattr(near_duplicates, "_link_blocks", counted)
+    groups = near_duplicate_groups(frame(spark, texts.items()), block_texts=16)
+    assert_same_rows(groups, plain.near_duplicate_groups(texts, 5))
+    assert gathered[0] < 10 * len(texts) and gathered[1] < 50
+
+
 def test_odd_rows(odd_docs):
     ids, texts = zip(*odd_rows())
     groups = plain.near_duplicate_groups(dict(enumerate(texts)), 5)
