@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.sql import literal, quoted
 
+# About so many ranges describe the ids of a batch to a scan.
+_ID_RANGES = 32
+
 
 @dataclass(frozen=True)
 class MergeRule:
@@ -42,6 +45,20 @@ def newest(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     return MergeRule(keys, order).combine(rows)
 
 
+def with_ids_of(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows whose integer `key` occurs in the batch.
+
+    The batch's ids are covered by a few ranges, which reach the scan, so stored rows far from them are not read.
+    """
+    ends = [F.min(key), F.max(key)]
+    least, greatest = batch.agg(*ends).first()
+    if least is None:
+        return rows.limit(0)
+    stretch = F.expr(f"{quoted(key)} DIV {(greatest - least) // _ID_RANGES + 1}")
+    ranges = [f"{quoted(key)} BETWEEN {low} AND {high}" for _, low, high in batch.groupBy(stretch).agg(*ends).collect()]
+    return rows.where(" OR ".join(ranges)).join(batch, key, "left_semi")
+
+
 def each(aggregate: str, *columns: str) -> dict[str, str]:
     """The `totals` that apply one aggregate function to each of the columns."""
     return {name: f"{aggregate}({quoted(name)})" for name in columns}

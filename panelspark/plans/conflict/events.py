@@ -4,36 +4,50 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.periods import month_index
-from panelspark.operators.versions import MergeRule, each, newest
+from panelspark.operators.versions import MergeRule, each, newest, with_ids_of
 from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.arrivals import pending_batches
 from panelspark.sources.landing import Landing
 
+_LATEST_VERSION = MergeRule(["event_id"], ["updated_at"], each("min", "first_issued"))
+_MONTHLY_SUMS = MergeRule(
+    ["country_code", "month_start", "event_type"],
+    totals=each("sum", "event_count", "fatalities", "unknown_tolls", "corrected_events"),
+)
+
 
 def conflict_monthly_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge new versions into the table `conflict_current`, and replace its summary `conflict_monthly`.
 
-    Whenever the current events change, the summary is rebuilt, since a correction can move one to another month.
+    Only the events with new versions are counted again: each is taken out of the month where it stood, and added
+    where it stands now. All events are counted on the first run, and after one that stopped between its two writes.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    current = warehouse.table("conflict_current", MergeRule(["event_id"], ["updated_at"], each("min", "first_issued")))
+    current, monthly = warehouse.table("conflict_current", _LATEST_VERSION), warehouse.table("conflict_monthly")
+
+    def inputs() -> dict[str, str]:
+        return {"conflict_current": current.folders()[-1]}
+
+    def is_summarised() -> bool:
+        return current.exists() and monthly.progress().get("inputs") == inputs()
+
+    counted = current.read() if is_summarised() else None
     versions = Landing(spark, landing_dir).read("conflict_events").withColumn("first_issued", F.col("updated_at"))
     for in_batch, done in pending_batches(versions, "updated_at", current.progress().get("days", {}), 1):
         current.merge(versions.where(in_batch), progress={"days": done})
     if not current.exists():
         current.merge(versions)
-    monthly, inputs = warehouse.table("conflict_monthly"), {"conflict_current": current.folders()[-1]}
-    if monthly.progress().get("inputs") == inputs:
+    if is_summarised():
         return monthly.read()
 
-    month, kind = F.trunc("event_date", "month"), F.coalesce("event_type", F.lit("unknown"))
-    groups = current.read().groupBy("country_code", month.alias("month_start"), kind.alias("event_type"))
-    summary = groups.agg(
-        *event_totals(),
-        F.count_if(F.isnull("fatalities")).alias("unknown_tolls"),
-        F.count_if(F.col("first_issued") < F.col("updated_at")).alias("corrected_events"),
-    )
-    return warehouse.publish("conflict_monthly", summary, inputs)
+    if counted is None:
+        shares = _monthly_shares(current.read())
+    else:
+        batch = current.read_last_write()
+        replaced = with_ids_of(counted, batch, "event_id")
+        standing = _LATEST_VERSION.combine(replaced.unionByName(batch))
+        shares = monthly.read().unionByName(_monthly_shares(standing)).unionByName(_monthly_shares(replaced, sign=-1))
+    return warehouse.publish("conflict_monthly", _MONTHLY_SUMS.combine(shares).where("event_count > 0"), inputs())
 
 
 def current_events(versions: DataFrame, *details: str) -> DataFrame:
@@ -51,3 +65,16 @@ def monthly_events(versions: DataFrame) -> DataFrame:
 def event_totals() -> list[Column]:
     """The aggregates `event_count` and `fatalities`, to which an unknown toll adds nothing."""
     return [F.count("*").alias("event_count"), F.sum(F.coalesce("fatalities", F.lit(0))).alias("fatalities")]
+
+
+def _monthly_shares(events: DataFrame, sign: int = 1) -> DataFrame:
+    """What each event adds to its row of the summary, or with a `sign` of -1 takes away from it."""
+    return events.selectExpr(
+        "country_code",
+        "trunc(event_date, 'month') AS month_start",
+        "coalesce(event_type, 'unknown') AS event_type",
+        f"{sign}L AS event_count",
+        f"{sign}L * coalesce(fatalities, 0) AS fatalities",
+        f"IF(fatalities IS NULL, {sign}L, 0) AS unknown_tolls",
+        f"IF(first_issued < updated_at, {sign}L, 0) AS corrected_events",
+    )

@@ -7,12 +7,15 @@ import pytest
 
 from panelspark.jobs import JOBS
 from panelspark.operators.reshape import RepeatedKeyError
+from panelspark.operators.versions import with_ids_of
+from panelspark.plans.conflict.events import conflict_monthly_load
 from panelspark.plans.food.panel import food_all_items_panel
 from panelspark.plans.macro.panel import macro_panel_load
 from panelspark.plans.poverty.load import poverty_guarded_refresh, poverty_records_load
 from panelspark.plans.poverty.quality import poverty_response_audit
 from panelspark.plans.prices.quotes import price_monthly_load
 from panelspark.sources.arrivals import pending_batches
+from panelspark.sources.literals import small_table
 from tests.messy import CATALOG, COUNTRIES, messy_tables
 from tests.stops import stopped_at
 from tests.support import assert_matches_statement, assert_same_rows, instant, land, run_sql, write_landing
@@ -22,6 +25,10 @@ def answer(number: int, body: str | None, status: int | None = 200, day: int = 6
     return number, date(2025, 1, day), "AAA", 1, instant(day), status, body
 
 
+def version(event_id: int, issued: int, month: int, fatalities: int | None) -> tuple:
+    return event_id, instant(issued), "AAA", date(2024, month, 15), "Riot", None, None, fatalities
+
+
 def test_the_macro_load_quarantines_what_it_cannot_use(spark, messy_dir, warehouse):
     panel = macro_panel_load(spark, messy_dir, warehouse.root)
     assert warehouse.last_report("macro_panel") == {"rows_written": panel.count()}
@@ -171,3 +178,28 @@ def test_merges_take_late_rows_resume_and_repeat_nothing(spark, tmp_path, wareho
     folders = warehouse.table(table).folders()
     assert_matches_statement(JOBS[name](spark, landing, warehouse.root), landing, name)
     assert warehouse.table(table).folders() == folders
+
+
+@pytest.mark.parametrize("stops", [False, True])
+def test_corrections_move_events_between_the_months_of_the_summary(spark, tmp_path, warehouse, stops):
+    first = [version(1, 5, 1, 4), version(2, 5, 2, None), version(3, 5, 2, 7), version(4, 5, 6, 1)]
+    landing = write_landing(tmp_path, conflict_events=first)
+    conflict_monthly_load(spark, landing, warehouse.root)
+
+    moved, toll_known = version(1, 9, 3, 5), version(2, 9, 2, 2)
+    outdated, new = version(3, 1, 4, 9), version(5, 9, 3, None)
+    land(landing, "conflict_events", [moved, toll_known])
+    if stops:
+        with stopped_at("conflict_monthly"):
+            conflict_monthly_load(spark, landing, warehouse.root)
+    land(landing, "conflict_events", [outdated, new])
+    counts = {2: (2, 9, 0, 2), 3: (2, 5, 1, 1), 6: (1, 1, 0, 0)}
+    expected = [("AAA", date(2024, month, 1), "Riot", *figures) for month, figures in counts.items()]
+    assert_same_rows(conflict_monthly_load(spark, landing, warehouse.root), expected)
+
+
+@pytest.mark.parametrize("wanted", [[], [7], [-(2**63), -1, 0, 7, 7, 2**63 - 1]])
+def test_a_lookup_by_ids_finds_just_those(spark, wanted):
+    stored = small_table(spark, [(key,) for key in [-(2**63), *range(-9, 9), 2**63 - 1]], "id bigint")
+    batch = small_table(spark, [(key,) for key in wanted], "id bigint")
+    assert sorted(key for (key,) in with_ids_of(stored, batch, "id").collect()) == sorted(set(wanted))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from panelspark.jobs import JOBS
 from panelspark.session import overridden
 from panelspark.sinks.tables import Table
-from tests.support import assert_matches_statement
+from tests.support import assert_matches_statement, instant, land, write_landing
 
 
 @pytest.fixture
@@ -46,6 +46,21 @@ def test_the_macro_load_scans_its_records_three_times(spark, messy_dir, plan_of,
     assert "".join(plans).count("macro_records.parquet") == 3
 
 
+def test_a_batch_of_events_reads_only_the_stored_ones_with_its_ids(spark, tmp_path, warehouse, plan_of, monkeypatch):
+    def merge(day: int, ids):
+        land(landing, "conflict_events", [(event_id, instant(day), "AAA", instant(day).date()) for event_id in ids])
+        return JOBS["conflict_monthly_load"](spark, landing, warehouse.root)
+
+    landing, write, written = write_landing(tmp_path), Table._write, []
+    merge(0, range(5000))
+    merge(40, range(5000, 5100))
+    earlier = [folder[-32:] for folder in warehouse.table("conflict_current").folders()]
+    monkeypatch.setattr(Table, "_write", lambda table, rows: written.append(rows) or write(table, rows))
+    assert_matches_statement(merge(80, [17, 5099, 5100]), landing, "conflict_monthly_load")
+    scans = [line for line in plan_of(written[-1]).splitlines() if any(part in line for part in earlier)]
+    assert scans and all("And(GreaterThanOrEqual(event_id,17),LessThanOrEqual(event_id,17))" in scan for scan in scans)
+
+
 def test_a_large_catalog_is_not_broadcast_and_gives_the_same_rows(spark, messy_dir, plan_of, monkeypatch):
     monkeypatch.setattr("panelspark.sources.landing._MAX_BROADCAST_BYTES", 0)
     trends = JOBS["indicator_trend"](spark, messy_dir)
