@@ -1,4 +1,4 @@
-"""The command line: list the jobs, land downloads, and run a job."""
+"""The command line: list the jobs, land downloads, run a job, and name the folders that are no longer needed."""
 
 import argparse
 import inspect
@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from panelspark.jobs import JOBS
 from panelspark.session import build_session
 from panelspark.sinks.scratch import scratch_scope
+from panelspark.sinks.warehouse import Warehouse
 from panelspark.sources.defaults import land_defaults
 from panelspark.sources.downloads import land_food_csv, land_food_zips, land_macro_json, land_poverty_json
 from panelspark.sources.landing import Landing
@@ -34,6 +35,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         landing = Landing(build_session(options.master), options.landing)
         _DOWNLOADS[options.kind](landing, options.path)
         land_defaults(landing)
+    elif options.command == "superseded":
+        for folder in Warehouse(build_session(options.master), options.warehouse).superseded_folders():
+            print(folder)
     else:
         _run(parser, options)
 
@@ -65,9 +69,10 @@ def _parameter(text: str) -> tuple[str, object]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="the Spark master, unless spark-submit gives it")
+    common = argparse.ArgumentParser(add_help=False, parents=[session])
     common.add_argument("--landing", required=True, help="the folder of the landed inputs")
-    common.add_argument("--master", help="the Spark master, unless spark-submit gives it")
 
     parser = argparse.ArgumentParser(prog="panelspark", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -82,4 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--warehouse", help="the folder of the stored tables; without it, nothing carries over")
     run.add_argument("--output", help="a new folder for the result as Parquet; without it, the first rows are shown")
     run.add_argument("--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE", help="a job's option")
+
+    superseded = commands.add_parser("superseded", parents=[session], help="list the folders no longer in force")
+    superseded.add_argument("--warehouse", required=True, help="the folder of the stored tables")
     return parser

@@ -3,8 +3,10 @@
 import logging
 import uuid
 from collections.abc import Sequence
+from itertools import chain
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,20 +47,30 @@ class Warehouse:
         self.report(name, rows_written=written, **(observed.get if figures else {}))
         return table.read()
 
-    def export(self, name: str, rows: DataFrame, partition_by: str) -> DataFrame:
+    def export(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make the folder of that name plain Parquet with just these rows, for tools that know nothing of tables.
 
         The rows are written under `exports/<name>` and then trade places with the earlier export, which stays there.
         """
         files, current = locate(self.spark, self.path(name))
         draft = self.path(f"exports/{name}/{uuid.uuid4().hex}")
-        rows.hint("rebalance", partition_by).write.parquet(draft, partitionBy=partition_by)
+        arranged = rows.hint("rebalance", partition_by) if partition_by else rows
+        arranged.write.parquet(draft, partitionBy=partition_by)
         _, written = locate(self.spark, draft)
         is_free = not files.exists(current) or files.rename(current, written.suffix("-superseded"))
         if not (is_free and files.rename(written, current)):
             raise OSError(f"{draft} could not take the place of {self.path(name)}")
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(rows.columns)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of all tables and exports that are no longer in force, or never came to be.
+
+        A retention policy may remove them while no job is running and no reader still has an earlier state open.
+        """
+        tables = [self.table(path.getParent().getName()) for path in self._matching("*/commits")]
+        exports = [f"exports/{path.getParent().getName()}/{path.getName()}" for path in self._matching("exports/*/*")]
+        return sorted(chain(map(self.path, exports), *[table.superseded_folders() for table in tables]))
+
     def quarantine(self, name: str, rows: DataFrame, reasons: Sequence[str]) -> DataFrame:
         """Publish rejected rows, and report how many have each `reason`."""
         return self.publish(name, rows, **{reason: F.count_if(F.col("reason") == reason) for reason in reasons})
@@ -83,5 +95,9 @@ class Warehouse:
             raise LookupError(f"No model {name} has been saved in {self.root}")
         return parameters
 
+    def _matching(self, pattern: str) -> list[JavaObject]:
+        files, path = locate(self.spark, self.path(pattern))
+        return [status.getPath() for status in files.globStatus(path) or []]
+
     def _journal(self, name: str) -> Journal:
         return Journal(self.spark, self.path(name))

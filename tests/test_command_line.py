@@ -81,6 +81,21 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert listed.keys() == JOBS.keys() == {name for name in JOBS if f"| `{name}` |" in readme}
 
 
+def test_only_folders_that_are_not_in_force_are_listed_as_superseded(spark, warehouse, capsys):
+    assert warehouse.superseded_folders() == []
+    replaced, growing = warehouse.table("replaced"), warehouse.table("growing")
+    written = []
+    for size in (1, 2):
+        replaced.replace(spark.range(size))
+        growing.append(spark.range(size))
+        warehouse.export("extract", spark.range(size))
+        written += replaced.folders()
+    main(["superseded", "--warehouse", warehouse.root])
+    export, table = capsys.readouterr().out.splitlines()
+    assert table == written[0]
+    assert export.startswith(warehouse.path("exports/extract/")) and spark.read.parquet(export).count() == 1
+
+
 @pytest.mark.parametrize("option", ["no_such_option=1", "strict=maybe"])
 def test_a_wrong_option_is_refused_before_the_job_starts(option):
     with pytest.raises(SystemExit, match="2"):
