@@ -7,13 +7,15 @@ share of its length that is expected to lie in good lines. Nothing but the text
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.functions.sql import is_in
 from panelspark.llm.batches import lists_of, per_text, struct_of
 from panelspark.llm.chain_crf import ChainCrf
 from panelspark.llm.corpus import labelled_sample, whole_text
 from panelspark.llm.words import CHARACTER_KINDS, Lines, count_lines
+from panelspark.sinks.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.7
 
@@ -36,11 +38,10 @@ def fit_quality_model(
     quality looks like, the examples are strung together in twos. Without any example, every line counts as good.
     """
     measure = per_text(_features_per_text, "array<array<double>>")
-    examples = labelled_sample(docs, labels, "quality", max_documents)
-    short_enough = examples.where(F.regexp_count("text", F.lit("\n")) < max_lines)
-    measured = short_enough.select("lot", "label", measure("text").alias("lines"))
-    lines_so_far = F.sum(F.size("lines")).over(Window.orderBy("lot"))
-    table = measured.withColumn("fits", lines_so_far <= max_lines).where("fits").toArrow().sort_by("lot")
+    with scratch_scope(docs.sparkSession):
+        examples = materialize(labelled_sample(docs, labels, "quality", max_documents))
+        chosen = _within_lines(examples, max_lines)
+        table = chosen.select("lot", "label", measure("text").alias("lines")).toArrow().sort_by("lot")
 
     lines = table["lines"].combine_chunks()
     document = pc.list_parent_indices(lines).to_numpy()
@@ -63,6 +64,17 @@ def keep_good_documents(docs: DataFrame, model: ChainCrf, threshold: float = THR
     return docs.where(_scores(model)["score"] >= threshold)
 
 
+def _within_lines(examples: DataFrame, max_lines: int) -> DataFrame:
+    """The examples that fit, taken by lot. One with more lines than are left is passed over, and shuts out no other."""
+    passed_over, left = [], max_lines
+    for lot, lines in sorted(examples.select("lot", F.regexp_count("text", F.lit("\n")) + 1).collect()):
+        if lines > left:
+            passed_over.append(lot)
+        else:
+            left -= lines
+    return examples.where(~is_in("lot", passed_over)) if passed_over else examples
+
+
 def _scores(model: ChainCrf) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         lines = count_lines(texts)

@@ -4,6 +4,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from panelspark.llm.chain_crf import ChainCrf
 from panelspark.llm.corpus import LABELS, read_documents, read_labels
@@ -61,6 +62,14 @@ def test_held_out_labels_and_partitioning_do_not_reach_the_model(spark, labelled
     assert line_classifier(read_documents(spark, labelled_dir).repartition(5), flipped) == model
 
 
+def test_a_very_long_example_does_not_shut_out_the_later_ones(spark, labelled_dir):
+    docs, labels = read_documents(spark, labelled_dir), read_labels(spark, labelled_dir)
+    second = labels.sort(F.xxhash64("doc_id")).take(2)[1].doc_id
+    swollen = docs.withColumn("text", F.when(docs.doc_id == second, "A line.\n" * 9_998).otherwise(docs.text))
+    without_it = fit_quality_model(docs.where(docs.doc_id != second), labels, max_lines=10_000)
+    assert fit_quality_model(swollen, labels, max_lines=10_000) == without_it
+
+
 def test_lines_are_labelled_one_by_one_and_weighed_by_length(spark, model):
     random = Random(5)
     good, bad = prose(random, 8, longest=3), junk(random, 8)
