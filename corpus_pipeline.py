@@ -5,17 +5,24 @@ last return the columns they were given. Null texts count as empty, rows with nu
 their own, and an empty input gives an empty output.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm.corpus import read_documents, read_labels
 from panelspark.llm.mixing import mix_domains
 from panelspark.llm.near_duplicates import drop_near_duplicates
-from panelspark.llm.packing import pack_pieces
+from panelspark.llm.packing import pack_pieces, sequences
 from panelspark.llm.quality_classifier import keep_good_documents
 from panelspark.llm.recipe import LANGUAGE_WEIGHTS, language_classifier, line_classifier, training_pieces
 from panelspark.llm.secret_scan import mask_secrets
+from panelspark.session import build_session
 from panelspark.sinks.scratch import materialize, scratch_scope
+from panelspark.sinks.warehouse import Warehouse
+from panelspark.sources.landing import Landing
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +70,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = materialize(stage(spark, docs, sf_dir))
         return keep(last(spark, docs, sf_dir))
+
+
+def run_resumably(spark: SparkSession, corpus_dir: str, warehouse_dir: str) -> DataFrame:
+    """Like `run`, but each result stays in the warehouse as a table of its stage's name, with a report of its rows.
+
+    A later call goes on after the last stage that was stored, and starts over if the documents or the labels have
+    changed. It cannot tell that a stage's code or settings have; those call for a new warehouse.
+    """
+    warehouse, docs = Warehouse(spark, warehouse_dir), read_documents(spark, corpus_dir)
+    inputs = Landing(spark, corpus_dir).fingerprints(["documents", "labels"])
+    for name, stage in STAGES:
+        table = warehouse.table(name)
+        if table.progress().get("inputs") != inputs:
+            with scratch_scope(spark):
+                warehouse.publish(name, stage(spark, docs, corpus_dir), inputs)
+        docs, inputs = table.read(), {name: table.folders()[-1]}
+    return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn a corpus into training sequences. A run that has stopped goes on when it is started again."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--corpus", required=True, help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("--warehouse", required=True, help="the folder for each stage's result, and for `sequences`")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit gives it")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("panelspark").setLevel(logging.INFO)
+    spark = build_session(options.master)
+    packed = run_resumably(spark, options.corpus, options.warehouse)
+    Warehouse(spark, options.warehouse).export("sequences", sequences(packed))
+
+
+if __name__ == "__main__":
+    main()

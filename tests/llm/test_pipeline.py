@@ -2,6 +2,7 @@ from collections import Counter
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -10,6 +11,7 @@ from panelspark.llm.recipe import LANGUAGE_WEIGHTS
 from panelspark.sinks.scratch import materialize, shared_folder
 from tests.llm.corpora import cluttered, edited, labelled_corpus, odd_rows, write_corpus
 from tests.llm.tokens import assert_well_seated, needs_tokenizers, plain_pieces
+from tests.stops import stopped_at
 from tests.support import assert_same_rows
 
 pytestmark = needs_tokenizers
@@ -56,3 +58,36 @@ def test_an_empty_corpus_gives_no_pieces_and_leaves_only_its_result_behind(spark
     packed = corpus_pipeline.run(spark, write_corpus(tmp_path, [], []))
     assert packed.collect() == [] and packed.columns[-2:] == ["sequence_id", "offset"]
     assert len(set(shared.iterdir()) - before) == 1
+
+
+def test_a_stopped_run_goes_on_and_exports_the_same_sequences(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda master: spark)
+    folder = write_corpus(tmp_path / "corpus", *labelled_corpus(200))
+    arguments = ["--corpus", folder, "--warehouse", warehouse.root]
+    with stopped_at("secret_scan"):
+        corpus_pipeline.main(arguments)
+    stored = warehouse.table("near_duplicates").folders()
+    corpus_pipeline.main(arguments)
+
+    assert warehouse.table("near_duplicates").folders() == stored
+    assert warehouse.last_report("quality_classifier") == {"rows_written": 160}
+    expected = {}
+    for piece in corpus_pipeline.run(spark, folder).sort("offset").collect():
+        expected[piece.sequence_id] = expected.get(piece.sequence_id, b"") + piece.ids
+    exported = pq.read_table(warehouse.path("sequences")).to_pylist()
+    assert {row["sequence_id"]: row["ids"] for row in exported} == expected
+
+
+def test_stages_are_repeated_only_if_the_corpus_has_changed(spark, tmp_path, warehouse_dir, monkeypatch):
+    calls = []
+
+    def without_first(spark, docs, folder):
+        calls.append(folder)
+        return docs.sort("doc_id").offset(1)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", without_first), ("other", without_first)])
+    for runs, size in enumerate([5, 8], start=1):
+        folder = write_corpus(tmp_path / "corpus", *labelled_corpus(size))
+        for _ in range(2):
+            assert corpus_pipeline.run_resumably(spark, folder, warehouse_dir).count() == size - 2
+            assert len(calls) == 2 * runs
