@@ -5,7 +5,8 @@ The others are dealt into blocks of bounded size, a task compares two blocks, an
 they have texts. First each block meets only itself and one hub block per bucket, which connects a large family
 of near copies in linear time. Next, the texts drop out that have too many shingles of their own to be like any
 other, as with pages made from one template. Of the rest, those blocks meet that share a bucket and are still in
-different groups. So no link that could join two groups is left untried.
+different groups. So no link that could join two groups is left untried. Only then does each document look up the
+group of its text, which the copies of a very frequent one do without leaving their tasks.
 """
 
 from collections.abc import Iterator
@@ -49,21 +50,11 @@ def _groups(rows: DataFrame, minhash: MinHash, block_texts: int) -> DataFrame:
     with scratch_scope(rows.sparkSession) as keep:
         sketched = texts.withColumns({"digest": F.unhex(F.sha2("text", 256)), "sketch": minhash.sketch("text")})
         sketches = materialize(sketched.select("node", "doc_id", "digest", "sketch.*"))
-        worded = sketches.where("n_shingles > 0")
-        firsts = [F.min("node").alias("source"), *[F.first(name).alias(name) for name in ("n_shingles", "buckets")]]
-        distinct = materialize(worded.groupBy("digest").agg(*firsts))
-        copies = worded.join(distinct, "digest").where("source != node")
-        links = materialize(copies.selectExpr("source", "node AS target"))
-
-        members = _shared_buckets(distinct.withColumnRenamed("source", "node"))
-        if not members.isEmpty():
-            links = links.union(_Comparison(members, texts, minhash, block_texts).links())
-
-        documents = sketches.select("node", "doc_id", "n_shingles")
-        linked = materialize(_components(links).join(documents, "node"))
-        named = _with_totals(linked, "component", first=F.min(F.struct("node", "doc_id"))).select("node", "first")
+        named = _first_of_group(materialize(_distinct_texts(sketches)), texts, minhash, block_texts)
+        documents = sketches.drop("buckets")
+        placed = Groups.measure(documents, ["digest"]).join(documents, named, "left")
         return keep(
-            documents.join(named, "node", "left").selectExpr(
+            placed.selectExpr(
                 "node AS row",
                 "doc_id",
                 "n_shingles",
@@ -73,6 +64,28 @@ def _groups(rows: DataFrame, minhash: MinHash, block_texts: int) -> DataFrame:
         )
 
 
+def _distinct_texts(sketches: DataFrame) -> DataFrame:
+    """The sketch of the first document of each text that has words, with its number of `copies`."""
+    return sketches.where("n_shingles > 0").groupBy("digest").agg(
+        F.min("node").alias("node"),
+        F.min_by("doc_id", "node").alias("doc_id"),
+        F.count("*").alias("copies"),
+        *[F.first(name).alias(name) for name in ("n_shingles", "buckets")],
+    )
+
+
+def _first_of_group(distinct: DataFrame, texts: DataFrame, minhash: MinHash, block_texts: int) -> DataFrame:
+    """For the `digest` of each text that has a copy or a near copy, the `first` document of its group."""
+    members = _shared_buckets(distinct)
+    if members.isEmpty():
+        return distinct.where("copies > 1").select("digest", F.struct("node", "doc_id").alias("first"))
+    components = _components(_Comparison(members, texts, minhash, block_texts).links())
+    in_company = distinct.drop("buckets").join(components, "node", "left").where("copies > 1 OR component IS NOT NULL")
+    grouped = materialize(in_company.withColumn("component", F.coalesce("component", "node")))
+    named = _with_totals(grouped, "component", first=F.min(F.struct("node", "doc_id")))
+    return materialize(named.select("digest", "first"))
+
+
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """The members of all buckets that have several, each with the bucket's `least` node and `smallest` set."""
     entries = sketches.select("node", "n_shingles", F.explode("buckets").alias("bucket"))

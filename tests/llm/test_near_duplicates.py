@@ -78,6 +78,19 @@ def test_pages_of_one_template_are_not_compared_block_by_block(spark, monkeypatc
     assert gathered[0] < 10 * len(texts) and gathered[1] < 50
 
 
+@pytest.mark.parametrize("near_copies", [0, 2])
+def test_equal_texts_add_no_links_however_many_they_are(spark, monkeypatch, near_copies):
+    random, components, links = Random(4), near_duplicates._components, []
+    frequent, rare, single = (" ".join(words(random, 100)) for _ in range(3))
+    near = [edited(random, frequent, 1) for _ in range(near_copies)]
+    texts = dict(enumerate([*near, single, *[frequent, ""] * 150, rare, rare]))
+    monkeypatch.setattr(near_duplicates, "_components", lambda found: links.append(found.count()) or components(found))
+    with overridden(spark, {HOT_GROUP_ROWS: "100"}):
+        groups = near_duplicate_groups(frame(spark, texts.items()))
+    assert_same_rows(groups, plain.near_duplicate_groups(texts, 5))
+    assert sum(links) == near_copies
+
+
 def test_odd_rows(odd_docs):
     ids, texts = zip(*odd_rows())
     groups = plain.near_duplicate_groups(dict(enumerate(texts)), 5)
