@@ -1,5 +1,6 @@
 """Keeping work even when a few groups hold most of the rows."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain
@@ -14,6 +15,10 @@ from panelspark.sources.literals import small_table
 HOT_GROUP_ROWS = "spark.panelspark.hotGroupRows"
 _DEFAULT_HOT_GROUP_ROWS = 100_000
 
+# The session setting that says about how many rows a task gets when whole groups are brought together.
+TASK_ROWS = "spark.panelspark.taskRows"
+_DEFAULT_TASK_ROWS = 500_000
+
 # A group of the limit's size shows this often in the probe. One of twice the size slips through with a
 # chance below 1e-14.
 _PROBE_HITS = 100
@@ -30,10 +35,14 @@ class TooManyRowsError(ValueError):
 
 @dataclass(frozen=True)
 class Groups:
-    """Grouping `keys`, which are never null, and their `hot` values: those with too many rows for one task."""
+    """Grouping `keys`, which are never null, and their `hot` values: those with too many rows for one task.
+
+    `tasks` is how many tasks the rows of all groups fill.
+    """
 
     keys: list[str]
     hot: DataFrame | None = None
+    tasks: int = 1
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: list[str], *, row_cost: float = 1.0, can_spill: bool = True) -> "Groups":
@@ -52,12 +61,15 @@ class Groups:
         """Like `measure` for several different groupings of the same rows, with one probe."""
         configured = rows.sparkSession.conf.get(HOT_GROUP_ROWS, None)
         limit = int(configured or _DEFAULT_HOT_GROUP_ROWS) / row_cost
-        share, columns = min(1.0, _PROBE_HITS / limit), list(dict.fromkeys(chain(*groupings)))
+        task_rows = int(rows.sparkSession.conf.get(TASK_ROWS, None) or _DEFAULT_TASK_ROWS) / row_cost
+        share, columns = min(1.0, _PROBE_HITS / min(limit, task_rows)), list(dict.fromkeys(chain(*groupings)))
         probe = rows.select(columns).sample(share, seed=0).groupingSets([*groupings, []], *columns)
         counts = probe.agg(F.expr("count(*) AS _hits"), F.expr("grouping_id() AS _grouping"))
+        is_total = f"_grouping = {2 ** len(columns) - 1}"
         # The total comes first, as no group is larger and none leaves out more columns.
-        largest = counts.where(f"_hits > {limit * share}").sort(F.desc("_hits"), F.desc("_grouping"))
+        largest = counts.where(f"{is_total} OR _hits > {limit * share}").sort(F.desc("_hits"), F.desc("_grouping"))
         total, *found = largest.limit(1 + MAX_HOT_GROUPS).collect() or [None]
+        tasks = math.ceil(total["_hits"] / share / task_rows) if total else 1
         if found and can_spill and not configured:
             half_a_partition = total["_hits"] / shuffle_partitions(rows) / 2
             found = [group for group in found if group["_hits"] * max(row_cost, 1) > half_a_partition]
@@ -65,8 +77,8 @@ class Groups:
         def measured(keys: list[str]) -> Groups:
             left_out = sum((name not in keys) << bit for bit, name in enumerate(reversed(columns)))
             if hot := [group for group in found if group["_grouping"] == left_out]:
-                return cls(keys, F.broadcast(small_table(rows.sparkSession, hot, counts.schema).select(keys)))
-            return cls(keys)
+                return cls(keys, F.broadcast(small_table(rows.sparkSession, hot, counts.schema).select(keys)), tasks)
+            return cls(keys, tasks=tasks)
 
         return list(map(measured, groupings))
 
@@ -81,13 +93,23 @@ class Groups:
         ordinary, hot = (rows.join(self.hot, self.keys, how) for how in ("left_anti", "left_semi"))
         return whole(ordinary).unionByName(split(hot))
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each group's rows into one task. More rows make more tasks, not larger ones.
+
+        Left to itself, Spark never exceeds the session's shuffle partitions, and merges those by their compressed
+        size, which is a small part of what the rows take in a task's hash tables and sort buffers.
+        """
+        if self.tasks == 1:
+            return rows.repartition(*self.keys)
+        return rows.repartition(max(self.tasks, rows.sparkSession.sparkContext.defaultParallelism), *self.keys)
+
     def aggregate(self, rows: DataFrame, in_stages: Step) -> DataFrame:
         """Run an aggregation that takes several stages per group, such as one over distinct values.
 
         Ordinary groups are brought together first, which saves every shuffle after that one. Hot groups go
         through all of them, and so are reduced in many tasks.
         """
-        return self.route(rows, lambda ordinary: in_stages(ordinary.repartition(*self.keys)), in_stages)
+        return self.route(rows, lambda ordinary: in_stages(self.gather(ordinary)), in_stages)
 
     def annotate(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Give each row these aggregates of its group. The rows of hot groups stay where they are."""
