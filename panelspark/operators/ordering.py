@@ -42,7 +42,7 @@ def grouped_median(
     def pick_middle_row(ordinary: DataFrame) -> DataFrame:
         group = Window.partitionBy(keys)
         in_order = group.orderBy(value, identity)
-        ranked = ordinary.repartition(*groups.keys).withColumns(
+        ranked = groups.gather(ordinary).withColumns(
             {
                 "rank": F.dense_rank().over(in_order).cast("bigint"),
                 "value_before": F.lag(value).over(in_order),
@@ -55,7 +55,7 @@ def grouped_median(
         return sized.where("rank = group_size DIV 2 + 1 AND NOT is_copy").select(*keys, median, *totals)
 
     def in_slices(hot: DataFrame) -> DataFrame:
-        return _median_in_slices(hot.distinct(), keys, value, identity, **extremes).repartition(*groups.keys)
+        return groups.gather(_median_in_slices(hot.distinct(), keys, value, identity, **extremes))
 
     return groups.route(rows, pick_middle_row, in_slices)
 
@@ -67,7 +67,7 @@ def with_median(rows: DataFrame, groups: Groups, value: str, identity: str) -> D
     def in_one_window(ordinary: DataFrame) -> DataFrame:
         ranks = {"rank": F.row_number().over(group.orderBy(value)), "group_size": F.count("*").over(group)}
         lower, upper = (middle.over(group) for middle in _middle_values(value))
-        once = ordinary.repartition(*groups.keys).distinct()
+        once = groups.gather(ordinary).distinct()
         return once.withColumns(ranks).withColumn("median", lower / 2 + upper / 2).drop("rank")
 
     def joined_back(hot: DataFrame) -> DataFrame:

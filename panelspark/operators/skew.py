@@ -84,7 +84,7 @@ class Groups:
 
     def within(self, rows: DataFrame, keys: list[str]) -> "Groups":
         """Like `measure`, for groups that each lie inside one of these, and so cannot be hot if none of these is."""
-        return Groups(keys) if self.hot is None else Groups.measure(rows, keys)
+        return Groups(keys, tasks=self.tasks) if self.hot is None else Groups.measure(rows, keys)
 
     def route(self, rows: DataFrame, whole: Step, split: Step) -> DataFrame:
         """Apply `whole` to the rows of ordinary groups and `split` to those of hot ones; no row is left out."""

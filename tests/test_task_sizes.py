@@ -1,11 +1,14 @@
 """More input makes more tasks, not larger ones, however few shuffle partitions the session has."""
 
+import re
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
 from panelspark.jobs import JOBS
 from panelspark.session import overridden
-from tests.support import assert_matches_statement, write_landing
+from tests.support import assert_matches_statement, instant, write_landing
 
 ROWS_PER_TASK = 200
 
@@ -22,6 +25,13 @@ def largest_task(rows, weight: str = "1") -> int:
     return max(task.size for task in tasks.collect())
 
 
+def monthly_quotes(markets: int, prices: list[float]) -> list[tuple]:
+    """The same prices, one a month, in markets that each lie in a country of their own."""
+    days = [instant(15 + 30.44 * month) for month in range(len(prices))]
+    quoted = enumerate(product(range(markets), zip(days, prices, strict=True)))
+    return [(number, f"C{market}", market, "rice", day.date(), price, day) for number, (market, (day, price)) in quoted]
+
+
 @pytest.mark.parametrize("economies", [250, 1000])
 def test_duplicate_cells_are_found_in_tasks_of_bounded_size(spark, tmp_path, economies):
     records = [("S", f"E{each}", "YR2020", value) for each in range(economies) for value in (1.0, 1.0, each % 2, None)]
@@ -29,3 +39,15 @@ def test_duplicate_cells_are_found_in_tasks_of_bounded_size(spark, tmp_path, eco
     cells = JOBS["macro_duplicate_cells"](spark, landing)
     assert_matches_statement(cells, landing, "macro_duplicate_cells")
     assert largest_task(cells, "records") <= 2 * ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("markets", [50, 200])
+def test_both_medians_of_the_seasons_are_found_in_tasks_of_bounded_size(spark, tmp_path, capsys, markets):
+    quotes = monthly_quotes(markets, [2.0, 2.5, 3.0] * 8)
+    landing = write_landing(tmp_path, price_quotes=quotes)
+    seasons = JOBS["price_seasonality"](spark, landing)
+    seasons.explain()
+    fixed_counts = re.findall(r"hashpartitioning\(market_id.*, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    # The number of rows is estimated from a sample.
+    assert [len(quotes) / int(tasks) for tasks in fixed_counts] == pytest.approx([ROWS_PER_TASK] * 2, rel=0.2)
+    assert_matches_statement(seasons, landing, "price_seasonality")
