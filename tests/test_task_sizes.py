@@ -51,3 +51,12 @@ def test_both_medians_of_the_seasons_are_found_in_tasks_of_bounded_size(spark, t
     # The number of rows is estimated from a sample.
     assert [len(quotes) / int(tasks) for tasks in fixed_counts] == pytest.approx([ROWS_PER_TASK] * 2, rel=0.2)
     assert_matches_statement(seasons, landing, "price_seasonality")
+
+
+@pytest.mark.parametrize("markets", [200, 800])
+def test_slips_are_found_in_tasks_of_bounded_size(spark, tmp_path, markets):
+    landing = write_landing(tmp_path, price_quotes=monthly_quotes(markets, [2.0, 2.0, 20.0, 2.0, 2.0]))
+    slips = JOBS["price_decimal_slips"](spark, landing)
+    assert_matches_statement(slips, landing, "price_decimal_slips")
+    assert slips.count() == markets
+    assert largest_task(slips, "5") <= 2 * ROWS_PER_TASK
