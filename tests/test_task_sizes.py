@@ -60,3 +60,11 @@ def test_slips_are_found_in_tasks_of_bounded_size(spark, tmp_path, markets):
     assert_matches_statement(slips, landing, "price_decimal_slips")
     assert slips.count() == markets
     assert largest_task(slips, "5") <= 2 * ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("markets", [200, 800])
+def test_price_quantiles_are_found_in_tasks_of_bounded_size(spark, tmp_path, markets):
+    landing = write_landing(tmp_path, price_quotes=monthly_quotes(markets, [1.0, 2.0, 3.0, 4.0, 5.0]) * 2)
+    bands = JOBS["approx_price_quantiles"](spark, landing)
+    assert set(bands.collect()) == {(f"C{market}", "rice", 2025, 5, 1.0, 3.0, 5.0) for market in range(markets)}
+    assert largest_task(bands, "2 * quotes") <= 2 * ROWS_PER_TASK
