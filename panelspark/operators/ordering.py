@@ -96,7 +96,7 @@ def with_previous(rows: DataFrame, groups: Groups, order: list[str], columns: li
         joined = sliced.join(F.broadcast(handovers.where("handed_over IS NOT NULL")), [*keys, "slice"], "left")
         return joined.withColumn("previous", F.coalesce("previous", "handed_over")).drop("slice", "handed_over")
 
-    return groups.route(rows, lagged, stitched)
+    return groups.route(rows, lambda ordinary: lagged(groups.gather(ordinary)), stitched)
 
 
 def top_per_group(rows: DataFrame, keys: list[str], order: list[Column | str], count: int) -> DataFrame:

@@ -31,7 +31,10 @@ JUMP_FACTOR = 1.5
 # A report's `instant` is when it was reported, in microseconds, and its `month` that of this instant in UTC.
 _ORDER = ["instant", "quote_id"]
 _REPORT = [*MARKET_SERIES, *_ORDER, "price"]
-_STATE = "instant bigint, quote_id bigint, price double, months array<int>"
+_SERIES_STATE = "market_id bigint, commodity string, instant bigint, quote_id bigint, price double, months array<int>"
+# A call into Python costs far more than the work on one series, so the series share this many entries of the state.
+# A checkpoint holds only for the number that it was started with.
+_STATE_BUCKETS = 8192
 _IS_JUMP = f"coalesce(price >= {JUMP_FACTOR}D * previous.price, false)"
 
 
@@ -65,9 +68,11 @@ def stream_price_jump_alerts(spark: SparkSession, landing_dir: str, warehouse_di
 
 def _states_before(reports: DataFrame) -> DataFrame:
     """For each known series of a batch: its last report and all its `months`, as they were before that batch."""
-    recalled = f"market_id bigint, commodity string, {_STATE}"
-    by_series = reports.mapInPandas(_last_per_month, reports.schema).groupBy(MARKET_SERIES)
-    return by_series.applyInPandasWithState(_recall, recalled, _STATE, "append", GroupStateTimeout.NoTimeout)
+    # A report without a series or a time has no place in the state, and pandas would make floats of the ids beside it.
+    latest = reports.dropna().mapInPandas(_last_per_month, reports.schema)
+    buckets = latest.withColumn("bucket", F.pmod(F.xxhash64(*MARKET_SERIES), F.lit(_STATE_BUCKETS))).groupBy("bucket")
+    stored = f"series array<struct<{_SERIES_STATE}>>"
+    return buckets.applyInPandasWithState(_recall, _SERIES_STATE, stored, "append", GroupStateTimeout.NoTimeout)
 
 
 def _last_per_month(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -76,22 +81,28 @@ def _last_per_month(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield reports.sort_values(_ORDER).drop_duplicates([*MARKET_SERIES, "month"], keep="last")
 
 
-def _recall(series: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    *last, months = state.getOption or [[]]
-    if last:
-        yield pd.DataFrame([(*series, *last, list(months))], columns=[*_REPORT, "months"])
+def _recall(bucket: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    (stored,) = state.getOption or [[]]
+    before = {(market, commodity): (tuple(last), months) for market, commodity, *last, months in stored}
+    after = {}
     for reports in batches:
-        last = max([tuple(last), *zip(*[reports[name].tolist() for name in (*_ORDER, "price")], strict=True)])
-        months = sorted({*months, *reports["month"].tolist()})
-    state.update((*last, months))
+        for row in zip(*[reports[name].tolist() for name in (*_REPORT, "month")], strict=True):
+            series, report, month = row[:2], row[2:-1], row[-1]
+            last, months = after.get(series) or before.get(series) or (report, [])
+            after[series] = max(last, report), months if month in months else [*months, month]
+    state.update(([(*series, *last, sorted(months)) for series, (last, months) in (before | after).items()],))
+    if known := [(*series, *last, list(months)) for series, (last, months) in before.items() if series in after]:
+        yield pd.DataFrame(known, columns=[*_REPORT, "months"])
 
 
 def _with_earlier_reports(quotes: DataFrame, states: DataFrame, history: Table, batch_id: int) -> DataFrame:
     """The batch's quotes, which have `is_new`, and the earlier reports that can be next to one of them."""
+    reports = quotes.selectExpr(*_REPORT, "true AS is_new", "false AS was_jump")
+    if states.isEmpty():
+        return reports
     arrivals = [F.min(F.struct(*_ORDER)).alias("first"), F.collect_set("month").alias("touched")]
-    known = states.join(quotes.groupBy(MARKET_SERIES).agg(*arrivals), MARKET_SERIES)
+    known = materialize(states.join(quotes.groupBy(MARKET_SERIES).agg(*arrivals), MARKET_SERIES))
     in_order = F.struct(*_ORDER) < F.col("first")
-    reports = quotes.selectExpr(*_REPORT, "true AS is_new", "false AS was_jump")
     reports = reports.union(known.where(in_order).selectExpr(*_REPORT, "false", "false"))
 
     nearest = "array_max(filter(months, other -> other < own)), array_min(filter(months, other -> other > own))"

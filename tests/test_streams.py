@@ -165,6 +165,21 @@ def test_an_alert_is_written_once_and_withdrawn_if_a_late_quote_disproves_it(spa
     assert written.sort("batch_id").select("quote_id", "kind").collect() == kinds
 
 
+def test_series_that_share_an_entry_of_the_state_keep_their_own_last_price(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr("panelspark.streaming.alerts._STATE_BUCKETS", 3, raising=False)
+    name, landing = "stream_price_jump_alerts", write_landing(tmp_path / "landing")
+    # The second batch leaves out half of the markets and brings new ones; the third is late for some markets only.
+    for day, factor, markets in [(0, 2, range(40)), (90, 4, range(0, 60, 2)), (45, 3, range(60))]:
+        prices = {2**60 + market: factor * (market + 1.0) for market in markets}
+        quotes = [(key + 100 * day, "AAA", key, *quote(0, day, price)[3:]) for key, price in prices.items()]
+        land(landing, "price_quotes", quotes)
+        assert_matches_statement(JOBS[name](spark, landing, warehouse.root), landing, name)
+    checkpoint = warehouse.path("price_alerts/checkpoint")
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    in_python = operators.where("operatorName = 'applyInPandasWithState'").first().operatorId
+    assert spark.read.format("statestore").load(checkpoint, operatorId=in_python).count() == 3
+
+
 def test_failed_answers_are_set_aside(spark, messy_dir, warehouse_dir):
     stream_poverty_responses(spark, messy_dir, warehouse_dir)
     failed = Warehouse(spark, warehouse_dir).table("poverty_failed_responses").read()

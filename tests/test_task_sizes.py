@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelspark.jobs import JOBS
+from panelspark.operators.ordering import with_previous
+from panelspark.operators.skew import Groups
 from panelspark.session import overridden
 from tests.support import assert_matches_statement, instant, write_landing
 
@@ -68,3 +70,11 @@ def test_price_quantiles_are_found_in_tasks_of_bounded_size(spark, tmp_path, mar
     bands = JOBS["approx_price_quantiles"](spark, landing)
     assert set(bands.collect()) == {(f"C{market}", "rice", 2025, 5, 1.0, 3.0, 5.0) for market in range(markets)}
     assert largest_task(bands, "2 * quotes") <= 2 * ROWS_PER_TASK
+
+
+def test_predecessors_are_found_in_tasks_of_bounded_size(spark):
+    rows = spark.range(4000).withColumn("key", F.expr("id DIV 4"))
+    found = with_previous(rows, Groups.measure(rows, ["key"]), ["id"], ["id"])
+    followers = found.where("previous.id = id - 1")
+    assert followers.count() == 3000
+    assert largest_task(followers, "4 / 3") <= 2 * ROWS_PER_TASK
