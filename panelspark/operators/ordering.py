@@ -21,7 +21,7 @@ def with_rank(rows: DataFrame, groups: Groups, value: str, identity: str) -> Dat
     """
     if groups.hot is not None:
         # Rankings have few groups of like size, so setting the others apart would only compute the rows twice.
-        return _rank_in_slices(rows, groups.keys, value, identity)
+        return _rank_in_slices(rows, groups.keys, value, identity, groups.tasks)
     group = Window.partitionBy(groups.keys)
     return rows.withColumns(
         {"rank": F.rank().over(group.orderBy(value)).cast("bigint"), "group_size": F.count("*").over(group)}
@@ -55,7 +55,8 @@ def grouped_median(
         return sized.where("rank = group_size DIV 2 + 1 AND NOT is_copy").select(*keys, median, *totals)
 
     def in_slices(hot: DataFrame) -> DataFrame:
-        return groups.gather(_median_in_slices(hot.distinct(), keys, value, identity, **extremes))
+        once = _without_copies(hot, groups, identity)
+        return groups.gather(_median_in_slices(once, keys, value, identity, groups.hot_tasks, **extremes))
 
     return groups.route(rows, pick_middle_row, in_slices)
 
@@ -71,9 +72,10 @@ def with_median(rows: DataFrame, groups: Groups, value: str, identity: str) -> D
         return once.withColumns(ranks).withColumn("median", lower / 2 + upper / 2).drop("rank")
 
     def joined_back(hot: DataFrame) -> DataFrame:
-        once = materialize(hot.distinct())
+        once = materialize(_without_copies(hot, groups, identity))
+        medians = _median_in_slices(once, groups.keys, value, identity, groups.hot_tasks)
         # There is one median per hot group, and their number is bounded.
-        return once.join(F.broadcast(_median_in_slices(once, groups.keys, value, identity)), groups.keys)
+        return once.join(F.broadcast(medians), groups.keys)
 
     return groups.route(rows, in_one_window, joined_back)
 
@@ -89,7 +91,7 @@ def with_previous(rows: DataFrame, groups: Groups, order: list[str], columns: li
         return part.withColumn("previous", F.lag(payload).over(Window.partitionBy(*keys, *within).orderBy(order)))
 
     def stitched(hot: DataFrame) -> DataFrame:
-        sliced = materialize(lagged(_cut(hot, [*keys, *order]), "slice"))
+        sliced = materialize(lagged(_cut(hot, [*keys, *order], groups.hot_tasks), "slice"))
         last_rows = sliced.groupBy(*keys, "slice").agg(F.max_by(payload, F.struct(*order)).alias("handed_over"))
         across = Window.partitionBy(keys).orderBy("slice")
         handovers = last_rows.withColumn("handed_over", F.lag("handed_over").over(across))
@@ -108,9 +110,13 @@ def top_per_group(rows: DataFrame, keys: list[str], order: list[Column | str], c
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
-def _cut(rows: DataFrame, order: list[str]) -> DataFrame:
+def _without_copies(hot: DataFrame, groups: Groups, identity: str) -> DataFrame:
+    return groups.reduce_parts(hot, [identity], lambda part: part.distinct())
+
+
+def _cut(rows: DataFrame, order: list[str], tasks: int) -> DataFrame:
     """Number even slices in order. Their bounds differ from run to run, so the caller stores the result."""
-    slices = shuffle_partitions(rows)
+    slices = max(tasks, shuffle_partitions(rows))
     numbered = rows.repartitionByRange(slices, *order).withColumn("slice", F.spark_partition_id())
     return numbered.repartitionById(slices, "slice")
 
@@ -120,17 +126,19 @@ def _middle_values(value: str) -> list[Column]:
     return [F.max(F.when(F.expr(f"2 * rank <= group_size + {reach}"), F.col(value))) for reach in (1, 2)]
 
 
-def _median_in_slices(rows: DataFrame, keys: list[str], value: str, identity: str, **extremes: Column) -> DataFrame:
+def _median_in_slices(
+    rows: DataFrame, keys: list[str], value: str, identity: str, tasks: int, **extremes: Column
+) -> DataFrame:
     lower, upper = _middle_values(value)
     totals = {"median": lower / 2 + upper / 2, "group_size": F.max("group_size"), **extremes}
-    ranked = _rank_in_slices(rows, keys, value, identity)
+    ranked = _rank_in_slices(rows, keys, value, identity, tasks)
     return ranked.groupBy(keys).agg(*[total.alias(name) for name, total in totals.items()])
 
 
-def _rank_in_slices(rows: DataFrame, keys: list[str], value: str, identity: str) -> DataFrame:
+def _rank_in_slices(rows: DataFrame, keys: list[str], value: str, identity: str, tasks: int) -> DataFrame:
     in_slice = Window.partitionBy(*keys, "slice")
     local = {"rank": F.rank().over(in_slice.orderBy(value)), "rows_in_slice": F.count("*").over(in_slice)}
-    sliced = materialize(_cut(rows, [*keys, value, identity]).withColumns(local))
+    sliced = materialize(_cut(rows, [*keys, value, identity], tasks).withColumns(local))
     slices = sliced.groupBy(*keys, "slice").agg(
         F.count("*").alias("size"),
         F.min(value).alias("lowest"),

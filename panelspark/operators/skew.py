@@ -37,12 +37,13 @@ class TooManyRowsError(ValueError):
 class Groups:
     """Grouping `keys`, which are never null, and their `hot` values: those with too many rows for one task.
 
-    `tasks` is how many tasks the rows of all groups fill.
+    `tasks` is how many tasks the rows of all groups fill, and `hot_tasks` how many those of the hot ones do.
     """
 
     keys: list[str]
     hot: DataFrame | None = None
     tasks: int = 1
+    hot_tasks: int = 1
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: list[str], *, row_cost: float = 1.0, can_spill: bool = True) -> "Groups":
@@ -77,7 +78,8 @@ class Groups:
         def measured(keys: list[str]) -> Groups:
             left_out = sum((name not in keys) << bit for bit, name in enumerate(reversed(columns)))
             if hot := [group for group in found if group["_grouping"] == left_out]:
-                return cls(keys, F.broadcast(small_table(rows.sparkSession, hot, counts.schema).select(keys)), tasks)
+                hot_keys = F.broadcast(small_table(rows.sparkSession, hot, counts.schema).select(keys))
+                return cls(keys, hot_keys, tasks, math.ceil(sum(group["_hits"] for group in hot) / share / task_rows))
             return cls(keys, tasks=tasks)
 
         return list(map(measured, groupings))
@@ -103,6 +105,23 @@ class Groups:
             return rows.repartition(*self.keys)
         return rows.repartition(max(self.tasks, rows.sparkSession.sparkContext.defaultParallelism), *self.keys)
 
+    def reduce_parts(self, hot: DataFrame, by: list[str], per_part: Step) -> DataFrame:
+        """Aggregate each part of the hot groups, in tasks of a fixed size. A part's rows are equal in `by`.
+
+        A part that is hot itself, such as a flood of copies, is reduced where it is read before it is shuffled.
+        """
+        if self.hot_tasks == 1:
+            return per_part(hot)
+        keys = [*self.keys, *by]
+        # Unlike the columns of `by`, their hash is never null.
+        marked = hot.withColumn("_part", F.xxhash64(*keys))
+        parts = Groups.measure(marked, ["_part"])
+        return parts.route(
+            marked,
+            lambda ordinary: per_part(Groups(keys, tasks=parts.tasks).gather(ordinary.drop("_part"))),
+            lambda flood: per_part(flood.drop("_part")),
+        )
+
     def aggregate(self, rows: DataFrame, in_stages: Step) -> DataFrame:
         """Run an aggregation that takes several stages per group, such as one over distinct values.
 

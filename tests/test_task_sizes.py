@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelspark.jobs import JOBS
+from panelspark.operators import ordering
 from panelspark.operators.ordering import with_previous
-from panelspark.operators.skew import Groups
+from panelspark.operators.skew import HOT_GROUP_ROWS, Groups
 from panelspark.session import overridden
-from tests.support import assert_matches_statement, instant, write_landing
+from panelspark.sinks.scratch import materialize
+from tests.support import assert_matches_statement, assert_same_rows, instant, write_landing
 
 ROWS_PER_TASK = 200
 
@@ -21,6 +23,14 @@ def small_tasks(spark):
         yield
 
 
+@pytest.fixture
+def stored_steps(monkeypatch):
+    """The intermediate rows that the operators on hot groups store."""
+    steps = []
+    monkeypatch.setattr(ordering, "materialize", lambda rows: steps.append(rows) or materialize(rows))
+    return steps
+
+
 def largest_task(rows, weight: str = "1") -> int:
     """How many input rows the fullest task had, if each of these rows stands for `weight` of them."""
     tasks = rows.groupBy(F.spark_partition_id()).agg(F.expr(f"sum({weight}) AS size"))
@@ -64,6 +74,32 @@ def test_slips_are_found_in_tasks_of_bounded_size(spark, tmp_path, markets):
     assert largest_task(slips, "5") <= 2 * ROWS_PER_TASK
 
 
+@pytest.mark.parametrize("count", [2000, 4000])
+def test_slips_of_one_huge_series_are_found_in_tasks_of_bounded_size(spark, tmp_path, stored_steps, count):
+    day, prices = instant(15), [25.0, *(2 + step / count for step in range(count))]
+    quotes = [(number, "AAA", 1, "rice", day.date(), price, day) for number, price in enumerate(prices)]
+    landing = write_landing(tmp_path, price_quotes=quotes + quotes[::10] + quotes[:1] * 1000)
+    with overridden(spark, {HOT_GROUP_ROWS: str(ROWS_PER_TASK)}):
+        slips = JOBS["price_decimal_slips"](spark, landing)
+    assert_matches_statement(slips, landing, "price_decimal_slips")
+    assert [slip.quote_id for slip in slips.collect()] == [0]
+    assert max(map(largest_task, stored_steps)) <= 2 * ROWS_PER_TASK
+
+
+def test_a_flood_of_equal_rows_is_not_brought_into_one_task(spark):
+    rows = spark.range(0, 4000, numPartitions=20).selectExpr("'all' AS key", "IF(id % 2 = 0, id, NULL) AS value")
+    sizes = []
+
+    def counted(part):
+        sizes.append(largest_task(part))
+        return part.groupBy("key", "value").count()
+
+    with overridden(spark, {HOT_GROUP_ROWS: str(ROWS_PER_TASK)}):
+        counts = Groups.measure(rows, ["key"]).reduce_parts(rows, ["value"], counted)
+    assert_same_rows(counts, [("all", None, 2000), *(("all", value, 1) for value in range(0, 4000, 2))])
+    assert max(sizes) <= 2 * ROWS_PER_TASK
+
+
 @pytest.mark.parametrize("markets", [200, 800])
 def test_price_quantiles_are_found_in_tasks_of_bounded_size(spark, tmp_path, markets):
     landing = write_landing(tmp_path, price_quotes=monthly_quotes(markets, [1.0, 2.0, 3.0, 4.0, 5.0]) * 2)
