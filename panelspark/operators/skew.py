@@ -12,6 +12,7 @@ from panelspark.sources.literals import small_table
 
 # The session setting that says from how many rows on a group is no longer left to a single task. If it is unset,
 # a group must have the number of rows below and also fill half a shuffle partition, or splitting it gains nothing.
+# As a partition grows with the input, having more rows than a task should get is enough too.
 HOT_GROUP_ROWS = "spark.panelspark.hotGroupRows"
 _DEFAULT_HOT_GROUP_ROWS = 100_000
 
@@ -61,8 +62,8 @@ class Groups:
     ) -> list["Groups"]:
         """Like `measure` for several different groupings of the same rows, with one probe."""
         configured = rows.sparkSession.conf.get(HOT_GROUP_ROWS, None)
-        limit = int(configured or _DEFAULT_HOT_GROUP_ROWS) / row_cost
         task_rows = int(rows.sparkSession.conf.get(TASK_ROWS, None) or _DEFAULT_TASK_ROWS) / row_cost
+        limit = int(configured) / row_cost if configured else min(_DEFAULT_HOT_GROUP_ROWS / row_cost, task_rows)
         share, columns = min(1.0, _PROBE_HITS / min(limit, task_rows)), list(dict.fromkeys(chain(*groupings)))
         probe = rows.select(columns).sample(share, seed=0).groupingSets([*groupings, []], *columns)
         counts = probe.agg(F.expr("count(*) AS _hits"), F.expr("grouping_id() AS _grouping"))
@@ -73,7 +74,9 @@ class Groups:
         tasks = math.ceil(total["_hits"] / share / task_rows) if total else 1
         if found and can_spill and not configured:
             half_a_partition = total["_hits"] / shuffle_partitions(rows) / 2
-            found = [group for group in found if group["_hits"] * max(row_cost, 1) > half_a_partition]
+            a_whole_task = task_rows * share * max(row_cost, 1)
+            most_hits = min(half_a_partition / max(row_cost, 1), a_whole_task)
+            found = [group for group in found if group["_hits"] > most_hits]
 
         def measured(keys: list[str]) -> Groups:
             left_out = sum((name not in keys) << bit for bit, name in enumerate(reversed(columns)))
@@ -122,13 +125,18 @@ class Groups:
             lambda flood: per_part(flood.drop("_part")),
         )
 
-    def aggregate(self, rows: DataFrame, in_stages: Step) -> DataFrame:
-        """Run an aggregation that takes several stages per group, such as one over distinct values.
+    def aggregate(self, rows: DataFrame, by: list[str], per_part: Step, combine: Step) -> DataFrame:
+        """Run an aggregation that takes two stages per group, such as one over distinct values.
 
+        `per_part` reduces the rows of a group that are equal in `by`, and `combine` aggregates what that leaves.
         Ordinary groups are brought together first, which saves every shuffle after that one. Hot groups go
         through all of them, and so are reduced in many tasks.
         """
-        return self.route(rows, lambda ordinary: in_stages(self.gather(ordinary)), in_stages)
+        return self.route(
+            rows,
+            lambda ordinary: combine(per_part(self.gather(ordinary))),
+            lambda hot: combine(self.reduce_parts(hot, by, per_part)),
+        )
 
     def annotate(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Give each row these aggregates of its group. The rows of hot groups stay where they are."""

@@ -48,7 +48,8 @@ def food_value_cast_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
 def food_first_value_conflicts(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Cells whose first value hides different ones; `is_masked` if it is no number but a later one is."""
     lines = Landing(spark, landing_dir).read("food_rows").dropna(subset=["area", "item"])
-    cells = Groups.measure(lines, ["area", "item"]).aggregate(usable_lines(lines), _texts_per_cell)
+    series = Groups.measure(lines, ["area", "item"])
+    cells = series.aggregate(usable_lines(lines), ["year", "value_text"], _lines_per_text, _texts_per_cell)
     is_masked = to_number(F.col("first_text")).isNull() & F.isnotnull("first_number")
     return cells.where("distinct_texts > 1").withColumn("is_masked", is_masked)
 
@@ -89,10 +90,13 @@ def food_item_column_names(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def _texts_per_cell(lines: DataFrame) -> DataFrame:
-    cell = ["area", "item", "year"]
-    texts = lines.groupBy(*cell, "value_text").agg(F.count("*").alias("lines"), F.min("line_no").alias("line_no"))
-    per_cell = texts.withColumn("number", to_number(F.col("value_text"))).groupBy(cell)
+def _lines_per_text(lines: DataFrame) -> DataFrame:
+    per_text = lines.groupBy("area", "item", "year", "value_text")
+    return per_text.agg(F.count("*").alias("lines"), F.min("line_no").alias("line_no"))
+
+
+def _texts_per_cell(texts: DataFrame) -> DataFrame:
+    per_cell = texts.withColumn("number", to_number(F.col("value_text"))).groupBy("area", "item", "year")
     return per_cell.agg(
         F.sum("lines").alias("line_count"),
         F.count("*").alias("distinct_texts"),

@@ -37,14 +37,21 @@ class Pivoted(NamedTuple):
 def macro_duplicate_cells(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Cells that were delivered more than once: a `conflict` if their values differ, else a harmless `repeat`."""
     records = Landing(spark, landing_dir).read("macro_records")
-    figures = [
-        F.count("*").alias("records"),
-        F.count_if(F.isnull("obs_value")).alias("null_records"),
-        F.count_distinct("obs_value").alias("distinct_values"),
-        F.min("obs_value").alias("min_value"),
-        F.max("obs_value").alias("max_value"),
-    ]
-    cells = Groups.measure(records, _SOURCE_SERIES).aggregate(records, lambda part: part.groupBy(CELL).agg(*figures))
+
+    def per_value(part: DataFrame) -> DataFrame:
+        # Grouping turns a negative zero into a positive one, so the extremes are taken from the values as delivered.
+        return part.groupBy(*CELL, "obs_value").agg(F.count("*").alias("records"), F.min("obs_value").alias("value"))
+
+    def per_cell(values: DataFrame) -> DataFrame:
+        return values.groupBy(CELL).agg(
+            F.sum("records").alias("records"),
+            F.expr("sum(IF(obs_value IS NULL, records, 0)) AS null_records"),
+            F.count("obs_value").alias("distinct_values"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+        )
+
+    cells = Groups.measure(records, _SOURCE_SERIES).aggregate(records, ["time_label", "obs_value"], per_value, per_cell)
     return cells.where("records > 1").withColumn("kind", F.expr("IF(distinct_values > 1, 'conflict', 'repeat')"))
 
 

@@ -55,10 +55,11 @@ def approx_price_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
     group = ["country_code", "commodity", "year"]
     quotes = usable_quotes(Landing(spark, landing_dir).read("price_quotes")).withColumn("year", F.year("quoted_on"))
 
-    def bands(part: DataFrame) -> DataFrame:
-        return part.distinct().groupBy(group).agg(F.count("*").alias("quotes"), *quantile_bands("price"))
+    def bands(once: DataFrame) -> DataFrame:
+        return once.groupBy(group).agg(F.count("*").alias("quotes"), *quantile_bands("price"))
 
-    return Groups.measure(quotes, group).aggregate(quotes.select("quote_id", *group, "price"), bands)
+    prices = quotes.select("quote_id", *group, "price")
+    return Groups.measure(quotes, group).aggregate(prices, ["quote_id"], lambda part: part.distinct(), bands)
 
 
 def approx_market_coverage(spark: SparkSession, landing_dir: str) -> DataFrame:

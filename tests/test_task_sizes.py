@@ -108,6 +108,37 @@ def test_price_quantiles_are_found_in_tasks_of_bounded_size(spark, tmp_path, mar
     assert largest_task(bands, "2 * quotes") <= 2 * ROWS_PER_TASK
 
 
+@pytest.mark.parametrize("count", [2000, 4000])
+def test_quantiles_of_one_huge_group_are_sketched_in_tasks_of_bounded_size(spark, tmp_path, capsys, count):
+    day = instant(15)
+    quotes = [(number, "AAA", number, "rice", day.date(), float(number), day) for number in range(1, count + 1)]
+    landing = write_landing(tmp_path, price_quotes=quotes * 2 + quotes[:1] * 1000)
+    bands = JOBS["approx_price_quantiles"](spark, landing)
+    bands.explain()
+    fixed_counts = re.findall(r"hashpartitioning\(.*quote_id.*, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert [2 * count / int(tasks) for tasks in fixed_counts] == pytest.approx([ROWS_PER_TASK], rel=0.2)
+    (band,) = bands.collect()
+    assert band.quotes == count
+    assert [band.p10 / count, band.p50 / count, band.p90 / count] == pytest.approx([0.1, 0.5, 0.9], abs=0.01)
+
+
+def test_a_group_that_overfills_a_task_is_hot_however_small_its_share(spark):
+    rows = spark.range(100 * ROWS_PER_TASK).selectExpr(f"greatest(id - {3 * ROWS_PER_TASK}, 0) AS key")
+    hot = Groups.measure(rows, ["key"]).hot
+    assert hot is not None and hot.collect() == [(0,)]
+
+
+def test_the_figures_of_one_huge_cell_add_up_over_its_tasks(spark, tmp_path):
+    values = [*range(1000), *range(0, 1000, 3), *[7, None] * 600]
+    records = [("S", "E", "YR2020", value) for value in values]
+    lines = [(number, "Area", "Item", "Value", "2020", "%", str(value)) for number, value in enumerate(values)]
+    landing = write_landing(tmp_path, macro_records=records, food_rows=lines)
+    for name in ("macro_duplicate_cells", "food_first_value_conflicts"):
+        cells = JOBS[name](spark, landing).toArrow()
+        assert len(cells) == 1
+        assert_matches_statement(cells, landing, name)
+
+
 def test_predecessors_are_found_in_tasks_of_bounded_size(spark):
     rows = spark.range(4000).withColumn("key", F.expr("id DIV 4"))
     found = with_previous(rows, Groups.measure(rows, ["key"]), ["id"], ["id"])
